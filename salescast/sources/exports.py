@@ -1,0 +1,157 @@
+"""Parse CSV exports that arrive as whole files in a binary column, each in its own dialect.
+
+The input has ``file_bytes`` and any identifying columns. Decoding and splitting use Spark's own
+string functions, so the work stays in the JVM and needs no shuffle.
+"""
+
+from __future__ import annotations
+
+import codecs
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from salescast.columns import RAW_COLUMNS
+from salescast.functions.parsing import null_if_token
+from salescast.operators.joins import lookup_join
+from salescast.sources.workspace import materialize
+
+LOADED, SURPLUS_FIELDS, REJECTED_FILE = "loaded", "surplus_fields", "rejected_file"
+
+_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*+)"
+
+
+def content_digest() -> Column:
+    """Identifies a file's content, whatever its name."""
+    return F.sha2("file_bytes", 256)
+
+
+def parse_exports(exports: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """One row per data record, and one per rejected file, with the ``outcome`` of loading it.
+
+    A file is rejected if its header lacks one of the four raw columns, which ``missing_columns``
+    names. A record with more fields than the header is numbered but not loaded; its text is kept
+    in ``record``. Loaded records have the raw columns as untrimmed text.
+    """
+    records = _split_files(exports, keep).select(
+        *keep,
+        "separator",
+        "width",
+        "positions",
+        "missing_columns",
+        F.posexplode(F.coalesce("records", F.array(F.lit(None)))).alias("index", "record"),
+    )
+    outcome = (
+        F.when(F.col("record").isNull(), REJECTED_FILE)
+        .when(F.size("fields") > F.col("width"), SURPLUS_FIELDS)
+        .otherwise(LOADED)
+    )
+    cells = {
+        name: _unquote(F.get("fields", F.col("positions")[place]))
+        for place, name in enumerate(RAW_COLUMNS)
+    }
+    loaded = F.col("outcome") == LOADED
+    return (
+        records.withColumn("fields", _fields(F.col("record")))
+        .withColumns({"outcome": outcome, **cells})
+        .select(
+            *keep,
+            (F.col("index") + 1).cast("bigint").alias("record_no"),
+            *(F.when(loaded, null_if_token(F.col(name))).alias(name) for name in RAW_COLUMNS),
+            "missing_columns",
+            F.when(~loaded, F.col("record")).alias("record"),
+            "outcome",
+        )
+    )
+
+
+def audit_exports(exports: DataFrame) -> DataFrame:
+    """One row per file: its dialect, whether it can be loaded, and which earlier file it repeats."""
+    overlong = F.filter("records", lambda record: F.size(_fields(record)) > F.col("width"))
+    digested = exports.withColumn("digest", content_digest())
+    audited = materialize(
+        _split_files(digested, ("file_id", "digest")).select(
+            "file_id",
+            "digest",
+            "encoding",
+            "separator",
+            "missing_columns",
+            (F.col("missing_columns") == "").alias("accepted"),
+            F.array_size("records").cast("bigint").alias("record_count"),
+            F.array_size(overlong).cast("bigint").alias("surplus_records"),
+        )
+    )
+    originals = audited.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
+    return (
+        lookup_join(audited, originals, ["digest"])
+        .withColumn("copy_of", F.nullif("copy_of", "file_id"))
+        .drop("digest")
+    )
+
+
+def _split_files(exports: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Decode each file, read its header and list its data ``records``; null if it is rejected."""
+    content = F.col("file_bytes")
+    is_utf8 = F.col("encoding") == "utf-8"
+    has_mark = F.startswith(content, F.lit(codecs.BOM_UTF8))
+    text = (
+        F.when(is_utf8 & has_mark, F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1)).cast("string"))
+        .when(is_utf8, content.cast("string"))
+        .otherwise(F.decode(content, "ISO-8859-1"))
+    )
+    semicolons, commas = (F.regexp_count("first_line", F.lit(mark)) for mark in ";,")
+    lines = _by_separator(lambda sep: F.regexp_extract_all("text", F.lit(_record_pattern(sep))))
+    header = F.transform(
+        _fields(F.coalesce(F.get("lines", 0), F.lit(""))), lambda name: F.lower(_unquote(name))
+    )
+    missing = [F.when(~F.array_contains("header", name), name) for name in RAW_COLUMNS]
+    positions = [F.array_position("header", name).cast("int") - 1 for name in RAW_COLUMNS]
+    encoding = F.when(F.is_valid_utf8(content.cast("string")), "utf-8").otherwise("latin-1")
+    return (
+        exports.withColumn("encoding", encoding)
+        .withColumn("text", text)
+        .withColumn("first_line", F.regexp_extract("text", _FIRST_LINE, 1))
+        .withColumn("separator", F.when(semicolons > commas, ";").otherwise(","))
+        .withColumn("lines", F.array_remove(lines, ""))
+        .withColumn("header", header)
+        .withColumn("missing_columns", F.concat_ws(",", *missing))
+        .select(
+            *keep,
+            "encoding",
+            "separator",
+            "missing_columns",
+            F.size("header").alias("width"),
+            F.array(positions).alias("positions"),
+            F.when(F.col("missing_columns") == "", F.slice("lines", 2, F.size("lines"))).alias("records"),
+        )
+    )
+
+
+def _field_pattern(sep: str) -> str:
+    """Quoted stretches, then plain text. Nothing backtracks, so long fields take linear time."""
+    return rf'(?:"[^"]*+")*+(?:[^{sep}\r\n]++|\r(?!\n))*+'
+
+
+def _record_pattern(sep: str) -> str:
+    field = _field_pattern(sep)
+    return rf"({field}(?:{sep}{field})*+)(?:\r?\n|\z)"
+
+
+def _by_separator(build: Callable[[str], Column]) -> Column:
+    """Build an expression once per separator, so that its patterns are compiled only once."""
+    return F.when(F.col("separator") == ";", build(";")).otherwise(build(","))
+
+
+def _fields(record: Column) -> Column:
+    def split(sep: str) -> Column:
+        pattern = F.lit(f"({_field_pattern(sep)}){sep}")
+        quoted = F.regexp_extract_all(F.concat(record, F.lit(sep)), pattern)
+        return F.when(record.contains('"'), quoted).otherwise(F.split(record, sep))
+
+    return _by_separator(split)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
