@@ -30,7 +30,9 @@ def seasonal_clusters(
     """
     relative = F.array([F.col("profile")[month] / F.col("level") for month in _MONTHS])
     profiles = materialize(seasonal_profiles(df, keys).where(F.col("level") > 0).select(*keys, relative.alias("profile")))
-    centres = [[1.0] * 12] if profiles.isEmpty() else _best_centres(profiles, k, range(seed, seed + restarts))
+    centres = [row.profile for row in profiles.select("profile").distinct().take(k + 1)] or [[1.0] * 12]
+    if len(centres) > k:
+        centres = _best_centres(profiles, k, range(seed, seed + restarts))
 
     clusters = _describe_clusters(profiles, centres)
     # k-means can leave a cluster empty; the series farthest from its centre then starts a new one.

@@ -39,7 +39,7 @@ def like_for_like_index(
         .withColumn("value", F.ln("units_sold"))
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("month_no", "value")).alias("months"), F.avg("value").alias("mean"))
-        .drop(*keys)
+        .select(F.struct(*keys).alias("series"), "months", "mean")
     )
     calendar = (
         series.select("mean", F.inline("months"))
@@ -89,7 +89,7 @@ def _blend_by_pass(series: DataFrame, months: np.ndarray) -> Blend:
     def blend(effect: np.ndarray) -> np.ndarray:
         effects = series.sparkSession.createDataFrame(pa.table({"month_no": months, "effect": effect}))
         sums = (
-            series.select(F.monotonically_increasing_id().alias("series"), F.inline("months"))
+            series.select("series", F.inline("months"))
             .join(effects, "month_no")
             .groupBy("series")
             .agg(F.collect_list("month_no").alias("months"), F.avg("effect").alias("effect"))

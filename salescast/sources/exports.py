@@ -40,7 +40,7 @@ def parse_exports(exports: DataFrame, keep: Sequence[str] = ("file_id",)) -> Dat
         "width",
         "positions",
         "missing_columns",
-        F.posexplode(F.coalesce("records", F.array(F.lit(None)))).alias("index", "record"),
+        F.posexplode_outer("records").alias("index", "record"),
     )
     outcome = (
         F.when(F.col("record").isNull(), REJECTED_FILE)
