@@ -40,7 +40,7 @@ def parse_exports(exports: DataFrame, keep: Sequence[str] = ("file_id",)) -> Dat
         "width",
         "positions",
         "missing_columns",
-        F.posexplode_outer("records").alias("index", "record"),
+        F.posexplode(F.coalesce("records", F.array(F.lit(None)))).alias("index", "record"),
     )
     outcome = (
         F.when(F.col("record").isNull(), REJECTED_FILE)
@@ -57,7 +57,7 @@ def parse_exports(exports: DataFrame, keep: Sequence[str] = ("file_id",)) -> Dat
         .withColumns({"outcome": outcome, **cells})
         .select(
             *keep,
-            (F.col("index") + 1).cast("bigint").alias("record_no"),
+            F.when(F.col("record").isNotNull(), F.col("index") + 1).cast("bigint").alias("record_no"),
             *(F.when(loaded, null_if_token(F.col(name))).alias(name) for name in RAW_COLUMNS),
             "missing_columns",
             F.when(~loaded, F.col("record")).alias("record"),
