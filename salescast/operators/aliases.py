@@ -55,7 +55,8 @@ def alias_groups(lookup: DataFrame, raw: DataFrame) -> DataFrame:
     groups = members.groupBy("group_name").agg(
         F.count("*").alias("group_size"), F.sum("raw_rows").alias("group_raw_rows")
     )
-    return lookup_join(members, groups, ["group_name"]).select("name", "group_name", "group_size", "group_raw_rows")
+    sized = lookup_join(members, groups, ["group_name"], "left")
+    return sized.select("name", "group_name", "group_size", "group_raw_rows")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def naive_scores(df: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule =
         F.struct(F.lit(method).alias("method"), *error_scores(forecast_error(predicted=method))) for method in methods
     ]
     return (
-        lookup_join(df, predicted, [*keys, "year_month"])
+        lookup_join(df, predicted.hint("merge"), [*keys, "year_month"])
         .groupBy(*keys)
         .agg(F.array(scores).alias("scores"))
         .select(*keys, F.inline("scores"))

@@ -87,11 +87,13 @@ def drop_short_periods(rows: DataFrame) -> DataFrame:
 def dedupe(rows: DataFrame, keys: Sequence[str], largest: Sequence[Column | str], *extras: Column) -> DataFrame:
     """Keep per key the one whole row that is greatest by ``largest``, beside any extra aggregates.
 
-    It is an aggregate, not a window, so a hot key is reduced before the shuffle.
+    It is an aggregate, not a window, so a hot key is reduced before the shuffle. Spark sorts the rows
+    for it, which a hash in front of the keys makes much faster.
     """
     others = [name for name in rows.columns if name not in keys]
     kept = F.max_by(F.struct(*others), F.struct(*largest)).alias("_kept")
-    return rows.groupBy(*keys).agg(kept, *extras).select("*", "_kept.*").drop("_kept")
+    groups = rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
+    return groups.agg(kept, *extras).select("*", "_kept.*").drop("_key_hash", "_kept")
 
 
 def clean_columns(rows: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def figure_versions(history: DataFrame, corrections: DataFrame) -> DataFrame:
     originals = monthly_totals(history).withColumn("version", F.lit(0))
     return (
         union_all(originals, changes.withColumnRenamed("issued_at", "valid_from"))
-        .join(successors, [*figure, "version"], "left")
+        .join(successors.hint("merge"), [*figure, "version"], "left")
         .where((F.col("version") > 0) | F.col("valid_to").isNotNull())
         .select(*figure, F.col("version").cast("int"), "correction_id", "units_sold", "valid_from", "valid_to")
     )
@@ -72,9 +72,9 @@ def replace_figures(history: DataFrame, clean: DataFrame) -> DataFrame:
     ``origin`` tells whether a row was kept, replaced others or was inserted.
     """
     history, clean = history.select(*FIGURE, "units_sold"), dated(clean).select(*FIGURE, "units_sold")
-    kept = lookup_join(history, clean.select(*FIGURE).distinct(), FIGURE, "left_anti")
+    kept = lookup_join(history, clean.select(*FIGURE).distinct().hint("merge"), FIGURE, "left_anti")
     known = history.select(*FIGURE).distinct().withColumn("origin", F.lit("replaced"))
-    incoming = lookup_join(clean, known, FIGURE, "left").fillna("inserted", ["origin"])
+    incoming = lookup_join(clean, known.hint("merge"), FIGURE, "left").fillna("inserted", ["origin"])
     return union_all(kept.withColumn("origin", F.lit("kept")), incoming)
 
 

@@ -84,15 +84,17 @@ def outliers(
     nearby = F.collect_list("units_sold").over(timeline(keys).rangeBetween(-reach, reach))
     deviations = F.transform("nearby", lambda value: F.abs(value - F.col("local_median")))
     excess = F.col("units_sold") - F.col("local_median")
+    direction = F.when(excess > 0, "spike").otherwise("dip")
     return (
         monthly_totals(dated(df), keys)
-        .withColumn("nearby", F.sort_array(nearby))
+        .withColumn("nearby", nearby)
         .where(F.size("nearby") >= min_values)
+        .withColumn("nearby", F.sort_array("nearby"))
         .withColumn("local_median", sorted_median(F.col("nearby")))
         .withColumn("deviations", F.sort_array(deviations))
         .withColumn("local_mad", sorted_median(F.col("deviations")))
-        .where(F.abs(excess) > limit * F.col("local_mad"))
-        .withColumn("direction", F.when(excess > 0, "spike").otherwise("dip"))
+        # A filter would be pushed below the medians and compute them many times over.
+        .withColumn("direction", F.explode(F.when(F.abs(excess) > limit * F.col("local_mad"), F.array(direction))))
         .select(*keys, "year_month", "units_sold", "local_median", "local_mad", "direction")
     )
 

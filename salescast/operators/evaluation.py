@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salescast.columns import HELD_OUT, SERIES, TEST, TRAIN, VALIDATION
 from salescast.functions.metrics import error_scores, forecast_error, mae, pct_change
 from salescast.functions.text import series_slug
-from salescast.operators.joins import lookup_join
+from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.operators.ranking import number_rows, top_rows
 from salescast.operators.series import in_splits
 
@@ -56,6 +56,7 @@ def best_series_curves(
     """All rows of the ``k`` most accurate series, labelled and with their split's band, for charts."""
     series = [*by, *keys]
     best = top_rows(scores, _by_accuracy(keys), k, "series_rank", by).select(*series, "series_rank")
+    # Both broadcasts hold just k series per run, and there is at most one run per day.
     curves = lookup_join(predictions, F.broadcast(best), series)
     bands = F.broadcast(split_bands(curves, series))
     return lookup_join(curves, bands, [*series, "split"]).select(
@@ -164,7 +165,7 @@ def conformal_intervals(predictions: DataFrame, by: Sequence[str], coverage_pct:
         .select(*by, "q")
     )
     q = F.col("q")
-    return lookup_join(predicted_rows(predictions, [TEST]), quantiles, by, "left").select(
+    return lookup_join(predicted_rows(predictions, [TEST]), broadcast_if_small(quantiles), by, "left").select(
         *(name for name in predictions.columns if name != "split"),
         (predicted - q * base).alias("lower_bound"),
         (predicted + q * base).alias("upper_bound"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salescast.columns import SERIES
 from salescast.functions.months import calendar_features
-from salescast.operators.joins import lookup_join
+from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.operators.ranking import number_rows
 from salescast.operators.series import (
     DEFAULT_SPLIT,
@@ -104,5 +104,5 @@ def feature_vectors(df: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule
     series = materialize(describe_series(df, keys).select(*keys, "months", "first_month"))
     encoded = one_hot(series, keys, fit_on=series.where(rule.admits(F.col("months"))))
     numeric = calendar_features("year_month", "first_month")
-    rows = lookup_join(dated(df), encoded, keys).withColumns(numeric)
+    rows = lookup_join(dated(df), broadcast_if_small(encoded), keys).withColumns(numeric)
     return assemble_features(rows, keys, list(numeric)).drop("months", "first_month", "indicator_count")

@@ -20,10 +20,12 @@ from salescast.functions.months import calendar_features, month_from_number, mon
 from salescast.operators.joins import lookup_join, union_all
 from salescast.operators.series import DEFAULT_SPLIT, SplitRule, dated
 from salescast.operators.training import (
+    FITTED,
     GAINS,
     PARAMETERS,
     PREDICTED,
     Candidate,
+    Output,
     fit_per_series,
     spread_series,
     staged_output,
@@ -57,10 +59,11 @@ def forecast(
 
     The winner is not refitted, and predictions are neither rounded nor clipped.
     """
-    fits = _fit_grid(pack_series(df, keys, rule), grid, rule, first_asked=F.lit(1))
+    fits = _fit_grid(pack_series(df, keys, rule), grid, rule, FITTED)
     candidates = materialize(_compare(df, fits, keys, rule))
-    winners = fits.join(select_best(candidates).select(*keys, "candidate"), [*keys, "candidate"])
-    months = _predicted_months(winners, rule).select(*keys, "month_no", "origin", "split", "predicted_units_sold")
+    winners = fits.join(select_best(candidates).select(*keys, "candidate"), [*keys, "candidate"], "left_semi")
+    whole = winners.withColumns({"ask": F.col("calendar"), "predicted": F.concat("fitted", "predicted")})
+    months = _predicted_months(whole, rule).select(*keys, "month_no", "origin", "split", "predicted_units_sold")
     features = calendar_features("year_month", month_from_number(F.col("origin")))
     added = [*features, "split", "predicted_units_sold"]
     rows = df.drop(*added)
@@ -69,21 +72,14 @@ def forecast(
 
 
 def evaluate_grid(
-    df: DataFrame,
-    keys: Sequence[str] = SERIES,
-    grid: Sequence[Candidate] = GRID,
-    rule: SplitRule = DEFAULT_SPLIT,
-    packed: DataFrame | None = None,
+    df: DataFrame, keys: Sequence[str] = SERIES, grid: Sequence[Candidate] = GRID, rule: SplitRule = DEFAULT_SPLIT
 ) -> DataFrame:
     """One row per modellable series and candidate, without predicting the Train rows.
 
     It has the series' ``months``, the candidate's parameters, its ``validation_mae``, its scores over
-    Validation and Test together, whether it is ``chosen``, and the ``error`` if its fit failed. Pass
-    ``packed`` to reuse the result of ``pack_series``.
+    Validation and Test together, whether it is ``chosen``, and the ``error`` if its fit failed.
     """
-    packed = pack_series(df, keys, rule) if packed is None else packed
-    fits = _fit_grid(packed, grid, rule, first_asked=rule.train_end(F.col("months")) + 1)
-    return _compare(df, fits, keys, rule)
+    return _compare(df, _fit_grid(pack_series(df, keys, rule), grid, rule), keys, rule)
 
 
 def select_best(candidates: DataFrame) -> DataFrame:
@@ -115,12 +111,12 @@ def with_tuned_parameters(
         return _with_candidates(packed, grid)
     preference = F.struct("chosen", -F.col("candidate"))
     best = (
-        evaluate_grid(df, keys, grid, rule, packed)
+        _compare(df, _fit_grid(packed, grid, rule), keys, rule)
         .groupBy(*keys)
         .agg(F.max_by(F.struct("candidate", *PARAMETERS), preference).alias("best"))
         .select(*keys, "best.*")
     )
-    return spread_series(stored.join(best, list(keys)), keys, count)
+    return spread_series(stored.join(best, list(keys), "left"), keys, count)
 
 
 def forecast_ahead(
@@ -276,16 +272,18 @@ def _with_candidates(packed: DataFrame, grid: Sequence[Candidate]) -> DataFrame:
     return packed.select("*", F.inline(F.array(numbered)))
 
 
-def _fit_grid(packed: DataFrame, grid: Sequence[Candidate], rule: SplitRule, first_asked: Column) -> DataFrame:
+def _fit_grid(packed: DataFrame, grid: Sequence[Candidate], rule: SplitRule, *outputs: Output) -> DataFrame:
+    """Fit every candidate on Train and predict the held-out months. The result is stored."""
     months = F.col("months")
-    requests = packed.select(
-        "*", first_asked.alias("first_asked"), *request_months(rule.train_end(months), first_asked, months)
-    )
-    return materialize(fit_per_series(_with_candidates(requests.drop("points"), grid), PREDICTED))
+    known = rule.train_end(months)
+    requests = packed.select("*", F.col("points.month_no").alias("calendar"), *request_months(known, known + 1, months))
+    return materialize(fit_per_series(_with_candidates(requests.drop("points"), grid), PREDICTED, *outputs))
 
 
 def _predicted_months(fits: DataFrame, rule: SplitRule) -> DataFrame:
-    return explode_months(fits).withColumn("split", rule.label(F.col("first_asked") + F.col("step"), F.col("months")))
+    """``explode_months`` with each month's split, where the months asked are a series' last ones."""
+    months = explode_months(fits.withColumn("first_place", F.col("months") - F.size("ask") + 1))
+    return months.withColumn("split", rule.label(F.col("first_place") + F.col("step"), F.col("months")))
 
 
 def _compare(df: DataFrame, fits: DataFrame, keys: Sequence[str], rule: SplitRule) -> DataFrame:

@@ -8,6 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescast.functions.text import named
+from salescast.sources.workspace import materialize
+
+# What a field takes in memory besides its content, in bytes.
+_FIELD_OVERHEAD = 16
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, among which one key may be very frequent, to a lookup with few rows per key.
@@ -22,6 +28,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute and measure a lookup, then mark it for a broadcast or else for a shuffled join.
+
+    Spark takes an aggregate of a large table to be large, and learns better only after it has
+    shuffled the other side of the join. The limit is ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    lookup = materialize(lookup)
+    fields = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in lookup.columns)
+    size = lookup.agg(F.sum(sum(field + _FIELD_OVERHEAD for field in fields))).first()[0] or 0
+    is_small = size <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return lookup.hint("broadcast" if is_small else "merge")
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)

@@ -52,7 +52,7 @@ def market_share(df: DataFrame) -> DataFrame:
         .withColumn("share", F.try_divide(units, F.sum(units * count).over(whole)))
         .withColumn("concentration", F.sum(share * share * count).over(whole))
     )
-    return lookup_join(makes, standings, [*segment, "units"]).select(
+    return lookup_join(makes, standings.hint("merge"), [*segment, "units"]).select(
         *segment, "make", "units", "share", "share_rank", "concentration"
     )
 

@@ -24,11 +24,11 @@ from salescast.sources.workspace import materialize
 _MONTHS = 12
 # Shapes are snapped to this grid, so that series that differ only in size have the very same shape.
 _GRID = 2.0**42
-_PROBES_AT_ONCE = 2048
+_PROBES_AT_ONCE = 128
 
 
 def similar_series(
-    df: DataFrame, keys: Sequence[str] = SERIES, k: int = 5, reach: float = 0.7, cell_size: int = 512
+    df: DataFrame, keys: Sequence[str] = SERIES, k: int = 5, reach: float = 0.7, cell_size: int = 1024
 ) -> DataFrame:
     """The ``k`` peers of each series that has a full, non-constant profile, by falling correlation.
 
@@ -42,11 +42,13 @@ def similar_series(
     wanted = k + 1
     points, levels = _cut_into_cells(top_rows(series, ["series"], wanted, "copy", ["shape"]), cell_size)
 
-    found = _search(points, points.where(F.col("copy") == 1), wanted)
+    unbounded = F.lit(float("-inf"))
+    found = _search(points, points.where(F.col("copy") == 1).withColumn("to_beat", unbounded), wanted)
     if levels:
         found = materialize(found)
-        farthest = F.when(F.count("*") == wanted, 2 - 2 * F.min("correlation")).otherwise(float("inf"))
-        balls = found.groupBy("shape", F.col("cell").alias("home")).agg((farthest * reach**2).alias("limit"))
+        weakest = F.when(F.count("*") == wanted, F.min("correlation")).otherwise(unbounded)
+        balls = found.groupBy("shape", F.col("cell").alias("home")).agg(weakest.alias("to_beat"))
+        balls = balls.withColumn("limit", (2 - 2 * F.col("to_beat")) * reach**2)
         found = found.union(_search(points, _other_cells_in_reach(balls, levels), wanted))
         found = top_rows(found, [F.desc("correlation"), "peer"], wanted, "place", ["shape"])
 
@@ -105,7 +107,7 @@ def _other_cells_in_reach(balls: DataFrame, levels: Sequence[DataFrame]) -> Data
     sides = F.when(across < F.col("limit"), F.array(near, far)).otherwise(F.array(near))
     probes = balls.withColumns(start)
     for cuts in levels:
-        probes = lookup_join(probes, cuts, ["cell"], "left").select("shape", "home", "limit", F.inline(sides))
+        probes = lookup_join(probes, cuts, ["cell"], "left").select(*balls.columns, F.inline(sides))
     return probes.where(F.col("cell") != F.col("home"))
 
 
@@ -119,26 +121,30 @@ def _child(is_upper: Column) -> Column:
 
 
 def _search(points: DataFrame, probes: DataFrame, wanted: int) -> DataFrame:
-    """For each probe, the ``wanted`` nearest points of the cell that it names."""
+    """For each probe, the ``wanted`` nearest points of its cell that correlate better than ``to_beat``."""
 
-    def matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return np.asarray(pa.compute.list_flatten(rows["shape"])).reshape(-1, _MONTHS)
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return rows["shape"].combine_chunks().flatten().to_numpy().reshape(-1, _MONTHS)
 
     def nearest(members: pa.Table, asking: pa.Table) -> pa.Table:
-        count, candidates = min(wanted, len(members)), matrix(members).T
-        picks, correlations = [np.empty(0, np.intp)], [np.empty(0)]
-        for batch in asking.to_batches(_PROBES_AT_ONCE):
-            products = matrix(batch) @ candidates
-            best = products.argpartition(-count, axis=1)[:, -count:]
-            picks.append(best.ravel())
-            correlations.append(np.take_along_axis(products, best, axis=1).ravel().clip(-1, 1))
-        result = asking.take(np.arange(len(asking)).repeat(count))
-        result = result.append_column("peer", members["series"].take(np.concatenate(picks)))
-        return result.append_column("correlation", pa.array(np.concatenate(correlations)))
+        shapes, candidates = matrix(asking), matrix(members).T
+        picks, correlations = np.empty((len(asking), wanted), np.intp), np.empty((len(asking), wanted))
+        for start in range(0, len(asking), _PROBES_AT_ONCE):
+            products = shapes[start : start + _PROBES_AT_ONCE] @ candidates
+            rows = np.arange(len(products))
+            for place in range(wanted):
+                best = picks[start + rows, place] = products.argmax(axis=1)
+                correlations[start + rows, place] = products[rows, best]
+                products[rows, best] = -np.inf
+        good = correlations > asking["to_beat"].to_numpy()[:, None]
+        result = asking.select(["cell", "shape"]).take(good.nonzero()[0])
+        result = result.append_column("peer", members["series"].take(picks[good]))
+        return result.append_column("correlation", pa.array(correlations[good].clip(-1, 1)))
 
     def by_cell(rows: DataFrame, *columns: str):
         return rows.select("cell", *columns).toDF("cell", *columns).groupBy("cell")
 
     peer = points.schema["series"].dataType.simpleString()
     schema = f"cell string, shape array<double>, peer {peer}, correlation double"
-    return by_cell(points, "shape", "series").cogroup(by_cell(probes, "shape")).applyInArrow(nearest, schema)
+    cells = by_cell(points, "shape", "series").cogroup(by_cell(probes, "shape", "to_beat"))
+    return cells.applyInArrow(nearest, schema)

@@ -6,9 +6,9 @@ series on one scale. MLlib fits the ridge regression from sums gathered in a sin
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,10 @@ from salescast.sources.workspace import materialize
 
 # Log differences are clipped to this size, so that one-off spikes and dips do not steer the model.
 _MAX_SWING = 1.0
-_BODY_TYPE_SLOTS = 64
+# Each of this many months after a launch has a growth rate of its own.
+_LAUNCH_MONTHS = 6
+# Body types are hashed into this many indicators, so the model's size does not depend on the data.
+_BODY_TYPE_SLOTS = 32
 
 
 def pooled_backtest(df: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
@@ -39,16 +42,10 @@ def pooled_backtest(df: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame
     )
     examples = materialize(_hidden_months(views))
     make_trends = examples.groupBy("make", "learn").agg(F.avg("trend").alias("make_trend"))
-    features = {
-        "own_season": F.col("season"),
-        "recent_shift": _clip(F.col("recent") - F.col("level")),
-        "long_run_gap": _clip(F.col("long_run") - F.col("level")),
-        "own_drift": _clip(F.col("trend") * F.col("months_ahead")),
-        "make_drift": _clip(F.col("make_trend") * F.col("months_ahead")),
-        "distance": F.log1p("months_ahead"),
-        **_month_indicators("year_month"),
-    }
-    predicted = _learn_and_predict(lookup_join(examples, make_trends, ["make", "learn"]), features)
+    other_levels = [_clip(F.col(name) - F.col("level")) for name in ("recent", "long_run")]
+    drifts = [_clip(F.col(name) * F.col("months_ahead")) for name in ("trend", "make_trend")]
+    features = [F.array("season", *other_levels, *drifts, F.log1p("months_ahead")), _month_indicators("year_month")]
+    predicted = _learn_and_predict(lookup_join(examples, make_trends, ["make", "learn"], "left"), features)
     return predicted.select(*FIGURE, "split", "units_sold", "predicted_units_sold")
 
 
@@ -78,15 +75,13 @@ def short_series_backtest(df: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> Dat
         .drop("last_three")
     )
     last_step = _clip(F.col("previous") - F.col("level"))
-    features = {
-        "last_step": last_step,
-        "last_step_if_large": last_step * F.abs(last_step),
-        "year_gap": _clip(F.col("last_year") - F.col("level")),
-        "youth": 1 / place,
-        **{f"is_month_{number}": (place == number).cast("double") for number in range(2, 8)},
-        **_month_indicators("year_month"),
-        **_month_indicators("previous_month"),
-    }
+    features = [
+        # The squared step lets the model trust a large jump less than a small one.
+        F.array(last_step, last_step * F.abs(last_step), _clip(F.col("last_year") - F.col("level")), 1 / place),
+        _indicators(F.least(place - 2, F.lit(_LAUNCH_MONTHS)), _LAUNCH_MONTHS + 1),
+        _month_indicators("year_month"),
+        _month_indicators("previous_month"),
+    ]
     predicted = _learn_and_predict(examples, features)
     return predicted.select(*SERIES, "months", "year_month", "units_sold", "predicted_units_sold")
 
@@ -116,11 +111,10 @@ def _hidden_months(views: DataFrame) -> DataFrame:
     )
 
 
-def _learn_and_predict(examples: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """Fit on the rows marked ``learn`` and add ``predicted_units_sold`` to the others."""
-    hasher = FeatureHasher(inputCols=["body_type"], outputCol="body_type_slots", numFeatures=_BODY_TYPE_SLOTS)
-    assembler = VectorAssembler(inputCols=[*features, "body_type_slots"], outputCol="features")
-    vectors = assembler.transform(hasher.transform(examples.withColumns(dict(features))))
+def _learn_and_predict(examples: DataFrame, features: Sequence[Column]) -> DataFrame:
+    """Fit on arrays of features of the rows marked ``learn``, and predict the units of the others."""
+    body_type = _indicators(F.pmod(F.xxhash64("body_type"), _BODY_TYPE_SLOTS).cast("int"), _BODY_TYPE_SLOTS)
+    vectors = examples.withColumn("features", array_to_vector(F.concat(*features, body_type)))
     training = vectors.where("learn").withColumn("label", _clip(_log_units() - F.col("level")))
     wanted = vectors.where(~F.col("learn"))
     if training.isEmpty():
@@ -140,5 +134,10 @@ def _clip(swing: Column) -> Column:
     return F.greatest(F.least(F.coalesce(swing, F.lit(0.0)), F.lit(_MAX_SWING)), F.lit(-_MAX_SWING))
 
 
-def _month_indicators(day: str) -> dict[str, Column]:
-    return {f"{day}_is_{month}": (F.month(day) == month).cast("double") for month in range(1, 13)}
+def _month_indicators(day: str) -> Column:
+    return _indicators(F.month(day) - 1, 12)
+
+
+def _indicators(position: Column, size: int) -> Column:
+    """An array of zeros with a one at ``position``, which counts from 0."""
+    return F.array_insert(F.array_repeat(F.lit(0.0), size - 1), position + 1, 1.0)

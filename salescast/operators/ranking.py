@@ -50,7 +50,7 @@ def number_rows(
     within_slice = Window.partitionBy("_group", "_slice").orderBy("_position")
     sums = {total: F.col(total) + F.sum(value).over(within_slice) for total, value in running_sums.items()}
     return (
-        sliced.join(offsets, ["_group", "_slice"])
+        sliced.join(offsets, ["_group", "_slice"], "left")
         .withColumns({name: F.col(name) + F.col("_position"), **sums})
         .drop(*place)
     )

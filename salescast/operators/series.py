@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salescast.columns import SERIES, TEST, TRAIN, VALIDATION
 from salescast.functions.months import calendar_features, month_number
-from salescast.operators.joins import lookup_join
+from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.operators.ranking import number_rows
 from salescast.sources.layout import sort_evenly
 
@@ -131,7 +131,7 @@ def longest_series(summary: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
 
 def eligible_series(df: DataFrame, summary: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The rows of the series that a summary lists."""
-    return lookup_join(df, summary.select(*keys), keys, "left_semi").select(df.columns)
+    return lookup_join(df, broadcast_if_small(summary.select(*keys)), keys, "left_semi").select(df.columns)
 
 
 def split_months(monthly: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
@@ -166,7 +166,8 @@ def time_split(df: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule = DE
         .otherwise(TEST)
     )
     added = {**calendar_features(month, "_first"), "split": split}
-    return lookup_join(dated(df), bounds, keys).withColumns(added).select(*dict.fromkeys([*df.columns, *added]))
+    rows = lookup_join(dated(df), broadcast_if_small(bounds), keys)
+    return rows.withColumns(added).select(*dict.fromkeys([*df.columns, *added]))
 
 
 def stratified_sample(

@@ -59,10 +59,11 @@ def spread_series(series: DataFrame, keys: Sequence[str], count: int) -> DataFra
     """Deal one row per series out over all cores.
 
     Left alone, Spark would size tasks by bytes and put thousands of these small, costly rows in one.
+    It would also skip a shuffle on the plain keys after a join on them, hence their hash.
     """
     cores = series.sparkSession.sparkContext.defaultParallelism
     waves = min(math.ceil(count / (cores * _SERIES_PER_TASK)), _MAX_WAVES)
-    return series.repartition(cores * max(waves, 1), *keys)
+    return series.repartition(cores * max(waves, 1), F.xxhash64(*keys))
 
 
 def fit_per_series(requests: DataFrame, *outputs: Output) -> DataFrame:
@@ -183,6 +184,7 @@ def _lists(values: np.ndarray | pa.Array, sizes: np.ndarray | pa.Array) -> pa.Ar
 
 
 PREDICTED = Output("predicted array<double>", _read_predicted)
+FITTED = Output("fitted array<double>", lambda forest, block: _lists(forest.fitted, block["train"].value_lengths()))
 GAINS = Output("gains array<double>", _read_gains)
 BASE_VALUE = Output("base_value double", lambda forest, block: pa.array(forest.base))
 TREES = Output(

@@ -58,7 +58,7 @@ def coverage(raw: DataFrame, lookup: DataFrame) -> DataFrame:
         )
     )
     merged = names.groupBy("make").agg(F.count_if(F.col("raw_rows") > 0).alias("merged_names"))
-    return lookup_join(names, merged, ["make"]).select(
+    return lookup_join(names, merged, ["make"], "left").select(
         "source_make", "make", "raw_rows", "lookup_rows", "status", "merged_names"
     )
 

@@ -40,39 +40,34 @@ class Forest(NamedTuple):
     threshold: np.ndarray
     leaf: np.ndarray
     gain: np.ndarray | None = None
+    fitted: np.ndarray | None = None
 
 
-def fit(
-    points: Points, weight: np.ndarray, target: np.ndarray, trees: int, rate: float, depth: int
-) -> Forest:
+def fit(points: Points, weight: np.ndarray, target: np.ndarray, trees: int, rate: float, depth: int) -> Forest:
     """Fit every series; a point stands for ``weight`` rows of mean ``target``, in time order."""
     count = len(points.sizes)
-    series = np.arange(count).repeat(points.sizes)
-    base = np.bincount(series, weight * target) / np.bincount(series, weight)
+    root = _Level(np.arange(len(weight)), points.sizes, weight, points.features[MONTH] - 1)
+    base = np.bincount(root.node, weight * target) / root.total
     shape = (trees, 2**depth - 1, count)
     feature, threshold, gain = np.empty(shape, np.int8), np.empty(shape, np.float32), np.empty(shape)
     leaf = np.empty((trees, 2**depth, count))
 
-    values = points.features.astype(np.float32).ravel()
-    every_row = np.arange(len(series))
-    error = weight * (target - base[series])
+    error = weight * (target - base[root.node])
     for tree in range(trees):
-        rows, sizes, row_weight, row_error = every_row, points.sizes, weight, error
-        for level in range(depth):
-            node = np.arange(len(sizes)).repeat(sizes)
-            cuts = _best_cuts(points.features, rows, node, sizes, row_weight, row_error)
+        level, level_error = root, error
+        for k in range(depth):
+            *cuts, right = level.best_cuts(points.features, level_error)
             for stored, found in zip((feature, threshold, gain), cuts):
-                stored[tree, 2**level - 1 : 2 ** (level + 1) - 1] = found.reshape(-1, count)
-            right = values[(cuts[0] * len(rows)).repeat(sizes) + rows] > cuts[1].repeat(sizes)
-            if level + 1 < depth:
-                rows, sizes = _descend(rows, sizes, right)
-                row_weight, row_error = weight[rows], error[rows]
-        node += right * len(sizes)
-        size = np.bincount(node, row_weight, 2 * len(sizes))
-        step = rate * np.bincount(node, row_error, 2 * len(sizes)) / np.maximum(size, 1)
-        error[rows] = row_error - row_weight * step[node]
+                stored[tree, 2**k - 1 : 2 ** (k + 1) - 1] = found.reshape(-1, count)
+            if k + 1 < depth:
+                level = level.children(right)
+                level_error = error[level.rows]
+        reached = level.node + right * len(level.sizes)
+        size = np.bincount(reached, level.weight, count << depth)
+        step = rate * np.bincount(reached, level_error, count << depth) / np.maximum(size, 1)
+        error[level.rows] = level_error - level.weight * step[reached]
         leaf[tree] = step.reshape(-1, count)
-    return Forest(base, feature, threshold, leaf, gain)
+    return Forest(base, feature, threshold, leaf, gain, fitted=target - error / weight)
 
 
 def staged_predictions(forest: Forest, points: Points) -> Iterator[np.ndarray]:
@@ -85,64 +80,91 @@ def staged_predictions(forest: Forest, points: Points) -> Iterator[np.ndarray]:
     yield predicted
     for tree in range(trees):
         feature, threshold, node = forest.feature[tree].ravel(), forest.threshold[tree].ravel(), series
-        for level in range(leaves.bit_length() - 1):
+        for k in range(leaves.bit_length() - 1):
             right = values[first_value + feature[node]] > threshold[node]
-            node = node + (count << level) * (right + 1)
+            node = node + (count << k) * (right + 1)
         predicted = predicted + forest.leaf[tree].ravel()[node - len(feature)]
         yield predicted
 
 
-def _best_cuts(features, rows, node, sizes, weight, error):
-    """Give each node's best feature, threshold and gain; rows come by node, then by time."""
-    nodes, ends = len(sizes), sizes.cumsum()
-
-    # Cuts on the calendar month, from a twelve-bin histogram per node.
-    slot = (features[MONTH][rows] - 1) * nodes + node
-    month_weight = _UP_TO_MONTH @ np.bincount(slot, weight, 12 * nodes).reshape(12, nodes)
-    month_error = _UP_TO_MONTH @ np.bincount(slot, error, 12 * nodes).reshape(12, nodes)
-    total = month_weight[-1]
-    mean = month_error[-1] / np.maximum(total, 1)
-    month_score = _score(month_error - month_weight * mean, month_weight, total)
-
-    # Cuts in time, from running sums. Centring keeps one node's sums from swamping the next one's.
-    running = (error - weight * mean.repeat(sizes)).cumsum()
-    running[sizes[0] :] -= running[ends[:-1] - 1].repeat(sizes[1:])
-    time_weight = weight.cumsum() - (total.cumsum() - total).repeat(sizes)
-    time_score = _score(running, time_weight, total.repeat(sizes))
-
-    best = np.maximum.reduceat(time_score, np.minimum(ends - sizes, len(rows) - 1)) * (sizes > 1)
-    best = np.maximum(best, month_score.max(axis=0))
-    floor = np.where(best > 0, best * (1 - TIE_TOLERANCE), np.inf)
-
-    # Tied cuts are written from the least to the most preferred, so the last write is the earliest
-    # feature at its lowest threshold. A cut in time that separates two years is also a cut on year.
-    feature, threshold = np.zeros(nodes, np.intp), np.full(nodes, np.inf, np.float32)
-    tied = (time_score >= floor.repeat(sizes)).nonzero()[0][::-1]
-    before, after = features.take(rows[tied], axis=1), features.take(rows[tied + 1], axis=1)
-    middle, cut = (before + after) / 2, node[tied]
-    feature[cut], threshold[cut] = MONTH_SINCE_START, middle[MONTH_SINCE_START]
-
-    left = np.where(month_score >= floor, month_weight, np.inf).min(axis=0)
-    last_left = 1 + (month_weight < left).sum(axis=0, dtype=np.int8)
-    first_right = 1 + (month_weight <= left).sum(axis=0, dtype=np.int8)
-    by_month = (left < np.inf).nonzero()[0]
-    feature[by_month], threshold[by_month] = MONTH, (last_left + first_right)[by_month] / 2
-
-    by_year = (before[YEAR] < after[YEAR]).nonzero()[0]
-    feature[cut[by_year]], threshold[cut[by_year]] = YEAR, middle[YEAR][by_year]
-    return feature, threshold, best * total
-
-
-def _score(left_error, left_weight, total):
-    """The squared error that a cut removes, per row of its node; 0 where a side is empty."""
-    spread = left_weight * (total - left_weight)
-    spread[spread == 0] = np.inf
-    return left_error * left_error / spread
-
-
-def _descend(rows, sizes, right):
-    """Regroup the rows by child node: all left children first, then all right children."""
-    lefts, rights = (~right).nonzero()[0], right.nonzero()[0]
-    left_sizes = lefts.searchsorted(sizes.cumsum())
-    left_sizes[1:] = left_sizes[1:] - left_sizes[:-1]
-    return rows[np.concatenate((lefts, rights))], np.concatenate((left_sizes, sizes - left_sizes))
+class _Level:
+    """The nodes of one tree level in all series. ``rows`` lists their points by node, then by time."""
+
+    def __init__(self, rows: np.ndarray, sizes: np.ndarray, weight: np.ndarray, month: np.ndarray):
+        self.rows, self.sizes, self.weight, self.month = rows, sizes, weight, month
+        self.ends = sizes.cumsum()
+        self.node = np.arange(len(sizes)).repeat(sizes)
+        self.month_bin = month * len(sizes)
+        self.month_bin += self.node
+        self.month_weight = self._up_to_month(weight)
+        self.total = self.month_weight[-1]
+
+        # A cut's balance is the product of its two sides' weights; infinity rules out an empty side.
+        self.month_balance = self.month_weight * (self.total - self.month_weight)
+        np.putmask(self.month_balance, self.month_balance == 0, np.inf)
+        running, at_end = weight.cumsum(), self.total.cumsum()
+        self.time_balance = at_end.repeat(sizes)
+        self.time_balance -= running
+        running -= (at_end - self.total).repeat(sizes)
+        self.time_balance *= running
+        self.time_balance[self.ends - 1] = np.inf
+
+    def best_cuts(self, features: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each node's best feature, threshold and gain, and for each row whether it goes right."""
+        rows, sizes, nodes = self.rows, self.sizes, len(self.sizes)
+        month_score, time_score = self._scores(error)
+        best = np.maximum.reduceat(time_score, np.minimum(self.ends - sizes, len(rows) - 1)) * (sizes > 1)
+        best = np.maximum(best, month_score.max(axis=0))
+        floor = np.maximum(best * (1 - TIE_TOLERANCE), np.finfo(float).tiny)
+
+        # Tied cuts are written from the least to the most preferred, so the last write is the earliest
+        # feature at its lowest threshold. A cut in time that parts two years is also a cut on the year.
+        feature, threshold = np.zeros(nodes, np.intp), np.full(nodes, np.inf)
+        tied = (time_score >= floor.repeat(sizes)).nonzero()[0][::-1]
+        before, after = features.take(rows[tied], axis=1), features.take(rows[tied + 1], axis=1)
+        middle, in_time = (before + after) * 0.5, self.node[tied]
+        feature[in_time], threshold[in_time] = MONTH_SINCE_START, middle[MONTH_SINCE_START]
+
+        tied = (month_score >= floor).ravel().nonzero()[0][::-1]
+        last_left, by_month = np.divmod(tied, nodes)
+        left_weight = np.zeros(nodes)
+        left_weight[by_month] = self.month_weight.take(tied)
+        first_right = (self.month_weight <= left_weight).view(np.int8).sum(axis=0, dtype=np.int8)[by_month]
+        feature[by_month], threshold[by_month] = MONTH, (last_left + first_right) * 0.5 + 1
+
+        by_year = (before[YEAR] < after[YEAR]).nonzero()[0]
+        feature[in_time[by_year]], threshold[in_time[by_year]] = YEAR, middle[YEAR][by_year]
+
+        chosen = (feature * len(rows)).repeat(sizes)
+        chosen += rows
+        return feature, threshold, best * self.total, features.ravel()[chosen] > threshold.repeat(sizes)
+
+    def children(self, right: np.ndarray) -> _Level:
+        """The next level: all left children first, then all right children."""
+        lefts = (~right).nonzero()[0]
+        left_sizes = lefts.searchsorted(self.ends)
+        left_sizes[1:] = left_sizes[1:] - left_sizes[:-1]
+        order, sizes = np.concatenate((lefts, right.nonzero()[0])), np.concatenate((left_sizes, self.sizes - left_sizes))
+        return _Level(self.rows[order], sizes, self.weight[order], self.month[order])
+
+    def _scores(self, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gain, per row of the node, of a cut after each calendar month and after each point."""
+        by_month = self._up_to_month(error)
+        mean = by_month[-1] / np.maximum(self.total, 1)
+        by_month -= self.month_weight * mean
+
+        # Centring before the running sum keeps one node's errors from swamping the next one's.
+        in_time = mean.repeat(self.sizes)
+        in_time *= self.weight
+        in_time -= error
+        in_time = in_time.cumsum()
+        in_time[self.sizes[0] :] -= in_time[self.ends[:-1] - 1].repeat(self.sizes[1:])
+
+        for left_error, balance in ((by_month, self.month_balance), (in_time, self.time_balance)):
+            left_error *= left_error
+            left_error /= balance
+        return by_month, in_time
+
+    def _up_to_month(self, values: np.ndarray) -> np.ndarray:
+        """For each calendar month and node, the sum over that month and the months before it."""
+        return _UP_TO_MONTH @ np.bincount(self.month_bin, values, 12 * len(self.sizes)).reshape(12, -1)

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescast.errors import MissingInputError
 from salescast.operators.cleaning import clean_columns
+from salescast.operators.features import add_time_features
 from salescast.operators.insights import insights
 from salescast.operators.profiling import most_null_columns, stage_report
+from salescast.operators.series import longest_series, series_summary
 from salescast.plans.cleaning import save_clean
 from salescast.plans.intake import INPUT_COLUMNS, read_inputs, stage_inputs, verify_inputs
 from salescast.plans.modelling import save_backtest
@@ -127,10 +129,10 @@ class ForecastRun:
         save_clean(self.warehouse, *map(self.warehouse.table, INPUT_COLUMNS))
 
     def _features(self) -> None:
-        self.warehouse.save_table(export_features(self.warehouse, self._clean_rows()), "features")
+        self._save_and_export(add_time_features(self._clean_rows(), origin="table"), "features", export_features)
 
     def _groups(self) -> None:
-        self.warehouse.save_table(export_groups(self.warehouse, self.warehouse.table("features")), "groups")
+        self._save_and_export(longest_series(series_summary(self.warehouse.table("features"))), "groups", export_groups)
 
     def _train(self) -> None:
         save_backtest(self.warehouse, self.warehouse.table("features"))
@@ -141,5 +143,9 @@ class ForecastRun:
     def _reports(self) -> None:
         self.warehouse.export(insights(self._clean_rows()), "insights")
 
+    def _save_and_export(self, rows: DataFrame, name: str, export: Callable[[Warehouse, DataFrame], None]) -> None:
+        warehouse = self.warehouse
+        run_together(warehouse.spark, lambda: warehouse.save_table(rows, name), lambda: export(warehouse, rows))
+
     def _clean_rows(self) -> DataFrame:
         return clean_columns(self.warehouse.table("clean_sales"))

@@ -14,7 +14,7 @@ from salescast.operators import profiling, sketches
 from salescast.operators.joins import union_all
 from salescast.session import run_together
 from salescast.sources import exports
-from salescast.sources.layout import CLUSTER_ORDER
+from salescast.sources.layout import cluster_raw, use_all_cores
 from salescast.sources.tables import normalize_headers, read_table, require_columns
 from salescast.sources.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
     table. Rejected files and left-out records are also exported as ``ingest_problems``.
     """
     warehouse = Warehouse(spark, out_dir)
-    parsed = exports.parse_exports(read_table(spark, data_dir, "export_files"))
+    parsed = exports.parse_exports(use_all_cores(read_table(spark, data_dir, "export_files")))
     records = warehouse.save_table(parsed, "export_records", partition_by=["outcome"])
     is_loaded = F.col("outcome") == exports.LOADED
     problems = records.where(~is_loaded).select("file_id", "outcome", "missing_columns", "record_no", "record")
@@ -39,7 +39,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how each CSV export is written, whether it can be loaded and whether it was sent before."""
-    return exports.audit_exports(read_table(spark, data_dir, "export_files"))
+    return exports.audit_exports(use_all_cores(read_table(spark, data_dir, "export_files")))
 
 
 def verify_raw_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,15 +107,11 @@ def verify_inputs(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) -> Data
 
 
 def stage_inputs(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) -> None:
-    """Create or replace the two tables that cleaning reads, and check that both are there.
-
-    Raw values are too dirty to name folders, so the raw table is clustered by sorting alone.
-    """
+    """Create or replace the two tables that cleaning reads, and check that both are there."""
     raw, lookup = (require_columns(inputs[name], needed) for name, needed in INPUT_COLUMNS.items())
-    year_text = F.substring("year_month", 1, 4)
     run_together(
         warehouse.spark,
-        lambda: warehouse.save_table(raw, "raw_sales", sort_by=[year_text, *CLUSTER_ORDER]),
+        lambda: warehouse.save_table(cluster_raw(raw), "raw_sales"),
         lambda: warehouse.save_table(lookup, "make_translations"),
     )
     absent = sorted(set(INPUT_COLUMNS) - set(warehouse.table_names()))

@@ -10,7 +10,7 @@ from salescast.errors import NothingModelledError
 from salescast.functions.metrics import forecast_error, mae
 from salescast.operators import baselines, forecasting, model_store, pooled
 from salescast.operators.deliveries import monthly_shipments
-from salescast.operators.joins import lookup_join
+from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.operators.series import DEFAULT_SPLIT, sort_series
 from salescast.operators.training import PARAMETERS
 from salescast.session import run_together
@@ -36,7 +36,7 @@ def series_model_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     models = warehouse.save_table(model_store.model_table(history), "models")
     status = warehouse.save_table(model_store.fit_status(history, models), "model_status")
 
-    ends = models.select(*SERIES, "last_validation_month")
+    ends = broadcast_if_small(models.select(*SERIES, "last_validation_month"))
     test_rows = lookup_join(history, ends, SERIES).where(F.col("year_month") > F.col("last_validation_month"))
     described = [*PARAMETERS, "base_value"]
     tested = (

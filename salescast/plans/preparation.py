@@ -20,13 +20,16 @@ from salescast.sources.warehouse import Warehouse
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the monthly table with and without calendar features, and reload the feature file."""
     warehouse = Warehouse(spark, out_dir)
-    exported = export_features(warehouse, read_table(spark, data_dir, "sales_history"))
-    return warehouse.read_export("features", exported.schema)
+    table = features.add_time_features(read_table(spark, data_dir, "sales_history"), origin="table")
+    export_features(warehouse, table)
+    return warehouse.read_export("features", table.schema)
 
 
 def prepare_series_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the series that are long enough to model, longest first, and export the list."""
-    return export_groups(Warehouse(spark, out_dir), read_table(spark, data_dir, "sales_history"))
+    groups = series.longest_series(series.series_summary(read_table(spark, data_dir, "sales_history")))
+    export_groups(Warehouse(spark, out_dir), groups)
+    return groups
 
 
 def series_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,20 +87,17 @@ def selective_history_reads(spark: SparkSession, data_dir: str, out_dir: str | N
     return union_all(*(rows.select(F.lit(name).alias("lookup"), *CLEAN_COLUMNS) for name, rows in lookups.items()))
 
 
-def export_features(warehouse: Warehouse, monthly: DataFrame) -> DataFrame:
-    """Export the rows, and the rows with features counted from the table's first month."""
-    with_features = features.add_time_features(monthly, origin="table")
+def export_features(warehouse: Warehouse, table: DataFrame) -> None:
+    """Export a feature table by series and month, once without its features and once with them."""
     run_together(
         warehouse.spark,
-        lambda: warehouse.export(series.sort_series(monthly), "clean_sales"),
-        lambda: warehouse.export(series.sort_series(with_features), "features"),
+        lambda: warehouse.export(series.sort_series(table.drop(*FEATURES)), "clean_sales"),
+        lambda: warehouse.export(series.sort_series(table), "features"),
     )
-    return with_features
 
 
-def export_groups(warehouse: Warehouse, monthly: DataFrame, shown: int = 20) -> DataFrame:
-    """Export the modellable series by length, the ``shown`` longest of them, and their number."""
-    groups = series.longest_series(series.series_summary(monthly))
+def export_groups(warehouse: Warehouse, groups: DataFrame, shown: int = 20) -> None:
+    """Export the ranked series, the ``shown`` longest of them, and their number."""
     longest = groups.orderBy("length_rank").limit(shown)
     run_together(
         warehouse.spark,
@@ -105,4 +105,3 @@ def export_groups(warehouse: Warehouse, monthly: DataFrame, shown: int = 20) ->
         lambda: warehouse.export(longest, "longest_groups"),
         lambda: warehouse.export(series.series_count(groups), "group_count"),
     )
-    return groups

@@ -84,7 +84,7 @@ def audit_exports(exports: DataFrame) -> DataFrame:
     )
     originals = audited.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
     return (
-        lookup_join(audited, originals, ["digest"])
+        lookup_join(audited, originals, ["digest"], "left")
         .withColumn("copy_of", F.nullif("copy_of", "file_id"))
         .drop("digest")
     )

@@ -12,7 +12,7 @@ from salescast.errors import MissingInputError
 from salescast.sources import files
 from salescast.sources.csv_files import read_stage, write_csv
 from salescast.sources.incremental import BatchLog, MergeTable
-from salescast.sources.layout import CLUSTER_ORDER, YEAR_FOLDER, sort_evenly, with_year_folder
+from salescast.sources.layout import YEAR_FOLDER, cluster_monthly
 from salescast.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -35,21 +35,10 @@ class Warehouse:
         if database:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
-    def save_table(
-        self,
-        df: DataFrame,
-        name: str,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[Column | str] = (),
-    ) -> DataFrame:
-        """Create or replace a table, and return it as stored.
-
-        ``partition_by`` splits it into folders; ``sort_by`` gives each file its own range of rows.
-        """
+    def save_table(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Create or replace a table, split into folders by ``partition_by``, and return it as stored."""
         path = self.table_path(name)
-        rows = sort_evenly(df, [*partition_by, *sort_by]) if sort_by else df
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer = writer.options(path=path, partitionOverwriteMode="static")
+        writer = df.write.format("parquet").mode("overwrite").options(path=path, partitionOverwriteMode="static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if self.database:
@@ -62,7 +51,7 @@ class Warehouse:
 
     def write_clustered(self, monthly: DataFrame, name: str) -> DataFrame:
         """Save a monthly table so that reads by make, body type or month skip most of it."""
-        return self.save_table(with_year_folder(monthly), name, [YEAR_FOLDER], CLUSTER_ORDER)
+        return self.save_table(cluster_monthly(monthly), name, [YEAR_FOLDER])
 
     def table(self, name: str) -> DataFrame:
         """Reload a saved table with its schema; an absent or half-written one is an error."""

@@ -56,7 +56,7 @@ def stream_forecast_alerts(
 
     def review(stored: DataFrame, more: DataFrame) -> DataFrame:
         totals = _add_totals(stored, more, FIGURE)
-        return totals.join(expected, list(FIGURE), "left").withColumn("alert", deliveries.alert())
+        return totals.join(expected.hint("merge"), list(FIGURE), "left").withColumn("alert", deliveries.alert())
 
     def add(new: DataFrame, number: int) -> None:
         table.merge(number, new.groupBy(*FIGURE).agg(F.sum("units_sold").alias("delivered_units")), review)

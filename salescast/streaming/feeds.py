@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from salescast.columns import FIGURE, RAW_COLUMNS
 from salescast.operators import corrections, model_store
 from salescast.operators.forecasting import SMALL_MODEL
+from salescast.operators.joins import broadcast_if_small
 from salescast.plans.maintenance import FIGURE_DDL, clean_figures_table
 from salescast.sources import exports
+from salescast.sources.layout import use_all_cores
 from salescast.sources.tables import read_table
 from salescast.sources.warehouse import Warehouse
 from salescast.sources.workspace import materialize
@@ -41,7 +43,8 @@ def stream_export_files(
         arrived = arrivals.append(number, batch.withColumn("digest", exports.content_digest()))
         contents = arrived.groupBy("digest").agg(F.min("file_id").alias("file_id"))
         unseen = contents.join(arrivals.read(before=number).select("digest").distinct(), "digest", "left_anti")
-        parsed = materialize(exports.parse_exports(batch.join(unseen, "file_id"), ("digest", "file_id")))
+        new_files = use_all_cores(batch).join(broadcast_if_small(unseen), "file_id")
+        parsed = materialize(exports.parse_exports(new_files, ("digest", "file_id")))
         is_loaded = F.col("outcome") == exports.LOADED
         rows.append(number, parsed.where(is_loaded))
         problems.append(number, parsed.where(~is_loaded))

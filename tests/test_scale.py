@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salescast.operators import forecasting, series
 from salescast.operators.market_index import like_for_like_index
 from salescast.operators.ranking import number_rows, top_rows
+from salescast.operators.training import Candidate
 from salescast.plans import cleaning, patterns, preparation, reports
 from salescast.sources import exports
 from salescast.sources.layout import sort_evenly
@@ -75,6 +76,13 @@ def test_training_gets_one_point_per_month_and_uses_every_core(spark, skewed_his
     assert packed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_refitting_the_winners_uses_every_core_too(spark, skewed_history, settings):
+    cores = spark.sparkContext.defaultParallelism
+    with settings({"spark.sql.shuffle.partitions": str(cores), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tuned = forecasting.with_tuned_parameters(skewed_history, grid=[Candidate(1, 0.1, 1), Candidate(2, 0.1, 1)])
+        assert tuned.rdd.getNumPartitions() == cores
+
+
 @pytest.mark.parametrize(
     ("job", "scans", "shuffles"),
     [
