@@ -1,4 +1,4 @@
-"""Forecasts without trees: three naive baselines, and seasonal exponential smoothing."""
+"""Forecasts without trees, for the models to be measured against: naive ones, and seasonal smoothing."""
 
 from __future__ import annotations
 
@@ -8,34 +8,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.columns import HELD_OUT, SERIES, TRAIN
-from salescast.functions.metrics import error_scores, forecast_error
+from salescast.functions.metrics import error_scores, forecast_error, mae
 from salescast.operators.diagnostics import fill_gaps
+from salescast.operators.forecasting import evaluate_grid, select_best
 from salescast.operators.joins import lookup_join
 from salescast.operators.series import DEFAULT_SPLIT, SplitRule, in_splits, monthly_totals, split_months, timeline
 
+NAIVE_METHODS = ("train_mean", "last_month", "same_month")
 
-def naive_scores(df: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
-    """Score three simple forecasts on the rows that the models hold out.
 
-    They repeat the mean Train row, the last Train month, and the latest Train month of the same
-    calendar month.
+def naive_predictions(df: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
+    """The rows that the models hold out, with their ``split`` and a column per naive method.
+
+    The methods repeat the mean Train row, the last Train month, and the latest Train month of the
+    same calendar month.
     """
     so_far = timeline(keys)
     same_month_so_far = Window.partitionBy(*keys, F.month("year_month")).orderBy("month_no")
     units, rows = (F.when(F.col("split") == TRAIN, F.col(name)) for name in ("units_sold", "rows"))
     latest = F.last(units / rows, ignorenulls=True)
-    methods = {
-        "train_mean": F.sum(units).over(so_far) / F.sum(rows).over(so_far),
-        "last_month": latest.over(so_far),
-        "same_month": F.coalesce(latest.over(same_month_so_far), latest.over(so_far)),
-    }
-    months = split_months(monthly_totals(df, keys, F.count("*").alias("rows")), keys, rule)
-    predicted = in_splits(months.withColumns(methods), HELD_OUT).select(*keys, "year_month", *methods)
+    months = split_months(monthly_totals(df, keys, F.count("*").alias("rows")), keys, rule).select(
+        *keys,
+        "year_month",
+        "split",
+        (F.sum(units).over(so_far) / F.sum(rows).over(so_far)).alias("train_mean"),
+        latest.over(so_far).alias("last_month"),
+        F.coalesce(latest.over(same_month_so_far), latest.over(so_far)).alias("same_month"),
+    )
+    return lookup_join(df, in_splits(months, HELD_OUT).hint("merge"), [*keys, "year_month"])
+
+
+def naive_scores(df: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
+    """Score each naive method on each series, just as the models are scored."""
     scores = [
-        F.struct(F.lit(method).alias("method"), *error_scores(forecast_error(predicted=method))) for method in methods
+        F.struct(F.lit(method).alias("method"), *error_scores(forecast_error(predicted=method)))
+        for method in NAIVE_METHODS
     ]
     return (
-        lookup_join(df, predicted.hint("merge"), [*keys, "year_month"])
+        naive_predictions(df, keys, rule)
         .groupBy(*keys)
         .agg(F.array(scores).alias("scores"))
         .select(*keys, F.inline("scores"))
@@ -43,6 +53,29 @@ def naive_scores(df: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule =
     )
 
 
+def value_added(df: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
+    """Compare each series' tuned model with its best naive method.
+
+    Both are chosen on Validation and judged on Test alone. ``skill`` is the share of the naive error
+    that the model removes: negative if the model is worse, and null if there is no naive error.
+    """
+
+    def errors(place: int, method: str) -> Column:
+        error = forecast_error(predicted=method)
+        validation, test = (mae(F.when(F.col("split") == split, error)) for split in HELD_OUT)
+        outcome = [F.lit(method).alias("naive_method"), test.alias("naive_mae")]
+        return F.struct(F.round(validation, 6), F.lit(place), *outcome)
+
+    best = F.least(*(errors(place, method) for place, method in enumerate(NAIVE_METHODS)))
+    naive = naive_predictions(df, keys, rule).groupBy(*keys).agg(best.alias("best"))
+    return (
+        select_best(evaluate_grid(df, keys, rule=rule))
+        .join(naive, list(keys))
+        .select(*keys, F.col("test_mae").alias("model_mae"), "best.naive_method", "best.naive_mae")
+        .withColumn("skill", 1 - F.try_divide("model_mae", "naive_mae"))
+    )
+
+
 def smoothing_forecast(
     df: DataFrame,
     keys: Sequence[str] = SERIES,

@@ -16,6 +16,8 @@ from salescast.session import run_together
 from salescast.sources.workspace import materialize
 
 _MONTHS = range(12)
+# k-means stops once no centre moves by more than this share of the profiles' spread.
+_SETTLED = 0.005
 
 Centres = list[list[float]]
 
@@ -41,24 +43,26 @@ def seasonal_clusters(
         centres = [*(centres[cluster.centre_no] for cluster in clusters), outlier.profile]
         clusters = _describe_clusters(profiles, centres)
 
-    numbered = [(cluster.centre_no, number, cluster.size, cluster.mean) for number, cluster in enumerate(clusters, 1)]
-    summary = df.sparkSession.createDataFrame(
-        numbered, "centre_no int, cluster_no int, cluster_size bigint, mean array<double>"
+    own = F.col("centre_no")
+    return _assign(profiles, [centres[cluster.centre_no] for cluster in clusters] or centres).select(
+        *keys,
+        (own + 1).alias("cluster_no"),
+        F.lit([cluster.size for cluster in clusters]).cast("array<bigint>")[own].alias("cluster_size"),
+        F.sqrt(_squared_gap(_matrix([cluster.mean for cluster in clusters])[own])).alias("distance"),
     )
-    members = _assign(profiles, centres).join(F.broadcast(summary), "centre_no")
-    return members.select(*keys, "cluster_no", "cluster_size", F.sqrt(_squared_gap(F.col("mean"))).alias("distance"))
 
 
 def _best_centres(profiles: DataFrame, k: int, seeds: Sequence[int]) -> Centres:
     vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    starts = [partial(KMeans(k=k, seed=seed, maxIter=100, tol=2e-3).fit, vectors) for seed in seeds]
+    spread = profiles.agg(F.sqrt(sum(F.var_pop(F.col("profile")[month]) for month in _MONTHS))).first()[0]
+    starts = [partial(KMeans(k=k, seed=seed, maxIter=200, tol=_SETTLED * spread).fit, vectors) for seed in seeds]
     best = min(run_together(profiles.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
     """Add the number of the nearest centre and the squared ``gap`` to it."""
-    gaps = profiles.withColumn("gaps", F.transform(F.lit(centres), _squared_gap))
+    gaps = profiles.withColumn("gaps", F.transform(_matrix(centres), _squared_gap))
     gap = F.array_min("gaps")
     return gaps.withColumns({"gap": gap, "centre_no": F.array_position("gaps", gap).cast("int") - 1})
 
@@ -73,6 +77,10 @@ def _describe_clusters(profiles: DataFrame, centres: Centres) -> list[Row]:
     return sorted(clusters.collect())
 
 
+def _matrix(centres: Centres) -> Column:
+    return F.lit(centres).cast("array<array<double>>")
+
+
 def _squared_gap(centre: Column) -> Column:
     squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.columns import FIGURE
+from salescast.functions.months import month_start
 from salescast.operators import cleaning
 from salescast.operators.joins import lookup_join, union_all
 from salescast.operators.ranking import number_rows
@@ -66,6 +67,23 @@ def figure_versions(history: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def monthly_impact(versions: DataFrame) -> DataFrame:
+    """Per make and month of issue, how far corrections moved its all-time total, then and so far.
+
+    A version from ``figure_versions`` adds its units when it starts and takes them back when it ends.
+    """
+    units = F.coalesce("units_sold", F.lit(0))
+    starts = F.struct(F.col("valid_from").alias("at"), units.alias("units"), F.lit(1).alias("issued"))
+    ends = F.struct(F.col("valid_to").alias("at"), (-units).alias("units"), F.lit(0).alias("issued"))
+    return (
+        versions.select("make", F.inline(F.array(starts, ends)))
+        .where(F.col("at").isNotNull())
+        .groupBy("make", month_start("at").alias("issue_month"))
+        .agg(F.sum("issued").alias("corrections"), F.sum("units").alias("net_units"))
+        .withColumn("cumulative_units", F.sum("net_units").over(Window.partitionBy("make").orderBy("issue_month")))
+    )
+
+
 def replace_figures(history: DataFrame, clean: DataFrame) -> DataFrame:
     """Let the dated clean rows take the place of the history's rows for the same figures.
 

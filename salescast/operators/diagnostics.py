@@ -62,6 +62,30 @@ def selling_spells(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
+def demand_classes(
+    df: DataFrame, keys: Sequence[str] = SERIES, max_interval: float = 1.32, max_variation: float = 0.49
+) -> DataFrame:
+    """Class each series of two or more months by how regularly and how evenly it sells.
+
+    ``mean_interval`` is the mean number of months between sales, and ``variation`` the squared
+    coefficient of variation of the monthly totals. The classes and default limits are from Syntetos,
+    Boylan and Croston, "On the categorization of demand patterns" (2005).
+    """
+    sparse, uneven = F.col("mean_interval") > max_interval, F.col("variation") > max_variation
+    pattern = F.when(sparse & uneven, "lumpy").when(sparse, "intermittent").when(uneven, "erratic").otherwise("smooth")
+    return (
+        monthly_totals(dated(df), keys)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("months"),
+            F.try_divide(F.max("month_no") - F.min("month_no"), F.count("*") - 1).alias("mean_interval"),
+            F.try_divide(F.var_samp("units_sold"), F.avg("units_sold") ** 2).alias("variation"),
+        )
+        .where(F.col("months") > 1)
+        .withColumn("pattern", pattern)
+    )
+
+
 def seasonal_index(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Per series and calendar month, the mean ratio of sales to their centred twelve-month average."""
     months = timeline(keys)

@@ -14,7 +14,7 @@ from salescast.columns import HELD_OUT, SERIES, TEST, TRAIN, VALIDATION
 from salescast.functions.metrics import error_scores, forecast_error, mae, pct_change
 from salescast.functions.text import series_slug
 from salescast.operators.joins import broadcast_if_small, lookup_join
-from salescast.operators.ranking import number_rows, top_rows
+from salescast.operators.ranking import nth_smallest, number_rows, top_rows
 from salescast.operators.series import in_splits
 
 BY_RUN = ("run_date",)
@@ -159,11 +159,7 @@ def conformal_intervals(predictions: DataFrame, by: Sequence[str], coverage_pct:
     base = F.greatest(predicted, F.lit(1.0))
     ratio = F.abs(forecast_error()) / base
     ratios = predicted_rows(predictions, [VALIDATION]).select(*by, ratio.alias("q"))
-    quantiles = (
-        number_rows(ratios, ["q"], "place", by, size="rows")
-        .where(F.col("place") == F.ceil((F.col("rows") + 1) * coverage_pct / 100))
-        .select(*by, "q")
-    )
+    quantiles = nth_smallest(ratios, "q", by, lambda rows: F.ceil((rows + 1) * coverage_pct / 100))
     q = F.col("q")
     return lookup_join(predicted_rows(predictions, [TEST]), broadcast_if_small(quantiles), by, "left").select(
         *(name for name in predictions.columns if name != "split"),

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.columns import SERIES, TRAIN, VALIDATION
+from salescast.columns import HELD_OUT, SERIES, TRAIN
 from salescast.functions.metrics import error_scores, forecast_error, mae, rmse
 from salescast.functions.months import calendar_features, month_from_number, month_number
 from salescast.operators.joins import lookup_join, union_all
@@ -76,8 +76,8 @@ def evaluate_grid(
 ) -> DataFrame:
     """One row per modellable series and candidate, without predicting the Train rows.
 
-    It has the series' ``months``, the candidate's parameters, its ``validation_mae``, its scores over
-    Validation and Test together, whether it is ``chosen``, and the ``error`` if its fit failed.
+    It has the series' ``months``, the candidate's parameters, its ``validation_mae`` and ``test_mae``,
+    its scores over both splits together, whether it is ``chosen``, and the ``error`` if its fit failed.
     """
     return _compare(df, _fit_grid(pack_series(df, keys, rule), grid, rule), keys, rule)
 
@@ -290,10 +290,11 @@ def _compare(df: DataFrame, fits: DataFrame, keys: Sequence[str], rule: SplitRul
     identity = [*keys, "months", "candidate", *PARAMETERS]
     held_out = _predicted_months(fits, rule).where(F.col("split") != TRAIN)
     error = forecast_error()
+    validation_mae, test_mae = (mae(F.when(F.col("split") == split, error)) for split in HELD_OUT)
     scored = (
         join_months(_actuals(df, keys), held_out, keys)
         .groupBy(*identity)
-        .agg(mae(F.when(F.col("split") == VALIDATION, error)).alias("validation_mae"), *error_scores(error))
+        .agg(validation_mae.alias("validation_mae"), test_mae.alias("test_mae"), *error_scores(error))
     )
     failed = fits.where(F.col("error").isNotNull()).select(*identity, "error")
     return _mark_best(union_all(scored, failed), keys, "candidate", "chosen")

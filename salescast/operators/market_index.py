@@ -41,22 +41,20 @@ def like_for_like_index(
         .agg(F.collect_list(F.struct("month_no", "value")).alias("months"), F.avg("value").alias("mean"))
         .select(F.struct(*keys).alias("series"), "months", "mean")
     )
-    calendar = (
+    calendar = materialize(
         series.select("mean", F.inline("months"))
         .groupBy("month_no")
         .agg(F.count("*").alias("series_count"), F.sum(F.col("value") - F.col("mean")).alias("deviation"))
-        .toArrow()
-        .sort_by("month_no")
     )
-    months, series_count, deviation = (column.to_numpy() for column in calendar.columns)
+    months, series_count, deviation = (column.to_numpy() for column in calendar.toArrow().sort_by("month_no").columns)
 
     blend = (_blend_by_matrix if len(months) <= matrix_months else _blend_by_pass)(series, months)
     effect = np.zeros(len(months))
     for _ in range(steps):
         effect = (deviation + blend(effect)) / series_count
 
-    indexed = calendar.append_column("market_index", pa.array(100 * np.exp(effect - effect[:1])))
-    return df.sparkSession.createDataFrame(indexed).select(
+    index = pa.table({"month_no": months, "market_index": 100 * np.exp(effect - effect[:1])})
+    return calendar.join(F.broadcast(df.sparkSession.createDataFrame(index)), "month_no").select(
         month_from_number(F.col("month_no")).alias("year_month"), "series_count", "market_index"
     )
 

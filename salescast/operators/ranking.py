@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.sources.layout import sort_evenly
 from salescast.sources.workspace import materialize
 
+# Values within about a thousandth of each other share a bucket; under a million cover all doubles.
+_BUCKETS_PER_LOG = 1024
+
 
 def number_rows(
     df: DataFrame,
@@ -47,15 +51,35 @@ def number_rows(
         *([F.sum(F.count("*")).over(group).alias(size)] if size else []),
         *(before_slice(F.sum(value)).alias(total) for total, value in running_sums.items()),
     )
+    # Without groups there is only one offset per shuffle partition.
+    offsets = broadcast_if_small(offsets) if by else F.broadcast(offsets)
     within_slice = Window.partitionBy("_group", "_slice").orderBy("_position")
     sums = {total: F.col(total) + F.sum(value).over(within_slice) for total, value in running_sums.items()}
     return (
-        sliced.join(offsets, ["_group", "_slice"], "left")
+        sliced.join(offsets, ["_group", "_slice"])
         .withColumns({name: F.col(name) + F.col("_position"), **sums})
         .drop(*place)
     )
 
 
+def nth_smallest(df: DataFrame, value: str, by: Sequence[str], place: Callable[[Column], Column]) -> DataFrame:
+    """Per group, exactly the non-negative value at ``place(row count)``; no row if there are too few.
+
+    A histogram first finds the narrow bucket that holds it, so only that bucket's rows are sorted.
+    """
+    bucketed = df.select(*by, value, F.floor(F.log1p(value) * _BUCKETS_PER_LOG).alias("_bucket"))
+    group = Window.partitionBy(*by)
+    below = F.sum("count").over(group.orderBy("_bucket")) - F.col("count")
+    targets = (
+        bucketed.groupBy(*by, "_bucket")
+        .count()
+        .withColumn("_wanted", place(F.sum("count").over(group)) - below)
+        .where(F.col("_wanted").between(1, F.col("count")))
+    )
+    inside = lookup_join(bucketed, broadcast_if_small(targets), [*by, "_bucket"])
+    return number_rows(inside, [value], "_place", by).where(F.col("_place") == F.col("_wanted")).select(*by, value)
+
+
 def top_rows(
     df: DataFrame, order_by: Sequence[Column | str], k: int, name: str, by: Sequence[str] = ()
 ) -> DataFrame:

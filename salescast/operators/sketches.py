@@ -66,12 +66,18 @@ def units_quantiles(raw: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 9
 
 def heavy_makes(raw: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The source makes whose estimated share of the named rows is at least ``min_share``."""
-    most = F.call_function("approx_top_k", F.col("make"), F.lit(math.ceil(2 / min_share)), F.lit(_TRACKED_ITEMS))
+    sketch = F.expr(f"approx_top_k_accumulate(make, {_TRACKED_ITEMS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS})")
+    most = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
     return (
         raw.where(is_filled("make"))
-        .select(trim_key("make").alias("make"))
-        .agg(most.alias("most"), F.count("*").alias("total_rows"))
-        .select(F.inline("most").alias("make", "approx_rows"), "total_rows")
+        .select(trim_key("make").alias("make"), _merge_group())
+        .groupBy("_merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Spark cannot merge no sketches at all, and with a constant key an empty input has no group.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select(F.inline(most).alias("make", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= min_share * F.col("total_rows"))
     )
 

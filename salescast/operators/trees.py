@@ -47,7 +47,9 @@ def fit(points: Points, weight: np.ndarray, target: np.ndarray, trees: int, rate
     """Fit every series; a point stands for ``weight`` rows of mean ``target``, in time order."""
     count = len(points.sizes)
     root = _Level(np.arange(len(weight)), points.sizes, weight, points.features[MONTH] - 1)
-    base = np.bincount(root.node, weight * target) / root.total
+    # Averaged as offsets from one value, so that a constant series leaves no rounding error to fit.
+    last = target[root.ends - 1]
+    base = last + np.bincount(root.node, weight * (target - last[root.node])) / root.total
     shape = (trees, 2**depth - 1, count)
     feature, threshold, gain = np.empty(shape, np.int8), np.empty(shape, np.float32), np.empty(shape)
     leaf = np.empty((trees, 2**depth, count))
@@ -144,7 +146,8 @@ class _Level:
         lefts = (~right).nonzero()[0]
         left_sizes = lefts.searchsorted(self.ends)
         left_sizes[1:] = left_sizes[1:] - left_sizes[:-1]
-        order, sizes = np.concatenate((lefts, right.nonzero()[0])), np.concatenate((left_sizes, self.sizes - left_sizes))
+        order = np.concatenate((lefts, right.nonzero()[0]))
+        sizes = np.concatenate((left_sizes, self.sizes - left_sizes))
         return _Level(self.rows[order], sizes, self.weight[order], self.month[order])
 
     def _scores(self, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

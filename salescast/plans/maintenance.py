@@ -86,6 +86,12 @@ def correction_versions(spark: SparkSession, data_dir: str, out_dir: str | None
     return Warehouse(spark, out_dir).save_table(versions, "figure_versions")
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each month's corrections moved each make's total, to explain changed reports."""
+    versions = corrections.figure_versions(_history(spark, data_dir), read_table(spark, data_dir, "sales_corrections"))
+    return corrections.monthly_impact(versions)
+
+
 def stable_make_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str = "names") -> DataFrame:
     """Extend the stored make dimension with the feed's new names, without shifting the ids in use."""
     history = read_table(spark, data_dir, "sales_history")

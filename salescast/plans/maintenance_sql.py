@@ -58,6 +58,20 @@ SELECT *, lead(valid_from) OVER (PARTITION BY make, body_type, year_month ORDER
 FROM versions
 """
 
+CORRECTION_IMPACT = f"""
+WITH steps AS (
+    SELECT *, coalesce(units_sold, 0) - coalesce(lag(units_sold) OVER figure, 0) AS step
+    FROM ({FIGURE_VERSIONS})
+    WINDOW figure AS (PARTITION BY make, body_type, year_month ORDER BY version)
+)
+SELECT make, date_trunc('month', valid_from)::DATE AS issue_month, count(*) AS corrections,
+       sum(step)::BIGINT AS net_units,
+       (sum(net_units) OVER (PARTITION BY make ORDER BY issue_month))::BIGINT AS cumulative_units
+FROM steps
+WHERE version > 0
+GROUP BY make, issue_month
+"""
+
 STABLE_IDS = f"""
 WITH incoming AS (
     SELECT coalesce(make_english, source_make) AS make

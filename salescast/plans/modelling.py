@@ -80,6 +80,11 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.naive_scores(read_table(spark, data_dir, "sales_history"))
 
 
+def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each series whether its tuned model beats its best naive forecast on unseen months."""
+    return baselines.value_added(read_table(spark, data_dir, "sales_history"))
+
+
 def seasonal_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast twelve months per series by seasonal smoothing, which extends trends as trees cannot."""
     return baselines.smoothing_forecast(read_table(spark, data_dir, "sales_history"))

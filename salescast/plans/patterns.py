@@ -20,6 +20,11 @@ def series_selling_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.selling_spells(read_table(spark, data_dir, "sales_history"))
 
 
+def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class series as smooth, erratic, intermittent or lumpy, to find those that calendar models suit."""
+    return diagnostics.demand_classes(read_table(spark, data_dir, "sales_history"))
+
+
 def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each series' seasonality per calendar month, net of its trend."""
     return diagnostics.seasonal_index(read_table(spark, data_dir, "sales_history"))

@@ -38,6 +38,16 @@ FROM numbered
 GROUP BY make, body_type, spell_no
 """
 
+DEMAND_CLASSES = f"""
+SELECT make, body_type, count(*) AS months, sum(waited)::DOUBLE / count(waited) AS mean_interval,
+       var_samp(units_sold) / avg(units_sold) ** 2 AS variation,
+       CASE WHEN mean_interval <= 1.32 THEN if(variation <= 0.49, 'smooth', 'erratic')
+            ELSE if(variation <= 0.49, 'intermittent', 'lumpy') END AS pattern
+FROM (SELECT *, t - lag(t) OVER (PARTITION BY make, body_type ORDER BY t) AS waited FROM ({MONTHLY_TOTALS}))
+GROUP BY make, body_type
+HAVING count(*) > 1
+"""
+
 _NEIGHBOURHOODS = f"""
 SELECT own.*, near.t - own.t AS distance, near.units_sold AS near_units
 FROM ({MONTHLY_TOTALS}) own

@@ -7,6 +7,7 @@ string functions, so the work stays in the JVM and needs no shuffle.
 from __future__ import annotations
 
 import codecs
+import string
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -103,7 +104,8 @@ def _split_files(exports: DataFrame, keep: Sequence[str]) -> DataFrame:
     semicolons, commas = (F.regexp_count("first_line", F.lit(mark)) for mark in ";,")
     lines = _by_separator(lambda sep: F.regexp_extract_all("text", F.lit(_record_pattern(sep))))
     header = F.transform(
-        _fields(F.coalesce(F.get("lines", 0), F.lit(""))), lambda name: F.lower(_unquote(name))
+        _fields(F.coalesce(F.get("lines", 0), F.lit(""))),
+        lambda name: F.translate(_unquote(name), string.ascii_uppercase, string.ascii_lowercase),
     )
     missing = [F.when(~F.array_contains("header", name), name) for name in RAW_COLUMNS]
     positions = [F.array_position("header", name).cast("int") - 1 for name in RAW_COLUMNS]

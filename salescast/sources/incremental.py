@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salescast.sources import files
 from salescast.sources.tables import empty_table
@@ -89,11 +89,8 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""
-        batches = [
-            files.join(self._path, name)
-            for name in files.list_names(self._spark, self._path)
-            if before is None or int(name.removeprefix("batch=")) < before
-        ]
-        if not batches:
+        if not files.list_names(self._spark, self._path):
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*batches)
+        numbered = StructType([*self._schema, StructField("batch", LongType())])
+        rows = self._spark.read.schema(numbered).parquet(self._path)
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")

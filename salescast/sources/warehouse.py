@@ -33,7 +33,8 @@ class Warehouse:
         self.root = str(root) if root else new_folder(spark)
         self.database = database
         if database:
-            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+            place = {"name": database, "folder": files.join(self.root, "tables")}
+            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", place)
 
     def save_table(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a table, split into folders by ``partition_by``, and return it as stored."""

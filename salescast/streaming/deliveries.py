@@ -1,12 +1,12 @@
 """Streaming jobs over dealer deliveries.
 
-The stream's state remembers every delivery id, so a resend is dropped however late it comes. The new
-deliveries of each micro-batch are stored, then summed and added to stored monthly totals.
+A ledger remembers every delivery, so a resend is dropped however late it comes. The new deliveries
+of each micro-batch are summed and added to stored monthly totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from salescast.operators.insights import BY_MAKE, with_previous
 from salescast.plans.maintenance import FIGURE_DDL
 from salescast.sources.tables import read_table
 from salescast.sources.warehouse import Warehouse
-from salescast.streaming.runner import FILES_PER_BATCH, catch_up, read_stream
+from salescast.streaming.runner import FILES_PER_BATCH, BatchHandler, catch_up, read_stream
 
 
 def stream_monthly_growth(
@@ -91,22 +91,25 @@ def stream_month_close(
 
 
 def _each_delivery_once(
-    warehouse: Warehouse,
-    data_dir: str,
-    files_per_batch: int,
-    name: str,
-    keys: Sequence[str],
-    handle: Callable[[DataFrame, int], None],
+    warehouse: Warehouse, data_dir: str, files_per_batch: int, name: str, keys: Sequence[str], handle: BatchHandler
 ) -> None:
-    """Stream the usable deliveries without resends, and pass each batch to ``handle`` as stored.
-
-    Storing it first updates the stream's state exactly once, however often ``handle`` reads it.
-    """
+    """Stream the usable deliveries, enter the new ones in the ledger and pass those to ``handle``."""
     stream = read_stream(warehouse.spark, data_dir, "dealer_deliveries", files_per_batch)
-    usable = deliveries.usable_deliveries(stream, keys)
-    once = usable.select("delivery_id", *keys, "year_month", "units_sold", "reported_at").dropDuplicates(["delivery_id"])
-    ledger = warehouse.batch_log(f"{name}_deliveries", once.schema)
-    catch_up(once, warehouse, name, lambda batch, number: handle(ledger.append(number, batch), number))
+    usable = deliveries.usable_deliveries(stream, keys).select(
+        "delivery_id", *keys, "year_month", "units_sold", "reported_at"
+    )
+    ledger = warehouse.batch_log(f"{name}_deliveries", usable.schema)
+
+    def enter(batch: DataFrame, number: int) -> None:
+        new = batch.distinct()
+        if number:
+            # Copies are identical, so an earlier one can only be in a month that this batch has.
+            months = batch.agg(F.collect_set("year_month")).first()[0]
+            earlier = ledger.read(before=number).where(F.col("year_month").isin(months))
+            new = new.join(earlier, "delivery_id", "left_anti")
+        handle(ledger.append(number, new.sortWithinPartitions("year_month")), number)
+
+    catch_up(usable, warehouse, name, enter)
 
 
 def _add_totals(stored: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Streaming jobs for exports, raw sales, corrections and monthly figures.
-
-Their state is the stored table itself, into which each micro-batch is merged or appended.
-"""
+"""Streaming jobs for exports, raw sales, corrections and monthly figures."""
 
 from __future__ import annotations
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +12,7 @@ from salescast.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
 
-# State that is never evicted has to live on disk, not on the executors' heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -30,25 +23,15 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None]) -> None:
+def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> None:
     """Pass every unseen micro-batch to ``handle``, which may get the last one again after a failure."""
-    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
-        running = writer.option("checkpointLocation", files.join(warehouse.root, "streams", name)).start()
+    running = (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", files.join(warehouse.root, "streams", name))
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
         running.awaitTermination()
     finally:
         running.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts; those that the user chose are kept."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

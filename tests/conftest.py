@@ -1,11 +1,12 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from salescast.session import build_session
 from tests.support import tables
+from tests.support.settings import LARGE_PLANS, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -51,28 +52,10 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values):
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
 def as_if_large(settings):
-    """Plan as for large tables: keep all shuffle partitions, and broadcast nothing by its size."""
-    with settings(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    ):
+    with settings(LARGE_PLANS):
         yield

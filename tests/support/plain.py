@@ -99,6 +99,19 @@ class Series:
     def held_out_scores(self):
         return self.best_model().scores(self.validation + self.test)
 
+    def naive_errors(self, rows):
+        """The MAE of each naive method on the given rows."""
+
+        def latest_mean(train):
+            return fmean(units for day, units in train if day == train[-1][0])
+
+        methods = {
+            "train_mean": lambda day: fmean(units for _, units in self.train),
+            "last_month": lambda day: latest_mean(self.train),
+            "same_month": lambda day: latest_mean([row for row in self.train if row[0].month == day.month] or self.train),
+        }
+        return {name: fmean(abs(predict(day) - units) for day, units in rows) for name, predict in methods.items()}
+
 
 def long_series(rows):
     """The series with 16 or more months, from rows that end in make, body type, month and units."""

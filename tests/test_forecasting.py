@@ -121,6 +121,16 @@ def test_feature_importance(spark, odd_dir, long_series):
     assert_same_rows(modelling.series_feature_importance(spark, odd_dir), expected)
 
 
+def test_value_added_over_the_best_naive_method(spark, odd_dir, long_series):
+    expected = []
+    for key, series in long_series.items():
+        errors = series.naive_errors(series.validation)
+        method = min(errors, key=lambda name: round(errors[name], 6))
+        model, naive = series.best_model().scores(series.test)[0], series.naive_errors(series.test)[method]
+        expected.append((*key, model, method, naive, 1 - model / naive if naive else None))
+    assert_same_rows(modelling.forecast_value_added(spark, odd_dir), expected, 1e-7)
+
+
 def test_the_same_models_on_order_lines(spark, odd_dir):
     _, shipments = run_sql(
         """SELECT p_brand, p_type, date_trunc('month', l_shipdate)::DATE, sum(l_quantity) AS quantity
@@ -210,6 +220,7 @@ def test_no_long_series_is_an_error(spark, tmp_path):
         modelling.boosting_learning_curves,
         modelling.series_feature_importance,
         modelling.order_lines_backtest,
+        modelling.forecast_value_added,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, job):

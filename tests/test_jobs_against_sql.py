@@ -1,5 +1,7 @@
 """Every batch job whose result SQL can state, compared with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from salescast.plans import (
@@ -23,6 +25,7 @@ from salescast.plans import (
     scoring_sql,
 )
 from tests.support.compare import assert_matches_sql
+from tests.support.settings import LARGE_PLANS, changed_settings
 
 STATEMENTS = {
     intake.verify_raw_inputs: intake_sql.NULL_PROFILE,
@@ -48,6 +51,7 @@ STATEMENTS = {
     preparation.selective_history_reads: preparation_sql.HISTORY_LOOKUPS,
     patterns.fill_month_gaps: patterns_sql.FILLED_MONTHS,
     patterns.series_selling_spells: patterns_sql.SELLING_SPELLS,
+    patterns.demand_pattern_classes: patterns_sql.DEMAND_CLASSES,
     patterns.seasonal_indices: patterns_sql.SEASONAL_INDICES,
     patterns.sales_outliers: patterns_sql.OUTLIERS,
     modelling.baseline_backtest: modelling_sql.BASELINE_SCORES,
@@ -75,22 +79,28 @@ STATEMENTS = {
     maintenance.upsert_clean_into_history: maintenance_sql.MERGED_HISTORY,
     maintenance.apply_sales_corrections: maintenance_sql.CORRECTED_HISTORY,
     maintenance.correction_versions: maintenance_sql.FIGURE_VERSIONS,
+    maintenance.correction_impact: maintenance_sql.CORRECTION_IMPACT,
     maintenance.stable_make_ids: maintenance_sql.STABLE_IDS,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """Compare the selected jobs several at a time, as one of this size leaves most cores idle.
 
-@each_job
-def test_on_sample_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), STATEMENTS[job], small_dir)
+    The odd rows get the plans of large tables.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    jobs = [params["job"] for params in selected if params["comparisons"] == request.param]
 
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
 
-@each_job
-def test_on_odd_rows_with_large_scale_plans(spark, odd_dir, as_if_large, job):
-    assert_matches_sql(job(spark, odd_dir), STATEMENTS[job], odd_dir)
+    with changed_settings(spark, LARGE_PLANS if request.param == "odd_dir" else {}), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
 
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescast.operators import forecasting, series
+from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.operators.market_index import like_for_like_index
-from salescast.operators.ranking import number_rows, top_rows
+from salescast.operators.ranking import nth_smallest, number_rows, top_rows
 from salescast.operators.training import Candidate
 from salescast.plans import cleaning, patterns, preparation, reports
 from salescast.sources import exports
@@ -51,6 +52,29 @@ def test_numbers_and_running_sums_continue_across_slices(spark, as_if_large):
     assert "SinglePartition" not in executed_plan(numbered)
 
 
+def test_the_nth_smallest_value_is_exact_among_ties_and_close_values(spark, as_if_large):
+    chance = random.Random(1)
+    groups = {
+        "tied": [0.0] * 950 + [1e300] * 50,
+        "close": [1 + chance.random() * 1e-6 for _ in range(1000)],
+        "spread": [chance.expovariate(1) for _ in range(1000)],
+        "few": [1.0],
+    }
+    table = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key string, value double")
+    found = nth_smallest(table, "value", ["key"], lambda rows: F.lit(900))
+    assert_same_rows(found, [(key, sorted(groups[key])[899]) for key in ("tied", "close", "spread")], tolerance=0)
+
+
+def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, skewed_history, settings):
+    def plan(width):
+        lookup = spark.range(100).select(F.col("id").cast("string").alias("make"), F.repeat(F.lit("x"), width))
+        return executed_plan(lookup_join(skewed_history.limit(10), broadcast_if_small(lookup), ["make"]))
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert "BroadcastHashJoin" in plan(10)
+        assert "Broadcast" not in plan(1000)
+
+
 def test_sorting_spreads_a_hot_key(skewed_history, as_if_large):
     assert max(partition_sizes(sort_evenly(skewed_history, ["make", "year_month"]))) < ROWS / 4
 

@@ -123,8 +123,7 @@ def test_an_alert_is_raised_withdrawn_and_raised_again(spark, tmp_path):
     assert alerts == [[(10, "under")], [], [(250, "over")]]
 
 
-def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_dir, tmp_path):
-    deliveries.stream_monthly_growth(spark, odd_dir, tmp_path)
-    assert "RocksDB" in (tmp_path / "streams" / "monthly_growth" / "offsets" / "0").read_text()
-    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+def test_a_run_without_new_files_changes_nothing_and_leaves_no_stream_running(spark, odd_dir, tmp_path):
+    first = rows_of(deliveries.stream_monthly_growth(spark, odd_dir, tmp_path))
+    assert_same_rows(deliveries.stream_monthly_growth(spark, odd_dir, tmp_path), first)
     assert spark.streams.active == []

@@ -43,6 +43,11 @@ def test_tied_cuts_take_the_earlier_feature_then_the_lower_threshold(months, fea
     assert (forest.feature.item(), forest.threshold.item()) == (feature, threshold)
 
 
+def test_equal_monthly_means_give_no_cut_however_they_round():
+    forest = fit([{step: [1, 1, 2] * (step + 1) for step in range(20)}], 50, 0.1, 2)
+    assert not forest.gain.any()
+
+
 def test_a_series_does_not_feel_far_larger_ones_fitted_beside_it():
     chance = np.random.default_rng(3)
     small = {step: [int(chance.integers(1, 9))] for step in range(30)}
