@@ -31,7 +31,8 @@ def seasonal_clusters(
     there are fewer distinct profiles. The best of several starts is kept, as one can end badly.
     """
     relative = F.array([F.col("profile")[month] / F.col("level") for month in _MONTHS])
-    profiles = materialize(seasonal_profiles(df, keys).where(F.col("level") > 0).select(*keys, relative.alias("profile")))
+    selling = seasonal_profiles(df, keys).where(F.col("level") > 0)
+    profiles = materialize(selling.select(*keys, relative.alias("profile")))
     centres = [row.profile for row in profiles.select("profile").distinct().take(k + 1)] or [[1.0] * 12]
     if len(centres) > k:
         centres = _best_centres(profiles, k, range(seed, seed + restarts))

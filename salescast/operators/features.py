@@ -84,7 +84,7 @@ def assemble_features(encoded: DataFrame, categorical: Sequence[str], numeric: S
 
     The struct has the fields of an MLlib sparse vector, so a saved table can be read as such.
     """
-    ones = F.array_compact(F.array(*(f"{column}_position" for column in categorical)))
+    ones = F.array_except(F.array(*(f"{column}_position" for column in categorical)), F.array(F.lit(None)))
     numbers = F.array(*(F.col("indicator_count") + place for place in range(len(numeric))))
     size = F.col("indicator_count") + len(numeric)
     vector = F.struct(

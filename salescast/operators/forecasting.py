@@ -128,8 +128,10 @@ def forecast_ahead(
 ) -> DataFrame:
     """Refit each series' winner on all its months, and predict the ``horizon`` months after them."""
     last = F.element_at("points", -1)["month_no"]
-    requests = with_tuned_parameters(df, keys, grid, rule).select(
-        *keys, "candidate", *PARAMETERS, F.col("points").alias("train"), F.sequence(last + 1, last + horizon).alias("ask")
+    requests = (
+        with_tuned_parameters(df, keys, grid, rule)
+        .withColumn("ask", F.sequence(last + 1, last + horizon))
+        .withColumnRenamed("points", "train")
     )
     return explode_months(fit_per_series(requests, PREDICTED)).select(
         *keys,

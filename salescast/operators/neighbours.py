@@ -71,23 +71,25 @@ def _shapes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """Halve overfull cells at the mean of their most varied month; also return each level's cuts."""
-
-    def cut_on(month: int) -> Column:
-        value = F.col("shape")[month]
-        low, mean = F.min(value), F.avg(value)
-        at = F.when((low <= mean) & (mean < F.max(value)), mean).otherwise(low)
-        return F.struct(F.var_pop(value).alias("variance"), F.lit(month).alias("axis"), at.alias("at"))
-
-    best_cut = F.greatest(*map(cut_on, range(_MONTHS))).alias("cut")
-    points, levels = points.withColumn("cell", F.lit("")), []
+    low, mean = F.min("value"), F.avg("value")
+    # Rounding can push the mean of nearly equal values outside them, where it would part nothing.
+    at = F.when((low <= mean) & (mean < F.max("value")), mean).otherwise(low)
+    points, levels = materialize(points.withColumn("cell", F.lit(""))), []
     while True:
-        points = materialize(points)
-        cells = points.groupBy("cell").agg(F.count("*").alias("size"), best_cut)
-        cuts = materialize(cells.where(F.col("size") > cell_size).select("cell", "cut.axis", "cut.at"))
+        cuts = materialize(
+            points.select("cell", F.posexplode("shape").alias("axis", "value"))
+            .groupBy("cell", "axis")
+            .agg(F.count("*").alias("size"), F.var_pop("value").alias("variance"), at.alias("at"))
+            .where(F.col("size") > cell_size)
+            .groupBy("cell")
+            .agg(F.max(F.struct("variance", "axis", "at")).alias("cut"))
+            .select("cell", "cut.axis", "cut.at")
+        )
         if cuts.isEmpty():
             return points, levels
         levels.append(cuts)
-        points = lookup_join(points, cuts, ["cell"], "left").withColumn("cell", _child(_offset() > 0)).drop("axis", "at")
+        placed = lookup_join(points, cuts, ["cell"], "left").withColumn("cell", _child(_offset() > 0))
+        points = materialize(placed.drop("axis", "at"))
 
 
 def _other_cells_in_reach(balls: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:

@@ -34,11 +34,12 @@ def pooled_backtest(df: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame
     predicted from the rest, just as the held-out months are later predicted from all of Train.
     """
     train_end = rule.train_end(F.col("months"))
+    rehearsal_end = F.greatest(rule.train_end(train_end), F.lit(1))
     views = (
         split_months(monthly_totals(df), rule=rule)
         .withColumn("learn", F.explode(F.lit([True, False])))
         .where(~F.col("learn") | (F.col("split") == TRAIN))
-        .withColumn("known", F.when(F.col("learn"), F.greatest(rule.train_end(train_end), F.lit(1))).otherwise(train_end))
+        .withColumn("known", F.when(F.col("learn"), rehearsal_end).otherwise(train_end))
     )
     examples = materialize(_hidden_months(views))
     make_trends = examples.groupBy("make", "learn").agg(F.avg("trend").alias("make_trend"))

@@ -116,7 +116,8 @@ class ForecastRun:
     def summary(self) -> DataFrame:
         """The rows and units of each output saved so far."""
         saved = self.warehouse.table_names()
-        return stage_report({name: self.warehouse.table(table) for name, table in OUTPUT_TABLES.items() if table in saved})
+        outputs = {name: self.warehouse.table(table) for name, table in OUTPUT_TABLES.items() if table in saved}
+        return stage_report(outputs)
 
     def _verify(self) -> None:
         profile = verify_inputs(self.warehouse, self._load_inputs())

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.columns import FIGURE, SERIES
+from salescast.columns import FIGURE, FIGURE_DDL, SERIES
 from salescast.operators import corrections, forecasting
 from salescast.operators.cleaning import clean_figures
 from salescast.operators.dimensions import new_members
@@ -22,8 +22,6 @@ from salescast.sources.incremental import MergeTable
 from salescast.sources.tables import read_table
 from salescast.sources.warehouse import Warehouse
 
-FIGURE_DDL = "make string, body_type string, year_month date"
-
 # The batch that fills a stored table for the first time.
 _INITIAL = "initial"
 
@@ -50,9 +48,8 @@ def upsert_clean_into_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str = "clean"
 ) -> DataFrame:
     """Merge newly cleaned figures into a stored history, replacing the series months they restate."""
-    table = Warehouse(spark, out_dir).merge_table(
-        "merged_history", f"{FIGURE_DDL}, units_sold bigint, origin string", F.year("year_month")
-    )
+    warehouse = Warehouse(spark, out_dir)
+    table = warehouse.monthly_merge_table("merged_history", f"{FIGURE_DDL}, units_sold bigint, origin string")
     table.merge(_INITIAL, _history(spark, data_dir).withColumn("origin", F.lit("kept")))
     clean = dated(clean_figures(*read_inputs(spark, data_dir).values())).select(*FIGURE, "units_sold")
     table.merge(batch, clean, corrections.replace_figures)
@@ -68,9 +65,7 @@ def apply_sales_corrections(
     the table ``rejected_corrections``.
     """
     warehouse, feed = Warehouse(spark, out_dir), read_table(spark, data_dir, "sales_corrections")
-    table = warehouse.merge_table(
-        "corrected_history", f"{FIGURE_DDL}, units_sold bigint, correction_id bigint", F.year("year_month")
-    )
+    table = warehouse.monthly_merge_table("corrected_history", f"{FIGURE_DDL}, units_sold bigint, correction_id bigint")
     run_together(
         spark,
         lambda: table.merge(_INITIAL, _history(spark, data_dir), union_all),
@@ -135,11 +130,10 @@ def retrain_changed_series(
 
 def clean_figures_table(warehouse: Warehouse) -> MergeTable:
     """The clean table in the form that takes merges: one row per source make, body type and period."""
-    return warehouse.merge_table(
+    return warehouse.monthly_merge_table(
         "clean_figures",
         "source_make string, body_type string, period string, make string, year_month date, "
         "units_sold bigint, loaded_at timestamp_ntz",
-        F.year("year_month"),
     )
 
 

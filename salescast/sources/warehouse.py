@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salescast.errors import MissingInputError
@@ -71,6 +72,10 @@ class Warehouse:
         """Open a table that is kept current by merging batches into it."""
         return MergeTable(self.spark, self.table_path(name), schema, partition)
 
+    def monthly_merge_table(self, name: str, schema: str) -> MergeTable:
+        """Open a merge table in which a batch rewrites only the sales years that it touches."""
+        return self.merge_table(name, schema, F.year("year_month"))
+
     def batch_log(self, name: str, schema: StructType | str) -> BatchLog:
         """Open a table that batches are appended to."""
         return BatchLog(self.spark, self.table_path(name), schema)

@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.columns import FIGURE, SERIES
+from salescast.columns import FIGURE, FIGURE_DDL, SERIES
 from salescast.functions.metrics import pct_change
 from salescast.operators import deliveries
 from salescast.operators.insights import BY_MAKE, with_previous
-from salescast.plans.maintenance import FIGURE_DDL
 from salescast.sources.tables import read_table
 from salescast.sources.warehouse import Warehouse
 from salescast.streaming.runner import FILES_PER_BATCH, BatchHandler, catch_up, read_stream
@@ -29,7 +28,7 @@ def stream_monthly_growth(
     Growth is derived from the stored totals, so a late delivery also revises the following month.
     """
     warehouse, keys = Warehouse(spark, out_dir), [*BY_MAKE, "year_month"]
-    table = warehouse.merge_table("make_totals", "make string, year_month date, units_sold bigint", F.year("year_month"))
+    table = warehouse.monthly_merge_table("make_totals", "make string, year_month date, units_sold bigint")
 
     def add(new: DataFrame, number: int) -> None:
         totals = new.groupBy(*keys).agg(F.sum("units_sold").alias("units_sold"))
@@ -50,8 +49,8 @@ def stream_forecast_alerts(
     """
     warehouse, archive = Warehouse(spark, out_dir), read_table(spark, data_dir, "forecast_archive")
     expected = warehouse.save_table(deliveries.expected_units(archive), "expected_units")
-    table = warehouse.merge_table(
-        "delivery_alerts", f"{FIGURE_DDL}, delivered_units bigint, expected_units double, alert string", F.year("year_month")
+    table = warehouse.monthly_merge_table(
+        "delivery_alerts", f"{FIGURE_DDL}, delivered_units bigint, expected_units double, alert string"
     )
 
     def review(stored: DataFrame, more: DataFrame) -> DataFrame:
@@ -76,10 +75,9 @@ def stream_month_close(
     late = warehouse.batch_log(
         "late_deliveries", f"delivery_id bigint, {FIGURE_DDL}, units_sold bigint, reported_at timestamp_ntz"
     )
-    table = warehouse.merge_table(
+    table = warehouse.monthly_merge_table(
         "closing_totals",
         f"{FIGURE_DDL}, closed_units bigint, closed_deliveries bigint, late_units bigint, late_deliveries bigint",
-        F.year("year_month"),
     )
 
     def book(new: DataFrame, number: int) -> None:

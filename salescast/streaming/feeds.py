@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.columns import FIGURE, RAW_COLUMNS
+from salescast.columns import FIGURE, FIGURE_DDL, RAW_COLUMNS
 from salescast.operators import corrections, model_store
 from salescast.operators.forecasting import SMALL_MODEL
 from salescast.operators.joins import broadcast_if_small
-from salescast.plans.maintenance import FIGURE_DDL, clean_figures_table
+from salescast.plans.maintenance import clean_figures_table
 from salescast.sources import exports
 from salescast.sources.layout import use_all_cores
 from salescast.sources.tables import read_table
@@ -50,9 +50,10 @@ def stream_export_files(
     contents = arrivals.read().groupBy("digest").agg(
         F.min("file_id").alias("file_id"), F.min("received_at").alias("first_received_at"), F.count("*").alias("copies")
     )
-    rejected = problems.read().where(F.col("outcome") == exports.REJECTED_FILE).select("digest", F.lit(False).alias("accepted"))
+    rejected = problems.read().where(F.col("outcome") == exports.REJECTED_FILE)
+    verdicts = rejected.select("digest", F.lit(False).alias("accepted"))
     loaded = rows.read().groupBy("digest").agg(F.count("*").alias("loaded_rows"))
-    summary = contents.join(rejected, "digest", "left").join(loaded, "digest", "left")
+    summary = contents.join(verdicts, "digest", "left").join(loaded, "digest", "left")
     return summary.fillna({"accepted": True, "loaded_rows": 0}).drop("digest")
 
 
@@ -81,10 +82,9 @@ def stream_latest_corrections(
     warehouse = Warehouse(spark, out_dir)
     feed = read_stream(spark, data_dir, "sales_corrections", files_per_batch)
     invalid = warehouse.batch_log("invalid_corrections", feed.schema)
-    table = warehouse.merge_table(
+    table = warehouse.monthly_merge_table(
         "latest_corrections",
         f"{FIGURE_DDL}, correction_id bigint, issued_at timestamp_ntz, deleted boolean, units_sold bigint",
-        F.year("year_month"),
     )
 
     def merge(batch: DataFrame, number: int) -> None:
@@ -119,7 +119,8 @@ def stream_model_scoring(
             .when(F.col("year_month") <= F.col("last_train_month"), "seen")
             .otherwise("new")
         )
-        scored.append(number, model_store.predict(batch, models, carry=["last_train_month"]).withColumn("status", status))
+        predicted = model_store.predict(batch, models, carry=["last_train_month"])
+        scored.append(number, predicted.withColumn("status", status))
 
     figures = read_stream(spark, data_dir, "sales_history", files_per_batch).select(*FIGURE, "units_sold")
     catch_up(figures, warehouse, "model_scoring", score)

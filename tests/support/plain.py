@@ -105,10 +105,13 @@ class Series:
         def latest_mean(train):
             return fmean(units for day, units in train if day == train[-1][0])
 
+        def same_month(day):
+            return [row for row in self.train if row[0].month == day.month]
+
         methods = {
             "train_mean": lambda day: fmean(units for _, units in self.train),
             "last_month": lambda day: latest_mean(self.train),
-            "same_month": lambda day: latest_mean([row for row in self.train if row[0].month == day.month] or self.train),
+            "same_month": lambda day: latest_mean(same_month(day) or self.train),
         }
         return {name: fmean(abs(predict(day) - units) for day, units in rows) for name, predict in methods.items()}
 

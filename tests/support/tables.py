@@ -213,7 +213,8 @@ def _deliveries(chance):
 def _order_lines(chance):
     quantities = [None, float("nan"), float("inf"), float("-inf"), -30.0, 0.0, 2.5, 7.0, 11.0, 40.0]
     shipped = [None, *(datetime.combine(month(step), datetime.min.time()) + timedelta(days=9) for step in range(22))]
-    return [(chance.choice([1, 2, 3, 3, 4, 5, 6, None]), chance.choice(quantities), chance.choice(shipped)) for _ in range(1500)]
+    parts = [1, 2, 3, 3, 4, 5, 6, None]
+    return [(chance.choice(parts), chance.choice(quantities), chance.choice(shipped)) for _ in range(1500)]
 
 
 def _export_files():

@@ -72,8 +72,8 @@ def test_model_store(spark, odd_dir, history, long_series):
     for key in {row[1:3] for row in history}:
         months = len({row[3] for row in history if row[1:3] == key and row[3]})
         if series := long_series.get(key):
-            model = series.best_model()
-            expected.append((*key, months, "fitted", *plain.GRID[series.winner()], model.base, model.scores(series.test)[0]))
+            model, parameters = series.best_model(), plain.GRID[series.winner()]
+            expected.append((*key, months, "fitted", *parameters, model.base, model.scores(series.test)[0]))
         else:
             expected.append((*key, months, "too_short" if months else "no_months", *[None] * 5))
     assert_same_rows(modelling.series_model_store(spark, odd_dir), expected, 1e-7)

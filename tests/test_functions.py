@@ -18,8 +18,9 @@ def evaluate(spark):
 
 
 def test_parse_count(evaluate):
-    cases = {"1,234": 1234, " 42 ": 42, "\t8": 8, "12.7": 12, "12abc": 12, "1e3": 1, "+7": 7, "-5": -5, "0" * 30 + "3": 3}
-    cases |= {str(2**63 - 1): 2**63 - 1, **dict.fromkeys([str(2**63), "abc", "", " ", "+", "１２", "~3", None])}
+    cases = {"1,234": 1234, " 42 ": 42, "\t8": 8, "12.7": 12, "12abc": 12, "1e3": 1, "+7": 7, "-5": -5}
+    cases |= {"0" * 30 + "3": 3, str(2**63 - 1): 2**63 - 1}
+    cases |= dict.fromkeys([str(2**63), "abc", "", " ", "+", "１２", "~3", None])
     assert evaluate(parsing.parse_count, cases) == list(cases.values())
 
 
@@ -29,8 +30,8 @@ def test_canonical_period(evaluate):
 
 
 def test_parse_month(evaluate):
-    cases = {"2023-01": date(2023, 1, 1), "2023/12/99": date(2023, 12, 1), "0001-01": date(1, 1, 1)}
-    cases |= dict.fromkeys(["2023-13", "2023-00", "0000-01", "2023-1-", "01/2023", "2023.01", " 2023-01", "202301", None])
+    cases = {"2023-01": date(2023, 1, 1), "2023/12/99": date(2023, 12, 1), "0001-01": date(1, 1, 1), None: None}
+    cases |= dict.fromkeys(["2023-13", "2023-00", "0000-01", "2023-1-", "01/2023", "2023.01", " 2023-01", "202301"])
     assert evaluate(parsing.parse_month, cases) == list(cases.values())
 
 

@@ -21,7 +21,8 @@ def test_ingested_records_and_reported_problems(spark, request, tmp_path, folder
         intake.ingest_export_files(spark, data_dir, tmp_path),
         [(file_id, *record) for file_id, file in files.items() for record in file.loaded],
     )
-    problems = [(int(row["file_id"]), row["outcome"], row["record_no"]) for row in exported(tmp_path, "ingest_problems")]
+    report = exported(tmp_path, "ingest_problems")
+    problems = [(int(row["file_id"]), row["outcome"], row["record_no"]) for row in report]
     rejected = [(file_id, "rejected_file", "") for file_id, file in files.items() if file.missing]
     surplus = [(file_id, "surplus_fields", str(row[0])) for file_id, file in files.items() for row in file.surplus]
     assert_same_rows(problems, rejected + surplus)
@@ -71,6 +72,6 @@ def test_staged_tables_are_in_the_catalog_unchanged(spark, odd_dir, tmp_path):
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd_dir, tmp_path):
     cleaning.quarantine_rejected_rows(spark, odd_dir, tmp_path)
     warehouse = Warehouse(spark, tmp_path)
-    quarantine = warehouse.table("quarantine")
+    accepted, quarantine = warehouse.table("accepted_sales"), warehouse.table("quarantine")
     assert quarantine.select("reason").distinct().count() == 7
-    assert_same_rows(warehouse.table("accepted_sales").union(quarantine.drop("reason")), read_rows(odd_dir, "raw_sales"))
+    assert_same_rows(accepted.union(quarantine.drop("reason")), read_rows(odd_dir, "raw_sales"))

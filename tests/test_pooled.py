@@ -76,8 +76,8 @@ def test_with_nothing_to_learn_the_level_is_repeated(spark):
         (pooled.short_series_backtest, short + constant),
         (pooled.pooled_backtest, constant),
     ):
-        predicted = {round(row.predicted_units_sold, 6) for row in backtest(frame(spark, "sales_history", rows)).collect()}
-        assert predicted == {8}
+        predicted = backtest(frame(spark, "sales_history", rows)).collect()
+        assert {round(row.predicted_units_sold, 6) for row in predicted} == {8}
 
 
 def test_empty_tables_give_no_rows(spark, empty_dir):

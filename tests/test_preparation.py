@@ -44,7 +44,8 @@ def test_saved_vectors_load_as_mllib_vectors(spark, tmp_path):
     preparation.one_hot_feature_vectors(spark, write_tables(tmp_path / "in", sales_history=rows), tmp_path)
     schema = StructType.fromDDL("make string, year_month date").add("features", VectorUDT())
     saved = spark.read.schema(schema).parquet(Warehouse(spark, tmp_path).table_path("feature_vectors"))
-    assert {row.make: row.features.toArray().tolist() for row in saved.where("year_month = '2018-03-01'").collect()} == {
+    march = saved.where("year_month = '2018-03-01'").collect()
+    assert {row.make: row.features.toArray().tolist() for row in march} == {
         "A": [1, 0, 0, 1, 2018, 3, 2],
         "B": [0, 1, 1, 0, 2018, 3, 2],
         "Unseen": [0, 0, 1, 0, 2018, 3, 1],
@@ -71,7 +72,8 @@ def test_score_and_chart_exports_are_in_order(spark, odd_dir, tmp_path, as_if_la
     order = [(row["run_date"], int(row["mae_rank"])) for row in exported(tmp_path, "archive_scores")]
     assert order == sorted(order) and len(order) == scores.count()
     curves = scoring.best_series_chart_data(spark, odd_dir, tmp_path)
-    order = [(row["run_date"], row["series_rank"], row["slug"], row["year_month"]) for row in exported(tmp_path, "chart_data")]
+    points = exported(tmp_path, "chart_data")
+    order = [(row["run_date"], row["series_rank"], row["slug"], row["year_month"]) for row in points]
     assert order == sorted(order) and len(order) == curves.count()
 
 
@@ -95,7 +97,8 @@ def test_the_draw_depends_on_the_seed_and_not_on_order(spark):
     rows = [row for number in range(1000) for row in series_rows(f"{number:04d}", [number + 1] * 16)]
 
     def draw(rows, seed):
-        return {int(row.make) for row in series.stratified_sample(frame(spark, "sales_history", rows), seed=seed).collect()}
+        sample = series.stratified_sample(frame(spark, "sales_history", rows), seed=seed)
+        return {int(row.make) for row in sample.collect()}
 
     drawn = draw(rows, 1)
     assert drawn == draw(rows[::-1], 1)

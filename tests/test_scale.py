@@ -26,10 +26,11 @@ def skewed_history(spark):
     """Half of the rows belong to one month of one series."""
     number = F.col("id")
     is_hot = number % 2 == 0
+    step = F.when(is_hot, 0).otherwise(number / 1000 % 20).cast("int")
     return spark.range(ROWS, numPartitions=16).select(
         F.when(is_hot, 1).otherwise(number % 1000).cast("string").alias("make"),
         F.lit("SUV").alias("body_type"),
-        F.add_months(F.lit("2018-01-01"), F.when(is_hot, 0).otherwise(number / 1000 % 20).cast("int")).alias("year_month"),
+        F.add_months(F.lit("2018-01-01"), step).alias("year_month"),
         (number + 1).alias("units_sold"),
     )
 

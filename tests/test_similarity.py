@@ -104,7 +104,7 @@ def test_clusters_are_close_to_the_best_of_ten_converged_runs(spark, request, fo
 @pytest.mark.parametrize("distinct", [1, 4, 6, 7])
 def test_no_cluster_is_empty(spark, distinct):
     years = [[100 + 4**number] + [100] * 11 for number in range(distinct)]
-    history = [row for copy in range(3) for number, year in enumerate(years) for row in series_rows(f"{number}/{copy}", year)]
+    history = [row for number, year in enumerate(years * 3) for row in series_rows(f"Make {number}", year)]
     _, labels, _ = checked_clusters(seasonal_clusters(frame(spark, "sales_history", history), restarts=1), history)
     assert set(labels) == set(range(min(distinct, 6)))
 

@@ -11,7 +11,9 @@ from tests.support.tables import month
 
 
 def points_of(series, origins):
-    features = [(2018 + step // 12, step % 12 + 1, step - origin) for steps, origin in zip(series, origins) for step in steps]
+    features = [
+        (2018 + step // 12, step % 12 + 1, step - origin) for steps, origin in zip(series, origins) for step in steps
+    ]
     return trees.Points(np.array([len(steps) for steps in series]), np.array(features).T.copy())
 
 
