@@ -86,9 +86,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = jobs()[args.name]
-    given = {"out_dir": args.out_dir, "batch": args.batch}
-    accepted = inspect.signature(job).parameters
-    options = {name: value for name, value in given.items() if value and name in accepted}
+    options = {"out_dir": args.out_dir} if "out_dir" in inspect.signature(job).parameters else {}
     result = job(spark, args.data_dir, **options)
     if args.out_dir:
         return Warehouse(spark, args.out_dir).save_table(result, f"{args.name}_result")
@@ -131,7 +129,6 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=jobs(), metavar="name", help="see the jobs command")
     job.add_argument("data_dir", help="folder of the input tables, each as <name>.parquet")
     job.add_argument("--out-dir", help="folder for the job's tables, exports and result")
-    job.add_argument("--batch", help="for jobs that merge: the name of this input")
     job.set_defaults(action=_job)
 
     commands.add_parser("jobs", help="list the jobs")

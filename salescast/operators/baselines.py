@@ -56,7 +56,7 @@ def naive_scores(df: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule =
 def value_added(df: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
     """Compare each series' tuned model with its best naive method.
 
-    Both are chosen on Validation and judged on Test alone. ``skill`` is the share of the naive error
+    Both are chosen on Validation and compared on Test alone. ``skill`` is the share of the naive error
     that the model removes: negative if the model is worse, and null if there is no naive error.
     """
 

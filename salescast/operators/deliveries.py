@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from salescast.columns import FIGURE, SERIES
 from salescast.functions.months import month_start
+from salescast.operators.series import without_nulls
 
 
 def usable_deliveries(deliveries: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The deliveries with keys, a time and units, and the ``year_month`` in which they took place."""
-    for name in (*keys, "delivered_at", "units_sold"):
-        deliveries = deliveries.where(F.col(name).isNotNull())
-    return deliveries.withColumn("year_month", month_start("delivered_at"))
+    complete = without_nulls(deliveries, [*keys, "delivered_at", "units_sold"])
+    return complete.withColumn("year_month", month_start("delivered_at"))
 
 
 def monthly_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def monthly_shipments(lines: DataFrame, parts: DataFrame) -> DataFrame:
     return (
         lines.where(F.abs(quantity) < float("inf"))
         .join(parts, F.col("l_partkey") == F.col("p_partkey"))
-        .where(F.col("p_brand").isNotNull() & F.col("p_type").isNotNull() & F.col("l_shipdate").isNotNull())
+        .transform(without_nulls, ["p_brand", "p_type", "l_shipdate"])
         .groupBy("p_brand", "p_type", month_start("l_shipdate").alias("year_month"))
         .agg(F.sum(quantity).alias("units_sold"))
         .where(F.col("units_sold") > 0)

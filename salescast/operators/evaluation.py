@@ -1,4 +1,4 @@
-"""Judge saved predictions: scores, rankings, chart data, drift, intervals and totals.
+"""Assess saved predictions: scores, rankings, chart data, drift, intervals and totals.
 
 ``by`` names the columns that tell runs apart, such as ``run_date``; leave it empty for one run.
 """
@@ -16,6 +16,7 @@ from salescast.functions.text import series_slug
 from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.operators.ranking import nth_smallest, number_rows, top_rows
 from salescast.operators.series import in_splits
+from salescast.sources.workspace import materialize
 
 BY_RUN = ("run_date",)
 RUN_SERIES = (*BY_RUN, *SERIES)
@@ -105,8 +106,10 @@ def scale_free_errors(predictions: DataFrame, keys: Sequence[str] = SERIES) -> D
 def error_summary(archive: DataFrame) -> DataFrame:
     """Each run's accuracy per body type, and overall under a null body type."""
     scope = [*BY_RUN, "body_type"]
-    scores = score(archive, RUN_SERIES).withColumn("body_type", F.explode(F.array("body_type", F.lit(None))))
-    ranked = number_rows(scores.drop("make"), ["mae"], "place", scope, size="series")
+    # A retried task may sum in another order, so the errors are fixed before rows are sorted by them.
+    scores = materialize(score(archive, RUN_SERIES).drop("make"))
+    scoped = scores.withColumn("body_type", F.explode(F.array("body_type", F.lit(None))))
+    ranked = number_rows(scoped, ["mae"], "place", scope, size="series")
     in_middle = (2 * F.col("place") - F.col("series")).between(0, 2)
     n = F.col("n")
     return ranked.groupBy(*scope).agg(

@@ -1,9 +1,11 @@
 """Tune, backtest and extend one gradient-boosted model per series.
 
 The input has key columns, ``year_month`` and ``units_sold``, so any keyed monthly measure fits once
-it carries those names. The rows of one month have the same features, so a model learns the same from
-their count and mean as from the rows themselves. A series therefore reaches its task as one point
-per month, however many rows it has. Errors, which do need the rows, are summed after a join.
+it carries those names. Rows with a null in one of them are not learned from.
+
+The rows of one month have the same features, so a model learns the same from their count and mean as
+from the rows themselves. A series therefore reaches its task as one point per month, however many
+rows it has. Errors, which do need the rows, are summed after a join.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from salescast.columns import HELD_OUT, SERIES, TRAIN
 from salescast.functions.metrics import error_scores, forecast_error, mae, rmse
 from salescast.functions.months import calendar_features, month_from_number, month_number
 from salescast.operators.joins import lookup_join, union_all
-from salescast.operators.series import DEFAULT_SPLIT, SplitRule, dated
+from salescast.operators.series import DEFAULT_SPLIT, SplitRule, without_nulls
 from salescast.operators.training import (
     FITTED,
     GAINS,
@@ -266,7 +268,9 @@ def _store_series(df: DataFrame, keys: Sequence[str], rule: SplitRule) -> tuple[
 
 
 def _actuals(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return dated(df).select(*keys, "year_month", F.col("units_sold").cast("double"))
+    return without_nulls(df, [*keys, "year_month", "units_sold"]).select(
+        *keys, "year_month", F.col("units_sold").cast("double")
+    )
 
 
 def _with_candidates(packed: DataFrame, grid: Sequence[Candidate]) -> DataFrame:

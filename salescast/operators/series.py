@@ -56,9 +56,16 @@ class SplitRule:
 DEFAULT_SPLIT = SplitRule()
 
 
+def without_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that fill all the given columns. Unlike ``dropna``, this filter reaches the scan."""
+    for name in columns:
+        df = df.where(F.col(name).isNotNull())
+    return df
+
+
 def dated(df: DataFrame) -> DataFrame:
     """The rows whose month is known."""
-    return df.where(F.col("year_month").isNotNull())
+    return without_nulls(df, ["year_month"])
 
 
 def in_splits(df: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -29,7 +29,18 @@ from salescast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STAGES = ("verify", "stage", "clean", "features", "groups", "train", "charts", "reports")
+# The stages in order, each with the stage whose tables it reads.
+READS_FROM = {
+    "verify": None,
+    "stage": "verify",
+    "clean": "stage",
+    "features": "clean",
+    "groups": "features",
+    "train": "features",
+    "charts": "train",
+    "reports": "clean",
+}
+STAGES = tuple(READS_FROM)
 
 # The outputs that a run's summary counts, and the tables that hold them.
 OUTPUT_TABLES = {
@@ -86,14 +97,12 @@ class ForecastRun:
         if unknown:
             raise ValueError(f"Unknown stages {unknown}; choose from {list(STAGES)}")
         ran = []
-        for place, stage in enumerate(STAGES):
+        for stage, source in READS_FROM.items():
             finished = self.finished_stages()
             if stage not in stages or (resume and stage in finished):
                 continue
-            if len(finished) < place:
-                raise MissingInputError(
-                    f"Stage '{stage}' needs stage '{STAGES[len(finished)]}' to finish first in {self.warehouse.root}"
-                )
+            if source and source not in finished:
+                raise MissingInputError(f"Stage '{stage}' needs stage '{source}' to finish in {self.warehouse.root}")
             log.info("Running stage %s", stage)
             self._journal.append(f"{stage}.started")
             getattr(self, f"_{stage}")()
@@ -101,13 +110,16 @@ class ForecastRun:
             ran.append(stage)
         return ran
 
-    def finished_stages(self) -> tuple[str, ...]:
-        """The stages whose outputs are whole and current. Starting a stage outdates all later ones."""
-        labels = self._journal.labels()
-        if not labels:
-            return ()
-        stage, _, state = labels[-1].partition(".")
-        return STAGES[: STAGES.index(stage) + (state == "finished")]
+    def finished_stages(self) -> set[str]:
+        """The stages whose outputs are whole and current. Starting one outdates all that build on it."""
+        latest = {label: place for place, label in enumerate(self._journal.labels())}
+        finished = set()
+        for stage, source in READS_FROM.items():
+            started, ended = latest.get(f"{stage}.started", -1), latest.get(f"{stage}.finished", -1)
+            source_is_older = not source or (source in finished and latest[f"{source}.finished"] < started)
+            if started < ended and source_is_older:
+                finished.add(stage)
+        return finished
 
     def scores(self) -> DataFrame:
         """The saved ``mae``, ``rmse`` and ``n`` of each modelled series."""

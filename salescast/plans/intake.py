@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from salescast.columns import FIGURE, LOOKUP_COLUMNS, RAW_COLUMNS, SERIES
 from salescast.errors import MissingInputError
-from salescast.operators import profiling, sketches
+from salescast.operators import exports, profiling, sketches
 from salescast.operators.joins import union_all
 from salescast.session import run_together
-from salescast.sources import exports
 from salescast.sources.layout import cluster_raw, use_all_cores
 from salescast.sources.tables import normalize_headers, read_table, require_columns
 from salescast.sources.warehouse import Warehouse
@@ -48,15 +47,21 @@ def verify_raw_inputs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stage_raw_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "salescast"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: str = "salescast",
+    confirm_replace: bool = True,
 ) -> DataFrame:
     """Stage both inputs as catalog tables, and count the rows that they then hold per make.
 
-    They are staged twice, so the counts also confirm that staging replaces and never appends.
+    With ``confirm_replace`` they are staged twice, so that the counts also show that this catalog and
+    file system replace a table and never append to it. Turn it off once that is known.
     """
     warehouse, inputs = Warehouse(spark, out_dir, database), read_inputs(spark, data_dir)
     stage_inputs(warehouse, inputs)
-    stage_inputs(warehouse, inputs)
+    if confirm_replace:
+        stage_inputs(warehouse, inputs)
     makes = [spark.table(f"{database}.{name}").select(F.lit(name).alias("table_name"), "make") for name in inputs]
     return union_all(*makes).groupBy("table_name", "make").agg(F.count("*").alias("row_count"))
 

@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current instead of rebuilding them.
 
-Each merge has a batch name. Run again on the same ``out_dir``, a job skips the batches that it has
-finished, so it resumes after a stop; give new input a new ``batch`` name.
+The first run on an ``out_dir`` fills the stored table, and every run merges the current input into
+it. Merging the same input twice changes no figure, so after a failure a job is simply run again.
 """
 
 from __future__ import annotations
@@ -27,38 +27,40 @@ _INITIAL = "initial"
 
 
 def merge_loads_incrementally(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the clean table by merging in one load after another, here one per year of ``loaded_at``.
+    """Keep the clean table current by merging in the new loads, one per year of ``loaded_at``.
 
-    The raw table is scanned once, to land each load in its own folder. The last load is then offered
-    a second time, as after a stop, and changes nothing.
+    A finished load is recorded under its last ``loaded_at``, and later runs read only rows from then
+    on. Those are scanned once, to land each load in its own folder. The last load is offered a second
+    time, as it would be after a stop, and changes nothing.
     """
     warehouse = Warehouse(spark, out_dir)
-    raw, lookup = read_inputs(spark, data_dir).values()
-    cleaned = corrections.load_figures(raw.withColumn("load_year", F.year("loaded_at")), lookup, ["load_year"])
-    loads = warehouse.save_table(cleaned, "loads", partition_by=["load_year"])
-    years = sorted(loads.agg(F.collect_set("load_year")).first()[0])
     table = clean_figures_table(warehouse)
-    for year in years + years[-1:]:
-        load = loads.where(F.col("load_year") == year).drop("load_year")
-        table.merge(f"load-{year}", load, corrections.merge_figures)
+    raw, lookup = read_inputs(spark, data_dir).values()
+    if finished := table.finished_batches():
+        raw = raw.where(F.col("loaded_at") >= F.lit(finished[-1]).cast("timestamp_ntz"))
+    raw, by_load = raw.withColumn("load_year", F.year("loaded_at")), ["load_year"]
+    landed, loads = run_together(
+        spark,
+        lambda: warehouse.save_table(corrections.load_figures(raw, lookup, by_load), "loads", by_load),
+        lambda: sorted(raw.groupBy(by_load).agg(F.max("loaded_at").cast("string")).collect()),
+    )
+    for year, loaded_until in loads + loads[-1:]:
+        load = landed.where(F.col("load_year") == year).drop("load_year")
+        table.merge(load, corrections.merge_figures, batch=loaded_until)
     return table.read()
 
 
-def upsert_clean_into_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str = "clean"
-) -> DataFrame:
+def upsert_clean_into_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge newly cleaned figures into a stored history, replacing the series months they restate."""
     warehouse = Warehouse(spark, out_dir)
     table = warehouse.monthly_merge_table("merged_history", f"{FIGURE_DDL}, units_sold bigint, origin string")
-    table.merge(_INITIAL, _history(spark, data_dir).withColumn("origin", F.lit("kept")))
+    table.merge(_history(spark, data_dir).withColumn("origin", F.lit("kept")), batch=_INITIAL)
     clean = dated(clean_figures(*read_inputs(spark, data_dir).values())).select(*FIGURE, "units_sold")
-    table.merge(batch, clean, corrections.replace_figures)
+    table.merge(clean, corrections.replace_figures)
     return table.read()
 
 
-def apply_sales_corrections(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str = "corrections"
-) -> DataFrame:
+def apply_sales_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the latest valid correction of each figure into a stored history.
 
     Unlike a new load, a correction can lower or withdraw a figure. Invalid corrections are saved as
@@ -68,10 +70,10 @@ def apply_sales_corrections(
     table = warehouse.monthly_merge_table("corrected_history", f"{FIGURE_DDL}, units_sold bigint, correction_id bigint")
     run_together(
         spark,
-        lambda: table.merge(_INITIAL, _history(spark, data_dir), union_all),
+        lambda: table.merge(_history(spark, data_dir), union_all, _INITIAL),
         lambda: warehouse.save_table(feed.where(~corrections.is_valid()), "rejected_corrections"),
     )
-    table.merge(batch, corrections.latest_changes(corrections.valid_changes(feed)), corrections.apply_changes)
+    table.merge(corrections.latest_changes(corrections.valid_changes(feed)), corrections.apply_changes)
     return table.read()
 
 
@@ -87,23 +89,22 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.monthly_impact(versions)
 
 
-def stable_make_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str = "names") -> DataFrame:
+def stable_make_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend the stored make dimension with the feed's new names, without shifting the ids in use."""
     history = read_table(spark, data_dir, "sales_history")
     raw, lookup = read_inputs(spark, data_dir).values()
     table = Warehouse(spark, out_dir).merge_table("stable_makes", "make string, make_id bigint, is_new boolean")
-    table.merge(_INITIAL, history.groupBy("make").agg(F.min("make_id").alias("make_id"), F.lit(False).alias("is_new")))
+    in_use = history.groupBy("make").agg(F.min("make_id").alias("make_id"))
+    table.merge(in_use.withColumn("is_new", F.lit(False)), batch=_INITIAL)
 
     def extend(stored: DataFrame, names: DataFrame) -> DataFrame:
         return union_all(stored, new_members(stored, names, used_ids=history).withColumn("is_new", F.lit(True)))
 
-    table.merge(batch, translate(source_names(raw), lookup).select("make"), extend)
+    table.merge(translate(source_names(raw), lookup).select("make"), extend)
     return table.read()
 
 
-def retrain_changed_series(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str = "corrections"
-) -> DataFrame:
+def retrain_changed_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every series' scores, then retrain only the series that corrections touch.
 
     A touched series that has become too short loses its scores.
@@ -122,9 +123,9 @@ def retrain_changed_series(
         return union_all(stored.join(touched, list(SERIES), "left_anti"), scores(corrected, retrained=True))
 
     if _INITIAL not in table.finished_batches():
-        table.merge(_INITIAL, scores(history, retrained=False))
+        table.merge(scores(history, retrained=False), batch=_INITIAL)
     feed = read_table(spark, data_dir, "sales_corrections")
-    table.merge(batch, corrections.latest_changes(corrections.valid_changes(feed)), retrain)
+    table.merge(corrections.latest_changes(corrections.valid_changes(feed)), retrain)
     return table.read()
 
 

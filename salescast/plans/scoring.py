@@ -1,4 +1,4 @@
-"""Jobs that judge the predictions kept in the forecast archive."""
+"""Jobs that assess the predictions kept in the forecast archive."""
 
 from __future__ import annotations
 

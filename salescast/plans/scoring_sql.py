@@ -1,4 +1,4 @@
-"""The results of the jobs that judge archived predictions, in DuckDB's SQL."""
+"""The results of the jobs that assess archived predictions, in DuckDB's SQL."""
 
 _HELD_OUT = """
 SELECT *, predicted_units_sold - units_sold AS error

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +36,8 @@ def read_csv(
     What is not given is detected. A file is UTF-8 unless it has invalid bytes, and then Latin-1.
     The separator is a semicolon if the header has more of those than commas. Large files are split
     over tasks unless quoted line breaks are found. Give both ``encoding`` and ``multi_line`` to
-    save the scan that detects them. Cells such as ``NA`` become null.
+    save the scan that detects them. Cells such as ``NA`` become null, and fields beyond the
+    header's are ignored.
     """
     with must_exist(path):
         lines = spark.read.text(path)
@@ -49,19 +49,22 @@ def read_csv(
         latin_files = [] if encoding else not_utf8
         multi_line = has_line_breaks if multi_line is None else multi_line
 
-    names = next(csv.reader([header], delimiter=sep))
+    given = next(csv.reader([header], delimiter=sep))
+    names = _distinct_names(given)
     schema = StructType([StructField(name, StringType()) for name in names])
     cells = [null_if_token(named(name)).alias(name) for name in names]
 
     def read(charset: str, chosen: Column) -> DataFrame:
+        # Unless the schema is enforced, Spark checks that each file's header has the schema's names.
         rows = spark.read.csv(
-            path, schema, sep, charset, escape='"', header=True, multiLine=multi_line, enforceSchema=False
+            path, schema, sep, charset, escape='"', header=True, multiLine=multi_line, enforceSchema=names != given
         )
         return rows.where(chosen).select(cells)
 
-    is_latin = F.col(_FILE).isin(latin_files) if latin_files else F.lit(False)
-    parts = [read(encoding or UTF_8, ~is_latin), *([read(LATIN_1, is_latin)] if latin_files else [])]
-    return reduce(DataFrame.union, parts)
+    if not latin_files:
+        return read(encoding or UTF_8, F.lit(True))
+    is_latin = F.col(_FILE).isin(latin_files)
+    return read(UTF_8, ~is_latin).union(read(LATIN_1, is_latin))
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -> None:
@@ -97,6 +100,12 @@ def _header_line(lines: DataFrame, path: str, encoding: str | None) -> str:
         return first.value.decode(LATIN_1)
 
 
+def _distinct_names(given: Sequence[str]) -> list[str]:
+    """Name blank and repeated headers by their position."""
+    lowered = [name.lower() for name in given]
+    return [name if name and lowered.index(name.lower()) == at else f"column_{at}" for at, name in enumerate(given)]
+
+
 def _scan_lines(lines: DataFrame) -> tuple[list[str], bool]:
     """Find the files that are not UTF-8, and whether any line ends inside quotes."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))

@@ -40,15 +40,20 @@ class MergeTable:
         return self._journal.latest() or {}
 
     def finished_batches(self) -> list[str]:
+        """The names of the merges so far, oldest first."""
         return self._journal.labels()
 
-    def merge(self, batch: str | int, changes: DataFrame, combine: Combine = DataFrame.unionByName) -> None:
+    def merge(
+        self, changes: DataFrame, combine: Combine = DataFrame.unionByName, batch: str | int | None = None
+    ) -> None:
         """Replace the touched partitions by ``combine(their rows, changes)``; by default, insert.
 
-        A batch that was finished before is skipped.
+        A named ``batch`` that was finished before is skipped. Changes without a name are always merged.
         """
         finished = self.finished_batches()
-        if str(batch) in finished:
+        version = f"v{len(finished)}"
+        label = version if batch is None else str(batch)
+        if batch is not None and label in finished:
             return
         folders, replaced = self.folders(), []
         if folders:
@@ -56,7 +61,6 @@ class MergeTable:
             touched = changes.agg(F.collect_set(self._partition)).first()[0]
             replaced = [folders.pop(partition) for partition in touched if partition in folders]
 
-        version = f"v{len(finished)}"
         merged = combine(self._read_folders(replaced), changes)
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
         merged.select(*columns, self._partition.alias("part")).write.option(
@@ -64,7 +68,7 @@ class MergeTable:
         ).parquet(files.join(self._path, version), mode="overwrite", partitionBy="part")
         for name in files.list_names(self._spark, files.join(self._path, version)):
             folders[name.removeprefix("part=")] = f"{version}/{name}"
-        self._journal.append(str(batch), folders)
+        self._journal.append(label, folders)
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = [files.join(self._path, folder) for folder in folders]

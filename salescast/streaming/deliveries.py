@@ -7,6 +7,7 @@ of each micro-batch are summed and added to stored monthly totals.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def stream_monthly_growth(
 
     def add(new: DataFrame, number: int) -> None:
         totals = new.groupBy(*keys).agg(F.sum("units_sold").alias("units_sold"))
-        table.merge(number, totals, lambda stored, more: _add_totals(stored, more, keys))
+        table.merge(totals, partial(_add_totals, keys=keys), number)
 
     _each_delivery_once(warehouse, data_dir, files_per_batch, "monthly_growth", BY_MAKE, add)
     previous = F.col("prev_units")
@@ -54,11 +55,11 @@ def stream_forecast_alerts(
     )
 
     def review(stored: DataFrame, more: DataFrame) -> DataFrame:
-        totals = _add_totals(stored, more, FIGURE)
+        totals = _add_totals(stored, more)
         return totals.join(expected.hint("merge"), list(FIGURE), "left").withColumn("alert", deliveries.alert())
 
     def add(new: DataFrame, number: int) -> None:
-        table.merge(number, new.groupBy(*FIGURE).agg(F.sum("units_sold").alias("delivered_units")), review)
+        table.merge(new.groupBy(*FIGURE).agg(F.sum("units_sold").alias("delivered_units")), review, number)
 
     _each_delivery_once(warehouse, data_dir, files_per_batch, "forecast_alerts", SERIES, add)
     return table.read().where(F.col("alert").isNotNull())
@@ -82,7 +83,7 @@ def stream_month_close(
 
     def book(new: DataFrame, number: int) -> None:
         late.append(number, new.where(deliveries.is_late()))
-        table.merge(number, deliveries.closing_totals(new), lambda stored, more: _add_totals(stored, more, FIGURE))
+        table.merge(deliveries.closing_totals(new), _add_totals, number)
 
     _each_delivery_once(warehouse, data_dir, files_per_batch, "month_close", SERIES, book)
     return table.read()
@@ -110,6 +111,6 @@ def _each_delivery_once(
     catch_up(usable, warehouse, name, enter)
 
 
-def _add_totals(stored: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _add_totals(stored: DataFrame, more: DataFrame, keys: Sequence[str] = FIGURE) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in more.columns if name not in keys]
     return stored.select(more.columns).union(more).groupBy(*keys).agg(*sums)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.columns import FIGURE, FIGURE_DDL, RAW_COLUMNS
-from salescast.operators import corrections, model_store
+from salescast.operators import corrections, exports, model_store
 from salescast.operators.forecasting import SMALL_MODEL
 from salescast.operators.joins import broadcast_if_small
 from salescast.plans.maintenance import clean_figures_table
-from salescast.sources import exports
 from salescast.sources.layout import use_all_cores
 from salescast.sources.tables import read_table
 from salescast.sources.warehouse import Warehouse
@@ -65,7 +64,7 @@ def stream_clean_sales(
     table = clean_figures_table(warehouse)
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.merge(number, corrections.load_figures(batch, lookup), corrections.merge_figures)
+        table.merge(corrections.load_figures(batch, lookup), corrections.merge_figures, number)
 
     raw = read_stream(spark, data_dir, "raw_sales", files_per_batch).select(*RAW_COLUMNS, "loaded_at")
     catch_up(raw, warehouse, "clean_sales", merge)
@@ -89,7 +88,7 @@ def stream_latest_corrections(
 
     def merge(batch: DataFrame, number: int) -> None:
         invalid.append(number, batch.where(~corrections.is_valid()))
-        table.merge(number, corrections.valid_changes(batch), corrections.latest_changes)
+        table.merge(corrections.valid_changes(batch), corrections.latest_changes, number)
 
     catch_up(feed, warehouse, "latest_corrections", merge)
     return table.read()

@@ -3,8 +3,8 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from salescast.errors import MissingInputError
 from salescast.sources.csv_files import read_csv, read_stage, write_csv
@@ -36,6 +36,11 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path)).collect()
 
 
+def test_blank_and_repeated_headers_are_named_by_position(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(",make,MAKE\n0,Alpha,Beta\n")
+    assert read_csv(spark, str(tmp_path)).first().asDict() == {"column_0": "0", "make": "Alpha", "column_2": "Beta"}
+
+
 def test_a_large_file_is_split_over_tasks(spark, tmp_path, settings):
     path = tmp_path / "large.csv"
     path.write_text("make,units\n" + '"Alpha, Ltd",1\n' * 5000)

@@ -60,13 +60,16 @@ def test_stages_are_kept_redone_or_outdated(spark, odd_dir, tmp_path, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(forecast_run, "save_chart_data", half_write)
         run.run(["charts"], resume=False)
-    assert run.finished_stages() == STAGES[:6]
-    assert run.run() == ["charts", "reports"]
+    assert run.finished_stages() == set(STAGES) - {"charts"}
+    assert run.run() == ["charts"]
     assert len(exported(tmp_path, "chart_data")) == len(charts) > 1
 
+    run.run(["features"], resume=False)
+    assert run.finished_stages() == set(STAGES) - {"groups", "train", "charts"}
 
-def test_a_stage_needs_those_before_it(spark, csv_inputs, tmp_path):
-    with pytest.raises(MissingInputError, match="'train' needs stage 'verify'"):
+
+def test_a_stage_needs_the_one_that_it_reads_from(spark, csv_inputs, tmp_path):
+    with pytest.raises(MissingInputError, match="'train' needs stage 'features'"):
         run_pipeline(spark, *csv_inputs, tmp_path, stages=["train"])
     with pytest.raises(ValueError, match="Unknown stages"):
         run_pipeline(spark, *csv_inputs, tmp_path, stages=["plot"])

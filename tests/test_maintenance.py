@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from salescast.operators import corrections, forecasting
 from salescast.plans import cleaning_sql, maintenance, maintenance_sql
+from salescast.sources.warehouse import Warehouse
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support.tables import deliver, read_rows
 
 
 def test_loads_resume_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
@@ -26,12 +28,25 @@ def test_loads_resume_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     assert_matches_sql(resumed, cleaning_sql.CLEAN_FIGURES, odd_dir)
 
 
+def test_a_later_run_reads_and_merges_only_the_newer_rows(spark, odd_dir, tmp_path):
+    data_dir, out_dir = str(tmp_path / "in"), tmp_path / "out"
+    raw = sorted(read_rows(odd_dir, "raw_sales"), key=lambda row: row[-1])
+    earlier, later = raw[:700], raw[700:]
+    deliver(data_dir, "make_translations", read_rows(odd_dir, "make_translations"))
+    deliver(data_dir, "raw_sales", earlier)
+    maintenance.merge_loads_incrementally(spark, data_dir, out_dir)
+    deliver(data_dir, "raw_sales", later)
+    merged = maintenance.merge_loads_incrementally(spark, data_dir, out_dir)
+    assert_matches_sql(merged, cleaning_sql.CLEAN_FIGURES, odd_dir)
+    assert Warehouse(spark, out_dir).table("loads").agg(F.min("loaded_at")).first()[0] >= earlier[-1][-1]
+
+
 @pytest.mark.parametrize(
     "job", [maintenance.upsert_clean_into_history, maintenance.apply_sales_corrections, maintenance.stable_make_ids]
 )
-def test_merging_the_same_input_as_a_new_batch_changes_no_figure(spark, odd_dir, tmp_path, job):
+def test_merging_the_same_input_again_changes_no_figure(spark, odd_dir, tmp_path, job):
     once = rows_of(job(spark, odd_dir, tmp_path).drop("origin"))
-    assert_same_rows(job(spark, odd_dir, tmp_path, batch="again").drop("origin"), once)
+    assert_same_rows(job(spark, odd_dir, tmp_path).drop("origin"), once)
 
 
 def test_retraining_touched_series_equals_retraining_all(spark, odd_dir, monkeypatch):

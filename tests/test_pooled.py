@@ -1,4 +1,4 @@
-"""The models shared by all series, judged by their accuracy on months they never saw."""
+"""The models shared by all series, tested by their accuracy on months they never saw."""
 
 import math
 from statistics import fmean, median

@@ -7,13 +7,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators import forecasting, series
+from salescast.operators import exports, forecasting, series
 from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.operators.market_index import like_for_like_index
 from salescast.operators.ranking import nth_smallest, number_rows, top_rows
 from salescast.operators.training import Candidate
 from salescast.plans import cleaning, patterns, preparation, reports
-from salescast.sources import exports
 from salescast.sources.layout import sort_evenly
 from salescast.sources.tables import read_table
 from tests.support.compare import assert_same_rows, executed_plan

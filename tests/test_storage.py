@@ -60,9 +60,9 @@ def test_lookups_in_a_clustered_table_reach_the_scan(spark, warehouse, odd_dir):
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
     table = warehouse.merge_table("sales", SCHEMA, F.col("year"))
     assert table.read().collect() == []
-    table.merge("first", rows(spark, (2020, 1), (2021, 2), (None, 3)))
+    table.merge(rows(spark, (2020, 1), (2021, 2), (None, 3)), batch="first")
     before = table.folders()
-    table.merge("second/b", rows(spark, (2021, 4)))
+    table.merge(rows(spark, (2021, 4)), batch="second/b")
     assert {name for name, folder in table.folders().items() if folder != before[name]} == {"2021"}
     assert_same_rows(table.read(), [(2020, 1), (2021, 2), (None, 3), (2021, 4)])
     assert table.finished_batches() == ["first", "second/b"]
@@ -70,20 +70,20 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
 
 def test_a_merge_can_empty_a_partition(spark, warehouse):
     table = warehouse.merge_table("sales", SCHEMA, F.col("year"))
-    table.merge(0, rows(spark, (2020, 1), (2021, 2)))
-    table.merge(1, rows(spark, (2021, 0)), lambda stored, gone: stored.join(gone, "year", "left_anti"))
+    table.merge(rows(spark, (2020, 1), (2021, 2)))
+    table.merge(rows(spark, (2021, 0)), lambda stored, gone: stored.join(gone, "year", "left_anti"))
     assert rows_of(table.read()) == [(2020, 1)]
 
 
 def test_a_failed_merge_leaves_no_trace_and_a_replay_adds_nothing(spark, warehouse):
     table = warehouse.merge_table("sales", SCHEMA)
-    table.merge(0, rows(spark, (2020, 1)))
+    table.merge(rows(spark, (2020, 1)), batch=0)
     with pytest.raises(PySparkException):
-        table.merge(1, rows(spark, (2020, 2)), lambda stored, more: failing(stored.union(more)))
+        table.merge(rows(spark, (2020, 2)), lambda stored, more: failing(stored.union(more)), batch=1)
     reopened = warehouse.merge_table("sales", SCHEMA)
     assert rows_of(reopened.read()) == [(2020, 1)]
     for batch in (1, 1, 0):
-        reopened.merge(batch, rows(spark, (2020, 2)))
+        reopened.merge(rows(spark, (2020, 2)), batch=batch)
     assert_same_rows(reopened.read(), [(2020, 1), (2020, 2)])
 
 
