@@ -34,4 +34,5 @@ def new_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns identities of their own, so the result joins cleanly with its source.
+    return df.toDF(*df.columns).checkpoint()

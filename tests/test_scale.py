@@ -100,9 +100,11 @@ def test_training_gets_one_point_per_month_and_uses_every_core(spark, skewed_his
     assert packed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
-def test_refitting_the_winners_uses_every_core_too(spark, skewed_history, settings):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_refitting_the_winners_uses_every_core_too(spark, skewed_history, settings, adaptive):
     cores = spark.sparkContext.defaultParallelism
-    with settings({"spark.sql.shuffle.partitions": str(cores), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    shuffled = {"spark.sql.shuffle.partitions": str(cores), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings({**shuffled, "spark.sql.adaptive.enabled": adaptive}):
         tuned = forecasting.with_tuned_parameters(skewed_history, grid=[Candidate(1, 0.1, 1), Candidate(2, 0.1, 1)])
         assert tuned.rdd.getNumPartitions() == cores
 
