@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.errors import SalescastError
@@ -71,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = args.action(build_session(args.master, dict(args.conf)), args)
         result.show(args.show, truncate=60)
-    except SalescastError as error:
+    except (SalescastError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

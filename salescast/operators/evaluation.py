@@ -58,7 +58,7 @@ def best_series_curves(
     series = [*by, *keys]
     best = top_rows(scores, _by_accuracy(keys), k, "series_rank", by).select(*series, "series_rank")
     # Both broadcasts hold just k series per run, and there is at most one run per day.
-    curves = lookup_join(predictions, F.broadcast(best), series)
+    curves = materialize(lookup_join(predictions, F.broadcast(best), series))
     bands = F.broadcast(split_bands(curves, series))
     return lookup_join(curves, bands, [*series, "split"]).select(
         *by,

@@ -3,7 +3,8 @@
 Log sales are split into an effect per series and an effect per month by alternating means. With
 the series effects substituted out, one such step is linear in the month effects, and its matrix
 says only how much each two months overlap in their series. Spark sums that matrix in one pass, so
-the steps themselves need no further pass over the data.
+the steps themselves need no further pass over the data. What is collected for them, and broadcast
+after them, depends only on the number of months.
 """
 
 from __future__ import annotations

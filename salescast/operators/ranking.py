@@ -87,7 +87,9 @@ def top_rows(
 
     Spark cuts every partition down to ``k`` rows per group before it shuffles them.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
     if by:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
         return df.withColumn(name, place).where(F.col(name) <= k)
-    return df.orderBy(*order_by).limit(k).withColumn(name, place)
+    # Once the k rows are in one partition, their ids count up from 0 in sort order.
+    first = df.orderBy(*order_by).limit(k).coalesce(1)
+    return first.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))

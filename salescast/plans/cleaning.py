@@ -16,22 +16,37 @@ from salescast.sources.warehouse import Warehouse
 
 
 def clean_sales_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn raw sales into the clean monthly table, and save it with the make dimension."""
+    """Build the table that all modelling and reporting starts from, out of the dirty feed.
+
+    Returns the largest valid count per source make, body type and period, under the translated name and
+    its id. Saves that as ``clean_sales``, and the ids as ``makes``.
+    """
     return save_clean(Warehouse(spark, out_dir), *read_inputs(spark, data_dir).values())
 
 
 def make_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number the distinct translated makes in name order, and save them as the table ``makes``."""
+    """Give every translated make an id by its place in name order, and save them as ``makes``.
+
+    Names that occur only in rejected rows get ids too. For ids that outlast a new name, see
+    ``stable_make_ids``.
+    """
     return save_dimension(Warehouse(spark, out_dir), *read_inputs(spark, data_dir).values())
 
 
 def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that survive each cleaning stage, to show where data is lost."""
+    """Account for the raw rows that do not reach the clean table.
+
+    Returns the five stages of cleaning in order, each with the rows it leaves and the rows it removes.
+    """
     return cleaning.survivors_by_stage(read_table(spark, data_dir, "raw_sales"))
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the raw rows into the tables ``accepted_sales`` and ``quarantine``, and list the latter."""
+    """Separate unusable raw rows from good ones, so that they can be fixed at the source.
+
+    Saves the tables ``accepted_sales`` and ``quarantine``, and returns the quarantined rows with the
+    first check that each failed.
+    """
     warehouse = Warehouse(spark, out_dir)
     checked = cleaning.with_rejection_reason(read_table(spark, data_dir, "raw_sales"))
     passes = F.col("reason").isNull()
@@ -44,18 +59,28 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def dedupe_keep_largest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the raw row with the most units per make, body type and period, and sum what that discards."""
+    """Look behind deduplication, which drops the smaller rows of a figure instead of adding them.
+
+    Returns the winning raw row of each figure, how many rows competed, and the units of the losers.
+    """
     raw = read_table(spark, data_dir, "raw_sales")
     return cleaning.largest_rows(raw, carry=["model_name", "province", "loaded_at"])
 
 
 def repeated_series_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the months that a clean series holds more than once, and whether names or dates cause it."""
+    """List the clean figures that totals count twice, as rival spellings get past deduplication.
+
+    Returns each such series month with its number of source names and period texts, and its units.
+    """
     return cleaning.repeated_months(*read_inputs(spark, data_dir).values())
 
 
 def restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the monthly totals per make that late loads changed after they were first published."""
+    """Find the published totals that are out of date because rows were loaded late.
+
+    A month counts as published at the end of the month after it. Returns the make and month with its
+    total then, its total now and the difference.
+    """
     return cleaning.restatements(*read_inputs(spark, data_dir).values())
 
 

@@ -75,7 +75,11 @@ def run_pipeline(
 
 
 def staged_run_with_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the flow in two sittings, up to cleaning and then the rest, and count what it saved."""
+    """Run the flow in two sittings, up to cleaning and then the rest, and count what it saved.
+
+    The second sitting knows of the first only through the output folder, as after a crash. Returns the
+    rows, and where they apply the units, of each saved table.
+    """
     first = ForecastRun(Warehouse(spark, out_dir), lambda: read_inputs(spark, data_dir))
     first.run(STAGES[: STAGES.index("clean") + 1])
     restarted = ForecastRun(Warehouse(spark, first.warehouse.root), lambda: read_inputs(spark, data_dir))

@@ -22,10 +22,11 @@ INPUT_COLUMNS = {"raw_sales": RAW_COLUMNS, "make_translations": LOOKUP_COLUMNS}
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load CSV exports of mixed encoding, separator and header case as raw text rows.
+    """Unpack the senders' CSV files, whatever their dialect, into raw rows of text.
 
-    The files are parsed once, into the table ``export_records``. Its ``loaded`` partition is the raw
-    table. Rejected files and left-out records are also exported as ``ingest_problems``.
+    Returns each record under its file id and its number in that file. The files are parsed once, into
+    the table ``export_records``, whose ``loaded`` partition is the raw table. Files with unusable
+    headers and records with too many fields are exported as ``ingest_problems``.
     """
     warehouse = Warehouse(spark, out_dir)
     parsed = exports.parse_exports(use_all_cores(read_table(spark, data_dir, "export_files")))
@@ -37,12 +38,20 @@ def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how each CSV export is written, whether it can be loaded and whether it was sent before."""
+    """Inspect the senders' files without loading them, so that problems can be taken up with the sender.
+
+    Returns per file its encoding and separator, the columns it lacks, its record counts, and in
+    ``copy_of`` the first file with the same bytes.
+    """
     return exports.audit_exports(use_all_cores(read_table(spark, data_dir, "export_files")))
 
 
 def verify_raw_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lock both inputs in as verified copies, and give the shape and the nulls of each column."""
+    """Snapshot the raw sales and the lookup, so that a run can be repeated, and count their nulls.
+
+    Returns a row per column with its table's shape, its nulls and its rank by them. Only the headers of
+    the snapshots are changed, to title case.
+    """
     return verify_inputs(Warehouse(spark, out_dir), read_inputs(spark, data_dir))
 
 
@@ -67,29 +76,46 @@ def stage_raw_tables(
 
 
 def raw_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the formats in which months and counts arrive, to spot those that parsing misreads."""
+    """Reduce months and counts to shapes such as ``9,999``, so that a new format is noticed early.
+
+    Returns per column and shape its rows, their share, its distinct values and an example.
+    """
     return profiling.value_patterns(read_table(spark, data_dir, "raw_sales"), ["year_month", "units_sold"])
 
 
 def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long each sales month takes to arrive in full, and so when it is safe to model."""
+    """Measure how late raw rows are loaded, since a month that is still filling up would mislead a model.
+
+    Returns per sales month and delay in months the rows that came then, and the share in by then.
+    """
     return profiling.arrival_curves(read_table(spark, data_dir, "raw_sales"))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of each raw column, and the series and series months, to size a run."""
+    """Gauge how many groups a run will have to handle, in one cheap pass over the raw rows.
+
+    Returns the filled rows and estimated distinct values of each column, of series and of series
+    months.
+    """
     raw = read_table(spark, data_dir, "raw_sales")
     subjects = {**{name: [name] for name in raw.columns}, "series": SERIES, "series_month": FIGURE}
     return sketches.distinct_counts(raw, subjects)
 
 
 def approx_units_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of reported counts per body type, to set plausibility limits."""
+    """Find out what counts are usual for each body type, as a basis for sanity checks.
+
+    Returns the estimated quartiles and the 95th and 99th percentile of the usable counts.
+    """
     return sketches.units_quantiles(read_table(spark, data_dir, "raw_sales"))
 
 
 def approx_heavy_makes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the source makes that dominate the feed: all above 0.2 percent of it, none below 0.1."""
+    """Spot the hot keys of the raw feed before they slow a run down.
+
+    Returns every source make with 0.2 percent of the rows or more, and none under 0.1, with an estimate
+    of its rows.
+    """
     return sketches.heavy_makes(read_table(spark, data_dir, "raw_sales"))
 
 

@@ -51,7 +51,10 @@ def merge_loads_incrementally(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def upsert_clean_into_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge newly cleaned figures into a stored history, replacing the series months they restate."""
+    """Join the old history and the cleaned feed into one stored table, in which the feed prevails.
+
+    Returns all its rows, with an ``origin`` of kept, replaced or inserted.
+    """
     warehouse = Warehouse(spark, out_dir)
     table = warehouse.monthly_merge_table("merged_history", f"{FIGURE_DDL}, units_sold bigint, origin string")
     table.merge(_history(spark, data_dir).withColumn("origin", F.lit("kept")), batch=_INITIAL)
@@ -61,10 +64,10 @@ def upsert_clean_into_history(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def apply_sales_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the latest valid correction of each figure into a stored history.
+    """Bring a stored copy of the history in line with the auditors' latest word on each figure.
 
-    Unlike a new load, a correction can lower or withdraw a figure. Invalid corrections are saved as
-    the table ``rejected_corrections``.
+    Unlike a new load, a correction can lower or withdraw a figure. Returns all rows, with the id of the
+    correction that set them, if any. Invalid corrections are saved as ``rejected_corrections``.
     """
     warehouse, feed = Warehouse(spark, out_dir), read_table(spark, data_dir, "sales_corrections")
     table = warehouse.monthly_merge_table("corrected_history", f"{FIGURE_DDL}, units_sold bigint, correction_id bigint")
@@ -78,7 +81,10 @@ def apply_sales_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def correction_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save every version of each corrected figure with its validity, so past reports can be reproduced."""
+    """Build the audit trail of the corrected figures, which tells what each was at any moment.
+
+    Saves and returns a row per version, valid from its correction's issue until the next one's.
+    """
     versions = corrections.figure_versions(_history(spark, data_dir), read_table(spark, data_dir, "sales_corrections"))
     return Warehouse(spark, out_dir).save_table(versions, "figure_versions")
 
@@ -90,7 +96,10 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stable_make_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extend the stored make dimension with the feed's new names, without shifting the ids in use."""
+    """Hand out ids to makes that are new in the feed, and leave those of known makes alone.
+
+    Returns the stored dimension, in which ``is_new`` marks the names that the history lacks.
+    """
     history = read_table(spark, data_dir, "sales_history")
     raw, lookup = read_inputs(spark, data_dir).values()
     table = Warehouse(spark, out_dir).merge_table("stable_makes", "make string, make_id bigint, is_new boolean")
@@ -105,9 +114,10 @@ def stable_make_ids(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def retrain_changed_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every series' scores, then retrain only the series that corrections touch.
+    """Refresh stored scores after corrections, at the cost of only the series that were corrected.
 
-    A touched series that has become too short loses its scores.
+    Returns every series' scores and whether it was ``retrained``. One that corrections have made too
+    short is removed.
     """
     history = _history(spark, data_dir)
     table = Warehouse(spark, out_dir).merge_table(

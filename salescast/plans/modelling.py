@@ -20,18 +20,31 @@ from salescast.sources.workspace import materialize
 
 
 def train_series_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tune one boosted model per series on a time split, and predict all the series' rows."""
+    """Backtest the forecasting method on every series that is long enough.
+
+    Four boosted models learn from a series' earliest months, and the best on the next months predicts
+    all its rows. Returns those rows with their features, ``split`` and prediction, and saves them with
+    the scores.
+    """
     return save_backtest(Warehouse(spark, out_dir), read_table(spark, data_dir, "sales_history"))
 
 
 def grid_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every candidate's Validation error for every series, and which candidate wins."""
+    """Lay open the choice of model, to see whether the larger candidates earn their cost.
+
+    Returns the four candidates of each series with their parameters and Validation error, and marks the
+    ``chosen`` one.
+    """
     candidates = forecasting.evaluate_grid(read_table(spark, data_dir, "sales_history"))
     return candidates.select(*SERIES, "candidate", *PARAMETERS, "validation_mae", "chosen")
 
 
 def series_model_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save each series' winning model, say why the others have none, and test the reloaded models."""
+    """Keep the winning models in the table ``models``, so that they can be used without training.
+
+    Returns every series with its ``status``. A fitted one also has its parameters, and the Test error
+    of its model as read back. Errors of failed fits are kept in ``model_status``.
+    """
     warehouse, history = Warehouse(spark, out_dir), read_table(spark, data_dir, "sales_history")
     models = warehouse.save_table(model_store.model_table(history), "models")
     status = warehouse.save_table(model_store.fit_status(history, models), "model_status")
@@ -48,27 +61,45 @@ def series_model_store(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def forecast_next_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the twelve months after each series' last, with its winner refitted on all its rows."""
+    """Look a year past the end of each modellable series.
+
+    The candidate that wins the backtest learns again from all the series' rows. Returns its prediction
+    for each ``horizon`` of 1 to 12 months.
+    """
     return forecasting.forecast_ahead(read_table(spark, data_dir, "sales_history"))
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest each series from three successive cut-offs, for steadier errors than one split gives."""
+    """Replay each series' last three quarters one by one, so that no single lucky split decides.
+
+    A small model learns from all months up to a cut-off and predicts the three present after it.
+    Returns the errors of each ``fold``.
+    """
     return forecasting.rolling_backtest(read_table(spark, data_dir, "sales_history"))
 
 
 def boosting_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each series' Train and Validation error as trees are added, to see where to stop."""
+    """Watch for overfitting by scoring a small model after every ten of its trees.
+
+    Returns per series and number of trees the Train and Validation error, and marks the best number.
+    """
     return forecasting.learning_curves(read_table(spark, data_dir, "sales_history"))
 
 
 def series_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much each series' model leans on the season and how much on the trend."""
+    """Explain each series' small model by which features it got its gains from.
+
+    Returns a share per series and feature. ``month`` stands for the season, the other two for the
+    trend.
+    """
     return forecasting.feature_importance(read_table(spark, data_dir, "sales_history"))
 
 
 def order_lines_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune and score the same models on another measure: quantity shipped per brand and part type."""
+    """Backtest quantities shipped per brand and part type, with the models made for vehicle sales.
+
+    Returns each series of 16 or more months with its held-out errors.
+    """
     keys = ("p_brand", "p_type")
     shipments = monthly_shipments(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "part"))
     winners = forecasting.select_best(forecasting.evaluate_grid(materialize(shipments), keys))
@@ -76,27 +107,43 @@ def order_lines_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score three naive forecasts on the models' own split, as the bar that a model has to beat."""
+    """Find out how well one does without a model, by repeating what Train shows.
+
+    Returns the held-out errors of each modellable series under each of three naive methods.
+    """
     return baselines.naive_scores(read_table(spark, data_dir, "sales_history"))
 
 
 def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each series whether its tuned model beats its best naive forecast on unseen months."""
+    """Tell for each series whether its tuned model beats its best naive forecast on unseen months.
+
+    Returns the Test error of both, and as ``skill`` the share of the naive error that the model
+    removes.
+    """
     return baselines.value_added(read_table(spark, data_dir, "sales_history"))
 
 
 def seasonal_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast twelve months per series by seasonal smoothing, which extends trends as trees cannot."""
+    """Give a second opinion on the coming year by Holt-Winters smoothing, since trees only repeat old levels.
+
+    Returns twelve monthly predictions for each series that spans two years or more.
+    """
     return baselines.smoothing_forecast(read_table(spark, data_dir, "sales_history"))
 
 
 def pooled_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train one model across all modellable series, and predict their held-out months."""
+    """Try one regression over all modellable series in place of a model for each.
+
+    Returns every Validation and Test month with its total and a prediction made from Train months only.
+    """
     return pooled.pooled_backtest(read_table(spark, data_dir, "sales_history"))
 
 
 def short_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the series that are too short for a model of their own, by learning from the long ones."""
+    """Cover new series, which have too few months for a model, with what the long ones teach.
+
+    Returns the last month of each series of 2 to 15 months, with a prediction made without seeing it.
+    """
     return pooled.short_series_backtest(read_table(spark, data_dir, "sales_history"))
 
 

@@ -10,21 +10,36 @@ from salescast.sources.tables import read_table
 
 
 def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the lookup against the sales: untranslated, conflicting, unused and merging names."""
+    """Review the lookup name by name, to see which entries to add, fix or retire.
+
+    Returns every name of either table with its rows in each, the name that cleaning gives it, a
+    ``status``, and how many sold names end up under that same name.
+    """
     return translation.coverage(*read_inputs(spark, data_dir).values())
 
 
 def suggest_translations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a lookup entry for each untranslated make that is a near spelling of a known one."""
+    """Match untranslated makes to known names that differ by one typo, or only in case, width or spacing.
+
+    Returns every untranslated name with its raw rows and, if there is one, the closest known name and
+    its translation.
+    """
     return translation.suggestions(*read_inputs(spark, data_dir).values())
 
 
 def resolve_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow lookup entries through later renames to each name's final form, and expose loops."""
+    """Work out what each name in the lookup is called today, however often it was renamed.
+
+    Returns the last name of its chain and the ``hops`` to it, or that the chain ``loops``.
+    """
     return aliases.final_names(read_table(spark, data_dir, "make_translations"))
 
 
 def make_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all names that the lookup links, so that one maker's rows can be counted together."""
+    """Tell which names belong to one maker, taking each lookup entry as a link in both directions.
+
+    Returns every name with its group, which is called after its smallest name, and the group's size and
+    raw rows.
+    """
     raw, lookup = read_inputs(spark, data_dir).values()
     return aliases.alias_groups(lookup, raw)

@@ -11,35 +11,60 @@ from salescast.sources.tables import read_table
 
 
 def fill_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make every series a complete monthly calendar, with zero-filled and interpolated values."""
+    """Put the missing months back into each series, for methods that need evenly spaced values.
+
+    Returns every month from a series' first to its last. One that was not ``observed`` has 0 units, and
+    ``interpolated_units`` on the line between its neighbours.
+    """
     return diagnostics.fill_gaps(read_table(spark, data_dir, "sales_history"))
 
 
 def series_selling_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each series into unbroken runs of months, to show launches, pauses and withdrawals."""
+    """Tell when each series was on sale and when it was not.
+
+    Returns each stretch of consecutive months with its units, the pause before it, and whether it lasts
+    to the table's latest month.
+    """
     return diagnostics.selling_spells(read_table(spark, data_dir, "sales_history"))
 
 
 def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class series as smooth, erratic, intermittent or lumpy, to find those that calendar models suit."""
+    """Class series as smooth, erratic, intermittent or lumpy, to find those that calendar models suit.
+
+    Returns each series of two or more months with its ``pattern`` and the two measures behind it.
+    """
     return diagnostics.demand_classes(read_table(spark, data_dir, "sales_history"))
 
 
 def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each series' seasonality per calendar month, net of its trend."""
+    """Say how much stronger or weaker than usual each calendar month is for a series.
+
+    An index of 1 is an average month. Only months with half a year of sales on both sides count;
+    ``ratios`` says how many there were.
+    """
     return diagnostics.seasonal_index(read_table(spark, data_dir, "sales_history"))
 
 
 def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag months whose sales lie far from their neighbours', before they distort a model."""
+    """Pick out suspicious monthly totals for review, by a test that other outliers do not sway.
+
+    Returns each spike or dip with the median and the median absolute deviation of the year around it.
+    """
     return diagnostics.outliers(read_table(spark, data_dir, "sales_history"))
 
 
 def similar_series_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each series the five others with the most similar seasons, as comparables."""
+    """Name five comparables per series: those whose year has the most nearly the same shape.
+
+    Returns each series and peer with the correlation of their calendar-month means, best first.
+    """
     return similar_series(read_table(spark, data_dir, "sales_history"))
 
 
 def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the series into six groups of similar seasonal shape, for shared planning and models."""
+    """Boil the series' seasons down to six typical shapes, which can be planned for together.
+
+    Returns each series that sold in all calendar months with its cluster, that cluster's size and its
+    distance from the cluster's mean.
+    """
     return seasonal_clusters(read_table(spark, data_dir, "sales_history"))

@@ -18,7 +18,10 @@ from salescast.sources.warehouse import Warehouse
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the monthly table with and without calendar features, and reload the feature file."""
+    """Hand the monthly table over as CSV, plain and with the models' calendar features.
+
+    Months are counted from the first of the whole table. Returns the feature file as it reads back.
+    """
     warehouse = Warehouse(spark, out_dir)
     table = features.add_time_features(read_table(spark, data_dir, "sales_history"), origin="table")
     export_features(warehouse, table)
@@ -26,31 +29,49 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def prepare_series_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the series that are long enough to model, longest first, and export the list."""
+    """Establish which series will get a model: those with at least 16 distinct months.
+
+    Returns and exports them with their months and rows, ranked from the longest.
+    """
     groups = series.longest_series(series.series_summary(read_table(spark, data_dir, "sales_history")))
     export_groups(Warehouse(spark, out_dir), groups)
     return groups
 
 
 def series_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the rows of each modellable series Train, Validation or Test in time order."""
+    """Show which rows the models learn from, are chosen by and are tested on.
+
+    Returns the dated rows of the modellable series with their features and ``split``.
+    """
     return series.time_split(read_table(spark, data_dir, "sales_history").select(*FIGURE, "units_sold"))
 
 
 def one_hot_feature_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save a sparse feature vector and target for each dated row, and show what the vectors hold."""
+    """Prepare input for models that span series, with an indicator per make and body type.
+
+    Saves a sparse vector and target per dated row as ``feature_vectors``. Returns the rows with the
+    vector's size, the positions of its ones and its three calendar values.
+    """
     vectors = features.feature_vectors(read_table(spark, data_dir, "sales_history").select(*FIGURE, "units_sold"))
     stored = Warehouse(spark, out_dir).save_table(vectors, "feature_vectors")
     return stored.select(*FIGURE, "units_sold", "vector_size", "make_position", "body_type_position", *FEATURES)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add lagged and rolling sales features that use only earlier months."""
+    """Describe each series month by its own past, without leaking the value to be predicted.
+
+    Returns the totals of 1, 3 and 12 months before, and the count, mean and deviation of the year
+    before.
+    """
     return features.lagged_features(read_table(spark, data_dir, "sales_history"))
 
 
 def deliveries_to_monthly_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sum dealer deliveries, each counted once, into a saved monthly table that can be modelled."""
+    """Make single deliveries fit for modelling, by netting them per series and month.
+
+    Resends count once. Saves and returns the months with positive net units, with their numbers of
+    deliveries and dealers.
+    """
     monthly = monthly_deliveries(read_table(spark, data_dir, "dealer_deliveries"))
     return Warehouse(spark, out_dir).save_table(monthly, "monthly_deliveries")
 
@@ -58,7 +79,11 @@ def deliveries_to_monthly_sales(spark: SparkSession, data_dir: str, out_dir: str
 def stratified_series_sample(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Draw a tenth of each body type's modellable series, and save their rows for cheap tuning trials."""
+    """Cut a small trial set of whole series in which every body type keeps its share.
+
+    Saves the rows of one modellable series in ten as ``series_sample``. Returns those series, each with
+    the ``weight`` of series that it stands for.
+    """
     history = read_table(spark, data_dir, "sales_history")
     drawn = series.stratified_sample(history, seed=seed)
     Warehouse(spark, out_dir).save_table(series.eligible_series(history, drawn), "series_sample")

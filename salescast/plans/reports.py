@@ -44,63 +44,98 @@ LEFT JOIN accuracy USING (make)
 
 
 def sales_insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the standard reports: top makes, first and last twelve months, and fastest growth."""
+    """Answer the standing questions: who sells most, how the market moved, and who jumped furthest.
+
+    Returns four short lists in one table, told apart by ``report`` and ordered by ``place``.
+    """
     return insights.insights(read_table(spark, data_dir, "sales_history"))
 
 
 def top_makes_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten best-selling makes straight from the dirty feed."""
+    """Get the top ten makes without building the clean table first.
+
+    The raw rows are cleaned on the way, so the totals equal those of the clean table.
+    """
     return insights.top_totals(clean_figures(*read_inputs(spark, data_dir).values()))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the market's total units for every month."""
+    """Add all sales up month by month; rows without a month form a line of their own."""
     return insights.monthly_trend(read_table(spark, data_dir, "sales_history"))
 
 
 def make_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every make's month-on-month change in units."""
+    """Follow how each make's sales rise and fall from one month to the next.
+
+    Returns each month but a make's first, with its units, those of its previous month present, and the
+    change in percent.
+    """
     return insights.growth(read_table(spark, data_dir, "sales_history"))
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each make's month with a year earlier, with year-to-date and trailing totals."""
+    """Assess makes free of the season, against the same month of the year before.
+
+    Returns per make and month that change, the units of the year so far, and those of the last twelve
+    months.
+    """
     return market.year_over_year(read_table(spark, data_dir, "sales_history"))
 
 
 def segment_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each make's monthly share and rank in its body type, and that segment's concentration."""
+    """Place each make among its rivals in the same body type and month.
+
+    Returns its units, share and rank there, and the sum of the segment's squared shares.
+    """
     return market.market_share(read_table(spark, data_dir, "sales_history"))
 
 
 def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the sales by every combination of make, body type and year, for drilling down."""
+    """Precompute the totals that a pivot over make, body type and year can ask for.
+
+    Returns units, rows and series per group. ``rolled_up`` adds 4, 2 and 1 for the columns summed over.
+    """
     return market.subtotals(read_table(spark, data_dir, "sales_history"))
 
 
 def make_volume_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all makes and class them by cumulative share, to show where forecast effort pays."""
+    """Run an ABC analysis of the makes, to tell the few that carry the market from the long tail.
+
+    Returns each make's total, place, the share of sales up to it, and its class.
+    """
     return market.volume_classes(read_table(spark, data_dir, "sales_history"))
 
 
 def launch_cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how new series ramp up and survive, by launch year and months since launch."""
+    """Compare launches of different years at the same age.
+
+    Returns per launch year and age in months how many series still sell, of those old enough to, and
+    their total and median units.
+    """
     return market.launch_cohorts(read_table(spark, data_dir, "sales_history"))
 
 
 def like_for_like_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a monthly market trend that series entering and leaving do not distort."""
+    """Separate real market movement from changes in which series are on sale.
+
+    Returns an index per month, 100 in the first, of how the series present sold against their own usual
+    level.
+    """
     return like_for_like_index(read_table(spark, data_dir, "sales_history"))
 
 
 def approx_active_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Estimate the makes and series that sold in each trailing year, from saved monthly sketches."""
+    """Track how crowded the market is, without counting distinct names anew for every window.
+
+    Saves a sketch per month as ``monthly_sketches``. From those alone, returns per month the estimated
+    makes and series of the twelve months up to it.
+    """
     monthly = sketches.monthly_sketches(read_table(spark, data_dir, "sales_history"))
     return sketches.trailing_activity(Warehouse(spark, out_dir).save_table(monthly, "monthly_sketches"))
 
 
 def ad_hoc_sql(spark: SparkSession, data_dir: str, sql: str = MAKE_SCORECARD) -> DataFrame:
-    """Run an analyst's SQL over the raw, lookup, monthly and prediction tables by name.
+    """Answer a one-off question in SQL, which can name any of the tables in ``SQL_TABLES``.
 
     The default is a scorecard of each make's sales, raw rows and latest forecast error.
     """

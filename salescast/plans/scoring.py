@@ -13,7 +13,10 @@ from salescast.sources.warehouse import Warehouse
 
 
 def score_archived_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score each run's series on their held-out rows, rank them, and export the ranking."""
+    """Make a league table of the series in each archived run, the most accurate first.
+
+    Returns and exports the MAE and RMSE over each series' Validation and Test rows, with its rank.
+    """
     scores = evaluation.score(read_table(spark, data_dir, "forecast_archive"), RUN_SERIES)
     ranked = evaluation.rank_series(scores, by=BY_RUN)
     Warehouse(spark, out_dir).export(ranked, "archive_scores", [*BY_RUN, "mae_rank"])
@@ -21,39 +24,63 @@ def score_archived_forecasts(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def best_series_chart_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give the actual and predicted curves, with split shading, of each run's five best series."""
+    """Prepare what a chart of each run's five most accurate series needs.
+
+    Returns and exports all their rows, with a file-safe ``slug`` and the band that shades each split.
+    """
     archive = read_table(spark, data_dir, "forecast_archive")
     return save_chart_data(Warehouse(spark, out_dir), archive, evaluation.score(archive, RUN_SERIES), BY_RUN)
 
 
 def split_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the time range and value band of each split of every predicted series."""
+    """Outline the Train, Validation and Test part of every archived series, for shading charts.
+
+    Returns each part's first and last month, the range of its actuals widened by 1, and its rows.
+    """
     return evaluation.split_bands(read_table(spark, data_dir, "forecast_archive"), RUN_SERIES)
 
 
 def scale_free_test_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the Test rows alone, with measures that compare small and large series fairly."""
+    """Rate archived series in ways that do not favour those that sell little, as plain MAE does.
+
+    Returns the bias, MAE, WAPE and MASE of each run's series over its Test rows.
+    """
     return evaluation.scale_free_errors(read_table(spark, data_dir, "forecast_archive"), RUN_SERIES)
 
 
 def run_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each run's accuracy overall and by body type, both per series and pooled."""
+    """Condense each archived run into a few accuracy figures.
+
+    Returns per body type, and for all under a null one, the spread of the series' MAEs and the errors
+    over all held-out rows.
+    """
     return evaluation.error_summary(read_table(spark, data_dir, "forecast_archive"))
 
 
 def forecast_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the series that got worse, got better, appeared or vanished since the run before."""
+    """Monitor accuracy from run to run, to catch series whose model has stopped working.
+
+    Returns each series' MAE in a run and in the one before, as new, dropped, worse, better or steady.
+    """
     return evaluation.run_drift(read_table(spark, data_dir, "forecast_archive"))
 
 
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put 90 percent intervals around the Test predictions, and tell which actuals they cover."""
+    """Add a margin to each archived Test prediction that should hold nine actuals in ten.
+
+    The margin comes from the Validation errors of the same run and body type. Returns the rows with
+    their bounds, and whether the actual is ``covered``.
+    """
     archive = read_table(spark, data_dir, "forecast_archive")
     return evaluation.conformal_intervals(archive, by=[*BY_RUN, "body_type"])
 
 
 def bottom_up_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the series' predictions up to makes, body types and the market, and measure the error there."""
+    """Check the forecasts at the levels at which plans are made, where series' errors partly cancel.
+
+    Returns per run and held-out month the actual and predicted total of each make, each body type and
+    the market.
+    """
     return evaluation.bottom_up_totals(read_table(spark, data_dir, "forecast_archive"), BY_RUN)
 
 

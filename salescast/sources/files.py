@@ -15,6 +15,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join((str(folder).rstrip("/"), *names))
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full URI of a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

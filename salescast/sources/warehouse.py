@@ -34,6 +34,8 @@ class Warehouse:
         self.root = str(root) if root else new_folder(spark)
         self.database = database
         if database:
+            # The catalog would resolve a relative path against its own folder.
+            self.root = files.absolute(spark, self.root)
             place = {"name": database, "folder": files.join(self.root, "tables")}
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", place)
 

@@ -24,7 +24,7 @@ from salescast.streaming.runner import FILES_PER_BATCH, BatchHandler, catch_up,
 def stream_monthly_growth(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep each make's monthly units current, and give their month-on-month growth.
+    """Add incoming deliveries to running totals per make and month, and return those with their growth.
 
     Growth is derived from the stored totals, so a late delivery also revises the following month.
     """
@@ -44,9 +44,10 @@ def stream_monthly_growth(
 def stream_forecast_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """List the series months whose deliveries are over twice or under half of the saved prediction.
+    """Warn where deliveries so far are over twice or under half of the latest archived prediction.
 
-    An alert is stored beside its month's total, so one merge raises, updates or withdraws it.
+    An alert is stored beside its month's total, so one merge raises, updates or withdraws it. Returns
+    the alerts that stand.
     """
     warehouse, archive = Warehouse(spark, out_dir), read_table(spark, data_dir, "forecast_archive")
     expected = warehouse.save_table(deliveries.expected_units(archive), "expected_units")
@@ -68,9 +69,10 @@ def stream_forecast_alerts(
 def stream_month_close(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Close each month's totals ten days after it ends, and book later reports separately.
+    """Keep the books of each series month, which shut once the tenth of the next month has passed.
 
-    Lateness goes by ``reported_at``, not by arrival. Late deliveries also go to ``late_deliveries``.
+    Returns the units and deliveries reported before and after that. Lateness goes by ``reported_at``,
+    not by arrival. Late deliveries also go to ``late_deliveries``.
     """
     warehouse = Warehouse(spark, out_dir)
     late = warehouse.batch_log(

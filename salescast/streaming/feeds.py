@@ -20,10 +20,10 @@ from salescast.streaming.runner import FILES_PER_BATCH, catch_up, read_stream
 def stream_export_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Load CSV exports as they arrive, each content once however often it is resent.
+    """Take in the senders' files continuously, recognising a resent one by its bytes.
 
     Records go to ``export_rows``; rejected files and left-out records go to ``export_problems``.
-    Returns one row per distinct content.
+    Returns each distinct content with its number of copies and of loaded rows.
     """
     warehouse = Warehouse(spark, out_dir)
     source = "digest string, file_id bigint"
@@ -59,7 +59,10 @@ def stream_export_files(
 def stream_clean_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep the clean table current from a stream of raw sales rows."""
+    """Clean raw rows as they come in, raising a stored figure whenever a larger count turns up.
+
+    Returns the stored figures, which equal those of cleaning all rows at once.
+    """
     warehouse, lookup = Warehouse(spark, out_dir), read_table(spark, data_dir, "make_translations")
     table = clean_figures_table(warehouse)
 
@@ -74,9 +77,10 @@ def stream_clean_sales(
 def stream_latest_corrections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep the current state of every corrected figure, in whatever order the corrections come.
+    """Follow the correction feed, in which an older correction may arrive after a newer one.
 
-    Invalid corrections are set aside in ``invalid_corrections``.
+    Returns the latest valid correction of each figure, deletes included. Invalid ones go to
+    ``invalid_corrections``.
     """
     warehouse = Warehouse(spark, out_dir)
     feed = read_stream(spark, data_dir, "sales_corrections", files_per_batch)
@@ -97,7 +101,7 @@ def stream_latest_corrections(
 def stream_model_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Score monthly figures with stored models as they arrive, without retraining.
+    """Set each incoming monthly figure beside what its series' stored model expected.
 
     The first run fits and stores a small model per series. A row's ``status`` tells whether its month
     was ``seen`` in training or is ``new``, or why it has no prediction.

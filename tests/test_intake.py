@@ -1,5 +1,7 @@
 """Loading exports, compared with Python's CSV parser, and what the intake jobs save."""
 
+import os
+
 import pytest
 
 from salescast.errors import MissingInputError
@@ -64,7 +66,7 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
 
 
 def test_staged_tables_are_in_the_catalog_unchanged(spark, odd_dir, tmp_path):
-    intake.stage_raw_tables(spark, odd_dir, tmp_path, database="staging_test")
+    intake.stage_raw_tables(spark, odd_dir, os.path.relpath(tmp_path / "out dir"), database="staging_test")
     for name in intake.INPUT_COLUMNS:
         assert_same_rows(spark.table(f"staging_test.{name}"), read_rows(odd_dir, name))
 

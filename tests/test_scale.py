@@ -79,6 +79,12 @@ def test_sorting_spreads_a_hot_key(skewed_history, as_if_large):
     assert max(partition_sizes(sort_evenly(skewed_history, ["make", "year_month"]))) < ROWS / 4
 
 
+@pytest.mark.parametrize("k", [3, 100])
+def test_top_rows_are_numbered_in_order_also_if_there_are_fewer(spark, as_if_large, k):
+    best = top_rows(spark.range(50, numPartitions=4), [F.desc("id")], k, "place")
+    assert_same_rows(best.distinct(), [(50 - place, place) for place in range(1, min(k, 50) + 1)])
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed_history):
     plan = executed_plan(top_rows(skewed_history, ["units_sold"], 5, "place", ["make"]))
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
