@@ -108,7 +108,7 @@ def with_tuned_parameters(
     A series without a winner gets the first candidate, so that a further fit reports its failure.
     """
     stored, count = _store_series(df, keys, rule)
-    packed = spread_series(stored, keys, count)
+    packed = spread_series(stored, count)
     if len(grid) == 1:
         return _with_candidates(packed, grid)
     preference = F.struct("chosen", -F.col("candidate"))
@@ -118,7 +118,7 @@ def with_tuned_parameters(
         .agg(F.max_by(F.struct("candidate", *PARAMETERS), preference).alias("best"))
         .select(*keys, "best.*")
     )
-    return spread_series(stored.join(best, list(keys), "left"), keys, count)
+    return spread_series(stored.join(best, list(keys), "left"), count)
 
 
 def forecast_ahead(
@@ -225,8 +225,7 @@ def feature_importance(
 
 def pack_series(df: DataFrame, keys: Sequence[str] = SERIES, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
     """One row per modellable series, with its monthly ``points`` in time order and their number ``months``."""
-    stored, count = _store_series(df, keys, rule)
-    return spread_series(stored, keys, count)
+    return spread_series(*_store_series(df, keys, rule))
 
 
 def request_months(known: Column, first_asked: Column, last_asked: Column) -> list[Column]:

@@ -28,7 +28,7 @@ _PROBES_AT_ONCE = 128
 
 
 def similar_series(
-    df: DataFrame, keys: Sequence[str] = SERIES, k: int = 5, reach: float = 0.7, cell_size: int = 1024
+    df: DataFrame, keys: Sequence[str] = SERIES, k: int = 5, reach: float = 0.6, cell_size: int = 1024
 ) -> DataFrame:
     """The ``k`` peers of each series that has a full, non-constant profile, by falling correlation.
 
@@ -70,10 +70,10 @@ def _shapes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Halve overfull cells at the mean of their most varied month; also return each level's cuts."""
-    low, mean = F.min("value"), F.avg("value")
-    # Rounding can push the mean of nearly equal values outside them, where it would part nothing.
-    at = F.when((low <= mean) & (mean < F.max("value")), mean).otherwise(low)
+    """Halve overfull cells at the median of their most varied month; also return each level's cuts."""
+    low, median, high = F.min("value"), F.percentile_approx("value", 0.5, 100), F.max("value")
+    # A cut at the highest value would part nothing.
+    at = F.when(median < high, median).otherwise((low + high) / 2)
     points, levels = materialize(points.withColumn("cell", F.lit(""))), []
     while True:
         cuts = materialize(

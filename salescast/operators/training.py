@@ -55,15 +55,14 @@ class Output(NamedTuple):
     read: Callable[[trees.Forest, pa.RecordBatch], pa.Array]
 
 
-def spread_series(series: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Deal one row per series out over all cores.
+def spread_series(series: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` series, one row each, out evenly over all cores.
 
     Left alone, Spark would size tasks by bytes and put thousands of these small, costly rows in one.
-    It would also skip a shuffle on the plain keys after a join on them, hence their hash.
     """
     cores = series.sparkSession.sparkContext.defaultParallelism
     waves = min(math.ceil(count / (cores * _SERIES_PER_TASK)), _MAX_WAVES)
-    return series.repartition(cores * max(waves, 1), F.xxhash64(*keys))
+    return series.repartition(cores * max(waves, 1))
 
 
 def fit_per_series(requests: DataFrame, *outputs: Output) -> DataFrame:

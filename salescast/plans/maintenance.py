@@ -46,7 +46,7 @@ def merge_loads_incrementally(spark: SparkSession, data_dir: str, out_dir: str |
     )
     for year, loaded_until in loads + loads[-1:]:
         load = landed.where(F.col("load_year") == year).drop("load_year")
-        table.merge(load, corrections.merge_figures, batch=loaded_until)
+        table.merge(load, corrections.merge_figures, batch=loaded_until, checkpoint=False)
     return table.read()
 
 

@@ -44,11 +44,16 @@ class MergeTable:
         return self._journal.labels()
 
     def merge(
-        self, changes: DataFrame, combine: Combine = DataFrame.unionByName, batch: str | int | None = None
+        self,
+        changes: DataFrame,
+        combine: Combine = DataFrame.unionByName,
+        batch: str | int | None = None,
+        checkpoint: bool = True,
     ) -> None:
         """Replace the touched partitions by ``combine(their rows, changes)``; by default, insert.
 
         A named ``batch`` that was finished before is skipped. Changes without a name are always merged.
+        They are read more than once, so turn ``checkpoint`` off only if they are stored already.
         """
         finished = self.finished_batches()
         version = f"v{len(finished)}"
@@ -57,7 +62,7 @@ class MergeTable:
             return
         folders, replaced = self.folders(), []
         if folders:
-            changes = materialize(changes)
+            changes = materialize(changes) if checkpoint else changes
             touched = changes.agg(F.collect_set(self._partition)).first()[0]
             replaced = [folders.pop(partition) for partition in touched if partition in folders]
 
