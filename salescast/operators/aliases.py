@@ -1,18 +1,23 @@
 """The lookup as a graph of names: where renames lead, and which names belong together.
 
 Both algorithms need a number of passes that is logarithmic in the longest chain, and neither
-gathers a name's neighbours in one place. Each pass ends in a reliable checkpoint.
+gathers a name's neighbours in one place. Each pass is stored in the shared folder.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.functions.text import is_filled, trim_key
 from salescast.operators.joins import lookup_join, union_all
 from salescast.operators.translation import lookup_entries, source_names
-from salescast.sources.workspace import materialize
+from salescast.sources.workspace import materialize, materialize_as_table
+
+# After this many passes, Spark's size estimates are reset before they grow unwieldy.
+_PASSES_PER_TABLE = 8
 
 
 def final_names(lookup: DataFrame) -> DataFrame:
@@ -22,20 +27,21 @@ def final_names(lookup: DataFrame) -> DataFrame:
     """
     successors = _links(lookup).groupBy("name").agg(F.min("other").alias("ahead"))
     is_final = F.col("name") == F.col("ahead")
-    chains = materialize(successors.withColumns({"hops": (~is_final).cast("bigint"), "ended": is_final}))
-    ended = [chains.where("ended")]
-    while True:
-        chains = materialize(_jump(chains.where(~F.col("ended")), union_all(chains, *ended[:-1])))
-        ended.append(chains.where("ended"))
+    start = {"hops": (~is_final).cast("bigint"), "ended": is_final, "last_pass": F.lit(0)}
+    chains, ended = materialize(successors.withColumns(start)), F.col("ended")
+    for number in count(1):
+        store = materialize if number % _PASSES_PER_TABLE else materialize_as_table
+        moved = _jump(chains.where(~ended), chains).withColumn("last_pass", F.lit(number))
+        chains = store(union_all(chains.where(ended), moved))
         # A chain that ends has names at every distance from its end, so a pass in which no name
         # gets there leaves only loops.
-        if ended[-1].isEmpty():
+        if chains.where(ended & (F.col("last_pass") == number)).isEmpty():
             break
-    return union_all(chains, *ended[:-1]).select(
+    return chains.select(
         F.col("name").alias("source_make"),
-        F.when(F.col("ended"), F.col("ahead")).alias("final_make"),
-        F.when(F.col("ended"), F.col("hops")).cast("int").alias("hops"),
-        (~F.col("ended")).alias("loops"),
+        F.when(ended, F.col("ahead")).alias("final_make"),
+        F.when(ended, F.col("hops")).cast("int").alias("hops"),
+        (~ended).alias("loops"),
     )
 
 

@@ -14,17 +14,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from salescast.columns import SERIES
 from salescast.operators.diagnostics import seasonal_profiles
 from salescast.operators.joins import lookup_join
 from salescast.operators.ranking import top_rows
-from salescast.sources.workspace import materialize
+from salescast.sources.workspace import materialize, materialize_as_table
 
 _MONTHS = 12
 # Shapes are snapped to this grid, so that series that differ only in size have the very same shape.
 _GRID = 2.0**42
 _PROBES_AT_ONCE = 128
+_CORRELATION = StructField("correlation", DoubleType())
 
 
 def similar_series(
@@ -76,7 +78,7 @@ def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[
     at = F.when(median < high, median).otherwise((low + high) / 2)
     points, levels = materialize(points.withColumn("cell", F.lit(""))), []
     while True:
-        cuts = materialize(
+        cuts = materialize_as_table(
             points.select("cell", F.posexplode("shape").alias("axis", "value"))
             .groupBy("cell", "axis")
             .agg(F.count("*").alias("size"), F.var_pop("value").alias("variance"), at.alias("at"))
@@ -146,7 +148,6 @@ def _search(points: DataFrame, probes: DataFrame, wanted: int) -> DataFrame:
     def by_cell(rows: DataFrame, *columns: str):
         return rows.select("cell", *columns).toDF("cell", *columns).groupBy("cell")
 
-    peer = points.schema["series"].dataType.simpleString()
-    schema = f"cell string, shape array<double>, peer {peer}, correlation double"
+    schema = StructType([*points.select("cell", "shape", F.col("series").alias("peer")).schema, _CORRELATION])
     cells = by_cell(points, "shape", "series").cogroup(by_cell(probes, "shape", "to_beat"))
     return cells.applyInArrow(nearest, schema)

@@ -34,7 +34,7 @@ def merge_loads_incrementally(spark: SparkSession, data_dir: str, out_dir: str |
     time, as it would be after a stop, and changes nothing.
     """
     warehouse = Warehouse(spark, out_dir)
-    table = clean_figures_table(warehouse)
+    table = clean_figures_table(warehouse, "loaded_figures")
     raw, lookup = read_inputs(spark, data_dir).values()
     if finished := table.finished_batches():
         raw = raw.where(F.col("loaded_at") >= F.lit(finished[-1]).cast("timestamp_ntz"))
@@ -90,7 +90,10 @@ def correction_versions(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each month's corrections moved each make's total, to explain changed reports."""
+    """Show how far each month's corrections moved each make's total, to explain changed reports.
+
+    Returns per make and month of issue the number of corrections, their net units and those so far.
+    """
     versions = corrections.figure_versions(_history(spark, data_dir), read_table(spark, data_dir, "sales_corrections"))
     return corrections.monthly_impact(versions)
 
@@ -139,10 +142,10 @@ def retrain_changed_series(spark: SparkSession, data_dir: str, out_dir: str | No
     return table.read()
 
 
-def clean_figures_table(warehouse: Warehouse) -> MergeTable:
+def clean_figures_table(warehouse: Warehouse, name: str) -> MergeTable:
     """The clean table in the form that takes merges: one row per source make, body type and period."""
     return warehouse.monthly_merge_table(
-        "clean_figures",
+        name,
         "source_make string, body_type string, period string, make string, year_month date, "
         "units_sold bigint, loaded_at timestamp_ntz",
     )

@@ -36,3 +36,14 @@ def materialize(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     # Renaming gives the columns identities of their own, so the result joins cleanly with its source.
     return df.toDF(*df.columns).checkpoint()
+
+
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through Parquet, from which Spark learns the true size.
+
+    A checkpoint keeps the estimate of its plan. In a loop of joins that estimate is squared on every
+    pass, until planning spends all its time multiplying.
+    """
+    path = new_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -64,7 +64,7 @@ def stream_clean_sales(
     Returns the stored figures, which equal those of cleaning all rows at once.
     """
     warehouse, lookup = Warehouse(spark, out_dir), read_table(spark, data_dir, "make_translations")
-    table = clean_figures_table(warehouse)
+    table = clean_figures_table(warehouse, "streamed_figures")
 
     def merge(batch: DataFrame, number: int) -> None:
         table.merge(corrections.load_figures(batch, lookup), corrections.merge_figures, number)

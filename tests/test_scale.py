@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators import exports, forecasting, series
+from salescast.operators import aliases, exports, forecasting, series
 from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.operators.market_index import like_for_like_index
 from salescast.operators.ranking import nth_smallest, number_rows, top_rows
@@ -141,6 +141,13 @@ def test_exports_are_split_into_records_once_and_without_a_shuffle(spark, odd_di
     assert not re.search("Exchange|Python", plan)
 
 
+def test_size_estimates_do_not_compound_along_a_long_chain(spark):
+    chain = spark.range(2000).selectExpr("string(id) AS make", "string(id + 1) AS make_english")
+    resolved = aliases.final_names(chain)
+    assert resolved.agg(F.max("hops")).first()[0] == 2000
+    assert resolved._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**1000
+
+
 def test_the_market_index_is_the_same_when_the_calendar_is_too_long_for_a_matrix(spark, odd_dir):
     history = read_table(spark, odd_dir, "sales_history")
     assert_same_rows(like_for_like_index(history, steps=3, matrix_months=1), like_for_like_index(history, steps=3))

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salescast.operators.clustering import seasonal_clusters
 from salescast.operators.neighbours import similar_series
@@ -55,7 +56,8 @@ def test_full_reach_is_exact_even_if_a_third_of_the_series_share_a_shape(spark):
 
 def test_few_series_get_all_others_as_peers(spark):
     history = random_series(3)
-    assert share_of_true_peers(similar_series(frame(spark, "sales_history", history)), history) == 1
+    never_null = frame(spark, "sales_history", history).withColumn("body_type", F.lit("SUV"))
+    assert share_of_true_peers(similar_series(never_null), history) == 1
     assert similar_series(frame(spark, "sales_history", random_series(1))).collect() == []
 
 
