@@ -147,23 +147,26 @@ def survivors_by_stage(raw: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(lines)))
 
 
-def with_rejection_reason(raw: DataFrame) -> DataFrame:
-    """Add the first ``reason`` for which a raw row is unusable; null for a good row.
+def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw rows into the usable ones, and the others with the first ``reason`` against them.
 
     This is stricter than cleaning, which lets impossible months through.
     """
-    checks = {
-        "missing_make": is_filled("make"),
-        "missing_body_type": is_filled("body_type"),
-        "missing_units": F.col("units_sold").isNotNull(),
-        "unreadable_units": F.col("_units").isNotNull(),
-        "non_positive_units": F.col("_units") > 0,
-        "short_period": _is_long_enough("year_month"),
-        "invalid_month": starts_with_month("year_month"),
-    }
-    failures = [F.when(~passed.eqNullSafe(True), reason) for reason, passed in checks.items()]
-    parsed = require_columns(raw, RAW_COLUMNS).withColumn("_units", parse_count("units_sold"))
-    return parsed.withColumn("reason", F.coalesce(*failures)).drop("_units")
+    units = parse_count("units_sold")
+    units_fault = (
+        F.when(F.col("units_sold").isNull(), "missing_units")
+        .when(units.isNull(), "unreadable_units")
+        .otherwise("non_positive_units")
+    )
+    month_fault = F.when(_is_long_enough("year_month"), "invalid_month").otherwise("short_period")
+    reason = (
+        F.when(~is_filled("make"), "missing_make")
+        .when(~is_filled("body_type"), "missing_body_type")
+        .when(F.coalesce(units, F.lit(0)) < 1, units_fault)
+        .when(~starts_with_month("year_month").eqNullSafe(True), month_fault)
+    )
+    checked, is_usable = require_columns(raw, RAW_COLUMNS).withColumn("reason", reason), F.col("reason").isNull()
+    return checked.where(is_usable).drop("reason"), checked.where(~is_usable)
 
 
 def repeated_months(raw: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salescast.columns import RAW_COLUMNS
 from salescast.operators import cleaning
@@ -48,14 +47,13 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, out_dir: str |
     first check that each failed.
     """
     warehouse = Warehouse(spark, out_dir)
-    checked = cleaning.with_rejection_reason(read_table(spark, data_dir, "raw_sales"))
-    passes = F.col("reason").isNull()
-    rejected, _ = run_together(
+    accepted, rejected = cleaning.validate(read_table(spark, data_dir, "raw_sales"))
+    quarantine, _ = run_together(
         spark,
-        lambda: warehouse.save_table(checked.where(~passes), "quarantine"),
-        lambda: warehouse.save_table(checked.where(passes).drop("reason"), "accepted_sales"),
+        lambda: warehouse.save_table(rejected, "quarantine"),
+        lambda: warehouse.save_table(accepted, "accepted_sales"),
     )
-    return rejected.select(*RAW_COLUMNS, "loaded_at", "reason")
+    return quarantine.select(*RAW_COLUMNS, "loaded_at", "reason")
 
 
 def dedupe_keep_largest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from salescast.plans.cleaning_sql import CLEAN_FIGURES, ONE_TRANSLATION
 
+# Merging load by load gives what cleaning all rows at once gives.
+LOADED_FIGURES = CLEAN_FIGURES
+
 MERGED_HISTORY = f"""
 WITH clean AS (
     SELECT make, body_type, year_month, units_sold FROM ({CLEAN_FIGURES}) WHERE year_month IS NOT NULL

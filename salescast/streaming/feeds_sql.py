@@ -1,5 +1,8 @@
-"""What the stream of raw sales holds once it has caught up, in DuckDB's SQL."""
+"""What the streams of raw sales and of corrections hold once they have caught up, in DuckDB's SQL."""
 
 from salescast.plans.cleaning_sql import CLEAN_FIGURES
+from salescast.plans.maintenance_sql import LATEST_CHANGES
 
 CLEAN_ROWS = f"SELECT make, body_type, year_month, units_sold FROM ({CLEAN_FIGURES})"
+
+CURRENT_CORRECTIONS = LATEST_CHANGES

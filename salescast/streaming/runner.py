@@ -12,6 +12,9 @@ from salescast.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
 
+# By default Spark skips a file that was last changed over a week before the newest one.
+_ANY_AGE = "36500d"
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -20,7 +23,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     schema = read_table(spark, data_dir, name).schema
     # Spark streams a single file only if its path is written as a pattern.
     pattern = files.join(data_dir, f"{{{name}.parquet}}")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(pattern)
 
 
 def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> None:

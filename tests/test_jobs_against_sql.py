@@ -75,7 +75,7 @@ STATEMENTS = {
     reports.launch_cohort_curves: reports_sql.LAUNCH_COHORTS,
     reports.like_for_like_market_index: reports_sql.MARKET_INDEX,
     reports.ad_hoc_sql: reports.MAKE_SCORECARD,
-    maintenance.merge_loads_incrementally: cleaning_sql.CLEAN_FIGURES,
+    maintenance.merge_loads_incrementally: maintenance_sql.LOADED_FIGURES,
     maintenance.upsert_clean_into_history: maintenance_sql.MERGED_HISTORY,
     maintenance.apply_sales_corrections: maintenance_sql.CORRECTED_HISTORY,
     maintenance.correction_versions: maintenance_sql.FIGURE_VERSIONS,

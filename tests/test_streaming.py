@@ -1,12 +1,12 @@
 """The streams, fed in several files and stopped at the worst moment, still reach the batch result."""
 
+import os
 from collections import defaultdict
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from salescast.plans import maintenance_sql
 from salescast.sources.warehouse import Warehouse
 from salescast.streaming import deliveries, deliveries_sql, feeds, feeds_sql, runner
 from tests.support import plain
@@ -15,7 +15,7 @@ from tests.support.tables import SCHEMAS, deliver, month, read_rows
 
 STATEMENTS = {
     feeds.stream_clean_sales: ("raw_sales", feeds_sql.CLEAN_ROWS),
-    feeds.stream_latest_corrections: ("sales_corrections", maintenance_sql.LATEST_CHANGES),
+    feeds.stream_latest_corrections: ("sales_corrections", feeds_sql.CURRENT_CORRECTIONS),
     deliveries.stream_monthly_growth: ("dealer_deliveries", deliveries_sql.DELIVERY_GROWTH),
     deliveries.stream_forecast_alerts: ("dealer_deliveries", deliveries_sql.FORECAST_ALERTS),
     deliveries.stream_month_close: ("dealer_deliveries", deliveries_sql.CLOSING_TOTALS),
@@ -123,6 +123,17 @@ def test_an_alert_is_raised_withdrawn_and_raised_again(spark, tmp_path):
     assert alerts == [[(10, "under")], [], [(250, "over")]]
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, odd_dir, tmp_path):
+    data_dir, rows = tmp_path / "in", read_rows(odd_dir, "sales_corrections")
+    deliver(data_dir, "sales_corrections", rows[:100])
+    feeds.stream_latest_corrections(spark, data_dir, tmp_path / "out")
+    deliver(data_dir, "sales_corrections", rows[100:])
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(data_dir / "sales_corrections.parquet" / "part-1.parquet", (long_ago, long_ago))
+    current = feeds.stream_latest_corrections(spark, data_dir, tmp_path / "out")
+    assert_matches_sql(current, feeds_sql.CURRENT_CORRECTIONS, odd_dir)
+
+
 def test_a_run_without_new_files_changes_nothing_and_leaves_no_stream_running(spark, odd_dir, tmp_path):
     first = rows_of(deliveries.stream_monthly_growth(spark, odd_dir, tmp_path))
     assert_same_rows(deliveries.stream_monthly_growth(spark, odd_dir, tmp_path), first)
