@@ -66,14 +66,17 @@ class MergeTable:
             touched = changes.agg(F.collect_set(self._partition)).first()[0]
             replaced = [folders.pop(partition) for partition in touched if partition in folders]
 
-        merged = combine(self._read_folders(replaced), changes)
+        written = self._write_folders(combine(self._read_folders(replaced), changes), version)
+        if strayed := sorted(written.keys() & folders.keys()):
+            raise ValueError(f"The merge gave rows for partitions {strayed}, which its changes do not touch")
+        self._journal.append(label, folders | written)
+
+    def _write_folders(self, rows: DataFrame, version: str) -> dict[str, str]:
+        path = files.join(self._path, version)
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        merged.select(*columns, self._partition.alias("part")).write.option(
-            "partitionOverwriteMode", "static"
-        ).parquet(files.join(self._path, version), mode="overwrite", partitionBy="part")
-        for name in files.list_names(self._spark, files.join(self._path, version)):
-            folders[name.removeprefix("part=")] = f"{version}/{name}"
-        self._journal.append(label, folders)
+        writer = rows.select(*columns, self._partition.alias("part")).write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy="part")
+        return {name.removeprefix("part="): f"{version}/{name}" for name in files.list_names(self._spark, path)}
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         paths = [files.join(self._path, folder) for folder in folders]

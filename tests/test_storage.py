@@ -75,6 +75,14 @@ def test_a_merge_can_empty_a_partition(spark, warehouse):
     assert rows_of(table.read()) == [(2020, 1)]
 
 
+def test_a_merge_may_not_replace_a_partition_that_it_has_not_read(spark, warehouse):
+    table = warehouse.merge_table("sales", SCHEMA, F.col("year"))
+    table.merge(rows(spark, (2020, 1)))
+    with pytest.raises(ValueError, match="2020"):
+        table.merge(rows(spark, (2021, 2)), lambda stored, more: more.withColumn("year", F.lit(2020)))
+    assert rows_of(table.read()) == [(2020, 1)]
+
+
 def test_a_failed_merge_leaves_no_trace_and_a_replay_adds_nothing(spark, warehouse):
     table = warehouse.merge_table("sales", SCHEMA)
     table.merge(rows(spark, (2020, 1)), batch=0)
