@@ -15,3 +15,7 @@ class MissingColumnError(SalescastError, ValueError):
 
 class NothingModelledError(SalescastError, ValueError):
     """No series was long enough to model, or every fit failed."""
+
+
+class MalformedInputError(SalescastError, ValueError):
+    """A file cannot be loaded without losing or misreading some of it."""

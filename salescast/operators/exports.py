@@ -7,13 +7,13 @@ string functions, so the work stays in the JVM and needs no shuffle.
 from __future__ import annotations
 
 import codecs
-import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.columns import RAW_COLUMNS
+from salescast.functions.csv_text import by_separator, likely_separator, lower_names, split_fields, split_records, unquote
 from salescast.functions.parsing import null_if_token
 from salescast.operators.joins import lookup_join
 from salescast.sources.workspace import materialize
@@ -49,7 +49,7 @@ def parse_exports(exports: DataFrame, keep: Sequence[str] = ("file_id",)) -> Dat
         .otherwise(LOADED)
     )
     cells = {
-        name: _unquote(F.get("fields", F.col("positions")[place]))
+        name: unquote(F.get("fields", F.col("positions")[place]))
         for place, name in enumerate(RAW_COLUMNS)
     }
     loaded = F.col("outcome") == LOADED
@@ -101,12 +101,8 @@ def _split_files(exports: DataFrame, keep: Sequence[str]) -> DataFrame:
         .when(is_utf8, content.cast("string"))
         .otherwise(F.decode(content, "ISO-8859-1"))
     )
-    semicolons, commas = (F.regexp_count("first_line", F.lit(mark)) for mark in ";,")
-    lines = _by_separator(lambda sep: F.regexp_extract_all("text", F.lit(_record_pattern(sep))))
-    header = F.transform(
-        _fields(F.coalesce(F.get("lines", 0), F.lit(""))),
-        lambda name: F.translate(_unquote(name), string.ascii_uppercase, string.ascii_lowercase),
-    )
+    lines = by_separator(lambda sep: split_records("text", sep))
+    header = lower_names(F.transform(_fields(F.coalesce(F.get("lines", 0), F.lit(""))), unquote))
     missing = [F.when(~F.array_contains("header", name), name) for name in RAW_COLUMNS]
     positions = [F.array_position("header", name).cast("int") - 1 for name in RAW_COLUMNS]
     encoding = F.when(F.is_valid_utf8(content.cast("string")), "utf-8").otherwise("latin-1")
@@ -114,7 +110,7 @@ def _split_files(exports: DataFrame, keep: Sequence[str]) -> DataFrame:
         exports.withColumn("encoding", encoding)
         .withColumn("text", text)
         .withColumn("first_line", F.regexp_extract("text", _FIRST_LINE, 1))
-        .withColumn("separator", F.when(semicolons > commas, ";").otherwise(","))
+        .withColumn("separator", likely_separator("first_line"))
         .withColumn("lines", F.array_remove(lines, ""))
         .withColumn("header", header)
         .withColumn("missing_columns", F.concat_ws(",", *missing))
@@ -130,30 +126,5 @@ def _split_files(exports: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def _field_pattern(sep: str) -> str:
-    """Quoted stretches, then plain text. Nothing backtracks, so long fields take linear time."""
-    return rf'(?:"[^"]*+")*+(?:[^{sep}\r\n]++|\r(?!\n))*+'
-
-
-def _record_pattern(sep: str) -> str:
-    field = _field_pattern(sep)
-    return rf"({field}(?:{sep}{field})*+)(?:\r?\n|\z)"
-
-
-def _by_separator(build: Callable[[str], Column]) -> Column:
-    """Build an expression once per separator, so that its patterns are compiled only once."""
-    return F.when(F.col("separator") == ";", build(";")).otherwise(build(","))
-
-
 def _fields(record: Column) -> Column:
-    def split(sep: str) -> Column:
-        pattern = F.lit(f"({_field_pattern(sep)}){sep}")
-        quoted = F.regexp_extract_all(F.concat(record, F.lit(sep)), pattern)
-        return F.when(record.contains('"'), quoted).otherwise(F.split(record, sep))
-
-    return _by_separator(split)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return by_separator(lambda sep: split_fields(record, sep))

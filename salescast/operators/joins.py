@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.text import named
@@ -35,10 +35,28 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     shuffled the other side of the join. The limit is ``spark.sql.autoBroadcastJoinThreshold``.
     """
     lookup = materialize(lookup)
-    fields = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in lookup.columns)
-    size = lookup.agg(F.sum(sum(field + _FIELD_OVERHEAD for field in fields))).first()[0] or 0
-    is_small = size <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return lookup.hint("broadcast" if is_small else "merge")
+    return lookup.hint("broadcast" if is_small(lookup) else "merge")
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Measure a table that is cheap to read, and tell whether it may be broadcast."""
+    fields = (F.coalesce(F.octet_length(named(name).cast("string")), F.lit(0)) for name in stored.columns)
+    size = stored.agg(F.sum(sum(field + _FIELD_OVERHEAD for field in fields))).first()[0] or 0
+    return size <= broadcast_limit(stored.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def narrow_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Before a large table is joined with a small batch, drop its other keys as it is scanned.
+
+    A batch that is too large to broadcast leaves the table as it is, since filtering would take a shuffle too.
+    """
+    keys = materialize(batch.select(*on).distinct())
+    return stored.join(F.broadcast(keys), list(on), "left_semi") if is_small(keys) else stored
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

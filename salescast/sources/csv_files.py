@@ -2,69 +2,80 @@
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Sequence
+import codecs
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from salescast.errors import MissingInputError
+from salescast.errors import MalformedInputError, MissingInputError
+from salescast.functions import csv_text
 from salescast.functions.parsing import null_if_token
-from salescast.functions.text import named
+from salescast.operators.joins import union_all
+from salescast.sources import files
+from salescast.sources.csv_splits import CsvSplits
 from salescast.sources.layout import sort_evenly
-from salescast.sources.tables import must_exist
 
-UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
-
-_FILE = "_metadata.file_path"
+EMPTY_FILE, MISSING_COLUMNS, UNCLOSED_QUOTE = "empty_file", "missing_columns", "unclosed_quote"
+SURPLUS_FIELDS, MISSING_FIELDS = "surplus_fields", "missing_fields"
 
 # Spark reads its null marker as null even in quotes. With a marker that is no character, a bare
 # empty cell still reads as null while a quoted one stays empty text.
 _NO_NULL_MARKER = "\uffff"
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    encoding: str | None = None,
-    sep: str | None = None,
-    multi_line: bool | None = None,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, encoding: str | None = None, sep: str | None = None) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, as untrimmed text columns.
 
-    What is not given is detected. A file is UTF-8 unless it has invalid bytes, and then Latin-1.
-    The separator is a semicolon if the header has more of those than commas. Large files are split
-    over tasks unless quoted line breaks are found. Give both ``encoding`` and ``multi_line`` to
-    save the scan that detects them. Cells such as ``NA`` become null, and fields beyond the
-    header's are ignored.
+    Encoding and separator are detected per file unless given, and large files are split over tasks whatever
+    their quoting. Cells such as ``NA`` and missing trailing fields are null.
+
+    Nothing is lost silently. A quote that is never closed and a differing header are errors at once, and a record
+    with more fields than the header fails the job that reads it. Each error names the file. To load what is
+    sound and list the rest, use ``check_csv_folder``.
+    """
+    splits = CsvSplits(spark, path, encoding, sep)
+    names = _distinct_names(_shared_header(splits.files(), path))
+    complaint = F.format_string("%s has a record with more fields than its header: %.200s", _path(), "record")
+    fits = F.when(F.size("fields") <= len(names), True).otherwise(F.raise_error(complaint))
+    return splits.records().where(fits).select([_cell(at).alias(name) for at, name in enumerate(names)])
+
+
+def check_csv_folder(spark: SparkSession, folder: str, needed: Sequence[str]) -> DataFrame:
+    """One row per data record and per refused file of a folder whose files may each have their own dialect.
+
+    Returns ``file``, the record's ``position`` (a value to order a file's records by), the ``needed`` columns, which
+    headers may have in any case and order, and a ``reason`` if something is wrong. A file is refused whole, with
+    a null position, as ``empty_file``, for ``missing_columns`` or for an ``unclosed_quote``. A record with
+    ``surplus_fields`` or ``missing_fields`` also has its ``field_count`` and ``record_text``.
     """
-    with must_exist(path):
-        lines = spark.read.text(path)
-    header = _header_line(lines, path, encoding)
-    sep = sep or (";" if header.count(";") > header.count(",") else ",")
-    latin_files = []
-    if encoding is None or multi_line is None:
-        not_utf8, has_line_breaks = _scan_lines(lines)
-        latin_files = [] if encoding else not_utf8
-        multi_line = has_line_breaks if multi_line is None else multi_line
-
-    given = next(csv.reader([header], delimiter=sep))
-    names = _distinct_names(given)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    cells = [null_if_token(named(name)).alias(name) for name in names]
-
-    def read(charset: str, chosen: Column) -> DataFrame:
-        # Unless the schema is enforced, Spark checks that each file's header has the schema's names.
-        rows = spark.read.csv(
-            path, schema, sep, charset, escape='"', header=True, multiLine=multi_line, enforceSchema=names != given
-        )
-        return rows.where(chosen).select(cells)
-
-    if not latin_files:
-        return read(encoding or UTF_8, F.lit(True))
-    is_latin = F.col(_FILE).isin(latin_files)
-    return read(UTF_8, ~is_latin).union(read(LATIN_1, is_latin))
+    splits = CsvSplits(spark, folder)
+    names = csv_text.lower_names("header")
+    refusal = (
+        F.when(F.col("header").isNull(), EMPTY_FILE)
+        .when(F.array_contains("places", -1), MISSING_COLUMNS)
+        .when(F.col("ends_inside"), UNCLOSED_QUOTE)
+    )
+    places = F.array([F.array_position(names, name).cast("int") - 1 for name in needed])
+    judged = splits.files().withColumn("places", places).withColumn("reason", refusal)
+
+    accepted = judged.where(F.col("reason").isNull()).select("file", "places", F.size("header").alias("width"))
+    count, width = F.size("fields"), F.col("width")
+    records = splits.records(accepted).select(
+        _path().alias("file"),
+        F.struct("start", "line_id").alias("position"),
+        *(_cell(F.col("places")[at]).alias(name) for at, name in enumerate(needed)),
+        F.when(count > width, SURPLUS_FIELDS).when(count < width, MISSING_FIELDS).alias("reason"),
+        F.when(count != width, count).alias("field_count"),
+        F.when(count != width, F.col("record")).alias("record_text"),
+    )
+    refused = judged.where(F.col("reason").isNotNull()).select(_path().alias("file"), "reason")
+    unseen = _files_without_lines(spark, folder, judged).withColumn("reason", F.lit(EMPTY_FILE))
+    return union_all(records, refused, unseen)
 
 
 def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -> None:
@@ -90,14 +101,31 @@ def read_stage(spark: SparkSession, path: str, schema: StructType | str) -> Data
     )
 
 
-def _header_line(lines: DataFrame, path: str, encoding: str | None) -> str:
-    first = lines.where(F.col("value") != "").select(F.col("value").cast("binary")).first()
-    if first is None:
+def _shared_header(surveyed: DataFrame, path: str) -> list[str]:
+    """The header that all files have, or an error that names a file which cannot be read with the others."""
+    example = F.struct(csv_text.lower_names("header").alias("names"), "header", "file")
+    lowest, highest, unclosed = (
+        surveyed.where(F.col("header").isNotNull())
+        .agg(F.min(example), F.max(example), F.min(F.when(F.col("ends_inside"), F.col("file"))))
+        .first()
+    )
+    if lowest is None:
         raise MissingInputError(f"Input has no header: {path}")
-    try:
-        return first.value.decode(encoding or UTF_8).removeprefix("\ufeff")
-    except UnicodeDecodeError:
-        return first.value.decode(LATIN_1)
+    if unclosed:
+        raise MalformedInputError(f"{unquote(unclosed)} has a quote that is never closed.")
+    if lowest.names != highest.names:
+        raise MalformedInputError(f"{unquote(lowest.file)} and {unquote(highest.file)} have different headers.")
+    if any("\r" in name.replace("\r\n", "") for name in lowest.header):
+        raise MalformedInputError(f"The lines of {unquote(lowest.file)} end in CR alone, not in LF or CRLF.")
+    return lowest.header
+
+
+def _path() -> Column:
+    return F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+
+
+def _cell(place: Column | int) -> Column:
+    return null_if_token(csv_text.unquote(F.get("fields", place)))
 
 
 def _distinct_names(given: Sequence[str]) -> list[str]:
@@ -106,12 +134,17 @@ def _distinct_names(given: Sequence[str]) -> list[str]:
     return [name if name and lowered.index(name.lower()) == at else f"column_{at}" for at, name in enumerate(given)]
 
 
-def _scan_lines(lines: DataFrame) -> tuple[list[str], bool]:
-    """Find the files that are not UTF-8, and whether any line ends inside quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    marked = lines.select(
-        F.when(~F.is_valid_utf8("value"), F.col(_FILE)).alias("not_utf8"),
-        (quotes % 2 == 1).alias("open_quote"),
-    )
-    found = marked.distinct().agg(F.collect_set("not_utf8"), F.bool_or("open_quote")).first()
-    return found[0], bool(found[1])
+def _files_without_lines(spark: SparkSession, folder: str, surveyed: DataFrame) -> DataFrame:
+    """The files that hold nothing, or a byte-order mark alone. Spark's readers pass over them without a trace."""
+    uri = files.absolute(spark, folder)
+
+    def list_tiny(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, location = files.arrow_location(uri)
+        entries = file_system.get_file_info(FileSelector(location))
+        tiny = [entry.base_name for entry in entries if entry.is_file and entry.size <= len(codecs.BOM_UTF8)]
+        paths = [files.join(uri, name) for name in tiny if not name.startswith(("_", "."))]
+        yield pa.record_batch({"file": pa.array(paths, pa.string())})
+
+    tiny = spark.range(1, numPartitions=1).mapInArrow(list_tiny, "file string")
+    seen = surveyed.select(F.substring_index(_path(), "/", -1).alias("name"))
+    return tiny.join(seen, F.substring_index("file", "/", -1) == F.col("name"), "left_anti")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 from urllib.parse import quote, unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -56,31 +58,41 @@ def create_json(spark: SparkSession, folder: str, name: str, content: Any) -> No
         raise OSError(f"Could not create {join(folder, name)}")
 
 
+def create_json_once(spark: SparkSession, folder: str, name: str, content: Any) -> None:
+    """Like ``create_json``, but a file that exists is left as it is."""
+    if not exists(spark, join(folder, name)):
+        create_json(spark, folder, name, content)
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """pyarrow's file system and path for an ``absolute`` URI. Unlike the functions above, it works inside tasks."""
+    scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri).groups("")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
+
+
 class Journal:
     """An append-only list of labelled entries, by which a restarted job knows what was finished.
 
-    A journal has one writer at a time.
+    A journal has one writer at a time, so its folder is listed only once, when it is opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._names = list_names(spark, folder)
 
     def labels(self) -> list[str]:
         """The labels of all entries, oldest first."""
-        return [unquote(name.partition("-")[2]) for name in self._names()]
+        return [unquote(name.partition("-")[2]) for name in self._names]
 
     def latest(self) -> Any:
         """The content of the newest entry, or None."""
-        names = self._names()
-        return read_json(self._spark, join(self._folder, names[-1])) if names else None
+        return read_json(self._spark, join(self._folder, self._names[-1])) if self._names else None
 
     def append(self, label: str, content: Any = None) -> None:
-        name = f"{len(self._names()):010d}-{quote(label, safe='')}"
+        name = f"{len(self._names):010d}-{quote(label, safe='')}"
         create_json(self._spark, self._folder, name, content)
-
-    def _names(self) -> list[str]:
-        return list_names(self._spark, self._folder)
+        self._names.append(name)
 
 
 def _locate(spark: SparkSession, path: str):

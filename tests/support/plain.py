@@ -164,6 +164,47 @@ class Export:
             kept.append((number, *map(cells.get, NEEDED)))
 
 
+def check_csv(content):
+    """A file's loaded rows and its (record number, reason, field count, text) faults, one character at a time."""
+    try:
+        text = content.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        text = content.decode("latin-1")
+    first_line = next((line for line in text.split("\n") if line not in ("", "\r")), "")
+    sep = ";" if first_line.count(";") > first_line.count(",") else ","
+
+    records, fields, start, state = [], [""], 0, "start"
+    for at, character in enumerate(text + "\n"):
+        if state == "quoted":
+            state = "closed" if character == '"' else "quoted"
+            fields[-1] += character.strip('"')
+        elif character == '"' and state != "plain":
+            fields[-1] += '"' * (state == "closed")
+            state = "quoted"
+        elif character == sep:
+            fields, state = [*fields, ""], "start"
+        elif character == "\n":
+            records.append((text[start:at].removesuffix("\r"), fields))
+            fields, start, state = [""], at + 1, "start"
+        elif text[at : at + 2] != "\r\n":
+            fields[-1] += character
+            state = "plain"
+
+    (_, header), *records = [record for record in records if record[0]] or [("", fields)]
+    header = [name.lower() for name in header]
+    refusals = {"empty_file": not first_line, "missing_columns": set(NEEDED) - set(header), "unclosed_quote": state == "quoted"}
+    if any(refusals.values()):
+        return [], [(None, next(filter(refusals.get, refusals)), None, None)]
+    loaded, faults = [], []
+    for number, (record, fields) in enumerate(records, 1):
+        if len(fields) != len(header):
+            faults.append((number, "surplus_fields" if len(fields) > len(header) else "missing_fields", len(fields), record))
+        if len(fields) <= len(header):
+            cells = {name: value for name, value in zip(header, fields) if value not in NO_VALUE}
+            loaded.append(tuple(map(cells.get, NEEDED)))
+    return loaded, faults
+
+
 def edit_distance(first, second):
     row = list(range(len(second) + 1))
     for place, own in enumerate(first, 1):
