@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,6 +16,8 @@ from salescast.operators.diagnostics import seasonal_profiles
 from salescast.session import run_together
 from salescast.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _MONTHS = range(12)
 # k-means stops once no centre moves by more than this share of the profiles' spread.
 _SETTLED = 0.005
@@ -23,19 +26,20 @@ Centres = list[list[float]]
 
 
 def seasonal_clusters(
-    df: DataFrame, keys: Sequence[str] = SERIES, k: int = 6, restarts: int = 4, seed: int = 0
+    df: DataFrame, keys: Sequence[str] = SERIES, k: int = 6, restarts: int = 4, seed: int = 0, max_iterations: int = 200
 ) -> DataFrame:
     """Put each series with a full profile in one of ``k`` clusters, whatever its size.
 
     ``distance`` is measured to the mean of the cluster's members. There are fewer clusters only if
     there are fewer distinct profiles. The best of several starts is kept, as one can end badly.
+    A start that has not settled after ``max_iterations`` stops there, and a warning says if it was the best.
     """
     relative = F.array([F.col("profile")[month] / F.col("level") for month in _MONTHS])
     selling = seasonal_profiles(df, keys).where(F.col("level") > 0)
     profiles = materialize(selling.select(*keys, relative.alias("profile")))
     centres = [row.profile for row in profiles.select("profile").distinct().take(k + 1)] or [[1.0] * 12]
     if len(centres) > k:
-        centres = _best_centres(profiles, k, range(seed, seed + restarts))
+        centres = _best_centres(profiles, k, range(seed, seed + restarts), max_iterations)
 
     clusters = _describe_clusters(profiles, centres)
     # k-means can leave a cluster empty; the series farthest from its centre then starts a new one.
@@ -53,11 +57,14 @@ def seasonal_clusters(
     )
 
 
-def _best_centres(profiles: DataFrame, k: int, seeds: Sequence[int]) -> Centres:
+def _best_centres(profiles: DataFrame, k: int, seeds: Sequence[int], max_iterations: int) -> Centres:
     vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
     spread = profiles.agg(F.sqrt(sum(F.var_pop(F.col("profile")[month]) for month in _MONTHS))).first()[0]
-    starts = [partial(KMeans(k=k, seed=seed, maxIter=200, tol=_SETTLED * spread).fit, vectors) for seed in seeds]
+    k_means = partial(KMeans, k=k, maxIter=max_iterations, tol=_SETTLED * spread)
+    starts = [partial(k_means(seed=seed).fit, vectors) for seed in seeds]
     best = min(run_together(profiles.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        log.warning("k-means used all %d iterations and may not have settled; raise max_iterations.", max_iterations)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

@@ -1,20 +1,17 @@
 """A market trend that series entering and leaving do not distort.
 
-Log sales are split into an effect per series and an effect per month by alternating means. With
-the series effects substituted out, one such step is linear in the month effects, and its matrix
-says only how much each two months overlap in their series. Spark sums that matrix in one pass, so
-the steps themselves need no further pass over the data. What is collected for them, and broadcast
-after them, depends only on the number of months.
+Log sales are split into an effect per series and an effect per month by alternating means. Each series is
+packed into one row, so a step is one scan of those rows and a sum per month, with no shuffle by series.
+What is collected after a step, and sent out for the next, is one number per month.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+import json
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.columns import SERIES
@@ -22,25 +19,16 @@ from salescast.functions.months import month_from_number
 from salescast.operators.series import dated, monthly_totals
 from salescast.sources.workspace import materialize
 
-# Given all month effects: for each month, the sum over its series of their mean month effect.
-Blend = Callable[[np.ndarray], np.ndarray]
 
-
-def like_for_like_index(
-    df: DataFrame, keys: Sequence[str] = SERIES, steps: int = 20, matrix_months: int = 600
-) -> DataFrame:
-    """Per month its ``series_count`` and a ``market_index`` that starts at 100.
-
-    A table with more than ``matrix_months`` distinct months is passed over once per step instead,
-    since its matrix would be large.
-    """
+def like_for_like_index(df: DataFrame, keys: Sequence[str] = SERIES, steps: int = 20) -> DataFrame:
+    """Per month its ``series_count`` and a ``market_index`` that starts at 100."""
     series = materialize(
         monthly_totals(dated(df), keys)
         .where(F.col("units_sold") > 0)
         .withColumn("value", F.ln("units_sold"))
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("month_no", "value")).alias("months"), F.avg("value").alias("mean"))
-        .select(F.struct(*keys).alias("series"), "months", "mean")
+        .select("months", "mean")
     )
     calendar = materialize(
         series.select("mean", F.inline("months"))
@@ -49,53 +37,28 @@ def like_for_like_index(
     )
     months, series_count, deviation = (column.to_numpy() for column in calendar.toArrow().sort_by("month_no").columns)
 
-    blend = (_blend_by_matrix if len(months) <= matrix_months else _blend_by_pass)(series, months)
-    effect = np.zeros(len(months))
-    for _ in range(steps):
-        effect = (deviation + blend(effect)) / series_count
-
-    index = pa.table({"month_no": months, "market_index": 100 * np.exp(effect - effect[:1])})
-    return calendar.join(F.broadcast(df.sparkSession.createDataFrame(index)), "month_no").select(
-        month_from_number(F.col("month_no")).alias("year_month"), "series_count", "market_index"
-    )
-
+    effects = np.zeros(len(months))
+    for _ in range(steps if len(months) else 0):
+        effects = (deviation + _mean_effects_per_month(series, months, effects)) / series_count
 
-def _blend_by_matrix(series: DataFrame, months: np.ndarray) -> Blend:
-    cells = (
-        series.select("months.month_no")
-        .mapInArrow(partial(_overlap_of_partition, months=months), "cell bigint, overlap double")
-        .groupBy("cell")
-        .sum("overlap")
-        .toArrow()
+    index = _of_month(F.col("month_no"), months, 100 * np.exp(effects - effects[:1]))
+    return calendar.select(
+        month_from_number(F.col("month_no")).alias("year_month"), "series_count", index.alias("market_index")
     )
-    overlap = np.zeros((len(months), len(months)))
-    overlap.flat[cells[0].to_numpy()] = cells[1].to_numpy()
-    return overlap.dot
-
 
-def _overlap_of_partition(batches: Iterator[pa.RecordBatch], months: np.ndarray) -> Iterator[pa.RecordBatch]:
-    overlap = np.zeros((len(months), len(months)))
-    for batch in batches:
-        lists = batch.column(0)
-        present = np.zeros((len(lists), len(months)))
-        present[lists.value_parent_indices().to_numpy(), months.searchsorted(lists.flatten().to_numpy())] = 1
-        overlap += present.T @ (present / present.sum(axis=1, keepdims=True))
-    cells = np.flatnonzero(overlap)
-    yield pa.record_batch({"cell": cells, "overlap": overlap.flat[cells]})
 
+def _mean_effects_per_month(series: DataFrame, months: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """For each month, the sum over its series of their mean month effect."""
+    own = F.col("months.month_no")
+    total = F.aggregate(own, F.lit(0.0), lambda so_far, month: so_far + _of_month(month, months, effects))
+    means = series.select(own.alias("own"), (total / F.size(own)).alias("effect"))
+    sums = means.select(F.explode("own").alias("month_no"), "effect").groupBy("month_no").sum("effect")
+    return sums.toArrow().sort_by("month_no")[1].to_numpy()
 
-def _blend_by_pass(series: DataFrame, months: np.ndarray) -> Blend:
-    def blend(effect: np.ndarray) -> np.ndarray:
-        effects = series.sparkSession.createDataFrame(pa.table({"month_no": months, "effect": effect}))
-        sums = (
-            series.select("series", F.inline("months"))
-            .join(effects, "month_no")
-            .groupBy("series")
-            .agg(F.collect_list("month_no").alias("months"), F.avg("effect").alias("effect"))
-            .select(F.explode("months").alias("month_no"), "effect")
-            .groupBy("month_no")
-            .sum("effect")
-        )
-        return sums.toArrow().sort_by("month_no")[1].to_numpy()
 
-    return blend
+def _of_month(month_no: Column, months: np.ndarray, values: np.ndarray) -> Column:
+    """Look a month's value up in a constant array that spans the calendar."""
+    first = int(months[0]) if len(months) else 0
+    span = np.zeros(months.max(initial=first) - first + 1)
+    span[months - first] = values
+    return F.from_json(F.lit(json.dumps(span.tolist())), "array<double>")[month_no - first]

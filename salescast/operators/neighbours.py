@@ -1,9 +1,10 @@
 """Find the series whose seasonal patterns are most alike, without comparing all pairs.
 
 A profile, centred and scaled to length 1, is a *shape*. The correlation of two profiles is the dot
-product of their shapes, so the most correlated series are the nearest ones. The shapes are cut into
-cells of bounded size, as in a k-d tree. A shape is searched for in its own cell first, which tells
-how far its peers can be, and then only in the other cells that come within that distance.
+product of their shapes, so the most correlated series are the nearest ones. The shapes are cut along
+their principal axes into cells of bounded size, as in a k-d tree. A shape is searched for in its own
+cell first, which tells how far its peers can be, and then only in the other cells whose members'
+bounding box comes within that distance. The result is exact.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -25,33 +28,35 @@ from salescast.sources.workspace import materialize, materialize_as_table
 _MONTHS = 12
 # Shapes are snapped to this grid, so that series that differ only in size have the very same shape.
 _GRID = 2.0**42
+# Squared distances are trusted to within this, so that rounding cannot hide a peer.
+_ROUNDING = 1e-12
 _PROBES_AT_ONCE = 128
+# A cell that more shapes than this ask about is copied, and they are dealt over the copies.
+_PROBES_PER_GROUP = 16_384
 _CORRELATION = StructField("correlation", DoubleType())
 
 
-def similar_series(
-    df: DataFrame, keys: Sequence[str] = SERIES, k: int = 5, reach: float = 0.6, cell_size: int = 1024
-) -> DataFrame:
+def similar_series(df: DataFrame, keys: Sequence[str] = SERIES, k: int = 5, cell_size: int = 2048) -> DataFrame:
     """The ``k`` peers of each series that has a full, non-constant profile, by falling correlation.
 
-    With a ``reach`` of 1 the search is exact. A smaller one skips the cells that lie beyond that
-    fraction of the search distance; the default visits far fewer and misses under 1 peer in 100.
+    ``cell_size`` affects only the cost: larger cells mean fewer rows shuffled and more arithmetic per row.
     """
     if cell_size <= k:
         raise ValueError("A cell must have room for a series and its peers")
     series = materialize(_shapes(df, keys))
     # A series finds itself too, hence one more. Further copies of a shape could only tie with these.
     wanted = k + 1
-    points, levels = _cut_into_cells(top_rows(series, ["series"], wanted, "copy", ["shape"]), cell_size)
+    points, levels = _cut_into_cells(_rotated(top_rows(series, ["series"], wanted, "copy", ["shape"])), cell_size)
 
     unbounded = F.lit(float("-inf"))
-    found = _search(points, points.where(F.col("copy") == 1).withColumn("to_beat", unbounded), wanted)
-    if levels:
+    distinct = points.where(F.col("copy") == 1)
+    found = _search(points, distinct.withColumn("to_beat", unbounded), wanted)
+    if len(levels) > 1:
         found = materialize(found)
         weakest = F.when(F.count("*") == wanted, F.min("correlation")).otherwise(unbounded)
-        balls = found.groupBy("shape", F.col("cell").alias("home")).agg(weakest.alias("to_beat"))
-        balls = balls.withColumn("limit", (2 - 2 * F.col("to_beat")) * reach**2)
-        found = found.union(_search(points, _other_cells_in_reach(balls, levels), wanted))
+        homes = distinct.select("shape", "point", F.col("cell").alias("home"))
+        balls = found.groupBy("shape").agg(weakest.alias("to_beat")).join(homes, "shape")
+        found = found.union(_search(*_split_busy_cells(points, _other_cells_in_reach(balls, levels)), wanted))
         found = top_rows(found, [F.desc("correlation"), "peer"], wanted, "place", ["shape"])
 
     pairs = lookup_join(series, found.hint("merge"), ["shape"]).where(F.col("series") != F.col("peer"))
@@ -71,57 +76,74 @@ def _shapes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _rotated(shapes: DataFrame) -> DataFrame:
+    """Add ``point``, the shape along the principal axes. Seasons vary mostly along a few, so cuts there part them well."""
+    vectors = materialize(shapes.withColumn("vector", array_to_vector(F.col("shape"))))
+    if len(vectors.take(2)) < 2:
+        return shapes.withColumn("point", F.col("shape"))
+    rotated = PCA(k=_MONTHS, inputCol="vector", outputCol="point").fit(vectors).transform(vectors)
+    return rotated.withColumn("point", vector_to_array(F.col("point"))).drop("vector")
+
+
 def _cut_into_cells(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Halve overfull cells at the median of their most varied month; also return each level's cuts."""
+    """Halve overfull cells at the median of their most varied axis.
+
+    Also returns each level's cells, with the ``box`` around their members and their ``axis`` if they were cut.
+    A cell's name spells out the sides taken so far.
+    """
     low, median, high = F.min("value"), F.percentile_approx("value", 0.5, 100), F.max("value")
     # A cut at the highest value would part nothing.
     at = F.when(median < high, median).otherwise((low + high) / 2)
+    cut = F.when(F.count("*") > cell_size, F.struct(F.var_pop("value"), "axis", at.alias("at")))
+    is_upper = F.col("point")[F.col("axis")] > F.col("at")
     points, levels = materialize(points.withColumn("cell", F.lit(""))), []
     while True:
-        cuts = materialize_as_table(
-            points.select("cell", F.posexplode("shape").alias("axis", "value"))
+        cells = materialize_as_table(
+            points.where(F.length("cell") == len(levels))
+            .select("cell", F.posexplode("point").alias("axis", "value"))
             .groupBy("cell", "axis")
-            .agg(F.count("*").alias("size"), F.var_pop("value").alias("variance"), at.alias("at"))
-            .where(F.col("size") > cell_size)
+            .agg(cut.alias("cut"), F.struct("axis", low.alias("low"), high.alias("high")).alias("side"))
             .groupBy("cell")
-            .agg(F.max(F.struct("variance", "axis", "at")).alias("cut"))
-            .select("cell", "cut.axis", "cut.at")
+            .agg(F.max("cut").alias("cut"), F.sort_array(F.collect_list("side")).alias("box"))
+            .select("cell", "box", "cut.axis", "cut.at")
         )
+        levels.append(cells)
+        cuts = cells.where(F.col("axis").isNotNull()).drop("box")
         if cuts.isEmpty():
             return points, levels
-        levels.append(cuts)
-        placed = lookup_join(points, cuts, ["cell"], "left").withColumn("cell", _child(_offset() > 0))
-        points = materialize(placed.drop("axis", "at"))
+        placed = lookup_join(points, cuts, ["cell"], "left")
+        child = F.concat_ws("", "cell", is_upper.cast("int").cast("string"))
+        points = materialize_as_table(placed.withColumn("cell", child).drop("axis", "at"))
 
 
 def _other_cells_in_reach(balls: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """Send each shape down the cuts, and also across those that leave it within its ``limit``.
+    """Send each shape down the levels, into every cell whose box could hold a peer better than ``to_beat``."""
 
-    ``gaps`` holds the squared distance to the cell along each month, and ``distance`` their sum.
-    """
-    start = {"cell": F.lit(""), "gaps": F.array_repeat(F.lit(0.0), _MONTHS), "distance": F.lit(0.0)}
-    gap = _offset() ** 2
-    across = F.col("distance") - F.col("gaps")[F.col("axis")] + gap
-    near = F.struct(_child(_offset() > 0).alias("cell"), "gaps", "distance")
-    far = F.struct(
-        _child(_offset() <= 0).alias("cell"),
-        F.transform("gaps", lambda old, month: F.when(month == F.col("axis"), gap).otherwise(old)).alias("gaps"),
-        across.alias("distance"),
-    )
-    sides = F.when(across < F.col("limit"), F.array(near, far)).otherwise(F.array(near))
-    probes = balls.withColumns(start)
-    for cuts in levels:
-        probes = lookup_join(probes, cuts, ["cell"], "left").select(*balls.columns, F.inline(sides))
-    return probes.where(F.col("cell") != F.col("home"))
+    def squared_gap(value: Column, side: Column) -> Column:
+        return F.greatest(side["low"] - value, value - side["high"], F.lit(0.0)) ** 2
+
+    distance = F.aggregate(F.zip_with("point", "box", squared_gap), F.lit(0.0), lambda total, gap: total + gap)
+    # A shape that reached a final cell on an earlier level finds no box here, and passes through.
+    is_in_reach = F.col("box").isNull() | (distance <= 2 - 2 * F.col("to_beat") + _ROUNDING)
+    children = F.array([F.concat("cell", F.lit(side)) for side in "01"])
+    onward = F.explode(F.when(F.col("axis").isNull(), F.array("cell")).otherwise(children))
+    probes = balls.withColumn("cell", F.lit(""))
+    for cells in levels:
+        probes = lookup_join(probes, cells, ["cell"], "left").where(is_in_reach).select(*balls.columns, onward.alias("cell"))
+    return probes.where(F.col("cell") != F.col("home")).select("cell", "shape", "to_beat")
 
 
-def _offset() -> Column:
-    return F.col("shape")[F.col("axis")] - F.col("at")
+def _split_busy_cells(points: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rename cells so that none has many more than ``_PROBES_PER_GROUP`` probes, copying the members as needed."""
+    probes = materialize_as_table(probes)
+    copies = probes.groupBy("cell").agg(F.ceil(F.count("*") / _PROBES_PER_GROUP).alias("copies"))
 
+    def renamed(rows: DataFrame, number: Column) -> DataFrame:
+        numbered = lookup_join(rows, copies, ["cell"]).withColumn("number", number)
+        return numbered.withColumn("cell", F.concat_ws("/", "cell", "number"))
 
-def _child(is_upper: Column) -> Column:
-    """A cell's name spells out the sides taken so far; one that is not cut keeps its name."""
-    return F.concat_ws("", "cell", is_upper.cast("int").cast("string"))
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    return renamed(points, every_copy), renamed(probes, F.pmod(F.xxhash64("shape"), "copies"))
 
 
 def _search(points: DataFrame, probes: DataFrame, wanted: int) -> DataFrame:

@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 
 from salescast.columns import FIGURE, SERIES, TRAIN
 from salescast.functions.metrics import sorted_median
-from salescast.operators.joins import lookup_join
+from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.operators.series import DEFAULT_SPLIT, SplitRule, dated, monthly_totals, split_months, timeline
 from salescast.sources.workspace import materialize
 
-# Log differences are clipped to this size, so that one-off spikes and dips do not steer the model.
+# The log differences that the model learns from are clipped, so that one-off spikes and dips do not steer it.
 _MAX_SWING = 1.0
 # Each of this many months after a launch has a growth rate of its own.
 _LAUNCH_MONTHS = 6
-# Body types are hashed into this many indicators, so the model's size does not depend on the data.
-_BODY_TYPE_SLOTS = 32
 
 
 def pooled_backtest(df: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
@@ -114,15 +112,19 @@ def _hidden_months(views: DataFrame) -> DataFrame:
 
 def _learn_and_predict(examples: DataFrame, features: Sequence[Column]) -> DataFrame:
     """Fit on arrays of features of the rows marked ``learn``, and predict the units of the others."""
-    body_type = _indicators(F.pmod(F.xxhash64("body_type"), _BODY_TYPE_SLOTS).cast("int"), _BODY_TYPE_SLOTS)
-    vectors = examples.withColumn("features", array_to_vector(F.concat(*features, body_type)))
-    training = vectors.where("learn").withColumn("label", _clip(_log_units() - F.col("level")))
+    label = _clip(_log_units() - F.col("level"))
+    # A body type enters by its mean label, so the model's size does not depend on how many there are.
+    effects = examples.where("learn").groupBy("body_type").agg(F.avg(label).alias("body_type_effect"))
+    described = lookup_join(examples, broadcast_if_small(effects), ["body_type"], "left")
+    body_type = F.array(F.coalesce("body_type_effect", F.lit(0.0)))
+    vectors = described.withColumn("features", array_to_vector(F.concat(*features, body_type)))
+    training = vectors.where("learn").withColumn("label", label)
     wanted = vectors.where(~F.col("learn"))
     if training.isEmpty():
         predicted = wanted.withColumn("prediction", F.lit(0.0))
     else:
         predicted = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(wanted)
-    units = F.expm1(F.col("level") + _clip(F.col("prediction")))
+    units = F.expm1(F.col("level") + F.col("prediction"))
     return predicted.withColumn("predicted_units_sold", F.greatest(units, F.lit(0.0)))
 
 

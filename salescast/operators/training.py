@@ -29,7 +29,6 @@ PARAMETERS = ("n_estimators", "learning_rate", "max_depth")
 _BLOCK_MONTHS = 20_000
 # This many series keep a task busy for about a minute, so little is redone when an executor is lost.
 _SERIES_PER_TASK = 2_500
-_MAX_WAVES = 100
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,7 @@ def spread_series(series: DataFrame, count: int) -> DataFrame:
     Left alone, Spark would size tasks by bytes and put thousands of these small, costly rows in one.
     """
     cores = series.sparkSession.sparkContext.defaultParallelism
-    waves = min(math.ceil(count / (cores * _SERIES_PER_TASK)), _MAX_WAVES)
+    waves = math.ceil(count / (cores * _SERIES_PER_TASK))
     return series.repartition(cores * max(waves, 1))
 
 

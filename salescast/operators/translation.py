@@ -5,12 +5,17 @@ The lookup grows with the number of makes, so it is never broadcast by force.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+from itertools import accumulate
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.columns import LOOKUP_COLUMNS
 from salescast.functions.text import fold_name, is_filled, trim_key
-from salescast.operators.joins import lookup_join
+from salescast.operators.joins import lookup_join, union_all
+from salescast.operators.ranking import number_rows
 from salescast.sources.tables import require_columns
 from salescast.sources.workspace import materialize
 
@@ -31,6 +36,15 @@ def translate(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return _apply_entries(rows, lookup_one(lookup))
 
 
+def translate_totals(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``units_sold`` summed per source name, under its translation. One aggregate both sums and looks up."""
+    both = union_all(rows.select("source_make", "units_sold"), lookup_entries(lookup))
+    totals = both.groupBy("source_make").agg(
+        F.coalesce(F.min("make_english"), "source_make").alias("make"), F.sum("units_sold").alias("units_sold")
+    )
+    return totals.where(F.col("units_sold").isNotNull())
+
+
 def distinct_names(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every name that a raw row could get, counting rows that cleaning drops and rival translations."""
     names = require_columns(raw, ["make"]).select(trim_key("make").alias("source_make")).distinct()
@@ -70,24 +84,21 @@ def suggestions(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     smallest known name of a pattern can win, so it alone is kept, and the join finds at most one
     partner per pattern however many names look alike.
     """
-    names = materialize(_names_of_both(raw, lookup).withColumn("folded", fold_name("source_make")))
+    # Patterns carry a name's rank and not the name, which would take space by the square of its length.
+    names = number_rows(_names_of_both(raw, lookup), ["source_make"], "rank")
     known = names.where(F.col("make_english").isNotNull())
     unknown = names.where(F.col("make_english").isNull() & (F.col("raw_rows") > 0))
 
-    entry = F.struct(F.col("source_make").alias("source"), F.col("make_english").alias("make"))
-    offers = _edit_patterns(known).groupBy("gap", "rest").agg(F.min(entry).alias("entry"))
-    match = F.struct(F.sign("gap").cast("int").alias("distance"), "entry")
-    return (
-        lookup_join(_edit_patterns(unknown), offers.hint("merge"), ["gap", "rest"], "left")
-        .groupBy("source_make", "raw_rows")
-        .agg(F.min(F.when(F.col("entry").isNotNull(), match)).alias("best"))
-        .select(
-            "source_make",
-            "raw_rows",
-            F.col("best.entry.source").alias("suggested_source"),
-            F.col("best.entry.make").alias("suggested_make"),
-            "best.distance",
-        )
+    offers = _edit_patterns(known).groupBy("distance", "pattern").agg(F.min("rank").alias("offer"))
+    matches = (
+        lookup_join(_edit_patterns(unknown), offers.hint("merge"), ["distance", "pattern"])
+        .groupBy("rank")
+        .agg(F.min(F.struct("distance", "offer")).alias("best"))
+        .select("rank", "best.*")
+    )
+    entries = known.select("rank", "source_make", "make_english").toDF("offer", "suggested_source", "suggested_make")
+    return unknown.join(lookup_join(matches, entries, ["offer"]), "rank", "left").select(
+        "source_make", "raw_rows", "suggested_source", "suggested_make", "distance"
     )
 
 
@@ -111,14 +122,23 @@ def _names_of_both(raw: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def _edit_patterns(names: DataFrame) -> DataFrame:
-    """Each way to write a folded name with at most one wildcard character.
+    """Each way to write a folded name with no wildcard character (``distance`` 0) or with one, as a digest."""
+    patterns = F.pandas_udf(_pattern_lists, "array<binary>")(fold_name("source_make"))
+    listed = names.select("rank", F.posexplode_outer(patterns).alias("place", "pattern"))
+    return listed.select("rank", F.least("place", F.lit(1)).alias("distance"), "pattern")
 
-    ``gap`` is the wildcard's position, or 0 for none, and ``rest`` a digest of the text around it.
-    The wildcard either replaces a character of the name or stands between two.
-    """
-    length = F.length("folded")
-    step = F.col("step")
-    text = F.when(step < 0, F.overlay("folded", F.lit(""), -step, F.lit(1))).otherwise(F.col("folded"))
-    return names.withColumn("step", F.explode(F.sequence(-length, length + 1))).withColumns(
-        {"gap": F.abs(step), "rest": F.unhex(F.sha2(text, 256))}
-    )
+
+def _pattern_lists(names: pd.Series) -> pd.Series:
+    return names.map(_patterns)
+
+
+def _patterns(name: str) -> list[bytes]:
+    """A wildcard replaces a character or stands between two. Running digests from both ends keep this linear."""
+
+    def digest(first: bytes, second: bytes) -> bytes:
+        return blake2b(first + second, digest_size=16).digest()
+
+    characters = [character.encode() for character in name]
+    before = list(accumulate(characters, digest, initial=bytes(16)))
+    after = list(accumulate(reversed(characters), digest, initial=bytes(16)))[::-1]
+    return [before[-1], *map(digest, before, after), *map(digest, before, after[1:])]

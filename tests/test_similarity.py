@@ -41,16 +41,17 @@ def share_of_true_peers(result, history):
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
-def test_the_default_search_misses_almost_nothing(spark, request, folder):
+def test_the_search_misses_nothing(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     found = patterns.similar_series_search(spark, data_dir)
-    assert share_of_true_peers(found, read_rows(data_dir, "sales_history")) > 0.99
+    assert share_of_true_peers(found, read_rows(data_dir, "sales_history")) == 1
 
 
-def test_full_reach_is_exact_even_if_a_third_of_the_series_share_a_shape(spark):
+def test_many_cells_are_exact_even_if_a_third_of_the_series_share_a_shape(spark, monkeypatch):
+    monkeypatch.setattr("salescast.operators.neighbours._PROBES_PER_GROUP", 50)
     copies = [row for size in range(1, 101) for row in series_rows(f"Copy {size}", [size * n for n in range(1, 13)])]
     history = random_series(200) + copies + series_rows("Flat", [3] * 12) + series_rows("Partial", range(1, 12))
-    found = similar_series(frame(spark, "sales_history", history), reach=1, cell_size=40)
+    found = similar_series(frame(spark, "sales_history", history), cell_size=16)
     assert share_of_true_peers(found, history) == 1
 
 
@@ -111,6 +112,11 @@ def test_no_cluster_is_empty(spark, distinct):
     assert set(labels) == set(range(min(distinct, 6)))
 
 
+def test_stopping_at_the_iteration_limit_is_reported(spark, caplog):
+    seasonal_clusters(frame(spark, "sales_history", random_series(60)), restarts=1, max_iterations=1)
+    assert "k-means used all 1 iterations" in caplog.text
+
+
 def test_empty_tables_give_no_rows(spark, empty_dir):
     assert patterns.similar_series_search(spark, empty_dir).collect() == []
     assert patterns.seasonal_profile_clusters(spark, empty_dir).collect() == []
