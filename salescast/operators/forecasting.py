@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from salescast.columns import HELD_OUT, SERIES, TRAIN
 from salescast.functions.metrics import error_scores, forecast_error, mae, rmse
 from salescast.functions.months import calendar_features, month_from_number, month_number
-from salescast.operators.joins import lookup_join, union_all
+from salescast.operators.joins import broadcast_limit, lookup_join
 from salescast.operators.series import DEFAULT_SPLIT, SplitRule, without_nulls
 from salescast.operators.training import (
     FITTED,
@@ -45,6 +45,9 @@ GRID = (
 # The cheapest of them, for jobs that study a model instead of tuning it.
 SMALL_MODEL = GRID[0]
 
+# What a series' key hash and first held-out month take in a broadcast.
+_CUTOFF_BYTES = 48
+
 
 class Backtest(NamedTuple):
     """The results of ``forecast``. Using several of them, or one twice, does not train again."""
@@ -61,11 +64,13 @@ def forecast(
 
     The winner is not refitted, and predictions are neither rounded nor clipped.
     """
-    fits = _fit_grid(pack_series(df, keys, rule), grid, rule, FITTED)
-    candidates = materialize(_compare(df, fits, keys, rule))
+    stored, count = _store_series(df, keys, rule)
+    fits = _fit_grid(spread_series(stored, count), grid, rule, FITTED)
+    candidates = materialize(_compare(_held_out_rows(df, stored, count, keys, rule), fits, keys, grid, rule))
     winners = fits.join(select_best(candidates).select(*keys, "candidate"), [*keys, "candidate"], "left_semi")
     whole = winners.withColumns({"ask": F.col("calendar"), "predicted": F.concat("fitted", "predicted")})
-    months = _predicted_months(whole, rule).select(*keys, "month_no", "origin", "split", "predicted_units_sold")
+    split = rule.label(F.col("step") + 1, F.col("months")).alias("split")
+    months = explode_months(whole).select(*keys, "month_no", "origin", split, "predicted_units_sold")
     features = calendar_features("year_month", month_from_number(F.col("origin")))
     added = [*features, "split", "predicted_units_sold"]
     rows = df.drop(*added)
@@ -81,7 +86,9 @@ def evaluate_grid(
     It has the series' ``months``, the candidate's parameters, its ``validation_mae`` and ``test_mae``,
     its scores over both splits together, whether it is ``chosen``, and the ``error`` if its fit failed.
     """
-    return _compare(df, _fit_grid(pack_series(df, keys, rule), grid, rule), keys, rule)
+    stored, count = _store_series(df, keys, rule)
+    fits = _fit_grid(spread_series(stored, count), grid, rule)
+    return _compare(_held_out_rows(df, stored, count, keys, rule), fits, keys, grid, rule)
 
 
 def select_best(candidates: DataFrame) -> DataFrame:
@@ -113,7 +120,7 @@ def with_tuned_parameters(
         return _with_candidates(packed, grid)
     preference = F.struct("chosen", -F.col("candidate"))
     best = (
-        _compare(df, _fit_grid(packed, grid, rule), keys, rule)
+        _compare(_held_out_rows(df, stored, count, keys, rule), _fit_grid(packed, grid, rule), keys, grid, rule)
         .groupBy(*keys)
         .agg(F.max_by(F.struct("candidate", *PARAMETERS), preference).alias("best"))
         .select(*keys, "best.*")
@@ -127,9 +134,13 @@ def forecast_ahead(
     horizon: int = 12,
     grid: Sequence[Candidate] = GRID,
     rule: SplitRule = DEFAULT_SPLIT,
+    after: Column | None = None,
 ) -> DataFrame:
-    """Refit each series' winner on all its months, and predict the ``horizon`` months after them."""
-    last = F.element_at("points", -1)["month_no"]
+    """Refit each series' winner on all its months, and predict the ``horizon`` months after them.
+
+    Given a month number ``after``, the months after that one are predicted instead, for all series alike.
+    """
+    last = F.element_at("points", -1)["month_no"] if after is None else after
     requests = (
         with_tuned_parameters(df, keys, grid, rule)
         .withColumn("ask", F.sequence(last + 1, last + horizon))
@@ -285,24 +296,49 @@ def _fit_grid(packed: DataFrame, grid: Sequence[Candidate], rule: SplitRule, *ou
     return materialize(fit_per_series(_with_candidates(requests.drop("points"), grid), PREDICTED, *outputs))
 
 
-def _predicted_months(fits: DataFrame, rule: SplitRule) -> DataFrame:
-    """``explode_months`` with each month's split, where the months asked are a series' last ones."""
-    months = explode_months(fits.withColumn("first_place", F.col("months") - F.size("ask") + 1))
-    return months.withColumn("split", rule.label(F.col("first_place") + F.col("step"), F.col("months")))
+def _held_out_rows(df: DataFrame, packed: DataFrame, count: int, keys: Sequence[str], rule: SplitRule) -> DataFrame:
+    """The rows to score. Train rows are dropped before the shuffle if the ``count`` cut-offs may be broadcast."""
+    rows = _actuals(df, keys)
+    if count * _CUTOFF_BYTES > broadcast_limit(df.sparkSession):
+        return rows
+    last_known = F.element_at("points", rule.train_end(F.col("months")))["month_no"]
+    cutoffs = packed.select(F.xxhash64(*keys).alias("_series"), last_known.alias("_last_known"))
+    is_held_out = (F.xxhash64(*keys) == F.col("_series")) & (month_number("year_month") > F.col("_last_known"))
+    return rows.join(F.broadcast(cutoffs), is_held_out, "left_semi")
 
 
-def _compare(df: DataFrame, fits: DataFrame, keys: Sequence[str], rule: SplitRule) -> DataFrame:
-    identity = [*keys, "months", "candidate", *PARAMETERS]
-    held_out = _predicted_months(fits, rule).where(F.col("split") != TRAIN)
-    error = forecast_error()
-    validation_mae, test_mae = (mae(F.when(F.col("split") == split, error)) for split in HELD_OUT)
-    scored = (
-        join_months(_actuals(df, keys), held_out, keys)
-        .groupBy(*identity)
-        .agg(validation_mae.alias("validation_mae"), test_mae.alias("test_mae"), *error_scores(error))
+def _compare(
+    rows: DataFrame, fits: DataFrame, keys: Sequence[str], grid: Sequence[Candidate], rule: SplitRule
+) -> DataFrame:
+    """Score the candidates side by side: a row meets one row for its month, which holds all their predictions."""
+    outcomes = F.sort_array(F.collect_list(F.struct("candidate", "error", "predicted")))
+    held_out = (
+        fits.groupBy(*keys, "months", "ask")
+        .agg(outcomes.alias("fits"))
+        .select(*keys, "months", "fits", F.posexplode("ask").alias("step", "month_no"))
+        .select(
+            *keys,
+            "month_no",
+            "months",
+            rule.label(rule.train_end(F.col("months")) + F.col("step") + 1, F.col("months")).alias("split"),
+            F.transform("fits", lambda fit: fit["predicted"][F.col("step")]).alias("predicted"),
+            F.col("fits.error").alias("errors"),
+        )
+    )
+
+    def scores(at: int) -> Column:
+        error = F.col("predicted")[at] - F.col("units_sold")
+        by_split = (mae(F.when(F.col("split") == split, error)).alias(f"{split.lower()}_mae") for split in HELD_OUT)
+        described = [F.lit(at + 1).alias("candidate"), *grid[at].columns()]
+        return F.struct(*described, *by_split, *error_scores(error), F.col("errors")[at].alias("error"))
+
+    return (
+        join_months(rows, held_out, keys)
+        .groupBy(*keys, "months", "errors")
+        .agg(F.array([scores(at) for at in range(len(grid))]).alias("scores"))
+        .select(*keys, "months", F.inline("scores"))
+        .transform(_mark_best, keys, "candidate", "chosen")
     )
-    failed = fits.where(F.col("error").isNotNull()).select(*identity, "error")
-    return _mark_best(union_all(scored, failed), keys, "candidate", "chosen")
 
 
 def _mark_best(options: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
