@@ -1,4 +1,4 @@
-"""The command line: ``python -m salescast run | job | jobs | sql``."""
+"""The command line: ``python -m salescast run | load | job | jobs | issue | sql | compact``."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from salescast.errors import SalescastError
+from salescast.errors import MissingInputError, SalescastError
+from salescast.operators.profiling import stage_report
 from salescast.plans import (
     cleaning,
     forecast_run,
@@ -20,6 +22,7 @@ from salescast.plans import (
     modelling,
     names,
     patterns,
+    planning,
     preparation,
     reports,
     scoring,
@@ -38,6 +41,7 @@ _JOB_MODULES = (
     patterns,
     modelling,
     scoring,
+    planning,
     reports,
     maintenance,
     feeds,
@@ -72,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = args.action(build_session(args.master, dict(args.conf)), args)
         result.show(args.show, truncate=60)
-    except (SalescastError, AnalysisException) as error:
+    except (SalescastError, AnalysisException, SparkRuntimeException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -94,9 +98,23 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return result
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return intake.load_csv_folder(spark, args.folder, args.out_dir, args.strict)
+
+
+def _issue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return planning.monthly_forecast_cycle(spark, args.data_dir, args.out_dir, args.run_dates)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return query(spark, args.sql, Warehouse(spark, args.out_dir).tables_in(args.sql))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.out_dir)
-    return query(spark, args.sql, {name: warehouse.table(name) for name in warehouse.table_names()})
+    if not (compacted := warehouse.compact()):
+        raise MissingInputError(f"There is no merge table in {args.out_dir}")
+    return stage_report({name: warehouse.table(name) for name in compacted})
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -126,6 +144,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", action="store_true", help="keep the stages that are finished")
     run.set_defaults(action=_run)
 
+    load = commands.add_parser("load", parents=[shared], help="load a folder of CSV exports and list its faults")
+    load.add_argument("folder", help="CSV files, each in its own encoding, separator and column order")
+    load.add_argument("out_dir", help="folder for the loaded rows and the quarantine")
+    load.add_argument("--strict", action="store_true", help="fail if any file or record cannot be loaded")
+    load.set_defaults(action=_load)
+
     job = commands.add_parser("job", parents=[shared], help="run one job on the Parquet tables")
     job.add_argument("name", choices=jobs(), metavar="name", help="see the jobs command")
     job.add_argument("data_dir", help="folder of the input tables, each as <name>.parquet")
@@ -134,8 +158,18 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("jobs", help="list the jobs")
 
+    issue = commands.add_parser("issue", parents=[shared], help="issue and archive forecasts as of given days")
+    issue.add_argument("data_dir", help="folder of the input tables")
+    issue.add_argument("out_dir", help="folder of the archive")
+    issue.add_argument("run_dates", nargs="*", type=date.fromisoformat, help="days as YYYY-MM-DD")
+    issue.set_defaults(action=_issue)
+
     sql = commands.add_parser("sql", parents=[shared], help="query the tables of an output folder")
     sql.add_argument("out_dir")
     sql.add_argument("sql")
     sql.set_defaults(action=_sql)
+
+    compact = commands.add_parser("compact", parents=[shared], help="fold the batches of each merge table into one")
+    compact.add_argument("out_dir")
+    compact.set_defaults(action=_compact)
     return parser

@@ -17,7 +17,8 @@ from salescast.functions.months import months_since
 from salescast.functions.parsing import canonical_period, parse_count, parse_month, starts_with_month
 from salescast.functions.text import is_filled, trim_key
 from salescast.operators.dimensions import attach_key, build_dimension
-from salescast.operators.translation import distinct_names, translate
+from salescast.operators.joins import broadcast_if_small, lookup_join, union_all
+from salescast.operators.translation import distinct_names, lookup_entries, translate
 from salescast.sources.tables import require_columns
 
 SOURCE_KEY = ("source_make", "body_type", "period")
@@ -37,24 +38,28 @@ def clean_sales(
     """
     if dimension is None:
         dimension = build_dimension(distinct_names(raw, lookup))
-    figures = clean_figures(raw, lookup)
+    figures = source_figures(raw)
     if drop_invalid_dates:
         figures = figures.where(F.col("year_month").isNotNull())
-    return clean_columns(attach_key(figures, dimension))
+    names, make = broadcast_if_small(_names_and_ids(lookup, dimension)), F.coalesce("make", "source_make")
+    return clean_columns(lookup_join(figures, names, ["source_make"], "left").withColumn("make", make))
 
 
 def clean_figures(raw: DataFrame, lookup: DataFrame, *extras: Column) -> DataFrame:
     """The clean rows without ids, with their source make and period and any extra aggregates."""
+    return translate(source_figures(raw, *extras), lookup)
+
+
+def source_figures(raw: DataFrame, *extras: Column) -> DataFrame:
+    """The clean rows before their names are translated."""
     rows = drop_short_periods(drop_missing(standardize(raw)))
     # A group's largest count is positive exactly if any is, so each count is parsed only once.
-    largest = rows.groupBy(*SOURCE_KEY).agg(F.max("units").alias("units"), *extras)
-    return finish_figures(keep_positive(largest), lookup)
+    return finish_figures(rows.groupBy(*SOURCE_KEY).agg(F.max("units").alias("units"), *extras))
 
 
-def finish_figures(figures: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Give deduplicated rows their translated ``make``, their ``year_month`` and ``units_sold``."""
-    dated = figures.withColumn("year_month", parse_month("period"))
-    return translate(dated.withColumnRenamed("units", "units_sold"), lookup)
+def finish_figures(largest: DataFrame) -> DataFrame:
+    """Keep the deduplicated rows with a positive count, and give them their ``year_month`` and ``units_sold``."""
+    return keep_positive(largest).withColumn("year_month", parse_month("period")).withColumnRenamed("units", "units_sold")
 
 
 def standardize(raw: DataFrame) -> DataFrame:
@@ -196,6 +201,17 @@ def restatements(raw: DataFrame, lookup: DataFrame, grace_months: int = 1) -> Da
     )
 
 
+def _names_and_ids(lookup: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The ``make`` and ``make_id`` for every ``source_make``, so that the figures are joined only once."""
+    entries = lookup_entries(lookup).withColumnRenamed("make_english", "make").where(F.col("make").isNotNull())
+    options = union_all(
+        attach_key(entries, dimension).withColumn("untranslated", F.lit(False)),
+        dimension.withColumns({"source_make": F.col("make"), "untranslated": F.lit(True)}),
+    )
+    chosen = options.groupBy("source_make").agg(F.min(F.struct("untranslated", "make", "make_id")).alias("chosen"))
+    return chosen.select("source_make", "chosen.make", "chosen.make_id")
+
+
 def _is_complete() -> Column:
     return is_filled("make") & is_filled("body_type") & F.col("units_sold").isNotNull()
 

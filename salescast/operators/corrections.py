@@ -12,9 +12,12 @@ from salescast.functions.months import month_start
 from salescast.operators import cleaning
 from salescast.operators.joins import lookup_join, union_all
 from salescast.operators.ranking import number_rows
-from salescast.operators.series import dated, monthly_totals
+from salescast.operators.series import monthly_totals
+from salescast.operators.translation import translate
 
 ISSUE_ORDER = ("issued_at", "correction_id")
+# Greater for a row that was loaded earlier.
+EARLINESS = "TIMESTAMP_NTZ '1970-01-01' - loaded_at"
 
 
 def is_valid() -> Column:
@@ -43,6 +46,13 @@ def latest_changes(*changes: DataFrame) -> DataFrame:
     return cleaning.dedupe(union_all(*changes), FIGURE, ISSUE_ORDER)
 
 
+def newer_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each figure's latest change, if it was issued after the one that is ``applied`` already."""
+    order = F.struct(*ISSUE_ORDER)
+    compared = latest_changes(changes).join(applied.select(*FIGURE, order.alias("applied")), list(FIGURE), "left")
+    return compared.where(F.col("applied").isNull() | (order > F.col("applied"))).drop("applied")
+
+
 def apply_changes(history: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace all rows of each changed figure by one row with its new units, or by none."""
     untouched = lookup_join(history, latest.select(*FIGURE), FIGURE, "left_anti")
@@ -84,16 +94,10 @@ def monthly_impact(versions: DataFrame) -> DataFrame:
     )
 
 
-def replace_figures(history: DataFrame, clean: DataFrame) -> DataFrame:
-    """Let the dated clean rows take the place of the history's rows for the same figures.
-
-    ``origin`` tells whether a row was kept, replaced others or was inserted.
-    """
-    history, clean = history.select(*FIGURE, "units_sold"), dated(clean).select(*FIGURE, "units_sold")
-    kept = lookup_join(history, clean.select(*FIGURE).distinct().hint("merge"), FIGURE, "left_anti")
-    known = history.select(*FIGURE).distinct().withColumn("origin", F.lit("replaced"))
-    incoming = lookup_join(clean, known.hint("merge"), FIGURE, "left").fillna("inserted", ["origin"])
-    return union_all(kept.withColumn("origin", F.lit("kept")), incoming)
+def with_origin(clean: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mark clean rows as ``replaced`` where ``stored`` has their figure, and else as ``inserted``."""
+    known = stored.select(*FIGURE).distinct().withColumn("origin", F.lit("replaced"))
+    return lookup_join(clean, known.hint("merge"), FIGURE, "left").fillna("inserted", ["origin"])
 
 
 def load_figures(raw: DataFrame, lookup: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -103,14 +107,5 @@ def load_figures(raw: DataFrame, lookup: DataFrame, by: Sequence[str] = ()) -> D
     """
     rows = cleaning.drop_short_periods(cleaning.drop_missing(cleaning.standardize(raw)))
     rows = rows.select(*by, *cleaning.SOURCE_KEY, "units", "loaded_at")
-    return cleaning.finish_figures(cleaning.keep_positive(_largest_then_earliest(rows, "units", by)), lookup)
-
-
-def merge_figures(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """Insert a load's new source keys, and update stored ones only where it brings larger units."""
-    return _largest_then_earliest(stored.unionByName(load), "units_sold")
-
-
-def _largest_then_earliest(rows: DataFrame, units: str, by: Sequence[str] = ()) -> DataFrame:
-    earliness = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("loaded_at")
-    return cleaning.dedupe(rows, [*by, *cleaning.SOURCE_KEY], [units, earliness])
+    largest = cleaning.dedupe(rows, [*by, *cleaning.SOURCE_KEY], ["units", F.expr(EARLINESS)])
+    return translate(cleaning.finish_figures(largest), lookup)

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from salescast.columns import FIGURE, SERIES
 from salescast.functions.months import month_start
-from salescast.operators.series import without_nulls
+from salescast.operators.joins import union_all
+from salescast.operators.series import dated, without_nulls
+from salescast.sources.workspace import materialize
+
+# Deliveries that miss a positive expectation by more than a factor of two. It is SQL so that a table can store it.
+ALERT = """
+CASE WHEN expected_units <= 0 THEN NULL
+     WHEN delivered_units > expected_units * 2 THEN 'over'
+     WHEN delivered_units < expected_units / 2 THEN 'under' END
+"""
 
 
 def usable_deliveries(deliveries: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -29,6 +38,30 @@ def monthly_deliveries(deliveries: DataFrame) -> DataFrame:
     return months.where(F.col("units_sold") > 0)
 
 
+def compare_with_sales(deliveries: DataFrame, sales: DataFrame) -> DataFrame:
+    """Reported and delivered units per series month, in the months that have both, and how they compare.
+
+    They agree if the gap is at most a tenth of the reported units.
+    """
+    once = usable_deliveries(deliveries).select("delivery_id", *FIGURE, "units_sold").distinct()
+    sides = {"reported_units": dated(sales), "delivered_units": once}
+    stacked = union_all(*(rows.select(*FIGURE, F.col("units_sold").alias(name)) for name, rows in sides.items()))
+    totals = materialize(stacked.groupBy(*FIGURE).agg(*(F.sum(name).alias(name) for name in sides)))
+
+    reported, delivered = map(F.col, sides)
+    gap = F.coalesce(reported, F.lit(0)) - F.coalesce(delivered, F.lit(0))
+    status = (
+        F.when(delivered.isNull(), "sales_only")
+        .when(reported.isNull(), "deliveries_only")
+        .when(F.abs(gap) <= F.call_function("div", reported, F.lit(10)), "agrees")
+        .otherwise("differs")
+    )
+    # There is at most one row per month of the calendar.
+    months = totals.groupBy("year_month").agg(F.least(*map(F.count, sides)).alias("keys")).where(F.col("keys") > 0)
+    compared = totals.join(F.broadcast(months), "year_month", "left_semi")
+    return compared.select(*FIGURE, *sides, gap.alias("gap_units"), status.alias("status"))
+
+
 def monthly_shipments(lines: DataFrame, parts: DataFrame) -> DataFrame:
     """Shipped quantity as ``units_sold`` per brand, part type and month, where it is above 0."""
     quantity = F.col("l_quantity")
@@ -65,10 +98,3 @@ def expected_units(archive: DataFrame) -> DataFrame:
         .groupBy(*FIGURE)
         .agg(F.max_by("expected_units", "run_date").alias("expected_units"))
     )
-
-
-def alert(factor: float = 2) -> Column:
-    """``over`` or ``under`` where deliveries miss a positive expectation by more than ``factor`` times."""
-    delivered, expected = F.col("delivered_units"), F.col("expected_units")
-    side = F.when(delivered > expected * factor, "over").when(delivered < expected / factor, "under")
-    return F.when(expected > 0, side)

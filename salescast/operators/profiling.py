@@ -19,15 +19,28 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column | str] = ()) ->
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
-def shape(df: DataFrame, *extras: Column) -> DataFrame:
-    """One row with the table's ``row_count`` and ``column_count``, and any extra aggregates."""
-    return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"), *extras)
+def shape(df: DataFrame) -> DataFrame:
+    """One row with the table's ``row_count`` and ``column_count``."""
+    return df.agg(*null_counters(df)).drop("columns")
 
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column the table's shape, the column's nulls and its rank by them, from a single pass."""
+    return profile_from(df.agg(*null_counters(df)))
+
+
+def null_counters(df: DataFrame) -> list[Column]:
+    """The aggregates behind a null profile. They can also be observed while the table is written."""
     columns = [F.struct(F.count(named(name)).alias("filled"), F.lit(name).alias("name")) for name in df.columns]
-    counted = shape(df, F.sort_array(F.array(columns)).alias("columns"))
+    return [
+        F.count("*").alias("row_count"),
+        F.lit(len(df.columns)).alias("column_count"),
+        F.sort_array(F.array(columns)).alias("columns"),
+    ]
+
+
+def profile_from(counted: DataFrame) -> DataFrame:
+    """The null profile, from one row of ``null_counters``."""
     return counted.select("*", F.posexplode("columns")).select(
         F.col("col.name").alias("column_name"),
         "row_count",

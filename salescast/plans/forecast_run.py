@@ -12,7 +12,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.errors import MissingInputError
-from salescast.operators.cleaning import clean_columns
 from salescast.operators.features import add_time_features
 from salescast.operators.insights import insights
 from salescast.operators.profiling import most_null_columns, stage_report
@@ -146,10 +145,12 @@ class ForecastRun:
         save_clean(self.warehouse, *map(self.warehouse.table, INPUT_COLUMNS))
 
     def _features(self) -> None:
-        self._save_and_export(add_time_features(self._clean_rows(), origin="table"), "features", export_features)
+        export_features(self.warehouse, add_time_features(self.warehouse.table("clean_sales"), origin="table"), "features")
 
     def _groups(self) -> None:
-        self._save_and_export(longest_series(series_summary(self.warehouse.table("features"))), "groups", export_groups)
+        warehouse = self.warehouse
+        groups = longest_series(series_summary(warehouse.table("features")))
+        run_together(warehouse.spark, lambda: warehouse.save_table(groups, "groups"), lambda: export_groups(warehouse, groups))
 
     def _train(self) -> None:
         save_backtest(self.warehouse, self.warehouse.table("features"))
@@ -158,11 +159,4 @@ class ForecastRun:
         save_chart_data(self.warehouse, self.warehouse.table("predictions"), self.scores())
 
     def _reports(self) -> None:
-        self.warehouse.export(insights(self._clean_rows()), "insights")
-
-    def _save_and_export(self, rows: DataFrame, name: str, export: Callable[[Warehouse, DataFrame], None]) -> None:
-        warehouse = self.warehouse
-        run_together(warehouse.spark, lambda: warehouse.save_table(rows, name), lambda: export(warehouse, rows))
-
-    def _clean_rows(self) -> DataFrame:
-        return clean_columns(self.warehouse.table("clean_sales"))
+        self.warehouse.export(insights(self.warehouse.table("clean_sales")), "insights")

@@ -5,20 +5,26 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.columns import FIGURE, LOOKUP_COLUMNS, RAW_COLUMNS, SERIES
-from salescast.errors import MissingInputError
+from salescast.errors import MalformedInputError, MissingInputError
+from salescast.functions.parsing import parse_month
 from salescast.operators import exports, profiling, sketches
-from salescast.operators.joins import union_all
+from salescast.operators.joins import lookup_join, union_all
+from salescast.operators.ranking import number_rows
 from salescast.session import run_together
-from salescast.sources.layout import cluster_raw, use_all_cores
+from salescast.sources.csv_files import MISSING_FIELDS, check_csv_folder
+from salescast.sources.layout import use_all_cores
 from salescast.sources.tables import normalize_headers, read_table, require_columns
 from salescast.sources.warehouse import Warehouse
+from salescast.sources.workspace import materialize_as_table
 
 # The two inputs of cleaning, and the columns that each must have.
 INPUT_COLUMNS = {"raw_sales": RAW_COLUMNS, "make_translations": LOOKUP_COLUMNS}
+# Raw months are too dirty to name folders, so the staged table is split by this parsed one.
+SALES_MONTH = "sales_month"
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,12 +66,12 @@ def stage_raw_tables(
     data_dir: str,
     out_dir: str | None = None,
     database: str = "salescast",
-    confirm_replace: bool = True,
+    confirm_replace: bool = False,
 ) -> DataFrame:
     """Stage both inputs as catalog tables, and count the rows that they then hold per make.
 
-    With ``confirm_replace`` they are staged twice, so that the counts also show that this catalog and
-    file system replace a table and never append to it. Turn it off once that is known.
+    The raw table has a folder per ``sales_month``, so filter on that to read one month. With
+    ``confirm_replace`` both are staged twice.
     """
     warehouse, inputs = Warehouse(spark, out_dir, database), read_inputs(spark, data_dir)
     stage_inputs(warehouse, inputs)
@@ -75,6 +81,11 @@ def stage_raw_tables(
     return union_all(*makes).groupBy("table_name", "make").agg(F.count("*").alias("row_count"))
 
 
+def restage_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stage both inputs twice, to show that this catalog and file system replace a table and never append to it."""
+    return stage_raw_tables(spark, data_dir, out_dir, confirm_replace=True)
+
+
 def raw_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce months and counts to shapes such as ``9,999``, so that a new format is noticed early.
 
@@ -119,20 +130,48 @@ def approx_heavy_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_makes(read_table(spark, data_dir, "raw_sales"))
 
 
+def load_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Load a folder of CSV exports in mixed dialects, so that every record is either loaded or reported.
+
+    Saves the loaded records as ``csv_rows`` and the faults as ``csv_quarantine``, and returns the faults: refused
+    files, and records with their number in the file, which are loaded if they only lack trailing fields. If
+    ``strict``, anything that would not be loaded is an error that names its file, and no table is changed.
+    """
+    checked = materialize_as_table(check_csv_folder(spark, folder, RAW_COLUMNS))
+    reason, is_record = F.col("reason"), F.col("position").isNotNull()
+    is_loaded = reason.isNull() | (reason == MISSING_FIELDS)
+    if strict and (lost := checked.where(~is_loaded).orderBy("file", "position").first()):
+        raise MalformedInputError(f"{lost.file} cannot be loaded whole: {lost.reason}")
+
+    reported = checked.drop(*RAW_COLUMNS)
+    faulty_files = checked.where(reason.isNotNull()).select("file").distinct()
+    to_number = lookup_join(reported.where(is_record), faulty_files, ["file"], "left_semi")
+    numbered = number_rows(to_number, ["position"], "record_no", ["file"])
+    faults = union_all(numbered, reported.where(~is_record)).where(reason.isNotNull())
+
+    warehouse = Warehouse(spark, out_dir)
+    warehouse.save_table(checked.where(is_loaded).select("file", *RAW_COLUMNS), "csv_rows")
+    return warehouse.save_table(faults.select("file", "record_no", "reason", "field_count", "record_text"), "csv_quarantine")
+
+
 def read_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The raw sales and the lookup, by table name."""
     return {name: read_table(spark, data_dir, name) for name in INPUT_COLUMNS}
 
 
 def verify_inputs(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) -> DataFrame:
-    """Save each input unchanged but for title-cased headers, export a preview, and profile the copy."""
+    """Save each input unchanged but for title-cased headers, export a preview, and profile what was written."""
     for name, needed in INPUT_COLUMNS.items():
         require_columns(inputs[name], needed)
 
     def verify(name: str) -> DataFrame:
-        copy = warehouse.save_table(normalize_headers(inputs[name]), f"verified_{name}")
+        rows, written = normalize_headers(inputs[name]), Observation()
+        counters = F.struct(*profiling.null_counters(rows))
+        copy = warehouse.save_table(rows.observe(written, F.to_json(counters).alias("counts")), f"verified_{name}")
         warehouse.export(profiling.preview(copy), f"preview_{name}")
-        return profiling.null_profile(copy).select(F.lit(name).alias("table_name"), "*")
+        counts = F.from_json(F.lit(written.get["counts"]), rows.agg(counters).schema[0].dataType)
+        counted = warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(counts)))
+        return profiling.profile_from(counted).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(*run_together(warehouse.spark, *(partial(verify, name) for name in INPUT_COLUMNS)))
 
@@ -140,9 +179,10 @@ def verify_inputs(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) -> Data
 def stage_inputs(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) -> None:
     """Create or replace the two tables that cleaning reads, and check that both are there."""
     raw, lookup = (require_columns(inputs[name], needed) for name, needed in INPUT_COLUMNS.items())
+    raw = raw.withColumn(SALES_MONTH, parse_month("year_month"))
     run_together(
         warehouse.spark,
-        lambda: warehouse.save_table(cluster_raw(raw), "raw_sales"),
+        lambda: warehouse.write_clustered(raw, "raw_sales", SALES_MONTH),
         lambda: warehouse.save_table(lookup, "make_translations"),
     )
     absent = sorted(set(INPUT_COLUMNS) - set(warehouse.table_names()))

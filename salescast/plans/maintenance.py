@@ -6,47 +6,54 @@ it. Merging the same input twice changes no figure, so after a failure a job is
 
 from __future__ import annotations
 
+import hashlib
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.columns import FIGURE, FIGURE_DDL, SERIES
 from salescast.operators import corrections, forecasting
-from salescast.operators.cleaning import clean_figures
+from salescast.operators.cleaning import SOURCE_KEY, clean_figures
 from salescast.operators.dimensions import new_members
-from salescast.operators.joins import union_all
 from salescast.operators.series import dated, eligible_series
 from salescast.operators.translation import source_names, translate
 from salescast.plans.intake import read_inputs
 from salescast.session import run_together
-from salescast.sources.incremental import MergeTable
-from salescast.sources.tables import read_table
+from salescast.sources.incremental import MergeRule, MergeTable
+from salescast.sources.tables import read_table, table_files
 from salescast.sources.warehouse import Warehouse
+from salescast.sources.workspace import materialize
 
 # The batch that fills a stored table for the first time.
 _INITIAL = "initial"
+# New files are merged in groups of this many, which bounds the list of names in a plan.
+_FILES_AT_ONCE = 10_000
 
 
 def merge_loads_incrementally(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the clean table current by merging in the new loads, one per year of ``loaded_at``.
+    """Keep the clean table current by merging in the raw files that are new or changed since the last run.
 
-    A finished load is recorded under its last ``loaded_at``, and later runs read only rows from then
-    on. Those are scanned once, to land each load in its own folder. The last load is offered a second
-    time, as it would be after a stop, and changes nothing.
+    They are scanned once and merged in one batch per year of ``loaded_at``, however old that is. A batch is
+    recorded under its year and its files, and the files under ``merged_files`` once all their batches are in.
+    The last batch is offered a second time, as it would be after a stop, and changes nothing.
     """
     warehouse = Warehouse(spark, out_dir)
     table = clean_figures_table(warehouse, "loaded_figures")
+    merged_files = warehouse.merge_table("merged_files", "file_path string, file_size bigint, modified_ms bigint")
     raw, lookup = read_inputs(spark, data_dir).values()
-    if finished := table.finished_batches():
-        raw = raw.where(F.col("loaded_at") >= F.lit(finished[-1]).cast("timestamp_ntz"))
-    raw, by_load = raw.withColumn("load_year", F.year("loaded_at")), ["load_year"]
-    landed, loads = run_together(
-        spark,
-        lambda: warehouse.save_table(corrections.load_figures(raw, lookup, by_load), "loads", by_load),
-        lambda: sorted(raw.groupBy(by_load).agg(F.max("loaded_at").cast("string")).collect()),
-    )
-    for year, loaded_until in loads + loads[-1:]:
-        load = landed.where(F.col("load_year") == year).drop("load_year")
-        table.merge(load, corrections.merge_figures, batch=loaded_until, checkpoint=False)
+    listed = table_files(spark, data_dir, "raw_sales")
+    new_files = materialize(listed.join(merged_files.read(), listed.columns, "left_anti").orderBy("file_path"))
+
+    pending, by_load = new_files.toLocalIterator(), ["load_year"]
+    while group := list(islice(pending, _FILES_AT_ONCE)):
+        paths, digest = [file.file_path for file in group], hashlib.sha256(repr(group).encode()).hexdigest()[:32]
+        rows = raw.where(F.col("_metadata.file_path").isin(paths)).withColumn("load_year", F.year("loaded_at"))
+        landed = warehouse.save_table(corrections.load_figures(rows, lookup, by_load), "loads", by_load)
+        years = sorted(landed.agg(F.collect_set("load_year")).first()[0])
+        for year in years + years[-1:]:
+            table.merge(landed.where(F.col("load_year") == year), batch=f"{year}.{digest}")
+        merged_files.merge(new_files.where(F.col("file_path").isin(paths)))
     return table.read()
 
 
@@ -56,27 +63,35 @@ def upsert_clean_into_history(spark: SparkSession, data_dir: str, out_dir: str |
     Returns all its rows, with an ``origin`` of kept, replaced or inserted.
     """
     warehouse = Warehouse(spark, out_dir)
-    table = warehouse.monthly_merge_table("merged_history", f"{FIGURE_DDL}, units_sold bigint, origin string")
-    table.merge(_history(spark, data_dir).withColumn("origin", F.lit("kept")), batch=_INITIAL)
+    table = warehouse.merge_table("merged_history", f"{FIGURE_DDL}, units_sold bigint, origin string", MergeRule(FIGURE))
+    table.merge(_history(spark, data_dir).withColumn("origin", F.lit("kept")), _INITIAL)
     clean = dated(clean_figures(*read_inputs(spark, data_dir).values())).select(*FIGURE, "units_sold")
-    table.merge(clean, corrections.replace_figures)
+    table.merge(corrections.with_origin(clean, table.read()))
     return table.read()
 
 
 def apply_sales_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring a stored copy of the history in line with the auditors' latest word on each figure.
 
-    Unlike a new load, a correction can lower or withdraw a figure. Returns all rows, with the id of the
-    correction that set them, if any. Invalid corrections are saved as ``rejected_corrections``.
+    Unlike a new load, a correction can lower or withdraw a figure. The winner of each figure is kept in
+    ``applied_corrections``, deletes included, so a run may be given any part of the feed in any order. Returns
+    all rows, with the id of the correction that set them, if any. Invalid ones go to ``rejected_corrections``.
     """
     warehouse, feed = Warehouse(spark, out_dir), read_table(spark, data_dir, "sales_corrections")
-    table = warehouse.monthly_merge_table("corrected_history", f"{FIGURE_DDL}, units_sold bigint, correction_id bigint")
-    run_together(
+    applied = latest_changes_table(warehouse, "applied_corrections")
+    rejected = warehouse.merge_table("rejected_corrections", feed.schema.toDDL(), MergeRule(["correction_id"]))
+    table = warehouse.merge_table(
+        "corrected_history", f"{FIGURE_DDL}, units_sold bigint, correction_id bigint", MergeRule(FIGURE)
+    )
+    changes, *_ = run_together(
         spark,
-        lambda: table.merge(_history(spark, data_dir), union_all, _INITIAL),
-        lambda: warehouse.save_table(feed.where(~corrections.is_valid()), "rejected_corrections"),
+        lambda: materialize(corrections.newer_changes(corrections.valid_changes(feed), applied.read())),
+        lambda: table.merge(_history(spark, data_dir).withColumn("correction_id", F.lit(None)), _INITIAL),
+        lambda: rejected.merge(feed.where(~corrections.is_valid())),
     )
-    table.merge(corrections.latest_changes(corrections.valid_changes(feed)), corrections.apply_changes)
+    # Changes are recorded last, so that after a stop in between they are applied again.
+    table.merge(changes.where(~F.col("deleted")), cleared=changes.where("deleted"))
+    applied.merge(changes)
     return table.read()
 
 
@@ -107,47 +122,59 @@ def stable_make_ids(spark: SparkSession, data_dir: str, out_dir: str | None = No
     raw, lookup = read_inputs(spark, data_dir).values()
     table = Warehouse(spark, out_dir).merge_table("stable_makes", "make string, make_id bigint, is_new boolean")
     in_use = history.groupBy("make").agg(F.min("make_id").alias("make_id"))
-    table.merge(in_use.withColumn("is_new", F.lit(False)), batch=_INITIAL)
-
-    def extend(stored: DataFrame, names: DataFrame) -> DataFrame:
-        return union_all(stored, new_members(stored, names, used_ids=history).withColumn("is_new", F.lit(True)))
-
-    table.merge(translate(source_names(raw), lookup).select("make"), extend)
+    table.merge(in_use.withColumn("is_new", F.lit(False)), _INITIAL)
+    added = new_members(table.read(), translate(source_names(raw), lookup), used_ids=history)
+    table.merge(added.withColumn("is_new", F.lit(True)))
     return table.read()
 
 
 def retrain_changed_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh stored scores after corrections, at the cost of only the series that were corrected.
 
-    Returns every series' scores and whether it was ``retrained``. One that corrections have made too
-    short is removed.
+    The corrections behind the scores are kept in ``scored_corrections``, so a run trains only the series with a
+    newer one. Returns every series' scores and whether it was ever ``retrained``. One that corrections have made
+    too short is removed.
     """
-    history = _history(spark, data_dir)
-    table = Warehouse(spark, out_dir).merge_table(
-        "series_scores", "make string, body_type string, retrained boolean, mae double, rmse double, n bigint"
+    warehouse, history = Warehouse(spark, out_dir), _history(spark, data_dir)
+    applied = latest_changes_table(warehouse, "scored_corrections")
+    table = warehouse.merge_table(
+        "series_scores",
+        "make string, body_type string, retrained boolean, mae double, rmse double, n bigint",
+        MergeRule(SERIES),
     )
 
     def scores(rows: DataFrame, retrained: bool) -> DataFrame:
         return forecasting.winning_scores(forecasting.evaluate_grid(rows)).withColumn("retrained", F.lit(retrained))
 
-    def retrain(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        touched = changes.select(*SERIES).distinct()
-        corrected = corrections.apply_changes(eligible_series(history, touched), changes)
-        return union_all(stored.join(touched, list(SERIES), "left_anti"), scores(corrected, retrained=True))
-
     if _INITIAL not in table.finished_batches():
-        table.merge(scores(history, retrained=False), batch=_INITIAL)
-    feed = read_table(spark, data_dir, "sales_corrections")
-    table.merge(corrections.latest_changes(corrections.valid_changes(feed)), retrain)
+        table.merge(scores(history, retrained=False), _INITIAL)
+    feed = corrections.valid_changes(read_table(spark, data_dir, "sales_corrections"))
+    changes = materialize(corrections.newer_changes(feed, applied.read()))
+    if not changes.isEmpty():
+        touched = changes.select(*SERIES).distinct()
+        winners = corrections.latest_changes(eligible_series(applied.read(), touched), changes)
+        corrected = materialize(corrections.apply_changes(eligible_series(history, touched), winners))
+        table.merge(scores(corrected, retrained=True), cleared=touched)
+        applied.merge(changes)
     return table.read()
 
 
 def clean_figures_table(warehouse: Warehouse, name: str) -> MergeTable:
-    """The clean table in the form that takes merges: one row per source make, body type and period."""
-    return warehouse.monthly_merge_table(
+    """The clean table in the form that takes merges: the largest units per source make, body type and period."""
+    return warehouse.merge_table(
         name,
         "source_make string, body_type string, period string, make string, year_month date, "
         "units_sold bigint, loaded_at timestamp_ntz",
+        MergeRule(SOURCE_KEY, greatest=["units_sold", corrections.EARLINESS]),
+    )
+
+
+def latest_changes_table(warehouse: Warehouse, name: str) -> MergeTable:
+    """A table that keeps the change issued last for each figure, deletes included."""
+    return warehouse.merge_table(
+        name,
+        f"{FIGURE_DDL}, correction_id bigint, issued_at timestamp_ntz, deleted boolean, units_sold bigint",
+        MergeRule(FIGURE, greatest=corrections.ISSUE_ORDER),
     )
 
 

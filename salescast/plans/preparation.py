@@ -12,9 +12,9 @@ from salescast.operators.insights import totals
 from salescast.operators.joins import union_all
 from salescast.operators.trees import FEATURES
 from salescast.session import run_together
-from salescast.sources.layout import in_month
 from salescast.sources.tables import read_table
 from salescast.sources.warehouse import Warehouse
+from salescast.sources.workspace import materialize
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,17 +107,22 @@ def selective_history_reads(spark: SparkSession, data_dir: str, out_dir: str | N
     lookups = {
         "series": series.select_series(stored, **best.asDict()) if best else nothing,
         "body_type": series.select_series(stored, **rarest.asDict()) if rarest else nothing,
-        "month": stored.where(in_month(latest.month)) if latest.month else nothing,
+        "month": stored.where(F.col("year_month") == latest.month.isoformat()) if latest.month else nothing,
     }
     return union_all(*(rows.select(F.lit(name).alias("lookup"), *CLEAN_COLUMNS) for name, rows in lookups.items()))
 
 
-def export_features(warehouse: Warehouse, table: DataFrame) -> None:
-    """Export a feature table by series and month, once without its features and once with them."""
+def export_features(warehouse: Warehouse, table: DataFrame, save_as: str | None = None) -> None:
+    """Export a feature table by series and month, without its features and with them, and save it if told to.
+
+    The rows are derived and sorted once for all these writes.
+    """
+    ordered = materialize(series.sort_series(table))
     run_together(
         warehouse.spark,
-        lambda: warehouse.export(series.sort_series(table.drop(*FEATURES)), "clean_sales"),
-        lambda: warehouse.export(series.sort_series(table), "features"),
+        lambda: warehouse.export(ordered.drop(*FEATURES), "clean_sales"),
+        lambda: warehouse.export(ordered, "features"),
+        lambda: save_as and warehouse.save_table(ordered, save_as),
     )
 
 

@@ -5,14 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.operators import insights, market, sketches
-from salescast.operators.cleaning import clean_figures
+from salescast.operators.cleaning import source_figures
+from salescast.operators.dimensions import decode_key
+from salescast.operators.forecasting import forecast
 from salescast.operators.market_index import like_for_like_index
+from salescast.operators.translation import translate_totals
+from salescast.plans.cleaning import save_clean
 from salescast.plans.intake import read_inputs
-from salescast.sources.tables import query, read_table
+from salescast.sources.tables import mentioned, query, read_table
 from salescast.sources.warehouse import Warehouse
 
-# The tables that an analyst's SQL can name.
-SQL_TABLES = ("raw_sales", "make_translations", "sales_history", "forecast_archive")
+# The input tables that an analyst's SQL can name, and those that are built for it if they are not stored yet.
+SQL_TABLES = (
+    "raw_sales",
+    "make_translations",
+    "sales_history",
+    "sales_corrections",
+    "forecast_archive",
+    "dealer_deliveries",
+)
+CLEAN_TABLES, MODEL_TABLES = ("makes", "clean_sales"), ("predictions", "scores")
+
+MODEL_COVERAGE = """
+WITH sold AS (
+    SELECT make_id, sum(units_sold) AS total_sales, count(DISTINCT body_type) AS series_count
+    FROM clean_sales
+    GROUP BY make_id
+), scored AS (
+    SELECT make, count(*) AS modelled_series FROM scores GROUP BY make
+), predicted AS (
+    SELECT make_id, sum(units_sold) AS modelled_units,
+           avg(abs(predicted_units_sold - units_sold)) FILTER (WHERE split <> 'Train') AS mae
+    FROM predictions
+    GROUP BY make_id
+)
+SELECT make_id, coalesce(total_sales, 0) AS total_sales, coalesce(series_count, 0) AS series_count,
+       coalesce(modelled_series, 0) AS modelled_series, coalesce(modelled_units, 0) AS modelled_units, mae
+FROM makes
+LEFT JOIN scored USING (make)
+LEFT JOIN sold USING (make_id)
+LEFT JOIN predicted USING (make_id)
+"""
 
 MAKE_SCORECARD = """
 WITH entries AS (
@@ -56,7 +89,8 @@ def top_makes_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The raw rows are cleaned on the way, so the totals equal those of the clean table.
     """
-    return insights.top_totals(clean_figures(*read_inputs(spark, data_dir).values()))
+    raw, lookup = read_inputs(spark, data_dir).values()
+    return insights.top_totals(translate_totals(source_figures(raw), lookup))
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +168,38 @@ def approx_active_series(spark: SparkSession, data_dir: str, out_dir: str | None
     return sketches.trailing_activity(Warehouse(spark, out_dir).save_table(monthly, "monthly_sketches"))
 
 
-def ad_hoc_sql(spark: SparkSession, data_dir: str, sql: str = MAKE_SCORECARD) -> DataFrame:
-    """Answer a one-off question in SQL, which can name any of the tables in ``SQL_TABLES``.
+def ad_hoc_sql(spark: SparkSession, data_dir: str, sql: str = MAKE_SCORECARD, out_dir: str | None = None) -> DataFrame:
+    """Answer a one-off question in SQL, which can name the inputs and every table that jobs stored in ``out_dir``.
 
-    The default is a scorecard of each make's sales, raw rows and latest forecast error.
+    A stored table goes before an input of the same name. The clean and model tables are built first if the
+    question names one that is not stored. The default is a scorecard of each make's sales, raw rows and latest
+    forecast error.
     """
-    return query(spark, sql, {name: read_table(spark, data_dir, name) for name in SQL_TABLES})
+    warehouse = Warehouse(spark, out_dir)
+    absent = set(mentioned(sql, (*CLEAN_TABLES, *MODEL_TABLES))) - set(warehouse.table_names())
+    if absent and not set(CLEAN_TABLES) <= set(warehouse.table_names()):
+        save_clean(warehouse, *read_inputs(spark, data_dir).values())
+    if absent & set(MODEL_TABLES):
+        _save_model_tables(warehouse)
+    stored = warehouse.tables_in(sql)
+    inputs = {name: read_table(spark, data_dir, name) for name in mentioned(sql, SQL_TABLES) if name not in stored}
+    return query(spark, sql, inputs | stored)
+
+
+def sql_over_built_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the clean and model tables, and ask them in SQL how much of each make is modelled, and how well.
+
+    Returns every make of the dimension with its sales and series, those of them that have a model, and the
+    held-out error. Further questions can be put to the same ``out_dir`` with ``ad_hoc_sql``.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    save_clean(warehouse, *read_inputs(spark, data_dir).values())
+    _save_model_tables(warehouse)
+    coverage = query(spark, MODEL_COVERAGE, warehouse.tables_in(MODEL_COVERAGE))
+    return decode_key(coverage, warehouse.table("makes")).select("make_id", "make", *coverage.columns[1:])
+
+
+def _save_model_tables(warehouse: Warehouse) -> None:
+    backtest = forecast(warehouse.table("clean_sales"))
+    warehouse.save_table(backtest.predictions, "predictions")
+    warehouse.save_table(backtest.scores, "scores")

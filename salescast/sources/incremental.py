@@ -1,108 +1,160 @@
-"""Parquet tables that take batches exactly once, however often a batch is replayed."""
+"""Parquet tables that take batches exactly once, at a cost that depends on the batch and not on the table.
+
+Each keeps its definition in its folder, so that it can be opened and read by its path alone.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from salescast.operators.joins import lookup_join, union_all
 from salescast.sources import files
 from salescast.sources.tables import empty_table
-from salescast.sources.workspace import materialize
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class MergeRule:
+    """What becomes of rows that have the same ``keys``.
+
+    With ``greatest`` or ``summed`` they become one row. The summed columns add up, and the others are those
+    of the row that is greatest by the given SQL expressions, and then the latest. With neither, a key's rows in
+    a later batch replace all its earlier ones. Without keys, every row stays.
+
+    ``derived`` maps further columns to SQL expressions over the merged row.
+    """
+
+    keys: Sequence[str] = ()
+    greatest: Sequence[str] = ()
+    summed: Sequence[str] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
+
+    def resolve(self, changes: DataFrame) -> DataFrame:
+        """The rows that stand, from all changes with their ``_version``."""
+        if self.greatest or self.summed:
+            others = [name for name in changes.columns if name not in (*self.keys, *self.summed)]
+            winner = F.max_by(F.struct(*others), F.struct(*map(F.expr, self.greatest), "_version")).alias("_winner")
+            sums = (F.sum(name).alias(name) for name in self.summed)
+            return changes.groupBy(F.xxhash64(*self.keys), *self.keys).agg(winner, *sums).select("*", "_winner.*")
+        if self.keys:
+            later = changes.where(F.col("_version") > 0).groupBy(*self.keys).agg(F.max("_version").alias("_latest"))
+            marked = lookup_join(changes, later, self.keys, "left")
+            return marked.where(F.col("_version") == F.coalesce("_latest", "_version"))
+        return changes
 
 
 class MergeTable:
-    """A table in which a merge rewrites only the partitions that its batch touches.
+    """A table to which a merge only appends its batch. Reading applies the rule to all batches.
 
-    Rewritten partitions go to a new folder, and count only once the journal names it. A job that
-    stops halfway therefore leaves the table as it was. Earlier folders are never changed.
-    ``partition`` gives each row one of a modest number of integers, such as its sales year.
+    A batch counts once the journal names it, so a job that stops halfway leaves the table as it was.
+    ``compact`` folds the batches into one, to keep reads fast. Finished folders are never changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
+    DEFINITION = "_merge_table.json"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, rule: MergeRule = MergeRule()):
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(schema)
-        number = F.lit(0) if partition is None else partition.cast("int")
-        self._partition = F.coalesce(number.cast("string"), F.lit("none"))
+        self._rule = rule
+        self._names = StructType.fromDDL(schema).names
+        self._stored = StructType.fromDDL(f"{schema}, _deleted boolean, _version int")
         self._journal = files.Journal(spark, files.join(path, "journal"))
+        files.create_json_once(spark, path, self.DEFINITION, {"schema": schema, "rule": asdict(rule)})
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> MergeTable:
+        definition = files.read_json(spark, files.join(path, cls.DEFINITION))
+        return cls(spark, path, definition["schema"], MergeRule(**definition["rule"]))
 
     def read(self) -> DataFrame:
         """The rows as of the last finished merge."""
-        return self._read_folders(self.folders().values())
+        paths = [files.join(self._path, folder) for folder in self.folders()]
+        reader = self._spark.read.schema(self._stored)
+        rows = self._rule.resolve(reader.parquet(*paths) if paths else empty_table(self._spark, self._stored))
+        derived = (F.expr(sql).alias(name) for name, sql in self._rule.derived.items())
+        return rows.where(~F.col("_deleted")).select(*self._names, *derived)
 
-    def folders(self) -> dict[str, str]:
-        """The current folder of each partition, relative to the table's path."""
-        return self._journal.latest() or {}
+    def folders(self) -> list[str]:
+        """The folders that a read opens, relative to the table's path. Older ones may be expired."""
+        return [f"v{number}" for number in range(self._base(), len(self.finished_batches()))]
 
     def finished_batches(self) -> list[str]:
         """The names of the merges so far, oldest first."""
         return self._journal.labels()
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Combine = DataFrame.unionByName,
-        batch: str | int | None = None,
-        checkpoint: bool = True,
-    ) -> None:
-        """Replace the touched partitions by ``combine(their rows, changes)``; by default, insert.
-
-        A named ``batch`` that was finished before is skipped. Changes without a name are always merged.
-        They are read more than once, so turn ``checkpoint`` off only if they are stored already.
+    def merge(self, changes: DataFrame, batch: str | int | None = None, cleared: DataFrame | None = None) -> None:
+        """Append a batch, unless a ``batch`` of that name was finished before.
+
+        Under a rule that replaces rows, the keys in ``cleared`` lose their earlier rows even if they get no new ones.
         """
-        finished = self.finished_batches()
-        version = f"v{len(finished)}"
-        label = version if batch is None else str(batch)
-        if batch is not None and label in finished:
+        if batch is not None and str(batch) in self.finished_batches():
             return
-        folders, replaced = self.folders(), []
-        if folders:
-            changes = materialize(changes) if checkpoint else changes
-            touched = changes.agg(F.collect_set(self._partition)).first()[0]
-            replaced = [folders.pop(partition) for partition in touched if partition in folders]
-
-        written = self._write_folders(combine(self._read_folders(replaced), changes), version)
-        if strayed := sorted(written.keys() & folders.keys()):
-            raise ValueError(f"The merge gave rows for partitions {strayed}, which its changes do not touch")
-        self._journal.append(label, folders | written)
-
-    def _write_folders(self, rows: DataFrame, version: str) -> dict[str, str]:
-        path = files.join(self._path, version)
-        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        writer = rows.select(*columns, self._partition.alias("part")).write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy="part")
-        return {name.removeprefix("part="): f"{version}/{name}" for name in files.list_names(self._spark, path)}
-
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [files.join(self._path, folder) for folder in folders]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = changes.withColumn("_deleted", F.lit(False))
+        if cleared is not None:
+            rows = union_all(rows, cleared.select(*self._rule.keys, F.lit(True).alias("_deleted")))
+        self._append(rows, "changes" if batch is None else str(batch), self._base())
+
+    def compact(self) -> None:
+        """Store the current rows as one batch that takes the place of all earlier ones."""
+        if len(self.folders()) > 1:
+            self._append(self.read().withColumn("_deleted", F.lit(False)), "compacted", len(self.finished_batches()))
+
+    def _append(self, rows: DataFrame, label: str, base: int) -> None:
+        number = len(self.finished_batches())
+        rows = rows.withColumn("_version", F.lit(number - base))
+        typed = rows.select([F.col(column.name).cast(column.dataType) for column in self._stored])
+        typed.write.parquet(files.join(self._path, f"v{number}"), mode="overwrite")
+        self._journal.append(label, base)
+
+    def _base(self) -> int:
+        """The number of the first batch that still counts."""
+        return self._journal.latest() or 0
 
 
 class BatchLog:
-    """An append-only table with one folder per numbered batch, which a replay writes anew."""
+    """An append-only table of numbered batches, each of which a replay writes anew.
+
+    With a ``partition``, which gives every row a short text that is fit for a folder name, a reader can ask for
+    some partitions and opens no others. A replay must then bring the same rows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    DEFINITION = "_batch_log.json"
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column | None = None):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and return them as stored."""
-        folder = files.join(self._path, f"batch={batch}")
-        rows.select(self._schema.names).write.parquet(folder, mode="overwrite")
-        return self._spark.read.schema(self._schema).parquet(folder)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered below ``before``."""
-        if not files.list_names(self._spark, self._path):
+        self._partition = partition
+        files.create_json_once(spark, path, self.DEFINITION, self._schema.jsonValue())
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> BatchLog:
+        """The log at a path, for reading."""
+        return cls(spark, path, StructType.fromJson(files.read_json(spark, files.join(path, cls.DEFINITION))))
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        rows = rows.select(self._schema.names)
+        if self._partition is None:
+            rows.write.parquet(files.join(self._path, f"batch={batch}"), mode="overwrite")
+            return
+        placed = rows.withColumns({"part": self._partition, "batch": F.lit(batch)}).hint("rebalance", "part")
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode="overwrite", partitionBy=["part", "batch"])
+
+    def read(self, before: int | None = None, beside: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches or of those below ``before``; given rows ``beside``, only in their partitions."""
+        if beside is None:
+            paths = [self._path] if files.list_names(self._spark, self._path) else []
+        else:
+            parts = beside.agg(F.collect_set(self._partition)).first()[0]
+            folders = (files.join(self._path, f"part={part}") for part in parts)
+            paths = [folder for folder in folders if files.exists(self._spark, folder)]
+        if not paths:
             return empty_table(self._spark, self._schema)
-        numbered = StructType([*self._schema, StructField("batch", LongType())])
-        rows = self._spark.read.schema(numbered).parquet(self._path)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+        numbered = StructType([*self._schema, *StructType.fromDDL("batch bigint")])
+        rows = self._spark.read.schema(numbered).option("basePath", self._path).parquet(*paths)
+        return (rows if before is None else rows.where(F.col("batch") < before)).select(self._schema.names)

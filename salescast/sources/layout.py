@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-YEAR_FOLDER = "sales_year"
-
 
 def sort_evenly(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Sort globally, letting rows with equal keys spread over several partitions.
@@ -19,32 +16,15 @@ def sort_evenly(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return df.withColumn("_source", F.spark_partition_id()).orderBy(*order_by, "_source").drop("_source")
 
 
-def cluster_raw(raw: DataFrame) -> DataFrame:
-    """Lay raw rows out for selective reads. Their values are too dirty to name folders."""
-    return _cluster(raw, F.substring("year_month", 1, 4)).sortWithinPartitions("make")
-
+def cluster_by_month(df: DataFrame, month: str) -> DataFrame:
+    """Bring each month's rows together, ordered by body type and make. Spark splits a month that is too large.
 
-def cluster_monthly(monthly: DataFrame) -> DataFrame:
-    """Lay a monthly table out for selective reads, adding the year by which it is split into folders."""
-    with_year = monthly.withColumn(YEAR_FOLDER, F.year("year_month"))
-    return _cluster(with_year, F.col(YEAR_FOLDER)).sortWithinPartitions(YEAR_FOLDER, "body_type", "make")
+    Unlike a range sort, this needs no sample of the rows first.
+    """
+    return df.hint("rebalance", month).sortWithinPartitions(month, "body_type", "make")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores; a large one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
-def in_month(month: date) -> Column:
-    """A filter for one month of a monthly table that opens only that year's folder."""
-    return (F.col(YEAR_FOLDER) == month.year) & (F.col("year_month") == month.isoformat())
-
-
-def _cluster(df: DataFrame, year: Column) -> DataFrame:
-    """Give each partition a narrow range of years, body types and makes, split like ``sort_evenly``.
-
-    Parquet's statistics then let a reader skip most files, whichever of the three it filters on.
-    """
-    tagged = df.withColumn("_source", F.spark_partition_id())
-    return tagged.repartitionByRange(year, "body_type", "make", "_source").drop("_source")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -21,6 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``file_path``, ``file_size`` and ``modified_ms`` of a table's files, without opening them."""
+    listed = spark.read.format("binaryFile").load(files.join(data_dir, f"{name}.parquet"))
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return listed.select("_metadata.file_path", "_metadata.file_size", modified.alias("modified_ms"))
+
+
+def mentioned(sql: str, names: Sequence[str]) -> list[str]:
+    """Those of ``names`` that occur as a word in a statement, so that no other table has to be opened for it."""
+    words = set(re.findall(r"\w+", sql.lower()))
+    return [name for name in names if name.lower() in words]
+
+
 def query(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run SQL over tables by name. They stay registered as temporary views for further queries."""
     for name, table in tables.items():

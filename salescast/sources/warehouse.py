@@ -6,20 +6,23 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salescast.errors import MissingInputError
+from salescast.functions.text import named
 from salescast.sources import files
 from salescast.sources.csv_files import read_stage, write_csv
-from salescast.sources.incremental import BatchLog, MergeTable
-from salescast.sources.layout import YEAR_FOLDER, cluster_monthly
+from salescast.sources.incremental import BatchLog, MergeRule, MergeTable
+from salescast.sources.layout import cluster_by_month
+from salescast.sources.tables import mentioned
 from salescast.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 # Written after the data, so it also marks a table as complete.
 _SCHEMA_FILE = "_schema.json"
+# A clustered file of the usual size has some twenty row groups of this many rows, so most can be skipped.
+_ROWS_PER_GROUP = 100_000
 
 
 class Warehouse:
@@ -39,10 +42,11 @@ class Warehouse:
             place = {"name": database, "folder": files.join(self.root, "tables")}
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", place)
 
-    def save_table(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save_table(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
         """Create or replace a table, split into folders by ``partition_by``, and return it as stored."""
         path = self.table_path(name)
-        writer = df.write.format("parquet").mode("overwrite").options(path=path, partitionOverwriteMode="static")
+        writer = df.write.format("parquet").mode("overwrite")
+        writer = writer.options(path=path, partitionOverwriteMode="static", **options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if self.database:
@@ -51,36 +55,51 @@ class Warehouse:
             writer.save()
         files.create_json(self.spark, path, _SCHEMA_FILE, df.schema.jsonValue())
         log.info("Saved table %s", path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self._read_saved(path, df.schema)
 
-    def write_clustered(self, monthly: DataFrame, name: str) -> DataFrame:
-        """Save a monthly table so that reads by make, body type or month skip most of it."""
-        return self.save_table(cluster_monthly(monthly), name, [YEAR_FOLDER])
+    def write_clustered(self, df: DataFrame, name: str, month: str = "year_month") -> DataFrame:
+        """Save a table so that reads by make, body type or ``month``, a date column, skip most of it.
+
+        Each month has its own folder. There the rows are sorted, so each row group covers few body types and makes.
+        """
+        small_groups = {"parquet.block.row.count.limit": _ROWS_PER_GROUP}
+        return self.save_table(cluster_by_month(df, month), name, [month], **small_groups)
 
     def table(self, name: str) -> DataFrame:
-        """Reload a saved table with its schema; an absent or half-written one is an error."""
+        """Read a saved table, a merge table or a batch log by its name; an absent or half-written one is an error."""
         path = self.table_path(name)
-        if not self._is_complete(name):
-            raise MissingInputError(f"Table '{name}' has not been saved at {path}")
-        schema = StructType.fromJson(files.read_json(self.spark, files.join(path, _SCHEMA_FILE)))
-        return self.spark.read.schema(schema).parquet(path)
+        if self._has(name, _SCHEMA_FILE):
+            schema = StructType.fromJson(files.read_json(self.spark, files.join(path, _SCHEMA_FILE)))
+            return self._read_saved(path, schema)
+        for kind in (MergeTable, BatchLog):
+            if self._has(name, kind.DEFINITION):
+                return kind.open(self.spark, path).read()
+        raise MissingInputError(f"Table '{name}' has not been saved at {path}")
 
     def table_names(self) -> list[str]:
-        """The tables that ``table`` can reload."""
+        """The tables that ``table`` can read."""
+        marks = (_SCHEMA_FILE, MergeTable.DEFINITION, BatchLog.DEFINITION)
         names = files.list_names(self.spark, files.join(self.root, "tables"))
-        return [name for name in names if self._is_complete(name)]
+        return [name for name in names if any(self._has(name, mark) for mark in marks)]
 
-    def merge_table(self, name: str, schema: str, partition: Column | None = None) -> MergeTable:
-        """Open a table that is kept current by merging batches into it."""
-        return MergeTable(self.spark, self.table_path(name), schema, partition)
+    def tables_in(self, sql: str) -> dict[str, DataFrame]:
+        """The stored tables that a statement names."""
+        return {name: self.table(name) for name in mentioned(sql, self.table_names())}
 
-    def monthly_merge_table(self, name: str, schema: str) -> MergeTable:
-        """Open a merge table in which a batch rewrites only the sales years that it touches."""
-        return self.merge_table(name, schema, F.year("year_month"))
+    def merge_table(self, name: str, schema: str, rule: MergeRule = MergeRule()) -> MergeTable:
+        """Open a table that is kept current by merging batches into it."""
+        return MergeTable(self.spark, self.table_path(name), schema, rule)
 
-    def batch_log(self, name: str, schema: StructType | str) -> BatchLog:
+    def batch_log(self, name: str, schema: StructType | str, partition: Column | None = None) -> BatchLog:
         """Open a table that batches are appended to."""
-        return BatchLog(self.spark, self.table_path(name), schema)
+        return BatchLog(self.spark, self.table_path(name), schema, partition)
+
+    def compact(self) -> list[str]:
+        """Fold the batches of every merge table into one, and return the tables' names."""
+        names = [name for name in self.table_names() if self._has(name, MergeTable.DEFINITION)]
+        for name in names:
+            MergeTable.open(self.spark, self.table_path(name)).compact()
+        return names
 
     def export(self, df: DataFrame, name: str, order_by: Sequence[Column | str] = ()) -> None:
         """Create or replace a CSV export."""
@@ -96,5 +115,9 @@ class Warehouse:
     def export_path(self, name: str) -> str:
         return files.join(self.root, "exports", name)
 
-    def _is_complete(self, name: str) -> bool:
-        return files.exists(self.spark, files.join(self.table_path(name), _SCHEMA_FILE))
+    def _read_saved(self, path: str, schema: StructType) -> DataFrame:
+        # Spark lists the columns that name folders last.
+        return self.spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
+
+    def _has(self, name: str, file: str) -> bool:
+        return files.exists(self.spark, files.join(self.table_path(name), file))

@@ -3,5 +3,5 @@
 A job processes the files that it has not seen yet and stops. Its progress is kept in ``out_dir``, so
 running it again on the same folder picks up new files, or resumes after a failure, without losing or
 doubling rows. No row is ever too late, so no watermark could bound a state store. The state is
-therefore kept in the stored tables, of which a batch reads only the part that it touches.
+therefore kept in stored tables. A batch only appends to them, and reads only the partitions that it touches.
 """

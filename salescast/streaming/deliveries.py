@@ -7,17 +7,20 @@ of each micro-batch are summed and added to stored monthly totals.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.columns import FIGURE, FIGURE_DDL, SERIES
 from salescast.functions.metrics import pct_change
+from salescast.functions.months import month_label
 from salescast.operators import deliveries
 from salescast.operators.insights import BY_MAKE, with_previous
+from salescast.operators.joins import narrow_to
+from salescast.sources.incremental import MergeRule
 from salescast.sources.tables import read_table
 from salescast.sources.warehouse import Warehouse
+from salescast.sources.workspace import materialize
 from salescast.streaming.runner import FILES_PER_BATCH, BatchHandler, catch_up, read_stream
 
 
@@ -29,11 +32,12 @@ def stream_monthly_growth(
     Growth is derived from the stored totals, so a late delivery also revises the following month.
     """
     warehouse, keys = Warehouse(spark, out_dir), [*BY_MAKE, "year_month"]
-    table = warehouse.monthly_merge_table("make_totals", "make string, year_month date, units_sold bigint")
+    table = warehouse.merge_table(
+        "make_totals", "make string, year_month date, units_sold bigint", MergeRule(keys, summed=["units_sold"])
+    )
 
     def add(new: DataFrame, number: int) -> None:
-        totals = new.groupBy(*keys).agg(F.sum("units_sold").alias("units_sold"))
-        table.merge(totals, partial(_add_totals, keys=keys), number)
+        table.merge(new.groupBy(*keys).agg(F.sum("units_sold").alias("units_sold")), number)
 
     _each_delivery_once(warehouse, data_dir, files_per_batch, "monthly_growth", BY_MAKE, add)
     previous = F.col("prev_units")
@@ -46,21 +50,22 @@ def stream_forecast_alerts(
 ) -> DataFrame:
     """Warn where deliveries so far are over twice or under half of the latest archived prediction.
 
-    An alert is stored beside its month's total, so one merge raises, updates or withdraws it. Returns
-    the alerts that stand.
+    The table ``delivery_alerts`` derives the alert from each month's total, so one merge raises, updates or
+    withdraws it. Returns the alerts that stand.
     """
     warehouse, archive = Warehouse(spark, out_dir), read_table(spark, data_dir, "forecast_archive")
-    expected = warehouse.save_table(deliveries.expected_units(archive), "expected_units")
-    table = warehouse.monthly_merge_table(
-        "delivery_alerts", f"{FIGURE_DDL}, delivered_units bigint, expected_units double, alert string"
+    expected = warehouse.write_clustered(deliveries.expected_units(archive), "expected_units")
+    table = warehouse.merge_table(
+        "delivery_alerts",
+        f"{FIGURE_DDL}, delivered_units bigint, expected_units double",
+        MergeRule(FIGURE, summed=["delivered_units"], derived={"alert": deliveries.ALERT}),
     )
 
-    def review(stored: DataFrame, more: DataFrame) -> DataFrame:
-        totals = _add_totals(stored, more)
-        return totals.join(expected.hint("merge"), list(FIGURE), "left").withColumn("alert", deliveries.alert())
-
     def add(new: DataFrame, number: int) -> None:
-        table.merge(new.groupBy(*FIGURE).agg(F.sum("units_sold").alias("delivered_units")), review, number)
+        months = new.agg(F.collect_set(F.col("year_month").cast("string"))).first()[0]
+        of_months = expected.where(F.col("year_month").cast("string").isin(months))
+        totals = new.groupBy(*FIGURE).agg(F.sum("units_sold").alias("delivered_units"))
+        table.merge(totals.join(narrow_to(of_months, new, FIGURE), list(FIGURE), "left"), number)
 
     _each_delivery_once(warehouse, data_dir, files_per_batch, "forecast_alerts", SERIES, add)
     return table.read().where(F.col("alert").isNotNull())
@@ -78,14 +83,13 @@ def stream_month_close(
     late = warehouse.batch_log(
         "late_deliveries", f"delivery_id bigint, {FIGURE_DDL}, units_sold bigint, reported_at timestamp_ntz"
     )
-    table = warehouse.monthly_merge_table(
-        "closing_totals",
-        f"{FIGURE_DDL}, closed_units bigint, closed_deliveries bigint, late_units bigint, late_deliveries bigint",
-    )
+    sums = ["closed_units", "closed_deliveries", "late_units", "late_deliveries"]
+    schema = ", ".join([FIGURE_DDL, *(f"{name} bigint" for name in sums)])
+    table = warehouse.merge_table("closing_totals", schema, MergeRule(FIGURE, summed=sums))
 
     def book(new: DataFrame, number: int) -> None:
         late.append(number, new.where(deliveries.is_late()))
-        table.merge(deliveries.closing_totals(new), _add_totals, number)
+        table.merge(deliveries.closing_totals(new), number)
 
     _each_delivery_once(warehouse, data_dir, files_per_batch, "month_close", SERIES, book)
     return table.read()
@@ -99,20 +103,16 @@ def _each_delivery_once(
     usable = deliveries.usable_deliveries(stream, keys).select(
         "delivery_id", *keys, "year_month", "units_sold", "reported_at"
     )
-    ledger = warehouse.batch_log(f"{name}_deliveries", usable.schema)
+    # Copies are identical, so an earlier one can only be in a month that the batch has.
+    ledger = warehouse.batch_log(f"{name}_deliveries", usable.schema, month_label("year_month"))
 
     def enter(batch: DataFrame, number: int) -> None:
         new = batch.distinct()
         if number:
-            # Copies are identical, so an earlier one can only be in a month that this batch has.
-            months = batch.agg(F.collect_set("year_month")).first()[0]
-            earlier = ledger.read(before=number).where(F.col("year_month").isin(months))
+            earlier = narrow_to(ledger.read(before=number, beside=batch), batch, ["delivery_id"])
             new = new.join(earlier, "delivery_id", "left_anti")
-        handle(ledger.append(number, new.sortWithinPartitions("year_month")), number)
+        new = materialize(new)
+        ledger.append(number, new)
+        handle(new, number)
 
     catch_up(usable, warehouse, name, enter)
-
-
-def _add_totals(stored: DataFrame, more: DataFrame, keys: Sequence[str] = FIGURE) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in more.columns if name not in keys]
-    return stored.select(more.columns).union(more).groupBy(*keys).agg(*sums)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.columns import FIGURE, FIGURE_DDL, RAW_COLUMNS
+from salescast.columns import FIGURE, FIGURE_DDL, RAW_COLUMNS, SERIES
 from salescast.operators import corrections, exports, model_store
 from salescast.operators.forecasting import SMALL_MODEL
-from salescast.operators.joins import broadcast_if_small
-from salescast.plans.maintenance import clean_figures_table
+from salescast.operators.joins import broadcast_if_small, narrow_to
+from salescast.plans.maintenance import clean_figures_table, latest_changes_table
 from salescast.sources.layout import use_all_cores
 from salescast.sources.tables import read_table
 from salescast.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def stream_export_files(
     """
     warehouse = Warehouse(spark, out_dir)
     source = "digest string, file_id bigint"
-    arrivals = warehouse.batch_log("export_arrivals", f"{source}, received_at timestamp_ntz")
+    arrivals = warehouse.batch_log("export_arrivals", f"{source}, received_at timestamp_ntz", F.left("digest", F.lit(1)))
     rows = warehouse.batch_log(
         "export_rows", f"{source}, record_no bigint, " + ", ".join(f"{name} string" for name in RAW_COLUMNS)
     )
@@ -36,9 +36,12 @@ def stream_export_files(
     )
 
     def load(batch: DataFrame, number: int) -> None:
-        arrived = arrivals.append(number, batch.withColumn("digest", exports.content_digest()))
-        contents = arrived.groupBy("digest").agg(F.min("file_id").alias("file_id"))
-        unseen = contents.join(arrivals.read(before=number).select("digest").distinct(), "digest", "left_anti")
+        arrived = materialize(batch.select("file_id", "received_at", exports.content_digest().alias("digest")))
+        arrivals.append(number, arrived)
+        earlier = narrow_to(arrivals.read(before=number, beside=arrived), arrived, ["digest"])
+        unseen = arrived.groupBy("digest").agg(F.min("file_id").alias("file_id")).join(
+            earlier.select("digest").distinct(), "digest", "left_anti"
+        )
         new_files = use_all_cores(batch).join(broadcast_if_small(unseen), "file_id")
         parsed = materialize(exports.parse_exports(new_files, ("digest", "file_id")))
         is_loaded = F.col("outcome") == exports.LOADED
@@ -67,7 +70,7 @@ def stream_clean_sales(
     table = clean_figures_table(warehouse, "streamed_figures")
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.merge(corrections.load_figures(batch, lookup), corrections.merge_figures, number)
+        table.merge(corrections.load_figures(batch, lookup), number)
 
     raw = read_stream(spark, data_dir, "raw_sales", files_per_batch).select(*RAW_COLUMNS, "loaded_at")
     catch_up(raw, warehouse, "clean_sales", merge)
@@ -85,14 +88,11 @@ def stream_latest_corrections(
     warehouse = Warehouse(spark, out_dir)
     feed = read_stream(spark, data_dir, "sales_corrections", files_per_batch)
     invalid = warehouse.batch_log("invalid_corrections", feed.schema)
-    table = warehouse.monthly_merge_table(
-        "latest_corrections",
-        f"{FIGURE_DDL}, correction_id bigint, issued_at timestamp_ntz, deleted boolean, units_sold bigint",
-    )
+    table = latest_changes_table(warehouse, "latest_corrections")
 
     def merge(batch: DataFrame, number: int) -> None:
         invalid.append(number, batch.where(~corrections.is_valid()))
-        table.merge(corrections.valid_changes(batch), corrections.latest_changes, number)
+        table.merge(corrections.latest_changes(corrections.valid_changes(batch)), number)
 
     catch_up(feed, warehouse, "latest_corrections", merge)
     return table.read()
@@ -122,7 +122,7 @@ def stream_model_scoring(
             .when(F.col("year_month") <= F.col("last_train_month"), "seen")
             .otherwise("new")
         )
-        predicted = model_store.predict(batch, models, carry=["last_train_month"])
+        predicted = model_store.predict(batch, narrow_to(models, batch, SERIES), carry=["last_train_month"])
         scored.append(number, predicted.withColumn("status", status))
 
     figures = read_stream(spark, data_dir, "sales_history", files_per_batch).select(*FIGURE, "units_sold")

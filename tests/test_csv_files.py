@@ -1,15 +1,22 @@
 """Reading and writing CSV. The files are made up, with deliberately awkward content."""
 
+import random
 from datetime import date
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from salescast.errors import MissingInputError
+from salescast import cli
+from salescast.errors import MalformedInputError, MissingInputError
+from salescast.plans.intake import load_csv_folder
 from salescast.sources.csv_files import read_csv, read_stage, write_csv
 from salescast.sources.tables import normalize_headers
-from tests.support.compare import assert_same_rows, rows_of
+from salescast.sources.warehouse import Warehouse
+from tests.support import plain
+from tests.support.compare import assert_same_rows, executed_plan, rows_of
+from tests.support.tables import read_rows
+
+HEADER = "make,body_type,year_month,units_sold"
 
 
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "latin-1"])
@@ -23,17 +30,33 @@ def test_dialects_are_detected(spark, tmp_path, encoding, sep, end, note):
     assert rows_of(table) == [(" Citroën ", "1,250"), (None, None), ('a "b" \\', note)]
 
 
-def test_each_file_of_a_folder_has_its_own_encoding(spark, tmp_path):
-    (tmp_path / "a 1.csv").write_bytes("make,units\nCitroën,1\n".encode("latin-1"))
-    (tmp_path / "b.csv").write_bytes("make,units\n甲汽,2\n".encode("utf-8-sig"))
-    assert_same_rows(read_csv(spark, str(tmp_path)), [("Citroën", "1"), ("甲汽", "2")])
+def test_each_file_of_a_folder_has_its_own_encoding_and_separator(spark, tmp_path):
+    (tmp_path / "latin 1.csv").write_bytes("make;units\nCitroën;1,5\n".encode("latin-1"))
+    (tmp_path / "b.csv").write_bytes("MAKE,units\n甲;汽,2\n".encode("utf-8-sig"))
+    table = read_csv(spark, str(tmp_path))
+    assert_same_rows(table, [("Citroën", "1,5"), ("甲;汽", "2")])
+    assert "latin" not in executed_plan(table)
+
+
+def test_a_given_encoding_and_separator_are_used(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('make|units\n"é|\n"|1,5\n'.encode())
+    assert rows_of(read_csv(spark, str(tmp_path), "ISO-8859-1", "|")) == [("Ã©|\n", "1,5")]
 
 
-def test_files_with_different_headers_are_refused(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("content", "error", "complaint"),
+    [
+        ("units,make\n2,Beta\n", MalformedInputError, "bad one.csv have different headers"),
+        ('make,units\nA,1\n"B,2\n' + "C,3\n" * 1000, MalformedInputError, "bad one.csv has a quote that is never closed"),
+        ("make,units\nA,1,250\n", PySparkException, "bad one.csv has a record with more fields than its header: A,1,250"),
+    ],
+    ids=["other header", "unclosed quote", "surplus field"],
+)
+def test_a_malformed_file_is_refused_by_name(spark, tmp_path, content, error, complaint):
     (tmp_path / "a.csv").write_text("make,units\nAlpha,1\n")
-    (tmp_path / "b.csv").write_text("units,make\n2,Beta\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="header"):
-        read_csv(spark, str(tmp_path)).collect()
+    (tmp_path / "bad one.csv").write_text(content)
+    with pytest.raises(error, match=complaint):
+        read_csv(spark, str(tmp_path)).count()
 
 
 def test_blank_and_repeated_headers_are_named_by_position(spark, tmp_path):
@@ -41,13 +64,58 @@ def test_blank_and_repeated_headers_are_named_by_position(spark, tmp_path):
     assert read_csv(spark, str(tmp_path)).first().asDict() == {"column_0": "0", "make": "Alpha", "column_2": "Beta"}
 
 
-def test_a_large_file_is_split_over_tasks(spark, tmp_path, settings):
+@pytest.mark.parametrize(
+    ("field", "make"),
+    [('"Alpha, Ltd"', "Alpha, Ltd"), ('5" Wheel', '5" Wheel'), ('"One\nor, two\r\n\nlines"', "One\nor, two\r\n\nlines")],
+    ids=["quoted separator", "stray quote", "quoted line breaks"],
+)
+def test_a_large_file_is_split_over_tasks(spark, tmp_path, settings, field, make):
     path = tmp_path / "large.csv"
-    path.write_text("make,units\n" + '"Alpha, Ltd",1\n' * 5000)
+    path.write_bytes(("make,units\n" + "".join(f"{field},{number}\n" for number in range(5000))).encode())
     with settings({"spark.sql.files.maxPartitionBytes": "10000"}):
         table = read_csv(spark, str(path))
-        assert table.rdd.getNumPartitions() > 5
-        assert rows_of(table.groupBy("make").count()) == [("Alpha, Ltd", 5000)]
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert_same_rows(table, [(make, str(number)) for number in range(5000)])
+
+
+@pytest.mark.parametrize(
+    "changed",
+    [
+        {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"},
+        {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    ],
+    ids=["whole files", "tiny splits"],
+)
+def test_every_record_of_a_folder_is_loaded_or_reported(spark, odd_dir, tmp_path, settings, changed):
+    draw, folder = random.Random(0), tmp_path / "in"
+    contents = [row[-1] for row in read_rows(odd_dir, "export_files") if len(row[-1]) < 1000]
+    contents.append(f'{HEADER}\n"{"spans, many splits" + chr(10) * 9:*^500}",b,c,d,surplus\nlast'.encode())
+    for number in range(24):
+        header = [HEADER, HEADER.replace(",", ";"), "\n" * 160 + f'{HEADER},"two\nlines"'][number % 3]
+        body = "".join(draw.choices(['"', '""', ",", ";", "\n", "\r\n", "\r", "é", "text"], k=100))
+        contents.append(f"{header}\n{body}.".encode(draw.choice(["utf-8", "latin-1"])))
+    folder.mkdir()
+    for number, content in enumerate(contents):
+        (folder / f"export {number}+.csv").write_bytes(content)
+    checked = {f"file:{folder}/export {number}+.csv": plain.check_csv(content) for number, content in enumerate(contents)}
+
+    with settings({**changed, "spark.sql.files.openCostInBytes": "0"}):
+        faults = load_csv_folder(spark, str(folder), tmp_path / "out")
+    assert faults.select("reason").distinct().count() == 5
+    assert_same_rows(faults, [(file, *fault) for file, (_, own) in checked.items() for fault in own])
+    loaded = Warehouse(spark, tmp_path / "out").table("csv_rows")
+    assert_same_rows(loaded, [(file, *row) for file, (own, _) in checked.items() for row in own])
+
+
+def test_strict_loading_accepts_short_records_only(spark, tmp_path, capsys):
+    folder, out_dir = tmp_path / "in", tmp_path / "out"
+    folder.mkdir()
+    (folder / "short.csv").write_text(f"{HEADER}\nA,SUV\n")
+    assert rows_of(load_csv_folder(spark, str(folder), out_dir, strict=True).drop("file")) == [(1, "missing_fields", 2, "A,SUV")]
+    (folder / "long.csv").write_text(f"{HEADER}\nB,SUV,2023-01,1,250\n")
+    assert cli.main(["load", str(folder), str(out_dir), "--strict"]) == 1
+    assert "long.csv cannot be loaded whole: surplus_fields" in capsys.readouterr().err
+    assert rows_of(Warehouse(spark, out_dir).table("csv_rows").drop("file")) == [("A", "SUV", None, None)]
 
 
 def test_missing_and_empty_files_are_errors(spark, tmp_path):

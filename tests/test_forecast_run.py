@@ -45,6 +45,19 @@ def test_from_csv_files_to_scores_charts_and_reports(spark, odd_dir, csv_inputs,
     reports = {row["report"] for row in exported(out_dir, "insights")}
     assert reports == {"top_makes", "first_months", "last_months", "top_growth"}
 
+    # A second run on the same folder leaves nothing of the first.
+    months = "".join(f"Solo,Van,{2018 + step // 12}-{step % 12 + 1:02d},3\n" for step in range(16))
+    (tmp_path / "raw.csv").write_text(f"make,body_type,year_month,units_sold\n{months}")
+    (tmp_path / "lookup.csv").write_text("make,make_english\nSolo,Solo\n")
+    again = run_pipeline(spark, str(tmp_path / "raw.csv"), str(tmp_path / "lookup.csv"), out_dir)
+    assert_same_rows(again.scores(), [("Solo", "Van", 0.0, 0.0, 4)])
+    for name in again.warehouse.table_names():
+        assert {row[0] for row in again.warehouse.table(name).select("make").collect()} == {"Solo"}
+    for export in (out_dir / "exports").iterdir():
+        records = exported(out_dir, export.name)
+        assert len(records) < 40 and {record.get("make") or record.get("Make") for record in records} <= {"Solo", None}
+    assert exported(out_dir, "group_count") == [{"series_count": "1"}]
+
 
 def test_stages_are_kept_redone_or_outdated(spark, odd_dir, tmp_path, monkeypatch):
     summary = forecast_run.staged_run_with_restart(spark, odd_dir, tmp_path)
@@ -98,5 +111,8 @@ def test_command_line(spark, csv_inputs, odd_dir, tmp_path, capsys):
 
     assert cli.main(["job", "monthly_sales_trend", out_dir]) == 1
     assert "Input not found" in capsys.readouterr().err
+    assert cli.main(["compact", out_dir]) == 1
+    assert cli.main(["job", "stable_make_ids", odd_dir, "--out-dir", out_dir]) == cli.main(["compact", out_dir]) == 0
+    assert "stable_makes" in capsys.readouterr().out
     assert cli.main(["jobs"]) == 0
     assert "stream_month_close" in capsys.readouterr().out

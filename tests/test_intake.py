@@ -68,7 +68,7 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
 def test_staged_tables_are_in_the_catalog_unchanged(spark, odd_dir, tmp_path):
     intake.stage_raw_tables(spark, odd_dir, os.path.relpath(tmp_path / "out dir"), database="staging_test")
     for name in intake.INPUT_COLUMNS:
-        assert_same_rows(spark.table(f"staging_test.{name}"), read_rows(odd_dir, name))
+        assert_same_rows(spark.table(f"staging_test.{name}").drop(intake.SALES_MONTH), read_rows(odd_dir, name))
 
 
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd_dir, tmp_path):

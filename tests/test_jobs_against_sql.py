@@ -17,6 +17,8 @@ from salescast.plans import (
     names_sql,
     patterns,
     patterns_sql,
+    planning,
+    planning_sql,
     preparation,
     preparation_sql,
     reports,
@@ -29,7 +31,7 @@ from tests.support.settings import LARGE_PLANS, changed_settings
 
 STATEMENTS = {
     intake.verify_raw_inputs: intake_sql.NULL_PROFILE,
-    intake.stage_raw_tables: intake_sql.ROWS_PER_MAKE,
+    intake.restage_raw_tables: intake_sql.ROWS_PER_MAKE,
     intake.raw_value_patterns: intake_sql.VALUE_PATTERNS,
     intake.reporting_lag: intake_sql.ARRIVAL_CURVES,
     cleaning.clean_sales_table: cleaning_sql.CLEAN_SALES,
@@ -64,6 +66,8 @@ STATEMENTS = {
     scoring.forecast_run_drift: scoring_sql.RUN_DRIFT,
     scoring.prediction_intervals: scoring_sql.PREDICTION_INTERVALS,
     scoring.bottom_up_forecast_totals: scoring_sql.BOTTOM_UP_TOTALS,
+    planning.sales_against_deliveries: planning_sql.SOURCE_GAPS,
+    planning.allocate_forecasts_to_dealers: planning_sql.DEALER_ALLOCATIONS,
     reports.sales_insights_report: reports_sql.INSIGHTS,
     reports.top_makes_from_raw: reports_sql.TOP_MAKES,
     reports.monthly_sales_trend: reports_sql.MONTHLY_TREND,

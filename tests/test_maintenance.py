@@ -1,44 +1,120 @@
 """What holds when merges are repeated, reordered or interrupted."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators import corrections, forecasting
-from salescast.plans import cleaning_sql, maintenance, maintenance_sql
+from salescast.operators import forecasting
+from salescast.plans import cleaning_sql, maintenance, maintenance_sql, reports
+from salescast.sources.files import Journal
 from salescast.sources.warehouse import Warehouse
+from salescast.streaming import feeds
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.support.tables import deliver, read_rows
+from tests.support.tables import deliver, month, read_rows, series_rows, write_tables
+
+HISTORY = [*series_rows("A", [10] * 20), *series_rows("B", [5] * 16)]
+APRIL = [
+    (1, datetime(2020, 4, 1), "upsert", "A", "SUV", month(19), 100, None),
+    (2, datetime(2020, 4, 1), "upsert", "A", "SUV", month(1), 77, None),
+    (3, datetime(2020, 4, 1), "upsert", "A", "SUV", month(18), 30, None),
+]
+SEPTEMBER = [
+    (4, datetime(2020, 9, 1), "upsert", "A", "SUV", month(19), 30, None),
+    (5, datetime(2020, 9, 1), "delete", "A", "SUV", month(1), None, None),
+]
+
+
+def raw(make, units, loaded):
+    return make, "SUV", "2023-01", str(units), None, None, None, loaded
+
+
+@pytest.fixture
+def trained(monkeypatch):
+    """The series of each training pass so far."""
+    evaluate, passes = forecasting.evaluate_grid, []
+
+    def note_series(rows):
+        passes.append(set(rows_of(rows.select("make", "body_type").distinct())))
+        return evaluate(rows)
+
+    monkeypatch.setattr(forecasting, "evaluate_grid", note_series)
+    return passes
 
 
 def test_loads_resume_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
-    merge, merged = corrections.merge_figures, []
+    record, written = Journal.append, []
 
-    def stop_at_the_third(stored, load):
-        merged.append(load.agg(F.max(F.year("loaded_at"))).first()[0])
-        if len(merged) == 3:
+    def stop_at_the_third(journal, label, content):
+        written.append(label.partition(".")[0])
+        if len(written) == 3:
             raise KeyboardInterrupt
-        return merge(stored, load)
+        record(journal, label, content)
 
-    monkeypatch.setattr(corrections, "merge_figures", stop_at_the_third)
+    monkeypatch.setattr(Journal, "append", stop_at_the_third)
     with pytest.raises(KeyboardInterrupt):
         maintenance.merge_loads_incrementally(spark, odd_dir, tmp_path)
     resumed = maintenance.merge_loads_incrementally(spark, odd_dir, tmp_path)
-    assert merged == [2017, 2018, 2019, 2019, 2020]
+    assert written[:-1] == ["2017", "2018", "2019", "2019", "2020"]
     assert_matches_sql(resumed, cleaning_sql.CLEAN_FIGURES, odd_dir)
 
 
-def test_a_later_run_reads_and_merges_only_the_newer_rows(spark, odd_dir, tmp_path):
-    data_dir, out_dir = str(tmp_path / "in"), tmp_path / "out"
-    raw = sorted(read_rows(odd_dir, "raw_sales"), key=lambda row: row[-1])
-    earlier, later = raw[:700], raw[700:]
+def test_files_in_any_order_give_the_table_of_a_fresh_run(spark, odd_dir, tmp_path):
+    data_dir, rows = str(tmp_path / "my input"), read_rows(odd_dir, "raw_sales")
     deliver(data_dir, "make_translations", read_rows(odd_dir, "make_translations"))
-    deliver(data_dir, "raw_sales", earlier)
-    maintenance.merge_loads_incrementally(spark, data_dir, out_dir)
-    deliver(data_dir, "raw_sales", later)
-    merged = maintenance.merge_loads_incrementally(spark, data_dir, out_dir)
+    for unsorted in (rows[:700], rows[700:]):
+        deliver(data_dir, "raw_sales", unsorted)
+        merged = maintenance.merge_loads_incrementally(spark, data_dir, tmp_path / "out")
     assert_matches_sql(merged, cleaning_sql.CLEAN_FIGURES, odd_dir)
-    assert Warehouse(spark, out_dir).table("loads").agg(F.min("loaded_at")).first()[0] >= earlier[-1][-1]
+
+
+def test_a_later_run_reads_only_new_or_changed_files_however_old_their_rows(spark, tmp_path):
+    data_dir, out_dir, june = str(tmp_path / "in"), tmp_path / "out", datetime(2023, 6, 1)
+
+    def merged():
+        return maintenance.merge_loads_incrementally(spark, data_dir, out_dir).select("make", "units_sold")
+
+    deliver(data_dir, "make_translations", [])
+    deliver(data_dir, "raw_sales", [raw("A", 10, june), raw("C", 1, june)])
+    merged()
+    deliver(data_dir, "raw_sales", [raw("A", 99, datetime(2023, 3, 1)), raw("B", 5, june)])
+    assert_same_rows(merged(), [("A", 99), ("B", 5), ("C", 1)])
+    assert Warehouse(spark, out_dir).table("loads").count() == 2
+
+    (tmp_path / "in" / "raw_sales.parquet" / "part-1.parquet").unlink()
+    deliver(data_dir, "raw_sales", [raw("D", 7, june)])
+    assert_same_rows(merged(), [("A", 99), ("B", 5), ("C", 1), ("D", 7)])
+
+
+@pytest.mark.parametrize("feeds_in_turn", [(APRIL, SEPTEMBER), (SEPTEMBER, APRIL)], ids=["in order", "reversed"])
+def test_corrections_over_several_runs_do_not_depend_on_their_order(spark, tmp_path, feeds_in_turn):
+    for feed in feeds_in_turn:
+        data_dir = write_tables(tmp_path / "in", sales_history=HISTORY, sales_corrections=feed)
+        corrected = maintenance.apply_sales_corrections(spark, data_dir, tmp_path / "out")
+    changed = corrected.where((F.col("make") == "A") & F.col("year_month").isin(month(1), month(18), month(19)))
+    assert_same_rows(changed, [("A", "SUV", month(18), 30, 3), ("A", "SUV", month(19), 30, 4)])
+
+
+def test_retraining_remembers_earlier_corrections_and_repeats_no_work(spark, tmp_path, trained):
+    for feed in (SEPTEMBER, APRIL, APRIL + SEPTEMBER):
+        data_dir = write_tables(tmp_path / "in", sales_history=HISTORY, sales_corrections=feed)
+        scores = maintenance.retrain_changed_series(spark, data_dir, tmp_path / "out")
+    assert trained == [{("A", "SUV"), ("B", "SUV")}, {("A", "SUV")}, {("A", "SUV")}]
+    assert_same_rows(scores, [("A", "SUV", True, 10.0, 200**0.5, 4), ("B", "SUV", False, 0.0, 0.0, 4)])
+
+
+def test_sql_names_clean_model_merge_and_stream_tables(spark, tmp_path):
+    sold = [("A", "SUV", f"{month(step):%Y-%m}", "3", None, None, None, datetime(2020, 1, 1)) for step in range(16)]
+    invalid = (9, datetime(2020, 1, 1), "other", "A", "SUV", month(0), 1, None)
+    data_dir = write_tables(tmp_path / "in", raw_sales=sold, sales_history=HISTORY, sales_corrections=[*SEPTEMBER, invalid])
+    maintenance.apply_sales_corrections(spark, data_dir, tmp_path / "out")
+    feeds.stream_latest_corrections(spark, data_dir, tmp_path / "out")
+    tables = ("clean_sales", "predictions", "corrected_history", "latest_corrections", "invalid_corrections")
+    sql = " UNION ALL ".join(f"SELECT count(*), sum(units_sold) FROM {name}" for name in tables)
+    expected = [(16, 48), (16, 48), (35, 290), (2, 30), (1, 1)]
+    assert_same_rows(reports.ad_hoc_sql(spark, data_dir, sql, tmp_path / "out"), expected)
+    assert_same_rows(reports.ad_hoc_sql(spark, str(tmp_path / "no inputs"), sql, tmp_path / "out"), expected)
 
 
 @pytest.mark.parametrize(
@@ -49,14 +125,7 @@ def test_merging_the_same_input_again_changes_no_figure(spark, odd_dir, tmp_path
     assert_same_rows(job(spark, odd_dir, tmp_path).drop("origin"), once)
 
 
-def test_retraining_touched_series_equals_retraining_all(spark, odd_dir, monkeypatch):
-    evaluate, trained = forecasting.evaluate_grid, []
-
-    def note_series(rows):
-        trained.append(set(rows_of(rows.select("make", "body_type").distinct())))
-        return evaluate(rows)
-
-    monkeypatch.setattr(forecasting, "evaluate_grid", note_series)
+def test_retraining_touched_series_equals_retraining_all(spark, odd_dir, trained):
     touched = {row[:2] for row in run_sql(maintenance_sql.LATEST_CHANGES, odd_dir)[1]}
     corrected = plain.long_series(row[:4] for row in run_sql(maintenance_sql.CORRECTED_HISTORY, odd_dir)[1])
     assert ("Fifteen", "SUV") in corrected and ("Sixteen", "SUV") not in corrected and set(corrected) - touched

@@ -1,21 +1,27 @@
 """What keeps the jobs working on large and skewed tables, checked on plans and partition sizes."""
 
+import math
 import random
 import re
 from itertools import accumulate
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from salescast.operators import aliases, exports, forecasting, series
+from salescast.operators.cleaning import clean_sales
 from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.operators.market_index import like_for_like_index
 from salescast.operators.ranking import nth_smallest, number_rows, top_rows
 from salescast.operators.training import Candidate
 from salescast.plans import cleaning, patterns, preparation, reports
+from salescast.plans.intake import read_inputs, verify_raw_inputs
 from salescast.sources.layout import sort_evenly
 from salescast.sources.tables import read_table
+from tests.support import plain
 from tests.support.compare import assert_same_rows, executed_plan
+from tests.support.tables import read_rows
 
 ROWS = 90_000
 
@@ -148,6 +154,28 @@ def test_size_estimates_do_not_compound_along_a_long_chain(spark):
     assert resolved._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**1000
 
 
-def test_the_market_index_is_the_same_when_the_calendar_is_too_long_for_a_matrix(spark, odd_dir):
-    history = read_table(spark, odd_dir, "sales_history")
-    assert_same_rows(like_for_like_index(history, steps=3, matrix_months=1), like_for_like_index(history, steps=3))
+def test_the_market_index_equals_twenty_plain_rounds(spark, odd_dir):
+    sums = plain.monthly_sums(read_rows(odd_dir, "sales_history"))
+    logs = [{day: math.log(units) for day, units in months.items()} for months in sums.values()]
+    effects = {day: 0.0 for own in logs for day in own}
+    for _ in range(20):
+        levels = [fmean(value - effects[day] for day, value in own.items()) for own in logs]
+        effects = {day: fmean(own[day] - level for own, level in zip(logs, levels) if day in own) for day in effects}
+    expected = [(day, 100 * math.exp(effect - effects[min(effects)])) for day, effect in effects.items()]
+    assert_same_rows(like_for_like_index(read_table(spark, odd_dir, "sales_history")).drop("series_count"), expected)
+
+
+def test_clean_figures_are_joined_once(spark, small_dir, as_if_large):
+    plan = executed_plan(clean_sales(*read_inputs(spark, small_dir).values()))
+    assert (plan.count("FileScan"), plan.count("Join")) == (1, 1)
+
+
+def test_scoring_joins_held_out_rows_with_one_row_per_month(spark, odd_dir):
+    history, grid = read_table(spark, odd_dir, "sales_history"), [Candidate(1, 0.1, 1), Candidate(2, 0.1, 1)]
+    plan = executed_plan(forecasting.evaluate_grid(history, grid=grid))
+    assert (plan.count("FileScan"), plan.count("SortMergeJoin")) == (1, 1)
+    assert re.search(r"SortMergeJoin.*Exchange.*BroadcastHashJoin[^\n]*LeftSemi.*FileScan", plan, re.DOTALL)
+
+
+def test_the_null_profile_needs_no_scan_of_its_own(spark, odd_dir):
+    assert "FileScan" not in executed_plan(verify_raw_inputs(spark, odd_dir))

@@ -4,14 +4,16 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from salescast.errors import MissingInputError, SalescastError
 from salescast.operators.series import select_series
+from salescast.plans import intake
 from salescast.sources import workspace
-from salescast.sources.layout import YEAR_FOLDER, in_month
+from salescast.sources.incremental import MergeRule
 from salescast.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, executed_plan, rows_of
 from tests.support.tables import frame, read_rows
@@ -51,43 +53,82 @@ def test_a_half_written_table_counts_as_missing(spark, warehouse):
 def test_lookups_in_a_clustered_table_reach_the_scan(spark, warehouse, odd_dir):
     history = read_rows(odd_dir, "sales_history")
     stored = warehouse.write_clustered(frame(spark, "sales_history", history), "history")
-    assert_same_rows(stored.drop(YEAR_FOLDER), history)
-    by_month = executed_plan(stored.where(in_month(date(2019, 3, 1))))
-    assert "= 2019)]" in by_month.partition("PartitionFilters")[2].partition("PushedFilters")[0]
+    assert_same_rows(stored, history)
+    by_month = executed_plan(stored.where(F.col("year_month") == date(2019, 3, 1)))
+    assert "= 2019-03-01)]" in by_month.partition("PartitionFilters")[2].partition("PushedFilters")[0]
     assert "(make,Alpha)" in executed_plan(select_series(stored, make="Alpha")).partition("PushedFilters")[2]
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
-    table = warehouse.merge_table("sales", SCHEMA, F.col("year"))
+@pytest.mark.parametrize(("name", "month"), [("history", "year_month"), ("raw_sales", intake.SALES_MONTH)])
+def test_each_lookup_has_few_row_groups_to_open(spark, warehouse, monkeypatch, name, month):
+    monkeypatch.setattr("salescast.sources.warehouse._ROWS_PER_GROUP", 100)
+    # Six months of four body types and a thousand makes.
+    figures = spark.range(24_000).selectExpr(
+        "format_string('Make %03d', id div 24) AS make",
+        "concat('Type ', id % 4) AS body_type",
+        "make_date(2018, id div 4 % 6 + 1, 1) AS year_month",
+        "1 AS units_sold",
+    )
+    if name == "history":
+        warehouse.write_clustered(figures, name)
+    else:
+        raw = figures.withColumn("year_month", F.date_format("year_month", "yyyy/MM"))
+        intake.stage_inputs(warehouse, {name: raw, "make_translations": frame(spark, "make_translations", [])})
+
+    groups = []
+    for file in Path(warehouse.table_path(name)).rglob("*.parquet"):
+        for group in pq.read_metadata(file).to_dict()["row_groups"]:
+            ranges = {column["path_in_schema"]: column["statistics"] for column in group["columns"]}
+            folder = file.parent.name.removeprefix(f"{month}=")
+            groups.append({**ranges, month: {"min": folder, "max": folder}, "rows": group["num_rows"]})
+
+    def rows_opened(**wanted):
+        hit = (g for g in groups if all(g[column]["min"] <= value <= g[column]["max"] for column, value in wanted.items()))
+        return sum(group["rows"] for group in hit)
+
+    assert rows_opened(**{month: "2018-03-01"}) == 4_000
+    assert rows_opened(body_type="Type 2") == 6_000
+    assert rows_opened(body_type="Type 2", make="Make 345") == 6 * 100
+
+
+@pytest.mark.parametrize(
+    ("rule", "expected"),
+    [
+        (MergeRule(), [(2020, 1), (2021, 5), (2021, 5), (None, 3), (2021, 4), (2021, 2), (2020, 7)]),
+        (MergeRule(["year"]), [(2020, 7), (None, 3), (2021, 4), (2021, 2)]),
+        (MergeRule(["year"], greatest=["-units"]), [(2020, 1), (2021, 2), (None, 3)]),
+        (MergeRule(["year"], summed=["units"], derived={"odd": "units % 2"}), [(2020, 8, 0), (2021, 16, 0), (None, 3, 1)]),
+    ],
+    ids=["append", "replace", "greatest", "sum"],
+)
+def test_a_merge_writes_only_its_batch_and_compacting_changes_no_row(spark, warehouse, rule, expected):
+    table = warehouse.merge_table("sales", SCHEMA, rule)
     assert table.read().collect() == []
-    table.merge(rows(spark, (2020, 1), (2021, 2), (None, 3)), batch="first")
-    before = table.folders()
-    table.merge(rows(spark, (2021, 4)), batch="second/b")
-    assert {name for name, folder in table.folders().items() if folder != before[name]} == {"2021"}
-    assert_same_rows(table.read(), [(2020, 1), (2021, 2), (None, 3), (2021, 4)])
+    table.merge(rows(spark, (2020, 1), (2021, 5), (2021, 5), (None, 3)), "first")
+    table.merge(rows(spark, (2021, 4), (2021, 2)), "second/b")
     assert table.finished_batches() == ["first", "second/b"]
+    assert [pq.read_table(Path(warehouse.table_path("sales"), folder)).num_rows for folder in table.folders()] == [4, 2]
 
+    assert warehouse.compact() == ["sales"]
+    reopened = warehouse.merge_table("sales", SCHEMA, rule)
+    reopened.merge(rows(spark, (2020, 7)))
+    reopened.merge(rows(spark, (2020, 99)), "first")
+    assert reopened.folders() == ["v2", "v3"]
+    assert_same_rows(warehouse.table("sales"), expected)
 
-def test_a_merge_can_empty_a_partition(spark, warehouse):
-    table = warehouse.merge_table("sales", SCHEMA, F.col("year"))
-    table.merge(rows(spark, (2020, 1), (2021, 2)))
-    table.merge(rows(spark, (2021, 0)), lambda stored, gone: stored.join(gone, "year", "left_anti"))
-    assert rows_of(table.read()) == [(2020, 1)]
 
-
-def test_a_merge_may_not_replace_a_partition_that_it_has_not_read(spark, warehouse):
-    table = warehouse.merge_table("sales", SCHEMA, F.col("year"))
-    table.merge(rows(spark, (2020, 1)))
-    with pytest.raises(ValueError, match="2020"):
-        table.merge(rows(spark, (2021, 2)), lambda stored, more: more.withColumn("year", F.lit(2020)))
-    assert rows_of(table.read()) == [(2020, 1)]
+def test_a_merge_can_clear_a_key(spark, warehouse):
+    table = warehouse.merge_table("sales", SCHEMA, MergeRule(["year"]))
+    table.merge(rows(spark, (2020, 1), (2021, 2), (2022, 3)))
+    table.merge(rows(spark, (2022, 4)), cleared=rows(spark, (2021, 0), (2022, 0)))
+    assert_same_rows(table.read(), [(2020, 1), (2022, 4)])
 
 
 def test_a_failed_merge_leaves_no_trace_and_a_replay_adds_nothing(spark, warehouse):
     table = warehouse.merge_table("sales", SCHEMA)
     table.merge(rows(spark, (2020, 1)), batch=0)
     with pytest.raises(PySparkException):
-        table.merge(rows(spark, (2020, 2)), lambda stored, more: failing(stored.union(more)), batch=1)
+        table.merge(failing(rows(spark, (2020, 2))), batch=1)
     reopened = warehouse.merge_table("sales", SCHEMA)
     assert rows_of(reopened.read()) == [(2020, 1)]
     for batch in (1, 1, 0):
@@ -103,6 +144,15 @@ def test_a_replayed_batch_takes_the_place_of_its_first_attempt(spark, warehouse)
     assert rows_of(log.read(before=1)) == [(2020, 1)]
 
 
+def test_a_partitioned_log_opens_only_the_partitions_asked_for(spark, warehouse):
+    log = warehouse.batch_log("sales", SCHEMA, F.col("year").cast("string"))
+    for batch in (0, 1, 1):
+        log.append(batch, rows(spark, (2020, batch), (2021, batch)))
+    beside = log.read(before=1, beside=rows(spark, (2021, 9), (2030, 9)))
+    assert rows_of(beside) == [(2021, 0)] and all("part=2021" in file for file in beside.inputFiles())
+    assert_same_rows(warehouse.table("sales"), [(2020, 0), (2021, 0), (2020, 1), (2021, 1)])
+
+
 def test_default_outputs_go_to_the_shared_folder(spark):
     folder = workspace.shared_folder(spark)
     assert folder == spark.conf.get("spark.checkpoint.dir", folder)

@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -51,7 +52,7 @@ def run_interrupted(spark, odd_dir, tmp_path, monkeypatch):
 
 
 def logged(spark, out_dir, name):
-    return spark.read.parquet(Warehouse(spark, out_dir).table_path(name)).drop("batch")
+    return Warehouse(spark, out_dir).table(name)
 
 
 @each_job
@@ -95,21 +96,44 @@ def test_each_export_content_is_loaded_once(spark, odd_dir, tmp_path, run_interr
     assert_same_rows(stored, [record for file in files.values() for record in file.loaded])
 
 
+def scored(rows, history):
+    modelled = plain.long_series(history)
+    for _, *key, day, units in rows:
+        if day and (series := modelled.get(tuple(key))):
+            status = "seen" if day <= series.train[-1][0] else "new"
+            yield *key, day, units, status, plain.fit(series.train, plain.GRID[0]).predict(day)
+        else:
+            yield *key, day, units, "no_model" if day else "no_month", None
+
+
 def test_later_figures_are_scored_with_the_stored_models(spark, odd_dir, tmp_path):
     data_dir, history = str(tmp_path / "in"), read_rows(odd_dir, "sales_history")
     later = [(1, make, "SUV", month(step), 10**6) for make in ("Sixteen", "Fifteen") for step in (-3, 6, 50)]
     deliver(data_dir, "sales_history", history)
     feeds.stream_model_scoring(spark, data_dir, tmp_path / "out")
     deliver(data_dir, "sales_history", later)
+    assert_same_rows(feeds.stream_model_scoring(spark, data_dir, tmp_path / "out"), scored(history + later, history))
 
-    modelled, expected = plain.long_series(history), []
-    for _, *key, day, units in history + later:
-        if day and (series := modelled.get(tuple(key))):
-            status = "seen" if day <= series.train[-1][0] else "new"
-            expected.append((*key, day, units, status, plain.fit(series.train, plain.GRID[0]).predict(day)))
-        else:
-            expected.append((*key, day, units, "no_model" if day else "no_month", None))
-    assert_same_rows(feeds.stream_model_scoring(spark, data_dir, tmp_path / "out"), expected)
+
+def test_scoring_across_batches_and_a_failure(odd_dir, run_interrupted):
+    rows = read_rows(odd_dir, "sales_history")
+    result = run_interrupted(feeds.stream_model_scoring, "sales_history")
+    assert_same_rows(result, scored(rows, history=rows[0::3] + rows[1::3]))
+
+
+def test_fifty_corrections_write_fifty_rows(spark, tmp_path):
+    def upserts(first, count):
+        numbers = range(first, first + count)
+        return [(n, datetime(2020, 3, 1), "upsert", f"Make {n % 3000}", "SUV", month(n % 60), n, None) for n in numbers]
+
+    stored = []
+    for feed in (upserts(1, 3000), upserts(3001, 50)):
+        deliver(tmp_path / "in", "sales_corrections", feed)
+        current = feeds.stream_latest_corrections(spark, tmp_path / "in", tmp_path / "out")
+        parts = (tmp_path / "out" / "tables" / "latest_corrections").rglob("*.parquet")
+        stored.append(sum(pq.read_metadata(part).num_rows for part in parts))
+    assert stored == [3000, 3050]
+    assert sorted(row.units_sold for row in current.collect()) == list(range(51, 3051))
 
 
 def test_an_alert_is_raised_withdrawn_and_raised_again(spark, tmp_path):
