@@ -18,12 +18,15 @@ _RANGES_PER_COPY = 1 << 14
 
 
 def append_columns(
-    rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Sequence]
+    rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Sequence], drop: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` derives from slices of ``source``, without a shuffle."""
+    """Add the columns of ``schema``, which ``compute`` derives from slices of ``source``, without a shuffle.
+
+    The other columns pass through, except those to ``drop``.
+    """
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
-    given = rows.select("*", source.alias("_source")).drop(*added.names)
+    given = rows.select("*", source.alias("_source")).drop(*added.names, *drop)
     numbered = given.toDF(*(f"_{at}" for at in range(len(given.columns))))
     result = StructType([*numbered.schema.fields[:-1], *added.fields])
 

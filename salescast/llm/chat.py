@@ -91,14 +91,14 @@ def format_conversations(
         whole_text().alias("text"),
     )
     parts = _with_parts(rows, turns_per_part).groupBy("conv_id", "part")
-    gathered = parts.agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("text"))
+    gathered = parts.agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
 
     def prepared(turn: Column) -> Column:
         escaped = (template.escape(turn[name]).alias(name) for name in ("role", "text"))
         return F.struct(*escaped, (turn["role"] == template.trained_role).alias("trained"))
 
     schema = "text string, loss_spans array<struct<start: long, end: long>>"
-    return append_columns(gathered, F.transform("text", prepared), schema, partial(_assemble, template))
+    return append_columns(gathered, F.transform("turns", prepared), schema, partial(_assemble, template), ["turns"])
 
 
 def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

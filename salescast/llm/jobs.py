@@ -14,7 +14,6 @@ from salescast.llm.pii import PATTERN_KINDS, find_personal_data
 from salescast.llm.quality import assess
 from salescast.llm.repeats import remove_repeats
 from salescast.llm.token_counts import count_tokens
-from salescast.sources.layout import use_all_cores
 from salescast.sources.tables import read_table
 from salescast.sources.workspace import new_folder
 
@@ -110,7 +109,7 @@ def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much goes when passages of 50 bytes from earlier documents are cut, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    return remove_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -138,4 +137,4 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")

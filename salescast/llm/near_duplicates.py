@@ -96,11 +96,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(sets: pa.Array) -> tuple[pa.Array, pa.Array]:
         return pc.list_value_length(sets), band_buckets(sets, bands, rows)
 
-    text = F.col("text")
-    sets = texts.select(
-        "doc_id", F.unhex(F.sha2(text, 224)).alias("digest"), similarity.hashed_shingles(text).alias("buckets")
-    )
-    return append_columns(sets, F.col("buckets"), "n_shingles long, buckets array<long>", sketch)
+    digested = texts.withColumn("digest", F.unhex(F.sha2("text", 224)))
+    sets = similarity.hashed_shingles(F.col("text"))
+    return append_columns(digested, sets, "n_shingles long, buckets array<long>", sketch, drop=["text"])
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,7 +74,7 @@ def write_archives(
     if files.list_names(spark, folder):
         raise SalescastError(f"{folder} already holds files; archives need a folder of their own.")
     folder = files.absolute(spark, folder)
-    file_system, location = _locate(folder)
+    file_system, location = files.arrow_location(folder)
     file_system.create_dir(location)
 
     payload = whole_text("html").cast("binary")
@@ -88,7 +87,7 @@ def write_archives(
     return materialize_as_table(marked.mapInArrow(partial(_write_file, folder, date), "path string, records long"))
 
 
-def read_archives(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, split_bytes: int = 128 << 20) -> DataFrame:
     """Read the ``*.warc.gz`` files at ``path``, each by as many tasks as it has ranges of ``split_bytes``.
 
     Returns per record ``path``, ``offset``, ``headers`` (a map with lower-case names), ``http_headers``
@@ -122,7 +121,7 @@ def _write_file(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> It
     first = next(pages, None)
     if first is None:
         return
-    file_system, location = _locate(folder)
+    file_system, location = files.arrow_location(folder)
     name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
     draft, written = files.join(location, f"_draft-{uuid.uuid4().hex}"), 0
     with file_system.open_output_stream(draft, compression=None, buffer_size=SLICE_BYTES) as archive:
@@ -175,7 +174,7 @@ def _read_ranges(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _owned_members(path: str, size: int, start: int, split_bytes: int) -> Iterator[tuple[int, _Member]]:
     """The records that start in one byte range, each with its offset."""
-    file_system, location = _locate(path)
+    file_system, location = files.arrow_location(path)
     stop = min(start + split_bytes, size)
     with io.BufferedReader(file_system.open_input_file(location), SLICE_BYTES) as archive:
         candidates = (at for at in _magic_positions(archive, start, stop) if _is_record_start(archive, at, size))
@@ -231,9 +230,3 @@ def _decode_member(archive: BinaryIO, start: int) -> _Member | None:
     if "warc-type" not in headers or not length.isdecimal() or rest[int(length) :] != _BLANK_LINE:
         return None
     return _Member(headers, rest[: int(length)], archive.tell() - len(inflater.unused_data))
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """pyarrow's file system and path for a URI as Hadoop writes it."""
-    scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri).groups("")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")

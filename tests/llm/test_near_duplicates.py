@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.llm import jobs, minhash, near_duplicates
+from salescast.llm import jobs, jobs_sql, minhash, near_duplicates
 from salescast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm import corpus, plain
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
 def families(seed):
@@ -82,5 +82,4 @@ def test_the_threshold_and_odd_rows_worked_by_hand(spark):
 
 
 def test_the_report_on_the_sample(spark, small_dir):
-    expected = plain.near_duplicate_groups(corpus.read_rows(small_dir), 2)
-    assert_same_rows(jobs.near_duplicate_report(spark, small_dir), expected)
+    assert_matches_sql(jobs.near_duplicate_report(spark, small_dir), jobs_sql.NEAR_DUPLICATE_GROUPS, small_dir)

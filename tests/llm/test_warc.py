@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from salescast.errors import MissingInputError, SalescastError
-from salescast.llm import jobs, warc
+from salescast.llm import jobs, jobs_sql, warc
 from tests.llm import corpus, plain
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "digest": pa.string()})
 
@@ -45,9 +45,7 @@ def test_pages_come_back_with_their_revisits(spark, tmp_path):
 
 
 def test_the_sample_pages_survive_the_round_trip(spark, small_dir):
-    pages = corpus.read_rows(small_dir, "pages", ["page_id", "html"])
-    result = jobs.archive_pages(spark, small_dir).select("page_id", "payload_digest")
-    assert_same_rows(result, [(page_id, plain.sha256(html)) for page_id, html in pages])
+    assert_matches_sql(jobs.archive_pages(spark, small_dir), jobs_sql.ARCHIVED_RECORDS, small_dir)
 
 
 @pytest.mark.parametrize("split_bytes", [9_001, 70_000, 1 << 24])
