@@ -6,12 +6,14 @@ the columns that they were given, extra ones included, and an empty table passes
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.llm import decontamination, near_duplicates, packing, pii, quality
 from salescast.llm.encoding import vocabulary_path
 from salescast.llm.jobs import END_OF_DOCUMENT, PACKING_VOCABULARY
-from salescast.sources.layout import use_all_cores
+from salescast.session import build_session
 from salescast.sources.tables import read_table
 from salescast.sources.warehouse import Warehouse
 
@@ -60,7 +62,15 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     or else in a new folder under ``spark.checkpoint.dir``.
     """
     warehouse = Warehouse(spark, out_dir)
-    docs = use_all_cores(read_table(spark, sf_dir, "documents"))
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = warehouse.save_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="folder for each stage's table")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.out_dir).groupBy("length").count().orderBy("length").show()
