@@ -45,10 +45,12 @@ def allocate(targets: DataFrame, deliveries: DataFrame, months: int = 12) -> Dat
     ranked = number_rows(quotas, [F.desc("remainder"), "dealer_id"], "place", TARGET)
     given = quotas.groupBy(*TARGET).agg(F.sum("whole").alias("given"))
     gets_extra = F.col("place") <= F.col("target_units") - F.col("given")
-    allocated = lookup_join(ranked, given, TARGET).withColumn("allocated_units", F.col("whole") + gets_extra.cast("int"))
+    units = F.col("whole") + gets_extra.cast("int")
+    allocated = lookup_join(ranked, given, TARGET).withColumn("allocated_units", units)
 
     unclaimed = targets.join(totals, list(TARGET), "left_anti").withColumn("allocated_units", F.col("target_units"))
-    return union_all(allocated, unclaimed).select(*TARGET, "dealer_id", "target_units", "dealer_units", "allocated_units")
+    every_row = union_all(allocated, unclaimed)
+    return every_row.select(*TARGET, "dealer_id", "target_units", "dealer_units", "allocated_units")
 
 
 def _claims(targets: DataFrame, deliveries: DataFrame, months: int) -> DataFrame:
@@ -57,7 +59,8 @@ def _claims(targets: DataFrame, deliveries: DataFrame, months: int) -> DataFrame
     once = usable_deliveries(deliveries, keys).select("delivery_id", *keys, "year_month", "units_sold").distinct()
     monthly = F.collect_list(F.struct("month_no", "units_sold")).alias("delivered")
     dealers = monthly_totals(once, keys).groupBy(*keys).agg(monthly)
-    wanted = targets.groupBy(*SERIES).agg(F.collect_list(F.struct("run_date", "year_month", "target_units")).alias("all"))
+    listed = F.collect_list(F.struct("run_date", "year_month", "target_units"))
+    wanted = targets.groupBy(*SERIES).agg(listed.alias("all"))
 
     def add_if_recent(total: Column, month: Column) -> Column:
         is_recent = (month_number("year_month") - month["month_no"]).between(1, months)

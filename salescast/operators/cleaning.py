@@ -59,7 +59,8 @@ def source_figures(raw: DataFrame, *extras: Column) -> DataFrame:
 
 def finish_figures(largest: DataFrame) -> DataFrame:
     """Keep the deduplicated rows with a positive count, and give them their ``year_month`` and ``units_sold``."""
-    return keep_positive(largest).withColumn("year_month", parse_month("period")).withColumnRenamed("units", "units_sold")
+    dated = keep_positive(largest).withColumn("year_month", parse_month("period"))
+    return dated.withColumnRenamed("units", "units_sold")
 
 
 def standardize(raw: DataFrame) -> DataFrame:

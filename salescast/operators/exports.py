@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.columns import RAW_COLUMNS
-from salescast.functions.csv_text import by_separator, likely_separator, lower_names, split_fields, split_records, unquote
+from salescast.functions.csv_text import (
+    by_separator,
+    likely_separator,
+    lower_names,
+    split_fields,
+    split_records,
+    unquote,
+)
 from salescast.functions.parsing import null_if_token
 from salescast.operators.joins import lookup_join
 from salescast.sources.workspace import materialize

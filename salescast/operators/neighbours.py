@@ -77,7 +77,7 @@ def _shapes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _rotated(shapes: DataFrame) -> DataFrame:
-    """Add ``point``, the shape along the principal axes. Seasons vary mostly along a few, so cuts there part them well."""
+    """Add ``point``, the shape along the principal axes. Seasons vary mostly along a few, so cuts there part well."""
     vectors = materialize(shapes.withColumn("vector", array_to_vector(F.col("shape"))))
     if len(vectors.take(2)) < 2:
         return shapes.withColumn("point", F.col("shape"))
@@ -129,7 +129,8 @@ def _other_cells_in_reach(balls: DataFrame, levels: Sequence[DataFrame]) -> Data
     onward = F.explode(F.when(F.col("axis").isNull(), F.array("cell")).otherwise(children))
     probes = balls.withColumn("cell", F.lit(""))
     for cells in levels:
-        probes = lookup_join(probes, cells, ["cell"], "left").where(is_in_reach).select(*balls.columns, onward.alias("cell"))
+        in_reach = lookup_join(probes, cells, ["cell"], "left").where(is_in_reach)
+        probes = in_reach.select(*balls.columns, onward.alias("cell"))
     return probes.where(F.col("cell") != F.col("home")).select("cell", "shape", "to_beat")
 
 

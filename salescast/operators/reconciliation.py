@@ -27,7 +27,7 @@ def base_forecasts(df: DataFrame, horizon: int = 12) -> DataFrame:
     latest = F.lit(months.agg(F.max("month_no")).first()[0]).cast("int")
     # Models need keys that are not null, so until the end the keys left out are empty.
     levels = [
-        F.struct(F.lit(scope).alias("scope"), *((F.col(key) if key in kept else F.lit("")).alias(key) for key in SERIES))
+        F.struct(F.lit(scope).alias("scope"), *(key if key in kept else F.lit("").alias(key) for key in SERIES))
         for scope, kept in _SCOPES.items()
     ]
     nodes = materialize(
@@ -93,7 +93,7 @@ def reconcile(forecasts: DataFrame) -> DataFrame:
     shares = makes.select("make", "year_month", ((F.col("reconciled_units") - below) / spread).alias("make_pull"))
     series = lookup_join(forecasts.where(scope == "series"), shares, ["make", "year_month"])
     return union_all(
-        series.withColumn("series_count", F.lit(1)).withColumn("reconciled_units", base + variance * F.col("make_pull")),
+        series.withColumns({"series_count": F.lit(1), "reconciled_units": base + variance * F.col("make_pull")}),
         makes,
         market.withColumn("reconciled_units", blended),
     ).select(*NODE, "year_month", "series_count", "base_units", "reconciled_units")

@@ -145,12 +145,15 @@ class ForecastRun:
         save_clean(self.warehouse, *map(self.warehouse.table, INPUT_COLUMNS))
 
     def _features(self) -> None:
-        export_features(self.warehouse, add_time_features(self.warehouse.table("clean_sales"), origin="table"), "features")
+        features = add_time_features(self.warehouse.table("clean_sales"), origin="table")
+        export_features(self.warehouse, features, save_as="features")
 
     def _groups(self) -> None:
         warehouse = self.warehouse
         groups = longest_series(series_summary(warehouse.table("features")))
-        run_together(warehouse.spark, lambda: warehouse.save_table(groups, "groups"), lambda: export_groups(warehouse, groups))
+        run_together(
+            warehouse.spark, lambda: warehouse.save_table(groups, "groups"), lambda: export_groups(warehouse, groups)
+        )
 
     def _train(self) -> None:
         save_backtest(self.warehouse, self.warehouse.table("features"))

@@ -151,7 +151,8 @@ def load_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None
 
     warehouse = Warehouse(spark, out_dir)
     warehouse.save_table(checked.where(is_loaded).select("file", *RAW_COLUMNS), "csv_rows")
-    return warehouse.save_table(faults.select("file", "record_no", "reason", "field_count", "record_text"), "csv_quarantine")
+    quarantine = faults.select("file", "record_no", "reason", "field_count", "record_text")
+    return warehouse.save_table(quarantine, "csv_quarantine")
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

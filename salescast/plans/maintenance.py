@@ -63,7 +63,8 @@ def upsert_clean_into_history(spark: SparkSession, data_dir: str, out_dir: str |
     Returns all its rows, with an ``origin`` of kept, replaced or inserted.
     """
     warehouse = Warehouse(spark, out_dir)
-    table = warehouse.merge_table("merged_history", f"{FIGURE_DDL}, units_sold bigint, origin string", MergeRule(FIGURE))
+    schema = f"{FIGURE_DDL}, units_sold bigint, origin string"
+    table = warehouse.merge_table("merged_history", schema, MergeRule(FIGURE))
     table.merge(_history(spark, data_dir).withColumn("origin", F.lit("kept")), _INITIAL)
     clean = dated(clean_figures(*read_inputs(spark, data_dir).values())).select(*FIGURE, "units_sold")
     table.merge(corrections.with_origin(clean, table.read()))

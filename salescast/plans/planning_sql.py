@@ -3,7 +3,8 @@
 from salescast.plans.cleaning_sql import CLEAN_FIGURES
 
 _DELIVERIES = """
-SELECT DISTINCT delivery_id, dealer_id, make, body_type, date_trunc('month', delivered_at)::DATE AS year_month, units_sold
+SELECT DISTINCT delivery_id, dealer_id, make, body_type, units_sold,
+       date_trunc('month', delivered_at)::DATE AS year_month
 FROM dealer_deliveries
 WHERE make IS NOT NULL AND body_type IS NOT NULL AND delivered_at IS NOT NULL AND units_sold IS NOT NULL
 """

@@ -41,7 +41,7 @@ class CsvSplits:
         self._has_breaks, self._records_cross_splits, self._headers_break = anywhere.first()
 
     def files(self) -> DataFrame:
-        """Per file that has any bytes its ``header`` names, null if it has none, and whether it ``ends_inside`` quotes."""
+        """Per file with any lines its ``header`` names, null if it has none, and whether it ``ends_inside`` quotes."""
         files = self._splits.where(F.col("place") == 1).select("file", "separator", "first_line", "ends_inside")
         if self._headers_break:
             headers = self._records(self._splits.where(F.col("header_breaks") & ~F.col("ends_inside")), ())
@@ -109,7 +109,8 @@ class CsvSplits:
         # From the last line that settles the state on, every line that would open quoting flips it.
         flips = F.size(F.filter(effect["opening_lines"], lambda at: at >= F.coalesce(effect["settled_at"], F.lit(0))))
         total = F.sum(flips).over(so_far)
-        void = F.coalesce(F.max(F.when(effect["settled_at"].isNotNull(), F.col("total") - flips)).over(so_far), F.lit(0))
+        before_settling = F.when(effect["settled_at"].isNotNull(), F.col("total") - flips)
+        void = F.coalesce(F.max(before_settling).over(so_far), F.lit(0))
         states = {
             "starts_inside": F.lag("stops_inside", 1, False).over(in_order),
             "ends_inside": F.last("stops_inside").over(whole_file),
@@ -219,7 +220,8 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _joined(lines: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
     """The records of some lines, and the line at which the last one starts."""
     from_outside, from_inside, continues, split = (
-        column.to_numpy(zero_copy_only=False) for column in (*lines["ends"].flatten(), lines["continues"], lines["split"])
+        column.to_numpy(zero_copy_only=False)
+        for column in (*lines["ends"].flatten(), lines["continues"], lines["split"])
     )
     is_first = np.append(True, split[1:] != split[:-1])
     flips = np.where(continues, from_inside, from_outside)

@@ -27,7 +27,8 @@ def stream_export_files(
     """
     warehouse = Warehouse(spark, out_dir)
     source = "digest string, file_id bigint"
-    arrivals = warehouse.batch_log("export_arrivals", f"{source}, received_at timestamp_ntz", F.left("digest", F.lit(1)))
+    first_digit = F.substring("digest", 1, 1)
+    arrivals = warehouse.batch_log("export_arrivals", f"{source}, received_at timestamp_ntz", partition=first_digit)
     rows = warehouse.batch_log(
         "export_rows", f"{source}, record_no bigint, " + ", ".join(f"{name} string" for name in RAW_COLUMNS)
     )

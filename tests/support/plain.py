@@ -192,13 +192,18 @@ def check_csv(content):
 
     (_, header), *records = [record for record in records if record[0]] or [("", fields)]
     header = [name.lower() for name in header]
-    refusals = {"empty_file": not first_line, "missing_columns": set(NEEDED) - set(header), "unclosed_quote": state == "quoted"}
+    refusals = {
+        "empty_file": not first_line,
+        "missing_columns": set(NEEDED) - set(header),
+        "unclosed_quote": state == "quoted",
+    }
     if any(refusals.values()):
         return [], [(None, next(filter(refusals.get, refusals)), None, None)]
     loaded, faults = [], []
     for number, (record, fields) in enumerate(records, 1):
         if len(fields) != len(header):
-            faults.append((number, "surplus_fields" if len(fields) > len(header) else "missing_fields", len(fields), record))
+            reason = "surplus_fields" if len(fields) > len(header) else "missing_fields"
+            faults.append((number, reason, len(fields), record))
         if len(fields) <= len(header):
             cells = {name: value for name, value in zip(header, fields) if value not in NO_VALUE}
             loaded.append(tuple(map(cells.get, NEEDED)))

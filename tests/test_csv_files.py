@@ -47,8 +47,8 @@ def test_a_given_encoding_and_separator_are_used(spark, tmp_path):
     ("content", "error", "complaint"),
     [
         ("units,make\n2,Beta\n", MalformedInputError, "bad one.csv have different headers"),
-        ('make,units\nA,1\n"B,2\n' + "C,3\n" * 1000, MalformedInputError, "bad one.csv has a quote that is never closed"),
-        ("make,units\nA,1,250\n", PySparkException, "bad one.csv has a record with more fields than its header: A,1,250"),
+        ('make,units\nA,1\n"B,2\n' + "C,3\n" * 1000, MalformedInputError, "bad one.csv has a quote that is never"),
+        ("make,units\nA,1,250\n", PySparkException, "bad one.csv has a record with more fields .*: A,1,250"),
     ],
     ids=["other header", "unclosed quote", "surplus field"],
 )
@@ -66,7 +66,11 @@ def test_blank_and_repeated_headers_are_named_by_position(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("field", "make"),
-    [('"Alpha, Ltd"', "Alpha, Ltd"), ('5" Wheel', '5" Wheel'), ('"One\nor, two\r\n\nlines"', "One\nor, two\r\n\nlines")],
+    [
+        ('"Alpha, Ltd"', "Alpha, Ltd"),
+        ('5" Wheel', '5" Wheel'),
+        ('"One\nor, two\r\n\nlines"', "One\nor, two\r\n\nlines"),
+    ],
     ids=["quoted separator", "stray quote", "quoted line breaks"],
 )
 def test_a_large_file_is_split_over_tasks(spark, tmp_path, settings, field, make):
@@ -97,7 +101,7 @@ def test_every_record_of_a_folder_is_loaded_or_reported(spark, odd_dir, tmp_path
     folder.mkdir()
     for number, content in enumerate(contents):
         (folder / f"export {number}+.csv").write_bytes(content)
-    checked = {f"file:{folder}/export {number}+.csv": plain.check_csv(content) for number, content in enumerate(contents)}
+    checked = {f"file:{file}": plain.check_csv(file.read_bytes()) for file in folder.iterdir()}
 
     with settings({**changed, "spark.sql.files.openCostInBytes": "0"}):
         faults = load_csv_folder(spark, str(folder), tmp_path / "out")
@@ -111,7 +115,8 @@ def test_strict_loading_accepts_short_records_only(spark, tmp_path, capsys):
     folder, out_dir = tmp_path / "in", tmp_path / "out"
     folder.mkdir()
     (folder / "short.csv").write_text(f"{HEADER}\nA,SUV\n")
-    assert rows_of(load_csv_folder(spark, str(folder), out_dir, strict=True).drop("file")) == [(1, "missing_fields", 2, "A,SUV")]
+    faults = load_csv_folder(spark, str(folder), out_dir, strict=True)
+    assert rows_of(faults.drop("file")) == [(1, "missing_fields", 2, "A,SUV")]
     (folder / "long.csv").write_text(f"{HEADER}\nB,SUV,2023-01,1,250\n")
     assert cli.main(["load", str(folder), str(out_dir), "--strict"]) == 1
     assert "long.csv cannot be loaded whole: surplus_fields" in capsys.readouterr().err

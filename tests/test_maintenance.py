@@ -107,7 +107,8 @@ def test_retraining_remembers_earlier_corrections_and_repeats_no_work(spark, tmp
 def test_sql_names_clean_model_merge_and_stream_tables(spark, tmp_path):
     sold = [("A", "SUV", f"{month(step):%Y-%m}", "3", None, None, None, datetime(2020, 1, 1)) for step in range(16)]
     invalid = (9, datetime(2020, 1, 1), "other", "A", "SUV", month(0), 1, None)
-    data_dir = write_tables(tmp_path / "in", raw_sales=sold, sales_history=HISTORY, sales_corrections=[*SEPTEMBER, invalid])
+    feed = [*SEPTEMBER, invalid]
+    data_dir = write_tables(tmp_path / "in", raw_sales=sold, sales_history=HISTORY, sales_corrections=feed)
     maintenance.apply_sales_corrections(spark, data_dir, tmp_path / "out")
     feeds.stream_latest_corrections(spark, data_dir, tmp_path / "out")
     tables = ("clean_sales", "predictions", "corrected_history", "latest_corrections", "invalid_corrections")

@@ -49,7 +49,8 @@ def test_suggestions_among_many_names_that_look_alike(spark, tmp_path):
 def test_a_very_long_name_is_matched_whole(spark, tmp_path):
     name = "ab" * 25_000
     data_dir = write_tables(tmp_path, raw_sales=raw_rows([name + "c", name + "cc"]), make_translations=[(name, "Long")])
-    assert_same_rows(names.suggest_translations(spark, data_dir).select("suggested_make", "distance"), [("Long", 1), (None, None)])
+    suggested = names.suggest_translations(spark, data_dir).select("suggested_make", "distance")
+    assert_same_rows(suggested, [("Long", 1), (None, None)])
 
 
 def test_long_chains_large_loops_and_hubs(spark, tmp_path):

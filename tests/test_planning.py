@@ -44,14 +44,14 @@ def test_each_node_is_forecast_from_its_own_sums(spark):
 def test_reconciling_equals_weighted_least_squares(spark, as_if_large):
     series = [(make, f"Type {number}") for make, types in zip("ABCD", (1, 2, 5, 3)) for number in range(types)]
     nodes = [*(("series", *key) for key in series), *(("make", make, None) for make in "ABCD"), ("market", None, None)]
-    covers = np.array([[make in (None, key[0]) and body in (None, key[1]) for key in series] for _, make, body in nodes])
+    covers = np.array([[make in (None, m) and body in (None, b) for m, b in series] for _, make, body in nodes])
     draw, given, expected = np.random.default_rng(0), [], []
     for step, base in enumerate([draw.normal(40, 60, len(nodes)), covers @ draw.uniform(0, 9, len(series))]):
         weights = np.maximum(base, 1) ** -0.5
         best = covers @ np.linalg.lstsq(covers * weights[:, None], base * weights)[0]
         given += [(*node, month(step), value) for node, value in zip(nodes, base.tolist())]
         expected += [(*node, month(step), *rest) for node, *rest in zip(nodes, covers.sum(1).tolist(), base, best)]
-    forecasts = spark.createDataFrame(given, "scope string, make string, body_type string, year_month date, base_units double")
+    forecasts = spark.createDataFrame(given, ["scope", "make", "body_type", "year_month", "base_units"])
     assert_same_rows(reconcile(forecasts), expected)
 
 

@@ -83,7 +83,7 @@ def test_each_lookup_has_few_row_groups_to_open(spark, warehouse, monkeypatch, n
             groups.append({**ranges, month: {"min": folder, "max": folder}, "rows": group["num_rows"]})
 
     def rows_opened(**wanted):
-        hit = (g for g in groups if all(g[column]["min"] <= value <= g[column]["max"] for column, value in wanted.items()))
+        hit = (g for g in groups if all(g[key]["min"] <= value <= g[key]["max"] for key, value in wanted.items()))
         return sum(group["rows"] for group in hit)
 
     assert rows_opened(**{month: "2018-03-01"}) == 4_000
@@ -97,7 +97,10 @@ def test_each_lookup_has_few_row_groups_to_open(spark, warehouse, monkeypatch, n
         (MergeRule(), [(2020, 1), (2021, 5), (2021, 5), (None, 3), (2021, 4), (2021, 2), (2020, 7)]),
         (MergeRule(["year"]), [(2020, 7), (None, 3), (2021, 4), (2021, 2)]),
         (MergeRule(["year"], greatest=["-units"]), [(2020, 1), (2021, 2), (None, 3)]),
-        (MergeRule(["year"], summed=["units"], derived={"odd": "units % 2"}), [(2020, 8, 0), (2021, 16, 0), (None, 3, 1)]),
+        (
+            MergeRule(["year"], summed=["units"], derived={"odd": "units % 2"}),
+            [(2020, 8, 0), (2021, 16, 0), (None, 3, 1)],
+        ),
     ],
     ids=["append", "replace", "greatest", "sum"],
 )
