@@ -108,7 +108,7 @@ def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much goes when passages of 50 bytes from earlier documents are cut, and a digest of the rest."""
+    """Per document, how much goes when 50-byte passages of earlier documents are cut, and a digest of the rest."""
     return remove_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
@@ -132,7 +132,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"])), ",").alias("spans"),
+        F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["start"], s["end"])), ",").alias("spans"),
     )
 
 

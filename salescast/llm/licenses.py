@@ -51,7 +51,8 @@ def scan_licenses(
 
     description = F.inline(F.array(bind(words_of(ascii_lower(whole_text()), BARE_WORD), describe)))
     # The texts are read once. All later steps read this table, which holds only words of the templates.
-    scanned = materialize_as_table(docs.select("doc_id", description).withColumn("row", F.monotonically_increasing_id()))
+    described = docs.select("doc_id", description)
+    scanned = materialize_as_table(described.withColumn("row", F.monotonically_increasing_id()))
 
     pairs = containment_join(scanned.select("row", F.inline("blocks")), templates, min_percent)
     closest = pairs.groupBy("row", "first_word", "family").agg(

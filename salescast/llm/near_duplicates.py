@@ -87,7 +87,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id, and of repeated rows one."""
     later = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return with_columns_kept(docs, lambda rows: rows.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]))
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return rows.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+
+    return with_columns_kept(docs, firsts)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,7 +196,8 @@ def _prefix_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
         smaller.join(larger, ["shingle", "in_main"])
         .where((F.col("group") != other["group"]) & (size <= other["size"]))
         .where(similarity.is_enough(F.least(left, other["left"]), size, other["size"]))
-        .select(F.greatest("doc_id", other["doc_id"]).alias("doc_id"), F.least("doc_id", other["doc_id"]).alias("other"))
+        .select(F.greatest("doc_id", other["doc_id"]), F.least("doc_id", other["doc_id"]))
+        .toDF("doc_id", "other")
         .distinct()
     )
 

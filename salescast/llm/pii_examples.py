@@ -74,7 +74,8 @@ def _fill(form: str, random: Random) -> str:
 def _make(name: str, random: Random) -> str:
     match name:
         case "word" | "Word" | "WORD":
-            word = "".join(random.choice("bdfgklmnprstvz") + random.choice("aeiou") for _ in range(random.randint(1, 4)))
+            syllables = range(random.randint(1, 4))
+            word = "".join(random.choice("bdfgklmnprstvz") + random.choice("aeiou") for _ in syllables)
             return {"word": word, "Word": word.capitalize(), "WORD": word.upper()}[name]
         case "user":
             return _fill("<{word}|{Word}><||.{word}|_{word}|-{word}|##|.##>", random)

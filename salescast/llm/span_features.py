@@ -72,7 +72,8 @@ class TokenizedLines:
             block = starts[first : first + _STARTS_PER_BLOCK, None]
             ends = block + np.arange(1, MAX_TOKENS + 1)
             lasts = np.minimum(ends, reach[block]) - 1
-            rows, columns = np.nonzero((ends <= reach[block]) & (self._anchors_before[lasts + 1] > self._anchors_before[block]))
+            has_anchor = self._anchors_before[lasts + 1] > self._anchors_before[block]
+            rows, columns = np.nonzero((ends <= reach[block]) & has_anchor)
             slots = [
                 np.broadcast_to(_hash(number, *feature), ends.shape)[rows, columns] % np.uint64(FEATURE_SLOTS)
                 for number, feature in enumerate(self._features(block, lasts))

@@ -14,7 +14,8 @@ PIECES = ["<|", "|>", "</s>", "<s>", "[INST]", "[/INST]", "\\", "\n", "<", "|",
 
 def audit(conv_id, turns):
     trained = "".join(text for role, text in turns if role == "assistant")
-    return conv_id, len(turns), plain.sha256("".join(f"{r}\n{t}\n" for r, t in turns)), len(trained), plain.sha256(trained)
+    whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+    return conv_id, len(turns), plain.sha256(whole), len(trained), plain.sha256(trained)
 
 
 def test_a_conversation_worked_by_hand(spark):
@@ -43,7 +44,8 @@ def test_control_strings_cannot_forge_a_turn(spark):
 
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     turns = [(None, "user", "last"), (0, "user", "b"), (0, "user", "a"), (1, None, None), (0, "user", "a")]
-    rows = spark.createDataFrame([(conv_id, *turn, "clash") for conv_id in (1, None) for turn in turns], f"{SCHEMA}, part string")
+    values = [(conv_id, *turn, "clash") for conv_id in (1, None) for turn in turns]
+    rows = spark.createDataFrame(values, f"{SCHEMA}, part string")
     expected = [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
     for turns_per_part in (2, 256):
         result = audit_formatted(format_conversations(rows, turns_per_part=turns_per_part))
@@ -52,7 +54,8 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
 
 def test_a_very_long_conversation_is_built_in_bounded_parts(spark, as_if_large):
     turns = [("assistant" if number % 2 else "user", f"turn {number}") for number in range(2_000)]
-    formatted = format_conversations(spark.createDataFrame([(5, 7 * at, *turn) for at, turn in enumerate(turns)], SCHEMA))
+    rows = spark.createDataFrame([(5, 7 * at, *turn) for at, turn in enumerate(turns)], SCHEMA)
+    formatted = format_conversations(rows)
     parts = sorted(formatted.collect())
     assert [part.text.count("</s>") for part in parts] == [256] * 7 + [208]
     assert_same_rows(audit_formatted(formatted), [(*audit(5, turns), sum(len(part.text) for part in parts))])

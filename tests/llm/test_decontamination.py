@@ -15,12 +15,14 @@ ITEMS = "item_id long, text string"
 @pytest.mark.parametrize("automaton_bytes", [40, 4 << 20])
 def test_spans_point_into_the_original_text(spark, automaton_bytes):
     benchmark = spark.createDataFrame(
-        [("q1", "Which café is the oldest in town?", "Zoë's"), ("q2", "two plus two", None)], "item_id string, question string, answer string"
+        [("q1", "Which café is the oldest in town?", "Zoë's"), ("q2", "two plus two", None)],
+        "item_id string, question string, answer string",
     )
     text = "😀 Quiz:  WHICH café -- is the\noldest, in Rome? Zoë’s or Zoë's? Two plus two!"
     docs = corpus.documents(spark, [(1, text), (2, "two plus"), (3, "two"), (4, "network plus twofold")])
     first, *others = sorted(find_contamination(docs, benchmark, ["question", "answer"], 4, automaton_bytes).collect())
-    assert [text[start:end] for start, end in first.spans] == ["WHICH café -- is the\noldest, in", "Zoë's? Two plus two"]
+    passages = [text[start:end] for start, end in first.spans]
+    assert passages == ["WHICH café -- is the\noldest, in", "Zoë's? Two plus two"]
     assert (first.n_words, first.n_hit, first.item_ids) == (16, 11, ["q1", "q2"])
     assert [(row.n_hit, row.spans, row.item_ids) for row in others] == [(0, [], [])] * 3
 
@@ -36,7 +38,8 @@ def test_hits_equal_the_plain_version(spark, automaton_bytes):
     items += [(3, items[4][1]), items[5], (None, "an item without id")]
     rows = corpus.numbered([*(babble(words) for words in range(200)), *corpus.ODD_TEXTS, babble(100_000)])
     rows += [(None, "AN item, without id"), rows[150]]
-    found = find_contamination(corpus.documents(spark, rows), spark.createDataFrame(items, ITEMS), automaton_bytes=automaton_bytes)
+    benchmark = spark.createDataFrame(items, ITEMS)
+    found = find_contamination(corpus.documents(spark, rows), benchmark, automaton_bytes=automaton_bytes)
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), plain.contamination(rows, items))
 
 
@@ -46,7 +49,8 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 
 def test_the_report_on_the_sample(spark, small_dir):
-    found = plain.contamination(corpus.read_rows(small_dir), corpus.read_rows(small_dir, "benchmark", ["item_id", "text"]))
+    benchmark = corpus.read_rows(small_dir, "benchmark", ["item_id", "text"])
+    found = plain.contamination(corpus.read_rows(small_dir), benchmark)
     expected = [(id, words, hit, len(items), plain.sha256(",".join(items)), hit > 0) for id, words, hit, items in found]
     assert any(row[-1] for row in expected)
     assert_same_rows(jobs.contamination_report(spark, small_dir).drop("spans"), expected)

@@ -32,7 +32,11 @@ def test_the_join_equals_comparing_all_pairs(spark, min_percent):
 
 
 def test_every_notice_is_found_wherever_it_starts_and_however_it_is_wrapped(spark):
-    texts = [(t.label, "word " * shift + t.text.upper().replace(" ", "\n * ") + " more" * 40) for t in TEMPLATES for shift in range(0, 70, 3)]
+    texts = [
+        (template.label, "word " * shift + template.text.upper().replace(" ", "\n * ") + " more" * 40)
+        for template in TEMPLATES
+        for shift in range(0, 70, 3)
+    ]
     found = scan_licenses(corpus.documents(spark, corpus.numbered(text for _, text in texts))).collect()
     assert {row.doc_id: {match.label for match in row.matches} for row in found} == {
         number: {label} for number, (label, _) in enumerate(texts)
@@ -40,7 +44,10 @@ def test_every_notice_is_found_wherever_it_starts_and_however_it_is_wrapped(spar
 
 
 def test_labels_and_scores_worked_by_hand(spark, tmp_path):
-    reworded = "Redistribution and use in source and binary forms, with or without changes, are permitted provided that the following conditions are met"
+    reworded = (
+        "Redistribution and use in source and binary forms, with or without changes, are permitted "
+        "provided that the following conditions are met"
+    )
     texts = [
         "Shared under the MIT license, and again UNDER THE MIT LICENSE. Also CC-BY-NC",
         reworded,
@@ -55,12 +62,13 @@ def test_labels_and_scores_worked_by_hand(spark, tmp_path):
         (3, 4, 0, None, None, "", "", 0.0),
         (4, 0, 0, None, None, "", "", 0.0),
     ]
-    assert_same_rows(jobs.license_report(spark, corpus.write_table(tmp_path, "documents", corpus.numbered(texts))), expected)
+    data_dir = corpus.write_table(tmp_path, "documents", corpus.numbered(texts))
+    assert_same_rows(jobs.license_report(spark, data_dir), expected)
 
 
 def test_phrase_places_equal_a_plain_search(spark, small_dir, tmp_path):
     added = enumerate([*corpus.ODD_TEXTS, corpus.prose(1, 100_000) + " Apache License, Version 2.0"], 10_000)
-    rows = [*corpus.read_rows(small_dir), *added, (None, "cc by nc"), (-1, "cc by nc cc by nc"), (-1, "cc by nc cc by nc")]
+    rows = [*corpus.read_rows(small_dir), *added, (None, "cc by nc"), *[(-1, "cc by nc cc by nc")] * 2]
 
     def expected(doc_id, text):
         words = plain.bare_words(text)

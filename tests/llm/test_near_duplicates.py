@@ -43,7 +43,8 @@ def test_links_that_the_stars_miss_are_found(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "_star_edges", no_edges)
     rows = families(7)
-    assert_same_rows(near_duplicate_groups(corpus.documents(spark, rows), Similarity(2)), plain.near_duplicate_groups(rows, 2))
+    result = near_duplicate_groups(corpus.documents(spark, rows), Similarity(2))
+    assert_same_rows(result, plain.near_duplicate_groups(rows, 2))
 
 
 def test_crowds_cost_a_few_comparisons_per_document(spark, monkeypatch, as_if_large):
@@ -58,7 +59,8 @@ def test_crowds_cost_a_few_comparisons_per_document(spark, monkeypatch, as_if_la
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
     groups = near_duplicate_groups(corpus.documents(spark, corpus.numbered(texts)), Similarity(2))
-    assert [row.component_id for row in sorted(groups.collect())] == [0] * 1_000 + [1_000] * 1_000 + list(range(2_000, 3_000))
+    expected = [0] * 1_000 + [1_000] * 1_000 + list(range(2_000, 3_000))
+    assert [row.component_id for row in sorted(groups.collect())] == expected
     assert sum(compared) < 5 * len(texts)
 
 
@@ -75,7 +77,8 @@ def test_the_threshold_and_odd_rows_worked_by_hand(spark):
         (8, "same row twice"),
         (None, "a b c d e"),
     ]
-    expected = [(1, 4, 1), (2, 5, 1), (3, 4, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6), (7, 0, 7), (8, 2, 8), (8, 2, 8), (None, 4, None)]
+    expected = [(1, 4, 1), (2, 5, 1), (3, 4, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6), (7, 0, 7)]
+    expected += [(8, 2, 8), (8, 2, 8), (None, 4, None)]
     docs = corpus.documents(spark, rows)
     assert_same_rows(near_duplicate_groups(docs, Similarity(2)), [(*row, row[0] == row[2]) for row in expected])
     assert_same_rows(drop_near_duplicates(docs, Similarity(2)), {row for row in rows if row[0] not in (2, 5)})

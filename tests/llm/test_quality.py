@@ -21,7 +21,8 @@ def test_each_rule_removes_its_lines_and_leaves_prose(spark):
         "BUY!! NOW!! CHEAP!!": (0, 0, 1),
         "one### two$$$ three.": (0, 0, 1),
     }
-    prose = ['They said "stop."', "A sentence. And a fragment", "If x > y then the first branch runs to its end.", "Really!!", "文です。", "", " "]
+    prose = ['They said "stop."', "A sentence. And a fragment", "If x > y then the first branch runs to its end."]
+    prose += ["Really!!", "文です。", "", " "]
     lines = [*faults, *prose]
     result = quality.assess(corpus.documents(spark, corpus.numbered(f"{body}\n{line}\nEnd." for line in lines)))
     expected = [(f"{body}\nEnd.", *counts, len(line), True) for line, counts in faults.items()]

@@ -57,7 +57,8 @@ def test_cases_worked_by_hand(spark):
 
 
 @pytest.mark.parametrize(
-    "options", [{}, {"chunk_bytes": 30_000, "hot_anchor_uses": 3}, {"min_bytes": 13, "hot_anchor_uses": 1}, {"min_bytes": 1}]
+    "options",
+    [{}, {"chunk_bytes": 30_000, "hot_anchor_uses": 3}, {"min_bytes": 13, "hot_anchor_uses": 1}, {"min_bytes": 1}],
 )
 def test_any_layout_equals_the_plain_version(spark, options):
     draw, passages = random.Random(0), [corpus.prose(seed, 60) for seed in range(6)]
@@ -67,7 +68,8 @@ def test_any_layout_equals_the_plain_version(spark, options):
         return passage[start : start + draw.randrange(30, 120)]
 
     texts = ["".join(draw.choice([quoted(), corpus.prose(draw.random(), 9)]) for _ in range(5)) for _ in range(200)]
-    texts += [*corpus.ODD_TEXTS * 2, *[passages[0]] * 100, "ab" * 100_000, "ba" * 40, corpus.prose(7, 30_000), corpus.prose(7, 20_000)]
+    texts += [*corpus.ODD_TEXTS * 2, *[passages[0]] * 100, "ab" * 100_000, "ba" * 40]
+    texts += [corpus.prose(7, 30_000), corpus.prose(7, 20_000)]
     rows = list(zip(draw.sample(range(-1_000, 1_000), len(texts)), texts))
     rows += [(None, passages[1]), (None, corpus.prose(8)), (None, corpus.prose(8)), *[(2_000, corpus.prose(9))] * 2]
     assert_same_rows(removed(spark, rows, **options), plain.without_repeats(rows, options.get("min_bytes", 50)))

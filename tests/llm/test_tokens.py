@@ -50,7 +50,7 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_every_cut_after_a_short_character_is_safe(name):
-    texts = [f"ab{chr(code)}{mark} c" for code in range(0x800) for mark in " \n,."]
+    texts = [f"a b{chr(code)}{mark} c" for code in range(0x800) for mark in " \n,."]
     ids, _ = encoder(name).encode(pa.array(texts))
     assert ids.tolist() == [id for text in texts for id in whole_ids(name, text)]
 
@@ -89,8 +89,10 @@ def test_counts_equal_the_library_on_odd_rows(spark):
 
 
 def test_the_count_report_on_the_sample(spark, small_dir):
-    sizes = [(id, len(text.encode()), len(whole_ids(jobs.COUNTING_VOCABULARY, text))) for id, text in corpus.read_rows(small_dir)]
-    assert_same_rows(jobs.token_count_report(spark, small_dir).drop("n_chunks"), [(*row, row[2] > 1024) for row in sizes])
+    rows = corpus.read_rows(small_dir)
+    sizes = [(doc_id, len(text.encode()), len(whole_ids(jobs.COUNTING_VOCABULARY, text))) for doc_id, text in rows]
+    report = jobs.token_count_report(spark, small_dir)
+    assert_same_rows(report.drop("n_chunks"), [(*row, row[2] > 1024) for row in sizes])
 
 
 def test_a_document_is_cut_as_its_length_is_written_in_binary(spark):
@@ -105,10 +107,13 @@ def test_sequences_hold_every_id_once_and_are_numbered_by_bucket(spark, monkeypa
     rows = corpus.numbered([*corpus.ODD_TEXTS, "b" * 40_000, *(corpus.prose(n, 2**n) for n in range(1, 15))])
     rows += [(None, "no id"), (90, "twice over"), (90, "twice over")]
     vocabulary = vocabulary_path(jobs.PACKING_VOCABULARY)
-    sequences = sorted(packing.pack(corpus.documents(spark, rows), vocabulary, 2).collect(), key=lambda s: s.sequence_id)
+    sequences = packing.pack(corpus.documents(spark, rows), vocabulary, 2).orderBy("sequence_id").collect()
 
-    placed = Counter((s.doc_id, *id) for s in sequences for id in enumerate(np.frombuffer(s.ids, "<u4").tolist(), s.start))
-    wanted = Counter((doc_id, *id) for doc_id, text in rows for id in enumerate([*whole_ids(jobs.PACKING_VOCABULARY, text), 2]))
+    placed, wanted = Counter(), Counter()
+    for s in sequences:
+        placed.update((s.doc_id, *token) for token in enumerate(np.frombuffer(s.ids, "<u4").tolist(), s.start))
+    for doc_id, text in rows:
+        wanted.update((doc_id, *token) for token in enumerate([*whole_ids(jobs.PACKING_VOCABULARY, text), 2]))
     assert placed == wanted
     assert [s.sequence_id for s in sequences] == list(range(len(sequences)))
     assert all(len(s.ids) == 4 * s.length == 4 << s.bucket and s.offset == 0 for s in sequences)
