@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -52,8 +54,11 @@ _WINDOWS_PER_EXCERPT = 64
 # Hashing works on this many bytes at a time, to stay in the processor's cache.
 _BLOCK_BYTES = 1 << 16
 _ROW_BYTES = 16
+_CODEC = "zstd"
+_NO_ID = np.iinfo(np.int64).max
 
 _ANCHORS = "chunk long, shard long, anchors array<int>, uses array<int>"
+_SHARED = "chunk long, shard long, anchors array<int>, hot_anchors array<int>"
 _EXCERPTS = "chunk long, shard long, text binary, windows array<tinyint>, doc_ids array<long>"
 _VERDICTS = "chunk long, shard long, repeated binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -82,7 +87,8 @@ def remove_repeats(
     dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)))
     chunks = dealt.repartition(n_chunks, "chunk").groupBy("chunk")
     anchors = chunks.applyInArrow(*_on_group(steps.list_anchors, _ANCHORS))
-    shared = anchors.groupBy("shard").applyInArrow(*_on_group(steps.find_shared_anchors, _ANCHORS))
+    shared = anchors.groupBy("shard").applyInArrow(*_on_group(steps.find_shared_anchors, _SHARED))
+    shared = shared.where(F.size("anchors") > 0)
     excerpts = chunks.cogroup(shared.groupBy("chunk")).applyInArrow(*_on_groups(steps.send_excerpts, _EXCERPTS))
     verdicts = excerpts.groupBy("shard").applyInArrow(*_on_group(steps.mark_repeats, _VERDICTS))
     replies = union_all(shared, verdicts).groupBy("chunk")
@@ -115,7 +121,7 @@ class _Chunk:
         return np.searchsorted(self.offsets, positions, "right") - 1
 
     def ids_at(self, positions: np.ndarray) -> np.ndarray:
-        return self.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()[self.rows_at(positions)]
+        return self.doc_ids.fill_null(_NO_ID).to_numpy()[self.rows_at(positions)]
 
 
 @dataclass(frozen=True)
@@ -134,32 +140,33 @@ class _Steps:
     def find_shared_anchors(self, rows: pa.Table) -> list:
         anchors, bounds = _flatten(rows["anchors"])
         _, which = np.unique(anchors, return_inverse=True)
-        uses = np.minimum(np.bincount(which, _flatten(rows["uses"])[0]), self.hot_anchor_uses + 1)[which]
-        shared = np.flatnonzero(uses > 1)
-        bounds = np.searchsorted(shared, bounds)
-        return [rows["chunk"], rows["shard"], as_lists(anchors[shared], bounds), as_lists(uses[shared], bounds)]
+        uses = np.bincount(which, _flatten(rows["uses"])[0])[which]
+        above = (np.flatnonzero(uses > limit) for limit in (1, self.hot_anchor_uses))
+        lists = (as_lists(anchors[some], np.searchsorted(some, bounds)) for some in above)
+        return [rows["chunk"], rows["shard"], *lists]
 
     def send_excerpts(self, docs: pa.Table, shared: pa.Table) -> list:
         chunk = _Chunk(docs)
         sent, _ = self._select_excerpts(chunk, shared)
         address, bounds = _address(docs, sent.keys)
         text, offsets = self._text_of(chunk, sent)
-        lists = (as_lists(column, bounds) for column in (sent.windows, chunk.ids_at(sent.starts)))
-        return [*address, from_bytes(text, offsets[bounds]), *lists]
+        # This is the largest exchange, and zstd packs text far tighter than the shuffle's own compression does.
+        packed = [pa.compress(text[first:last], _CODEC, asbytes=True) for first, last in pairwise(offsets[bounds])]
+        return [*address, packed, *(as_lists(column, bounds) for column in (sent.windows, chunk.ids_at(sent.starts)))]
 
     def mark_repeats(self, rows: pa.Table) -> list:
         windows, bounds = _flatten(rows["windows"].cast(pa.list_(pa.int64())))
-        starts = offsets_of(windows + self.min_bytes - 1)[:-1]
-        # With a trigger before each excerpt, equal excerpts parse alike whatever their neighbours are.
-        text = np.insert(byte_view(rows["text"].combine_chunks())[0], np.repeat(starts, TRIGGER_BYTES), 0)
-        positions = spread(starts + TRIGGER_BYTES * np.arange(1, len(starts) + 1), windows)
-
-        order = suffix_order(text, positions, self.min_bytes)
-        doc_ids = np.repeat(_flatten(rows["doc_ids"])[0], windows)[order]
-        groups = _distinct_windows(text, positions[order], self.min_bytes)
-        earliest = np.repeat(np.minimum.reduceat(doc_ids, groups), np.diff(groups, append=len(order)))
-        repeated = np.empty(len(order), bool)
-        repeated[order] = doc_ids > earliest
+        doc_ids, _ = _flatten(rows["doc_ids"])
+        offsets = offsets_of(windows + self.min_bytes - 1)
+        sizes = np.diff(offsets[bounds]).tolist()
+        unpacked = map(partial(pa.decompress, codec=_CODEC), rows["text"].to_pylist(), sizes)
+        # Equal excerpts are sorted once, under the earliest of their documents.
+        excerpts = from_bytes(np.frombuffer(b"".join(unpacked), np.uint8), offsets).dictionary_encode()
+        which, first_ids = excerpts.indices.to_numpy(), np.full(len(excerpts.dictionary), _NO_ID)
+        np.minimum.at(first_ids, which, doc_ids)
+        earliest, first_windows = _earliest_documents(excerpts.dictionary, first_ids, self.min_bytes)
+
+        repeated = np.repeat(doc_ids, windows) > gather(earliest, first_windows[which], windows)[0]
         per_row = np.split(repeated, offsets_of(windows)[bounds[1:-1]])
         return [rows["chunk"], rows["shard"], [np.packbits(marks).tobytes() for marks in per_row]]
 
@@ -194,15 +201,10 @@ class _Steps:
 
     def _select_excerpts(self, chunk: _Chunk, shared: pa.Table) -> tuple[_Excerpts, list[tuple[_Excerpts, _Excerpts]]]:
         """The excerpts that a chunk sends, by shard, and pairs of (copies that it holds back, their sources)."""
-        shared = shared.sort_by("shard")
-        anchors, bounds = _flatten(shared["anchors"])
-        keys = np.repeat(shared["shard"].to_numpy() << 32, np.diff(bounds)) | anchors.view(np.uint32)
         excerpts = self._excerpts(chunk)
-        place = np.searchsorted(keys, excerpts.keys)
-        is_shared = np.append(keys, -1)[place] == excerpts.keys
-        distinct, copies = self._hold_back_copies(chunk, excerpts.take(is_shared))
+        distinct, copies = self._hold_back_copies(chunk, excerpts.take(_is_listed(excerpts.keys, shared, "anchors")))
 
-        is_hot = np.isin(distinct.keys, keys[_flatten(shared["uses"])[0] > self.hot_anchor_uses])
+        is_hot = _is_listed(distinct.keys, shared, "hot_anchors")
         singles, single_copies = self._hold_back_copies(chunk, self._single_windows(chunk, distinct.take(is_hot)))
         sent = _Excerpts(*map(np.concatenate, zip(distinct.take(~is_hot), singles)))
         return sent.take(np.argsort(sent.keys >> 32, kind="stable")), [copies, single_copies]
@@ -244,6 +246,25 @@ def _anchor_runs(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places)[changes], anchors[changes]
 
 
+def _earliest_documents(excerpts: pa.Array, doc_ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window of the excerpts the smallest id that has it, and the offsets between the excerpts' windows.
+
+    Equal windows are neighbours in the suffix array.
+    """
+    text, offsets = byte_view(excerpts)
+    starts, windows = offsets[:-1], np.diff(offsets) - width + 1
+    # With a trigger before each excerpt, its phrases do not depend on its neighbours.
+    text = np.insert(text, np.repeat(starts, TRIGGER_BYTES), 0)
+    positions = spread(starts + TRIGGER_BYTES * np.arange(1, len(starts) + 1), windows)
+
+    order = suffix_order(text, positions, width)
+    groups = _distinct_windows(text, positions[order], width)
+    of_groups = np.minimum.reduceat(np.repeat(doc_ids, windows)[order], groups)
+    earliest = np.empty(len(order), np.int64)
+    earliest[order] = np.repeat(of_groups, np.diff(groups, append=len(order)))
+    return earliest, offsets_of(windows)
+
+
 def _distinct_windows(text: np.ndarray, positions: np.ndarray, width: int) -> np.ndarray:
     """Which of the windows at ``positions`` differ from the one before. The bytes themselves are compared."""
     unit = min(8, 1 << (width.bit_length() - 1))
@@ -279,6 +300,12 @@ def _address(docs: pa.Table, keys: np.ndarray) -> tuple[list[np.ndarray], np.nda
     return [np.full(len(firsts), docs["chunk"][0].as_py()), keys[firsts] >> 32], np.append(firsts, len(keys))
 
 
+def _is_listed(keys: np.ndarray, replies: pa.Table, column: str) -> np.ndarray:
+    anchors, bounds = _flatten(replies[column])
+    listed = np.repeat(replies["shard"].to_numpy() << 32, np.diff(bounds)) | anchors.view(np.uint32)
+    return pc.is_in(keys, pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
 def _flatten(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     lists = lists.combine_chunks()
     return lists.flatten().to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
