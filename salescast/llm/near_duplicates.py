@@ -64,14 +64,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = docs.select("doc_id", whole_text().alias("text"))
     sketches = materialize_as_table(_sketches(texts, similarity))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("other"))
-    with_firsts = materialize_as_table(lookup_join(linkable, firsts, ["digest"]).select("doc_id", "other", "buckets"))
+    firsts = materialize_as_table(
+        linkable.groupBy("digest").agg(F.min("doc_id").alias("other"), F.first("buckets").alias("buckets"))
+    )
+    copy_links = lookup_join(linkable, firsts.drop("buckets"), ["digest"]).select("doc_id", "other")
 
-    members = materialize_as_table(_bucket_members(with_firsts.where(F.col("doc_id") == F.col("other"))))
+    members = materialize_as_table(_bucket_members(firsts.withColumnRenamed("other", "doc_id")))
     # Only documents that share a bucket are read again.
     candidates = materialize_as_table(texts.join(members, "doc_id", "left_semi").distinct())
     star_links = _confirmed(_star_edges(members), candidates, similarity)
-    groups = _components(union_all(with_firsts.drop("buckets"), star_links))
+    groups = _components(union_all(copy_links, star_links))
 
     unsettled = materialize_as_table(_unsettled_members(members, groups, candidates, similarity))
     cross_links = materialize_as_table(_confirmed(_prefix_edges(unsettled, similarity), candidates, similarity))

@@ -77,7 +77,7 @@ def keep_clean(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def _line_fault(line: Column, rules: Rules) -> Column:
     """The first rule that a line fails, or null."""
 
-    def judge(words: Column) -> Column:
+    def fault(words: Column) -> Column:
         separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
         is_menu = bind(separators, lambda cuts: (cuts > 0) & (words - cuts <= rules.menu_item_words * (cuts + 1)))
         is_noisy = 100 * (F.regexp_count(line, F.lit(_MARK_RUN)).cast("long") - 1) > rules.mark_run_percent * words
@@ -88,7 +88,7 @@ def _line_fault(line: Column, rules: Rules) -> Column:
             .when(is_noisy | ~line.rlike(_SENTENCE_END), "punctuation")
         )
 
-    return bind(F.regexp_count(line, F.lit(SPACED_WORD)).cast("long"), judge)
+    return bind(F.regexp_count(line, F.lit(SPACED_WORD)).cast("long"), fault)
 
 
 def _clean_lines(text: Column, rules: Rules) -> Column:
