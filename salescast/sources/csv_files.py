@@ -52,6 +52,8 @@ def check_csv_folder(spark: SparkSession, folder: str, needed: Sequence[str]) ->
     headers may have in any case and order, and a ``reason`` if something is wrong. A file is refused whole, with
     a null position, as ``empty_file``, for ``missing_columns`` or for an ``unclosed_quote``. A record with
     ``surplus_fields`` or ``missing_fields`` also has its ``field_count`` and ``record_text``.
+
+    Empty files are found through pyarrow, so the folder must be on a file system that it knows.
     """
     splits = CsvSplits(spark, folder)
     names = csv_text.lower_names("header")
@@ -101,11 +103,11 @@ def read_stage(spark: SparkSession, path: str, schema: StructType | str) -> Data
     )
 
 
-def _shared_header(surveyed: DataFrame, path: str) -> list[str]:
+def _shared_header(described: DataFrame, path: str) -> list[str]:
     """The header that all files have, or an error that names a file which cannot be read with the others."""
     example = F.struct(csv_text.lower_names("header").alias("names"), "header", "file")
     lowest, highest, unclosed = (
-        surveyed.where(F.col("header").isNotNull())
+        described.where(F.col("header").isNotNull())
         .agg(F.min(example), F.max(example), F.min(F.when(F.col("ends_inside"), F.col("file"))))
         .first()
     )
@@ -134,7 +136,7 @@ def _distinct_names(given: Sequence[str]) -> list[str]:
     return [name if name and lowered.index(name.lower()) == at else f"column_{at}" for at, name in enumerate(given)]
 
 
-def _files_without_lines(spark: SparkSession, folder: str, surveyed: DataFrame) -> DataFrame:
+def _files_without_lines(spark: SparkSession, folder: str, described: DataFrame) -> DataFrame:
     """The files that hold nothing, or a byte-order mark alone. Spark's readers pass over them without a trace."""
     uri = files.absolute(spark, folder)
 
@@ -146,5 +148,5 @@ def _files_without_lines(spark: SparkSession, folder: str, surveyed: DataFrame)
         yield pa.record_batch({"file": pa.array(paths, pa.string())})
 
     tiny = spark.range(1, numPartitions=1).mapInArrow(list_tiny, "file string")
-    seen = surveyed.select(F.substring_index(_path(), "/", -1).alias("name"))
+    seen = described.select(F.substring_index(_path(), "/", -1).alias("name"))
     return tiny.join(seen, F.substring_index("file", "/", -1) == F.col("name"), "left_anti")

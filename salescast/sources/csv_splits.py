@@ -26,7 +26,7 @@ UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 
 
 class CsvSplits:
-    """The files at a path, surveyed. An encoding or separator that is not given is detected per file.
+    """The files at a path, after the first pass. An encoding or separator that is not given is detected per file.
 
     A file is UTF-8 unless it has invalid bytes, and then Latin-1. Its header is its first record. Lines end
     in LF or CRLF, and empty ones are skipped.
@@ -36,7 +36,7 @@ class CsvSplits:
         self._separators = (sep,) if sep else csv_text.SEPARATORS
         self._encoding = encoding
         self._lines = _read_lines(spark, path)
-        self._splits = materialize(self._chain(self._survey()))
+        self._splits = materialize(self._chain(self._summarize()))
         anywhere = self._splits.agg(*map(F.bool_or, ("has_breaks", "starts_inside", "header_breaks")))
         self._has_breaks, self._records_cross_splits, self._headers_break = anywhere.first()
 
@@ -62,7 +62,7 @@ class CsvSplits:
         fields = F.explode(F.array(self._fields(F.col("record"))))
         return records.select("file", "start", "line_id", *carried, "record", fields.alias("fields"))
 
-    def _survey(self) -> DataFrame:
+    def _summarize(self) -> DataFrame:
         """One row per split. Its effect on the quoting is worked out for each separator that the file may have."""
         line, line_id = F.col("line"), F.col("line_id")
 

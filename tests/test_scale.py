@@ -154,7 +154,7 @@ def test_size_estimates_do_not_compound_along_a_long_chain(spark):
     assert resolved._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**1000
 
 
-def test_the_market_index_equals_twenty_plain_rounds(spark, odd_dir):
+def test_the_market_index_equals_twenty_plain_steps(spark, odd_dir):
     sums = plain.monthly_sums(read_rows(odd_dir, "sales_history"))
     logs = [{day: math.log(units) for day, units in months.items()} for months in sums.values()]
     effects = {day: 0.0 for own in logs for day in own}
