@@ -70,8 +70,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     copy_links = lookup_join(linkable, firsts.drop("buckets"), ["digest"]).select("doc_id", "other")
 
     members = materialize_as_table(_bucket_members(firsts.withColumnRenamed("other", "doc_id")))
-    # Only documents that share a bucket are read again.
-    candidates = materialize_as_table(texts.join(members, "doc_id", "left_semi").distinct())
+    # Only documents that share a bucket are needed again. Their list grows with the corpus, so it is never broadcast.
+    candidates = materialize_as_table(texts.join(members.hint("merge"), "doc_id", "left_semi").distinct())
     star_links = _confirmed(_star_edges(members), candidates, similarity)
     groups = _components(union_all(copy_links, star_links))
 
