@@ -36,6 +36,10 @@ class Similarity:
     bands: int = 40
     rows: int = 6
 
+    def __post_init__(self):
+        if (1 - (self.min_percent / 100) ** self.rows) ** self.bands > 1e-3:
+            raise ValueError("These bands would miss over one similar pair in a thousand; use more, or fewer rows.")
+
     def shingles(self, text: Column) -> Column:
         """A text's distinct runs of words, ignoring the case of A to Z; a shorter text is one run."""
 

@@ -80,7 +80,8 @@ def bucket_sequences(pieces: DataFrame) -> DataFrame:
         "sequence_id": F.col("_first") + within_lane - 1,
         "offset": F.lit(0).cast("long"),
     }
-    return dealt.join(firsts, ["length", "_lane"]).withColumns(sequences).drop("_lane", "_first")
+    numbered = dealt.join(firsts, ["length", "_lane"]).withColumns(sequences)
+    return numbered.select(*pieces.drop(*sequences).columns, *sequences)
 
 
 def _binary_lengths(totals: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -84,5 +84,11 @@ def test_the_threshold_and_odd_rows_worked_by_hand(spark):
     assert_same_rows(drop_near_duplicates(docs, Similarity(2)), {row for row in rows if row[0] not in (2, 5)})
 
 
+def test_bands_that_do_not_suit_the_threshold_are_refused():
+    Similarity(min_percent=50, bands=80, rows=3)
+    with pytest.raises(ValueError, match="would miss"):
+        Similarity(min_percent=50)
+
+
 def test_the_report_on_the_sample(spark, small_dir):
     assert_matches_sql(jobs.near_duplicate_report(spark, small_dir), jobs_sql.NEAR_DUPLICATE_GROUPS, small_dir)

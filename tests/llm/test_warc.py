@@ -1,6 +1,7 @@
 import gzip
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -83,6 +84,23 @@ def test_a_damaged_archive_is_refused(spark, tmp_path, damage):
         warc.read_archives(spark, str(tmp_path), 50_000).collect()
 
 
+def test_lost_and_repeated_attempts_leave_each_record_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    pages = pa.RecordBatch.from_pylist([{"page_id": 1, "digest": "0", "url": "u", "payload": b"x", "refers_to": None}])
+
+    def lost_midway():
+        yield pages
+        raise ConnectionError("made-up loss of an executor")
+
+    def attempt(batches):
+        return list(warc._write_file(tmp_path.as_uri(), "2024-01-01T00:00:00Z", iter(batches)))
+
+    with pytest.raises(ConnectionError):
+        attempt(lost_midway())
+    assert attempt([pages]) == attempt([pages])
+    assert [row.payload for row in warc.read_archives(spark, str(tmp_path)).collect()] == [b"x"]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert jobs.archive_pages(spark, corpus.write_table(tmp_path, "pages", [], PAGES)).collect() == []
 
