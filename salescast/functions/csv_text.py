@@ -37,10 +37,10 @@ def split_records(text: Column | str, sep: str) -> Column:
 
 
 def split_fields(record: Column, sep: str) -> Column:
-    """A record's fields, still in their quotes."""
+    """The values of a record's fields."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(sep)), F.lit(f"({_field_pattern(sep)}){_literal(sep)}"))
     # Java splits on a single escaped mark without using a pattern.
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, _literal(sep)))
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, _literal(sep)))
 
 
 def ends_in_quotes(line: Column, sep: str) -> Column:
@@ -49,18 +49,18 @@ def ends_in_quotes(line: Column, sep: str) -> Column:
     return line.rlike(rf'\A(?:{_QUOTED}(?!")[^{mark}]*+{mark})*+{_QUOTED}"')
 
 
-def unquote(field: Column) -> Column:
+def lower_names(header: Column | str) -> Column:
+    """Header names as they are matched: with A to Z in lower case, and not trimmed."""
+    return F.transform(header, lambda name: F.translate(name, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def _unquote(field: Column) -> Column:
     """A field's value. One whose quoting is never closed stays as it is."""
     inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
     is_quoted = field.startswith('"') & field.rlike(_QUOTED_FIELD)
     return F.when(is_quoted, F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
-def lower_names(header: Column | str) -> Column:
-    """Header names as they are matched: with A to Z in lower case, and not trimmed."""
-    return F.transform(header, lambda name: F.translate(name, string.ascii_uppercase, string.ascii_lowercase))
-
-
 def _field_pattern(sep: str) -> str:
     return rf"{_QUOTED}(?:[^{_literal(sep)}\r\n]++|\r(?!\n))*+"
 

@@ -13,14 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescast.columns import RAW_COLUMNS
-from salescast.functions.csv_text import (
-    by_separator,
-    likely_separator,
-    lower_names,
-    split_fields,
-    split_records,
-    unquote,
-)
+from salescast.functions.csv_text import by_separator, likely_separator, lower_names, split_fields, split_records
 from salescast.functions.parsing import null_if_token
 from salescast.operators.joins import lookup_join
 from salescast.sources.workspace import materialize
@@ -55,10 +48,7 @@ def parse_exports(exports: DataFrame, keep: Sequence[str] = ("file_id",)) -> Dat
         .when(F.size("fields") > F.col("width"), SURPLUS_FIELDS)
         .otherwise(LOADED)
     )
-    cells = {
-        name: unquote(F.get("fields", F.col("positions")[place]))
-        for place, name in enumerate(RAW_COLUMNS)
-    }
+    cells = {name: F.get("fields", F.col("positions")[place]) for place, name in enumerate(RAW_COLUMNS)}
     loaded = F.col("outcome") == LOADED
     return (
         records.withColumn("fields", _fields(F.col("record")))
@@ -109,7 +99,7 @@ def _split_files(exports: DataFrame, keep: Sequence[str]) -> DataFrame:
         .otherwise(F.decode(content, "ISO-8859-1"))
     )
     lines = by_separator(lambda sep: split_records("text", sep))
-    header = lower_names(F.transform(_fields(F.coalesce(F.get("lines", 0), F.lit(""))), unquote))
+    header = lower_names(_fields(F.coalesce(F.get("lines", 0), F.lit(""))))
     missing = [F.when(~F.array_contains("header", name), name) for name in RAW_COLUMNS]
     positions = [F.array_position("header", name).cast("int") - 1 for name in RAW_COLUMNS]
     encoding = F.when(F.is_valid_utf8(content.cast("string")), "utf-8").otherwise("latin-1")

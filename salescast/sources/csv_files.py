@@ -127,7 +127,7 @@ def _path() -> Column:
 
 
 def _cell(place: Column | int) -> Column:
-    return null_if_token(csv_text.unquote(F.get("fields", place)))
+    return null_if_token(F.get("fields", place))
 
 
 def _distinct_names(given: Sequence[str]) -> list[str]:

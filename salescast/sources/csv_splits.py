@@ -9,7 +9,7 @@ the second pass then joins the lines of each record where they are.
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +47,7 @@ class CsvSplits:
             headers = self._records(self._splits.where(F.col("header_breaks") & ~F.col("ends_inside")), ())
             whole = headers.where("is_header").select("file", "record")
             files = files.join(whole, "file", "left").withColumn("first_line", F.coalesce("record", "first_line"))
-        names = F.transform(self._fields(F.col("first_line")), csv_text.unquote)
-        return files.select("file", names.alias("header"), "ends_inside")
+        return files.select("file", self._fields(F.col("first_line")).alias("header"), "ends_inside")
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
         """The data records as ``file``, ``record`` and ``fields``, in the order of ``start`` and ``line_id``.
@@ -173,7 +172,7 @@ class CsvSplits:
     def _fields(self, record: Column) -> Column:
         return self._by_separator(lambda sep: csv_text.split_fields(record, sep))
 
-    def _by_separator(self, build) -> Column:
+    def _by_separator(self, build: Callable[[str], Column]) -> Column:
         return csv_text.by_separator(build, self._separators)
 
 
