@@ -17,7 +17,7 @@ from salescast.functions.months import months_since
 from salescast.functions.parsing import canonical_period, parse_count, parse_month, starts_with_month
 from salescast.functions.text import is_filled, trim_key
 from salescast.operators.dimensions import attach_key, build_dimension
-from salescast.operators.joins import broadcast_if_small, lookup_join, union_all
+from salescast.operators.joins import lookup_join, union_all
 from salescast.operators.translation import distinct_names, lookup_entries, translate
 from salescast.sources.tables import require_columns
 
@@ -41,7 +41,7 @@ def clean_sales(
     figures = source_figures(raw)
     if drop_invalid_dates:
         figures = figures.where(F.col("year_month").isNotNull())
-    names, make = broadcast_if_small(_names_and_ids(lookup, dimension)), F.coalesce("make", "source_make")
+    names, make = _names_and_ids(lookup, dimension), F.coalesce("make", "source_make")
     return clean_columns(lookup_join(figures, names, ["source_make"], "left").withColumn("make", make))
 
 

@@ -167,7 +167,9 @@ def test_the_market_index_equals_twenty_plain_steps(spark, odd_dir):
 
 def test_clean_figures_are_joined_once(spark, small_dir, as_if_large):
     plan = executed_plan(clean_sales(*read_inputs(spark, small_dir).values()))
-    assert (plan.count("FileScan"), plan.count("Join")) == (1, 1)
+    above_the_raw_scan, _, rest = plan.partition("raw_sales.parquet")
+    assert (above_the_raw_scan.count("Join"), above_the_raw_scan.count("+- Exchange")) == (1, 2)
+    assert "raw_sales.parquet" not in rest
 
 
 def test_scoring_joins_held_out_rows_with_one_row_per_month(spark, odd_dir):
