@@ -17,7 +17,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A hundred or so month folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A run has hundreds of stages, many alike. These two let them share compiled code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes the plan anew for its listeners after every stage; the long form is slow to produce.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
