@@ -26,7 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -83,15 +83,18 @@ def remove_repeats(
     n_chunks = max(size // chunk_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
     steps = _Steps(min_bytes, _SHARDS_PER_CHUNK * n_chunks, hot_anchor_uses)
 
+    def by(key: str, rows: DataFrame) -> GroupedData:
+        """Groups in as many tasks as there are chunks, so that a task's share does not grow with the corpus."""
+        return rows.repartition(n_chunks, key).groupBy(key)
+
     # The three steps that read the texts share this one shuffle of them.
-    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)))
-    chunks = dealt.repartition(n_chunks, "chunk").groupBy("chunk")
+    chunks = by("chunk", texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks))))
     anchors = chunks.applyInArrow(*_on_group(steps.list_anchors, _ANCHORS))
-    shared = anchors.groupBy("shard").applyInArrow(*_on_group(steps.find_shared_anchors, _SHARED))
+    shared = by("shard", anchors).applyInArrow(*_on_group(steps.find_shared_anchors, _SHARED))
     shared = shared.where(F.size("anchors") > 0)
-    excerpts = chunks.cogroup(shared.groupBy("chunk")).applyInArrow(*_on_groups(steps.send_excerpts, _EXCERPTS))
-    verdicts = excerpts.groupBy("shard").applyInArrow(*_on_group(steps.mark_repeats, _VERDICTS))
-    replies = union_all(shared, verdicts).groupBy("chunk")
+    excerpts = chunks.cogroup(by("chunk", shared)).applyInArrow(*_on_groups(steps.send_excerpts, _EXCERPTS))
+    verdicts = by("shard", excerpts).applyInArrow(*_on_group(steps.mark_repeats, _VERDICTS))
+    replies = by("chunk", union_all(shared, verdicts))
     return chunks.cogroup(replies).applyInArrow(*_on_groups(steps.cut_out, _RESULT))
 
 
