@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,11 @@ from salescast.llm.splicing import CHUNK_CHARS, spliced_ids
 # The memory of encoded words takes about 150 MB per Python worker when it is full.
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
+
+# The Latin, Greek and Cyrillic letters that are still letters in lower case.
+_LETTERS = "".join(c for c in map(chr, [*range(0x250), *range(0x386, 0x500)]) if (c + c.lower()).isalpha())
+_PLAIN_WORD = re.compile(f" [{_LETTERS}]{{1,{_LONGEST_REMEMBERED}}}")
 
 # Tokenizer steps under which a word's ids are known not to depend on its neighbours.
 _LOCAL_NORMALIZERS = (
@@ -101,41 +106,53 @@ class Encoder:
 
     def _encode_distinct(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        short = [at for at in new if len(words[at]) <= CHUNK_CHARS]
-        for first in range(0, len(short), _WORDS_PER_CALL):
-            call = short[first : first + _WORDS_PER_CALL]
-            results = self.tokenizer.encode_batch_fast([words[at].decode() for at in call], add_special_tokens=False)
-            for at, result in zip(call, results):
-                encoded[at] = array("I", result.ids).tobytes()
+        new = {at: words[at].decode() for at, ids in enumerate(encoded) if ids is None}
+        plain = [at for at, word in new.items() if self._cuts_words and _PLAIN_WORD.fullmatch(word)]
+        for places, encode in ((plain, self._encode_as_one_text), (list(new.keys() - plain), self._encode_apart)):
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                call = places[first : first + _WORDS_PER_CALL]
+                for at, ids in zip(call, encode([new[at] for at in call]), strict=True):
+                    encoded[at] = ids
         if len(self._known) + len(new) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for at in new:
-            if encoded[at] is None:
-                encoded[at] = array("I", chain.from_iterable(spliced_ids(self.tokenizer, words[at].decode()))).tobytes()
-            elif len(words[at]) <= _LONGEST_REMEMBERED:
-                self._known[words[at]] = encoded[at]
+            # Frequent words tend to have come first.
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
+        self._known.update((words[at], encoded[at]) for at in new if len(words[at]) <= _LONGEST_REMEMBERED)
         return encoded
 
+    def _encode_as_one_text(self, words: list[str]) -> list[bytes]:
+        """For words that the tokenizer takes as exactly one each. A call per word would cost twice as much."""
+        encoding = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        ids, bounds = array("I", encoding.ids).tobytes(), 4 * offsets_of(np.bincount(encoding.word_ids))
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+
+    def _encode_apart(self, words: list[str]) -> list[bytes]:
+        short = [word if len(word) <= CHUNK_CHARS else "" for word in words]
+        results = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
+        return [
+            array("I", result.ids if len(word) <= CHUNK_CHARS else chain(*spliced_ids(self.tokenizer, word))).tobytes()
+            for word, result in zip(words, results)
+        ]
+
 
 def _words_are_independent(settings: dict) -> bool:
     def steps(stage: str, members: str) -> list[dict]:
         return settings[stage].get(members, [settings[stage]]) if settings.get(stage) else []
 
-    def spans_a_cut(token: dict) -> bool:
-        return token["lstrip"] or token["rstrip"] or token["single_word"] or bool(set(token["content"]) & set(" \n,."))
+    def is_self_contained(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not (looks_around or token["content"].isalpha() or set(token["content"]) & set(" \n,."))
 
     return (
         all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and steps("pre_tokenizer", "pretokenizers") in _LOCAL_SPLITTERS
-        and not any(map(spans_a_cut, settings["added_tokens"]))
+        and all(map(is_self_contained, settings["added_tokens"]))
     )
 
 
 def _letter_endings() -> np.ndarray:
-    """By the last two bytes of UTF-8, whether it ends in a Latin, Greek or Cyrillic letter, also once lower-cased."""
+    """By the last two bytes of UTF-8, whether it ends in one of ``_LETTERS``."""
     table = np.zeros((256, 256), bool)
-    for character in map(chr, [*range(0x250), *range(0x386, 0x500)]):
-        *lead, last = character.encode()
-        table[lead or slice(None), last] = (character + character.lower()).isalpha()
+    for letter in _LETTERS:
+        *lead, last = letter.encode()
+        table[lead or slice(None), last] = True
     return table
