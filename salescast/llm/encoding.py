@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from salescast.errors import MissingInputError
 from salescast.llm.batches import byte_view, from_bytes, gather, offsets_of
+from salescast.llm.piece_encoding import PieceEncoder
 from salescast.llm.splicing import CHUNK_CHARS, spliced_ids
 
 # The memory of encoded words takes about 150 MB per Python worker when it is full.
@@ -51,17 +52,21 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def share_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
-    """Send one vocabulary file to the executors, and return a function by which a task gets its encoder."""
-    with open(path, encoding="utf-8") as file:
+def share_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder | PieceEncoder]:
+    """Send one vocabulary file to the executors, and return a function by which a task gets its encoder.
+
+    A ``.model`` file is read by ``sentencepiece``, and any other by ``tokenizers``.
+    """
+    build = PieceEncoder if os.fspath(path).endswith(".model") else Encoder
+    with open(path, "rb") as file:
         shared = spark.sparkContext.broadcast({"definition": file.read()})
 
-    def encoder() -> Encoder:
+    def encoder() -> Encoder | PieceEncoder:
         # A Python worker keeps a broadcast value from task to task, and with it the words encoded so far.
         state = shared.value
         if "encoder" not in state:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["encoder"] = Encoder(state["definition"])
+            state["encoder"] = build(state["definition"])
         return state["encoder"]
 
     return encoder
@@ -74,7 +79,7 @@ class Encoder:
     distinct word once. For a tokenizer with other rules than the known ones, texts are not cut.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str | bytes):
         settings = json.loads(definition) | {"truncation": None, "padding": None, "post_processor": None}
         self.tokenizer = Tokenizer.from_str(json.dumps(settings))
         self._cuts_words = _words_are_independent(settings)
@@ -96,6 +101,10 @@ class Encoder:
         ids, before = gather(np.frombuffer(b"".join(encoded), np.uint32), offsets_of(sizes)[which], sizes[which])
         return ids, before[np.searchsorted(cuts, offsets)]
 
+    def encode_in_chunks(self, text: str, chunk_chars: int, overlap_chars: int) -> Iterator[list[int]]:
+        """The ids of one huge text in consecutive runs."""
+        return spliced_ids(self.tokenizer, text, chunk_chars, overlap_chars)
+
     def _word_ends(self, data: np.ndarray) -> np.ndarray:
         """Where a blank follows a letter or visible ASCII, and where a comma or full stop follows a letter."""
         is_blank = (data == ord(" ")) | (data == ord("\n"))

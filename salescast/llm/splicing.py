@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 from tokenizers import Tokenizer
 
@@ -13,13 +14,20 @@ OVERLAP_CHARS = 256
 _LOOKAHEAD_CHARS = 4
 
 
+class Tokens(NamedTuple):
+    """Per token its id, the number of its word, and its range of code points. No merge crosses words."""
+
+    ids: list[int]
+    words: list[int]
+    offsets: list[tuple[int, int]]
+
+
 class _Chunk:
     """The tokens of ``text[begin:end]``."""
 
-    def __init__(self, tokenizer: Tokenizer, text: str, begin: int, end: int):
+    def __init__(self, encode: Callable[[str], Tokens], text: str, begin: int, end: int):
         self.begin, self.end = begin, min(end, len(text))
-        encoding = tokenizer.encode(text[begin:end], add_special_tokens=False)
-        self.ids, self._words, self._offsets = encoding.ids, encoding.word_ids, encoding.offsets
+        self.ids, self._words, self._offsets = encode(text[begin:end])
 
     def words_within(self, first: int, last: int) -> dict[tuple, int]:
         """The whole words between two places of the text: (start, next start, ids) to index of first token."""
@@ -33,6 +41,19 @@ class _Chunk:
 
 def spliced_ids(
     tokenizer: Tokenizer, text: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+) -> Iterator[list[int]]:
+    """``splice`` for a tokenizer of the ``tokenizers`` library."""
+
+    def encode(chunk: str) -> Tokens:
+        encoding = tokenizer.encode(chunk, add_special_tokens=False)
+        return Tokens(encoding.ids, encoding.word_ids, encoding.offsets)
+
+    longest = max((len(token.content) for token in tokenizer.get_added_tokens_decoder().values()), default=0)
+    return splice(encode, longest, text, chunk_chars, overlap_chars)
+
+
+def splice(
+    encode: Callable[[str], Tokens], longest_special: int, text: str, chunk_chars: int, overlap_chars: int
 ) -> Iterator[list[int]]:
     """The ids of ``text`` in consecutive runs, holding only two chunks' encodings at a time.
 
@@ -45,15 +66,14 @@ def spliced_ids(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("The overlap must be positive and at most as long as a chunk.")
-    special = tokenizer.get_added_tokens_decoder().values()
-    margin = _LOOKAHEAD_CHARS + max((len(token.content) for token in special), default=0)
-    left, taken, overlap = _Chunk(tokenizer, text, 0, chunk_chars + overlap_chars), 0, overlap_chars
+    margin = _LOOKAHEAD_CHARS + longest_special
+    left, taken, overlap = _Chunk(encode, text, 0, chunk_chars + overlap_chars), 0, overlap_chars
     while left.end < len(text):
-        right = _Chunk(tokenizer, text, left.end - overlap, left.end + chunk_chars)
+        right = _Chunk(encode, text, left.end - overlap, left.end + chunk_chars)
         ours, theirs = (chunk.words_within(right.begin + margin, left.end - margin) for chunk in (left, right))
         seam = next((word for word in ours if word in theirs), None)
         if seam is None:
-            left, overlap = _Chunk(tokenizer, text, left.begin, left.end + overlap), 2 * overlap
+            left, overlap = _Chunk(encode, text, left.begin, left.end + overlap), 2 * overlap
         else:
             yield left.ids[taken : ours[seam]]
             left, taken, overlap = right, theirs[seam], overlap_chars

@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame
 
 from salescast.llm.batches import append_columns
 from salescast.llm.encoding import share_encoder
-from salescast.llm.splicing import CHUNK_CHARS, OVERLAP_CHARS, spliced_ids
+from salescast.llm.splicing import CHUNK_CHARS, OVERLAP_CHARS
 from salescast.llm.text import whole_text
 
 
 def count_tokens(
     docs: DataFrame, vocabulary: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
 ) -> DataFrame:
-    """Add ``n_bytes``, ``n_tokens`` and ``n_chunks``, by the ``tokenizers`` file at ``vocabulary``.
+    """Add ``n_bytes``, ``n_tokens`` and ``n_chunks``, by the ``tokenizers`` or SentencePiece file at ``vocabulary``.
 
     The count is the library's for the whole text, without added special tokens. Encoding takes about a
     hundred times a text's size in memory, so a text longer than ``chunk_chars`` is encoded in overlapping
-    chunks that are spliced at stable boundaries (see ``spliced_ids``). Nothing is shuffled.
+    chunks that are spliced at stable boundaries (see ``splicing.splice``). Nothing is shuffled.
 
     A null or empty text has 0 tokens in 1 chunk. Each row is counted on its own, whatever its id.
     """
@@ -32,7 +32,7 @@ def count_tokens(
         _, offsets = encoder.encode(pc.if_else(is_huge, "", texts))
         tokens, chunks = np.diff(offsets), np.ones(len(texts), np.int64)
         for row in pc.indices_nonzero(is_huge).to_pylist():
-            runs = list(map(len, spliced_ids(encoder.tokenizer, texts[row].as_py(), chunk_chars, overlap_chars)))
+            runs = list(map(len, encoder.encode_in_chunks(texts[row].as_py(), chunk_chars, overlap_chars)))
             tokens[row], chunks[row] = sum(runs), len(runs)
         return pc.binary_length(texts), tokens, chunks
 
