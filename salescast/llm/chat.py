@@ -73,11 +73,11 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 256
 ) -> DataFrame:
-    """Format rows of (``conv_id``, ``turn``, ``role``, ``text``) as ``conv_id``, ``part``, ``text``, ``loss_spans``.
+    """Format rows of (``conv_id``, ``turn``, ``role``, ``text``) as training texts.
 
-    ``loss_spans`` are the code point ranges of the trained role's texts. A conversation is one row, part 0,
-    unless it has more than ``turns_per_part`` turns. Then it goes on in further parts, which are built by
-    different tasks and give the whole when joined in order.
+    Returns ``conv_id``, ``part``, ``text``, ``loss_spans`` (the code point ranges of the trained role's texts)
+    and ``is_whole``. A conversation is whole in one row, part 0, unless it has more than ``turns_per_part``
+    turns. Then it goes on in further parts, which are built by different tasks and are to be joined in order.
 
     A null role or text is empty. Turns without a number come last, turns with the same number are ordered
     by role and text, and a repeated row is a repeated turn. Rows without a ``conv_id`` form one
@@ -90,15 +90,9 @@ def format_conversations(
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     )
-    parts = _with_parts(rows, turns_per_part).groupBy("conv_id", "part")
-    gathered = parts.agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
-
-    def prepared(turn: Column) -> Column:
-        escaped = (template.escape(turn[name]).alias(name) for name in ("role", "text"))
-        return F.struct(*escaped, (turn["role"] == template.trained_role).alias("trained"))
-
-    schema = "text string, loss_spans array<struct<start: long, end: long>>"
-    return append_columns(gathered, F.transform("turns", prepared), schema, partial(_assemble, template), ["turns"])
+    short, long = (_format_parts(some, template) for some in _with_parts(rows, turns_per_part))
+    # The mark is a constant on each side, so a filter on it removes the other side from the plan.
+    return short.withColumn("is_whole", F.lit(True)).unionByName(long.withColumn("is_whole", F.lit(False)))
 
 
 def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -106,8 +100,8 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate(
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role and text, each followed by a line break),
     ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and ``formatted_chars``.
-    SHA-256 cannot be computed in pieces, so a conversation's parts stream in order through one task,
-    which holds only a few of them at a time.
+    Whole conversations are read where they lie. SHA-256 cannot be computed in pieces, so the parts of a long
+    one are shuffled and stream in order through one task, which holds only a few of them at a time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,18 +110,31 @@ def audit_formatted(formatted: DataFrame, template: ChatTemplate = ChatTemplate(
         while rows := list(islice(audits, _AUDITS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, _AUDIT)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(run, from_arrow_schema(_AUDIT))
+    schema = from_arrow_schema(_AUDIT)
+    whole = formatted.where("is_whole").mapInArrow(run, schema)
+    ordered = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.unionByName(ordered.mapInArrow(run, schema))
 
 
-def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part``. Only the turns of long conversations have to be ranked for it."""
+def _with_parts(rows: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of short conversations and of long ones, with their ``part``. Only the latter have to be ranked."""
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ids = broadcast_if_small(sizes.where(F.col("count") > turns_per_part).select("long_id"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     ranked = number_rows(rows.join(long_ids, is_long, "left_semi"), _ORDER, "part", by=["conv_id"])
     short = rows.join(long_ids, is_long, "left_anti").withColumn("part", F.lit(0))
-    return short.unionByName(ranked.withColumn("part", F.floor((F.col("part") - 1) / turns_per_part)))
+    return short, ranked.withColumn("part", F.floor((F.col("part") - 1) / turns_per_part))
+
+
+def _format_parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    gathered = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
+
+    def prepared(turn: Column) -> Column:
+        escaped = (template.escape(turn[name]).alias(name) for name in ("role", "text"))
+        return F.struct(*escaped, (turn["role"] == template.trained_role).alias("trained"))
+
+    schema = "text string, loss_spans array<struct<start: long, end: long>>"
+    return append_columns(gathered, F.transform("turns", prepared), schema, partial(_assemble, template), ["turns"])
 
 
 def _assemble(template: ChatTemplate, conversations: pa.Array) -> tuple[pa.Array, pa.Array]:

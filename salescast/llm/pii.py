@@ -1,8 +1,9 @@
 """Finding and redacting personal data.
 
 Fixed patterns find e-mail addresses, IP addresses, card numbers and international phone numbers. A
-semi-Markov CRF adds what they miss, such as local phone formats, disguised addresses, names after a title
-and credentials. It scores whole candidate spans, and chooses their boundaries and kinds together.
+semi-Markov CRF adds what they miss, such as local phone formats, disguised addresses, credentials, and
+names after a title or an introduction. It scores whole candidate spans, and chooses their boundaries and
+kinds together.
 """
 
 from __future__ import annotations

@@ -25,7 +25,10 @@ _ENTITIES = {
     ),
     "national_id": ("<|SSN |SSN: |social security number >«###-##-####»", "<SSN|passport no.> «#########»"),
     "address": ("«<#|##|###|####> {Word}<|| {Word}> <Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard>»",),
-    "name": ("«<Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra><.|> {Word}<| {Word}>»",),
+    "name": (
+        "<|||Dear >«<Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra><.|> {Word}<| {Word}>»",
+        "<My name is|my name is|Full name:|Dear|Regards,|Sincerely,|signed by> «{Word} {Word}»",
+    ),
     "secret": (
         '<token|secret|password|api_key>< = |: |=>"«{key}»"',
         "<token|secret|password|api_key|Bearer>< = |: |=| >«{key}»",
@@ -42,6 +45,7 @@ _DECOYS = (
     "<||order >{not_card}",
     "{not_card}",
     "<3##.{octet}.{octet}.{octet}|{octet}.{octet}.{octet}.9##|{octet}.7##.{octet}.{octet}>",
+    "<Dear {Word},|Dear {Word} {word}|signed by {Word}.>",
     "<commit |checksum: |sha ||>{key}",
     "<@{word}|{word}#|{WORD}-###|## @ $#|https://{host}/{word}/####>",
 )

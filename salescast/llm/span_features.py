@@ -30,13 +30,17 @@ _CUES = {
     "card cue": "card visa mastercard amex",
     "id cue": "ssn passport security",
     "secret cue": "token password passwd secret key apikey bearer",
+    "name cue": "name dear regards sincerely signed",
     "harmless cue": "version order invoice isbn commit checksum sha md5 page pages serial",
 }
 _WORD_CLASSES = {word: name for name, words in (_PARTS | _CUES).items() for word in words.split()}
 _TITLES = [title.capitalize() for title in _PARTS["title"].split()]
 
-# Every entity holds an anchor: a digit, an at sign, a bracketed "at" or a title.
-ANCHOR = rf"[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(_TITLES)})\b"
+_INTRODUCTION = r"(?:[Mm]y name is|[Ff]ull name:|Dear|[Rr]egards,|Sincerely,|[Ss]igned by) [A-ZÀ-ÖØ-Þ]"
+
+# Every entity holds the last character of an anchor: a digit, an at sign, a bracketed "at", a title, or the
+# capital letter after words that introduce a person.
+ANCHOR = rf"[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(_TITLES)})\b|\b{_INTRODUCTION}"
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _LUHN_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
@@ -61,7 +65,7 @@ class TokenizedLines:
 
         self._traits = np.array([_traits(token) for token in numbers], _TRAITS)[which]
         self._is_glued = np.append(False, starts[1:] == ends[:-1])
-        anchors = np.fromiter((found.start() for found in re.finditer(ANCHOR, text)), np.int32)
+        anchors = np.fromiter((found.end() - 1 for found in re.finditer(ANCHOR, text)), np.int32)
         self._anchors_before = offsets_of(np.searchsorted(anchors, ends) > np.searchsorted(anchors, starts))
 
     def candidates(self) -> Iterator[Segments]:

@@ -6,7 +6,7 @@ import pytest
 
 from salescast.llm.chat import ChatTemplate, audit_formatted, format_conversations
 from tests.llm import corpus, plain
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, executed_plan
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 PIECES = ["<|", "|>", "</s>", "<s>", "[INST]", "[/INST]", "\\", "\n", "<", "|", ">", "s", "é", "😀", "<|assistant|>\n"]
@@ -23,7 +23,7 @@ def test_a_conversation_worked_by_hand(spark):
     first, second = sorted(format_conversations(spark.createDataFrame(rows, SCHEMA)).collect())
     assert first.text == "<|user|>\n😀\\\\</s>\n<|assistant|>\nOlé <\\/s></s>\n"
     assert [first.text[start:end] for start, end in first.loss_spans] == ["Olé <\\/s>"]
-    assert tuple(second) == (2, 0, "<|user|>\n</s>\n", [])
+    assert tuple(second) == (2, 0, "<|user|>\n</s>\n", [], True)
 
 
 def test_control_strings_cannot_forge_a_turn(spark):
@@ -61,6 +61,17 @@ def test_a_very_long_conversation_is_built_in_bounded_parts(spark, as_if_large):
     assert_same_rows(audit_formatted(formatted), [(*audit(5, turns), sum(len(part.text) for part in parts))])
 
 
+def test_short_and_long_conversations_are_each_formatted_once(spark, settings):
+    talks = {size: [("assistant", f"turn {number}") for number in range(size)] for size in range(1, 8)}
+    rows = [(id, number, *turn) for id, turns in talks.items() for number, turn in enumerate(turns)]
+    formatted = format_conversations(spark.createDataFrame(rows, SCHEMA), turns_per_part=3)
+    assert_same_rows(formatted.where("is_whole").select("conv_id"), [(1,), (2,), (3,)])
+    assert_same_rows(audit_formatted(formatted).drop("formatted_chars"), [audit(*talk) for talk in talks.items()])
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        # Each side is assembled once and read back once.
+        assert executed_plan(audit_formatted(formatted)).count("MapInArrow") == 4
+
+
 def test_no_turns_give_no_rows(spark):
     assert audit_formatted(format_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
 

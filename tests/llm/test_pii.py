@@ -68,6 +68,7 @@ def test_redaction_of_sentences_written_by_hand(spark):
         "You can call (202) 555-0143 after noon.": "You can call [PHONE] after noon.",
         "Reach me via sam [at] example [dot] com please": "Reach me via [EMAIL] please",
         "We met Dr. Alex Moreau at 14 Linden Road yesterday.": "We met [NAME] at [ADDRESS] yesterday.",
+        "It was signed by Øyvind Tarbell today.": "It was signed by [NAME] today.",
         "The SSN 000-12-3456 was leaked.": "The SSN [NATIONAL_ID] was leaked.",
         'Set password = "x8Kq2LmZ09pTvB4nYw7Rd1Ce" first.': 'Set password = "[SECRET]" first.',
     }
@@ -81,6 +82,22 @@ def test_redaction_of_sentences_written_by_hand(spark):
     assert_same_rows(pii.redact(corpus.documents(spark, corpus.numbered([*sentences, *harmless]))), expected)
 
 
+@pytest.mark.parametrize(
+    "line, names",
+    [
+        ("Hello, my name is Robin Castellan and I live here.", ["Robin Castellan"]),
+        ("Dear Émile Varnier, thank you.", ["Émile Varnier"]),
+        ("Dear Dr. Okonwe, thank you.", ["Dr. Okonwe"]),
+        ("Kind regards, Sam Holloway", ["Sam Holloway"]),
+        ("Dear Customer, your parcel is late.", []),
+        ("The Pacific Ocean is dear to me.", []),
+    ],
+)
+def test_a_name_is_found_after_words_that_introduce_it(line, names):
+    found = pii.model_spans(pii.default_model(), [line])
+    assert [(kind, line[start:end]) for _, kind, start, end in found] == [("name", name) for name in names]
+
+
 def test_a_fitted_model_learns_a_format_of_its_own(spark):
     rows = [(f"staff badge QX/{1000 + 7 * n}/Z was seen", [("national_id", 12, 21)]) for n in range(60)]
     labelled = spark.createDataFrame(rows, "text string, spans array<struct<kind: string, start: int, end: int>>")
