@@ -1,4 +1,4 @@
-"""Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
+"""Token ids for batches of texts, from a vocabulary file of ``tokenizers`` or ``sentencepiece``."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain, islice, pairwise
 
 import numpy as np
