@@ -124,6 +124,22 @@ def error_summary(archive: DataFrame) -> DataFrame:
     )
 
 
+def error_by_horizon(issued: DataFrame) -> DataFrame:
+    """Per ``horizon``, the ``forecasts`` issued and the errors of those ``n`` that have ``actual_units``.
+
+    Besides ``mae`` and ``rmse`` there are ``bias``, positive when forecasts run high, and ``wape_pct``, the
+    absolute errors as a percentage of the units sold. All four are null where nothing can be scored yet.
+    """
+    error = forecast_error("actual_units")
+    sold = F.when(error.isNotNull(), F.col("actual_units").cast("double"))
+    return issued.groupBy("horizon").agg(
+        F.count("*").alias("forecasts"),
+        *error_scores(error),
+        F.avg(error).alias("bias"),
+        F.try_divide(100 * F.sum(F.abs(error)), F.sum(sold)).alias("wape_pct"),
+    )
+
+
 def run_drift(archive: DataFrame, tolerance: float = 1.25) -> DataFrame:
     """Compare every series' error with the run before; a change beyond ``tolerance`` times counts."""
     # There is at most one run per day, so their list is small whatever the size of the archive.

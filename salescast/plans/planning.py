@@ -14,6 +14,7 @@ from salescast.functions.months import month_number, month_start
 from salescast.operators import allocation, reconciliation
 from salescast.operators.cleaning import clean_figures
 from salescast.operators.deliveries import compare_with_sales
+from salescast.operators.evaluation import error_by_horizon
 from salescast.operators.forecasting import forecast_ahead
 from salescast.operators.series import dated, monthly_totals
 from salescast.plans.intake import read_inputs
@@ -54,6 +55,17 @@ def monthly_forecast_cycle(
     return issued.join(actuals, list(FIGURE), "left").select(*issued.columns, F.col("units_sold").alias("actual_units"))
 
 
+def forecast_error_by_horizon(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_dates: Sequence[date] = RUN_DATES
+) -> DataFrame:
+    """Tell how far ahead a forecast can be trusted, by scoring the issues of ``monthly_forecast_cycle``.
+
+    Returns a row per ``horizon`` in months. A month without a figure counts as issued but is not scored.
+    With no run dates, the issues already in ``out_dir`` are scored and nothing is trained.
+    """
+    return error_by_horizon(monthly_forecast_cycle(spark, data_dir, out_dir, run_dates))
+
+
 def sales_against_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-check the reported sales with what dealers delivered, in the months that both sources cover.
 

@@ -6,6 +6,7 @@ from statistics import fmean
 import numpy as np
 
 from salescast import cli
+from salescast.operators.evaluation import error_by_horizon
 from salescast.operators.reconciliation import base_forecasts, reconcile
 from salescast.plans import planning
 from tests.support import plain
@@ -74,3 +75,13 @@ def test_an_issue_knows_only_earlier_loads_and_replaces_only_itself(spark, tmp_p
     assert cli.main(["issue", data_dir, str(tmp_path / "out"), str(june), str(july)]) == 0
     assert_same_rows(planning.monthly_forecast_cycle(spark, data_dir, tmp_path / "out", [june]), expected)
     assert_same_rows(planning.monthly_forecast_cycle(spark, data_dir, tmp_path / "out", []), expected)
+    scored = planning.forecast_error_by_horizon(spark, data_dir, tmp_path / "out", [])
+    counts = [(1, 2, 1), *((ahead, 2, 0) for ahead in range(2, 13))]
+    assert_same_rows(scored.select("horizon", "forecasts", "n"), counts)
+
+
+def test_errors_by_horizon_leave_out_what_cannot_be_scored(spark):
+    rows = [(1, 17.0, 10), (1, 29.0, 30), (1, 50.0, None), (1, None, 60), (2, 8.0, None), (3, 5.0, 5)]
+    issued = spark.createDataFrame(rows, "horizon int, predicted_units_sold double, actual_units long")
+    expected = [(1, 4, 4.0, 5.0, 2, 3.0, 20.0), (2, 1, None, None, 0, None, None), (3, 1, 0.0, 0.0, 1, 0.0, 0.0)]
+    assert_same_rows(error_by_horizon(issued), expected)
