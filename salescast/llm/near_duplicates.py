@@ -19,7 +19,7 @@ from salescast.llm.batches import append_columns
 from salescast.llm.minhash import band_buckets
 from salescast.llm.text import SPACED_WORD, ascii_lower, bind, whole_text, with_columns_kept, word_windows, words_of
 from salescast.operators.aliases import connected_components
-from salescast.operators.joins import lookup_join, union_all
+from salescast.operators.joins import broadcast_if_small, lookup_join, union_all
 from salescast.sources.workspace import materialize_as_table
 
 
@@ -91,11 +91,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id, and of repeated rows one."""
-    later = near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id")
+    """Of each group of near duplicates the document with the smallest id, with its own columns.
+
+    Of rows with the same id and text one stays. Only rows that share their id, or lack one, are compared for that.
+    """
+    groups = near_duplicate_groups(docs, similarity)
+    ids = groups.groupBy(F.col("doc_id").alias("listed_id"), "kept").count()
+    listed = materialize_as_table(ids.where(~F.col("kept") | (F.col("count") > 1)))
+    is_listed = F.col("doc_id").eqNullSafe(F.col("listed_id"))
 
     def firsts(rows: DataFrame) -> DataFrame:
-        return rows.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+        # No aggregate relies on the partitioning of these joins, so Spark is free to split a hot id.
+        single = rows.join(broadcast_if_small(listed.select("listed_id")), is_listed, "left_anti")
+        shared = rows.join(broadcast_if_small(listed.where("kept").select("listed_id")), is_listed, "left_semi")
+        return single.unionByName(shared.dropDuplicates(["doc_id", "text"]))
 
     return with_columns_kept(docs, firsts)
 

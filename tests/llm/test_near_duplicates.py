@@ -84,6 +84,14 @@ def test_the_threshold_and_odd_rows_worked_by_hand(spark):
     assert_same_rows(drop_near_duplicates(docs, Similarity(2)), {row for row in rows if row[0] not in (2, 5)})
 
 
+def test_crowded_and_missing_ids_are_resolved_without_a_broadcast(spark, as_if_large):
+    resent, copied = (1, corpus.prose("resent")), (2, corpus.prose("copied"))
+    unnamed = [(None, corpus.prose(seed, 10)) for seed in range(300)]
+    rows = [*[resent] * 600, (1, "another text"), copied, *[(3, copied[1])] * 5, *unnamed, *unnamed]
+    kept = drop_near_duplicates(corpus.documents(spark, rows))
+    assert_same_rows(kept, [resent, (1, "another text"), copied, *unnamed])
+
+
 def test_bands_that_do_not_suit_the_threshold_are_refused():
     Similarity(min_percent=50, bands=80, rows=3)
     with pytest.raises(ValueError, match="would miss"):
