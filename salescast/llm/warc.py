@@ -88,7 +88,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, path: str, split_bytes: int = 128 << 20) -> DataFrame:
-    """Read the ``*.warc.gz`` files at ``path``, each by as many tasks as it has ranges of ``split_bytes``.
+    """Read the ``*.warc.gz`` files at or below ``path``, each by as many tasks as it has ranges of ``split_bytes``.
 
     Returns per record ``path``, ``offset``, ``headers`` (a map with lower-case names), ``http_headers``
     (null unless the record holds an HTTP message) and ``payload``. A record belongs to the range in
@@ -96,7 +96,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 128 << 20)
     its name; no record is skipped silently.
     """
     with must_exist(path):
-        listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
+        listed = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes)))
     ranges = listed.where(F.col("length") > 0).select("path", "length", starts.alias("start"))
     dealt = ranges.repartitionByRange(max(ranges.count(), 1), "path", "start")
@@ -186,7 +186,7 @@ def _owned_members(path: str, size: int, start: int, split_bytes: int) -> Iterat
             position = member.end
         # The next range must be able to pick up here, or it would pass over records unnoticed.
         if not _is_record_start(archive, position, size):
-            raise SalescastError(f"{path} is damaged at or shortly after byte {position}.")
+            raise SalescastError(f"{path} is damaged near byte {position}, or is not gzipped record by record.")
 
 
 def _magic_positions(archive: BinaryIO, start: int, stop: int) -> Iterator[int]:
@@ -212,9 +212,13 @@ def _is_record_start(archive: BinaryIO, start: int, size: int) -> bool:
 
 
 def _decode_member(archive: BinaryIO, start: int) -> _Member | None:
-    """The record in the gzip member at ``start``; None unless its checksum, headers and length are sound."""
+    """The record in the gzip member at ``start``; None unless its checksum, headers and length are sound.
+
+    Inflating stops once the member is longer than its headers say, so a file gzipped as a whole never fills memory.
+    """
     archive.seek(start)
     inflater, record = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray()
+    headers, block = {}, None
     while not inflater.eof:
         compressed = archive.read(_READ_BYTES)
         try:
@@ -223,10 +227,20 @@ def _decode_member(archive: BinaryIO, start: int) -> _Member | None:
             return None
         if not compressed or not b"WARC/".startswith(record[:5]):
             return None
-    head, _, rest = bytes(record).partition(_BLANK_LINE)
-    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
-    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    length = headers.get("content-length", "")
-    if "warc-type" not in headers or not length.isdecimal() or rest[int(length) :] != _BLANK_LINE:
+        if block is None and (head_end := record.find(_BLANK_LINE)) >= 0:
+            headers, first = _parse_headers(record[:head_end]), head_end + len(_BLANK_LINE)
+            length = headers.get("content-length", "")
+            if "warc-type" not in headers or not length.isdecimal():
+                return None
+            block = slice(first, first + int(length))
+        if block is not None and len(record) > block.stop + len(_BLANK_LINE):
+            return None
+    if block is None or record[block.stop :] != _BLANK_LINE:
         return None
-    return _Member(headers, rest[: int(length)], archive.tell() - len(inflater.unused_data))
+    return _Member(headers, bytes(record[block]), archive.tell() - len(inflater.unused_data))
+
+
+def _parse_headers(head: bytes) -> dict[str, str]:
+    """The fields after the version line, by lower-case name and with folded lines joined."""
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
+    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}

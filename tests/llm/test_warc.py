@@ -1,4 +1,5 @@
 import gzip
+import io
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -84,6 +85,34 @@ def test_a_damaged_archive_is_refused(spark, tmp_path, damage):
         warc.read_archives(spark, str(tmp_path), 50_000).collect()
 
 
+def test_archives_in_subfolders_are_read(spark, tmp_path):
+    folders = ["", "segments/1/warc", "segments/2", "day=1"]
+    for number, folder in enumerate(folders):
+        (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / folder / "crawl.warc.gz").write_bytes(member(number, folder.encode()))
+    assert sorted(row.payload.decode() for row in warc.read_archives(spark, str(tmp_path)).collect()) == sorted(folders)
+
+
+def test_a_file_gzipped_as_a_whole_is_refused_after_its_first_record(tmp_path):
+    records = (gzip.decompress(member(number, random.Random(number).randbytes(2_000))) for number in range(500))
+    data, path = gzip.compress(b"".join(records)), tmp_path / "whole.warc.gz"
+    archive = io.BytesIO(data)
+    assert warc._decode_member(archive, 0) is None
+    assert archive.tell() < len(data) / 50
+
+    path.write_bytes(data)
+    with pytest.raises(SalescastError, match="not gzipped record by record"):
+        list(warc._owned_members(path.as_uri(), len(data), 0, len(data)))
+
+
+def test_headers_may_be_folded_and_longer_than_one_read():
+    address = random.Random(0).randbytes(40_000).hex()
+    head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: {address}\r\nNote: two\r\n\tlines\r\nContent-Length: 4"
+    data = gzip.compress(head.encode() + b"\r\n\r\n" * 3)
+    headers = {"warc-type": "resource", "warc-target-uri": address, "note": "two lines", "content-length": "4"}
+    assert warc._decode_member(io.BytesIO(data + b"next"), 0) == (headers, b"\r\n\r\n", len(data))
+
+
 def test_lost_and_repeated_attempts_leave_each_record_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
     pages = pa.RecordBatch.from_pylist([{"page_id": 1, "digest": "0", "url": "u", "payload": b"x", "refers_to": None}])
