@@ -42,8 +42,8 @@ def find_contamination(
     original text, and ``item_ids`` names the items, as sorted strings.
 
     One automaton holds all passages and reads each text once, without a shuffle. It takes some 50 times
-    their size in memory, so a benchmark with more than ``automaton_bytes`` of passages is dealt over
-    several automata, with one pass each and the same result.
+    their size in memory, so a benchmark with more than ``automaton_bytes`` of passages and their ids is dealt
+    over several automata, with one pass each and the same result.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not named.
     Repeated items count once. Each document row is scanned on its own, whatever its id.
@@ -81,15 +81,19 @@ def _passages(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataF
 
 def _automata(passages: DataFrame, automaton_bytes: int) -> Iterator[ahocorasick.Automaton]:
     """At least one automaton, each for a measured share of the passages. Its values are (words, items)."""
-    shares = (passages.agg(F.sum(F.octet_length("passage"))).first()[0] or 0) // automaton_bytes + 1
+    size = F.octet_length(F.concat_ws("", "passage", "item_id"))
+    shares = (passages.agg(F.sum(size)).first()[0] or 0) // automaton_bytes + 1
     share_of = F.pmod(F.xxhash64("passage", "item_id"), F.lit(shares))
     for share in range(shares):
         items = defaultdict(set)
         for passage, item in passages.where(share_of == share).distinct().collect():
             items[passage].add(item)
-        automaton = ahocorasick.Automaton()
+        # Passages of the same items share one set, which a scan then takes in once per text instead of once per hit.
+        automaton, shared = ahocorasick.Automaton(), {}
         for passage, ids in items.items():
-            automaton.add_word(f" {passage} ".encode().decode("latin-1"), (passage.count(" ") + 1, ids - {None}))
+            named = frozenset(ids - {None})
+            value = (passage.count(" ") + 1, shared.setdefault(named, named))
+            automaton.add_word(f" {passage} ".encode().decode("latin-1"), value)
         automaton.make_automaton()
         yield automaton
 
@@ -114,7 +118,7 @@ def _scan(automaton: Broadcast, texts: pa.Array) -> tuple:
             for end, (size, ids) in automaton.value.iter(spaced[bounds[row] : bounds[row + 1] + 1]):
                 ends.append(bounds[row] + end)
                 sizes.append(size)
-                named |= ids
+                named.add(ids)
 
     after = np.searchsorted(space_before, np.array(ends, np.int64))
     # Shifting each text's words by its row number keeps the runs of neighbouring texts from touching.
@@ -134,7 +138,7 @@ def _scan(automaton: Broadcast, texts: pa.Array) -> tuple:
         np.diff(first_words),
         as_spans(first - first_words[rows], after - first_words[rows], lists),
         as_spans(code_points(word_starts[first]), code_points(word_ends[after - 1]), lists),
-        [list(named) for named in items],
+        [list(set().union(*named)) for named in items],
     )
 
 

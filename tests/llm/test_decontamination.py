@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from salescast.llm import jobs
 from salescast.llm.decontamination import find_contamination
@@ -43,6 +44,14 @@ def test_hits_equal_the_plain_version(spark, automaton_bytes):
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), plain.contamination(rows, items))
 
 
+def test_an_instruction_of_many_items_may_fill_a_long_text(spark):
+    instruction = "read the question below and choose the best of the four answers "
+    benchmark = spark.range(20_000).select(F.col("id").alias("item_id"), F.lit(instruction).alias("text"))
+    (found,) = find_contamination(corpus.documents(spark, [(1, instruction * 50_000)]), benchmark).collect()
+    assert (found.n_words, found.n_hit, len(found.spans)) == (600_000, 600_000, 1)
+    assert found.item_ids == sorted(map(str, range(20_000)))
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(corpus.documents(spark, [(1, "some words")]), spark.createDataFrame([], ITEMS))
     assert_same_rows(found.select("n_words", "n_hit", "item_ids", "spans"), [(2, 0, [], [])])
