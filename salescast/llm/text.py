@@ -52,11 +52,11 @@ def word_windows(words: Column, size: int) -> Column:
 
 
 def replace_text(docs: DataFrame, text: Column | str) -> DataFrame:
-    """Put a new text in place, and keep ``n_chars`` true if the table has it."""
+    """Put a new text in place, and keep ``n_chars`` true if the table has it as an int or a bigint."""
     text = F.col(text) if isinstance(text, str) else text
     is_same = text == whole_text()
     changes = {"text": F.when(is_same, F.col("text")).otherwise(text)}
-    if "n_chars" in docs.columns:
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
         changes["n_chars"] = F.when(is_same, F.col("n_chars")).otherwise(F.length(text))
     return docs.withColumns(changes)
 

@@ -10,8 +10,8 @@ from salescast.llm.decontamination import find_contamination
 from salescast.llm.encoding import vocabulary_path
 from salescast.llm.near_duplicates import near_duplicate_groups
 from salescast.llm.packing import pack
-from salescast.llm.pii import find_personal_data
-from salescast.llm.quality import assess
+from salescast.llm.pii import find_personal_data, redact
+from salescast.llm.quality import assess, keep_clean
 from salescast.llm.repeats import remove_repeats
 from salescast.llm.token_counts import count_tokens
 from tests.llm import corpus
@@ -41,6 +41,18 @@ def test_clashing_columns_and_empty_tables(spark, name):
     assert nothing.dtypes == result.dtypes and nothing.collect() == []
 
 
+@pytest.mark.parametrize("edit", [keep_clean, redact])
+def test_an_edit_updates_n_chars_only_where_it_is_a_count(spark, edit):
+    # The address is made up.
+    texts = [corpus.prose(1), f"{corpus.prose(2)} Mail kim@post.example now.\nAll rights reserved."]
+    docs = corpus.documents(spark, corpus.numbered(texts))
+    counted = sorted(edit(docs.withColumn("n_chars", F.length("text"))).collect())
+    assert [row.text == text for row, text in zip(counted, texts)] == [True, False]
+    assert all(row.n_chars == len(row.text) for row in counted)
+    for other in ("unknown", [1, 2]):
+        assert [row.n_chars for row in edit(docs.withColumn("n_chars", F.lit(other))).collect()] == [other] * 2
+
+
 @pytest.mark.parametrize("name", ["quality", "licenses"])
 def test_native_operators_run_no_python(spark, tiny_dir, monkeypatch, name):
     monkeypatch.setattr(licenses, "materialize_as_table", lambda table: table)
