@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from salescast.errors import SalescastError
-from salescast.llm.batches import SLICE_BYTES
+from salescast.llm.batches import SLICE_BYTES, slices
 from salescast.llm.text import whole_text
 from salescast.operators.joins import broadcast_if_small, lookup_join
 from salescast.sources import files
@@ -117,7 +117,7 @@ def _revisits(records: DataFrame) -> DataFrame:
 
 
 def _write_file(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    pages = (page for batch in batches for part in slices(batch, batch["payload"]) for page in part.to_pylist())
     first = next(pages, None)
     if first is None:
         return
