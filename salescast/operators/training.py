@@ -25,8 +25,9 @@ from salescast.operators import trees
 
 PARAMETERS = ("n_estimators", "learning_rate", "max_depth")
 
-# Series are fitted in blocks of about this many months, which keeps the arrays in the CPU's cache.
-_BLOCK_MONTHS = 20_000
+# Series are fitted in blocks of about this many months: enough to outweigh the cost of calling an array
+# operation, and few enough to keep the arrays in the CPU's cache.
+_BLOCK_MONTHS = 50_000
 # This many series keep a task busy for about a minute, so little is redone when an executor is lost.
 _SERIES_PER_TASK = 2_500
 

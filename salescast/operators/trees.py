@@ -8,6 +8,7 @@ of them. The method is from Friedman, "Greedy Function Approximation" (2001).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,18 @@ YEAR, MONTH, MONTH_SINCE_START = range(3)
 # Gains or errors this close to the best, relative to it, count as tied.
 TIE_TOLERANCE = 1e-9
 
+# A point moves down a tree as one number, its key: from the top its row, its node and its month from 0.
+_ROW_SHIFT, _NODE_SHIFT = 32, 4
+_NODE_AND_MONTH, _MONTH_ONLY = (1 << _ROW_SHIFT) - 1, (1 << _NODE_SHIFT) - 1
+
+_DECEMBER = 11
 _UP_TO_MONTH = np.tri(12)
+_MONTHS_AFTER = np.arange(_DECEMBER, 0, -1, dtype=np.int8)[:, None]
+_LEAST_GAIN = np.finfo(float).tiny
+# Errors this close to their node's mean, relative to it, differ only by rounding and are not parted.
+_ROUNDING = 1e-12
+# In nodes of up to this many rows, the scale of a cut is looked up instead of worked out.
+_TABULATED_ROWS = 480
 
 
 class Points(NamedTuple):
@@ -45,31 +57,35 @@ class Forest(NamedTuple):
 
 def fit(points: Points, weight: np.ndarray, target: np.ndarray, trees: int, rate: float, depth: int) -> Forest:
     """Fit every series; a point stands for ``weight`` rows of mean ``target``, in time order."""
-    count = len(points.sizes)
-    root = _Level(np.arange(len(weight)), points.sizes, weight, points.features[MONTH] - 1)
+    count, features = len(points.sizes), points.features.astype(np.float32)
+    series = np.arange(count).repeat(points.sizes)
+    bins = (series << _NODE_SHIFT) + points.features[MONTH] - 1
+    keys = (np.arange(len(weight)) << _ROW_SHIFT) + bins
+    root = _Level(keys, points.sizes, None if (weight == 1).all() else weight, _up_to_month(bins, weight, count))
     # Averaged as offsets from one value, so that a constant series leaves no rounding error to fit.
     last = target[root.ends - 1]
-    base = last + np.bincount(root.node, weight * (target - last[root.node])) / root.total
+    base = last + np.bincount(series, weight * (target - last[series])) / root.total
     shape = (trees, 2**depth - 1, count)
-    feature, threshold, gain = np.empty(shape, np.int8), np.empty(shape, np.float32), np.empty(shape)
+    feature, threshold, gain = np.zeros(shape, np.int8), np.full(shape, np.inf, np.float32), np.empty(shape)
     leaf = np.empty((trees, 2**depth, count))
 
-    error = weight * (target - base[root.node])
+    error = weight * (target - base[series])
+    # Series share running sums, so each is counted in a unit of its own size: a power of two, which rounds nothing.
+    unit = np.ldexp(1.0, np.frexp(np.maximum.reduceat(abs(error), root.starts))[1])
+    error /= unit[series]
     for tree in range(trees):
-        level, level_error = root, error
+        level, level_error, month_error = root, error, _up_to_month(bins, error, count)
         for k in range(depth):
-            *cuts, right = level.best_cuts(points.features, level_error)
-            for stored, found in zip((feature, threshold, gain), cuts):
-                stored[tree, 2**k - 1 : 2 ** (k + 1) - 1] = found.reshape(-1, count)
+            stored = (part[tree, 2**k - 1 : 2 ** (k + 1) - 1].ravel() for part in (feature, threshold, gain))
+            cuts = level.best_cuts(features, level_error, month_error, *stored)
             if k + 1 < depth:
-                level = level.children(right)
-                level_error = error[level.rows]
-        reached = level.node + right * len(level.sizes)
-        size = np.bincount(reached, level.weight, count << depth)
-        step = rate * np.bincount(reached, level_error, count << depth) / np.maximum(size, 1)
-        error[level.rows] = level_error - level.weight * step[reached]
+                level, level_error, month_error = level.children(cuts, level_error, month_error)
+        step, level_error = level.leaves(cuts, level_error, rate)
+        error[level.keys >> _ROW_SHIFT] = level_error
         leaf[tree] = step.reshape(-1, count)
-    return Forest(base, feature, threshold, leaf, gain, fitted=target - error / weight)
+    leaf *= unit
+    gain *= unit**2
+    return Forest(base, feature, threshold, leaf, gain, fitted=target - error * unit[series] / weight)
 
 
 def staged_predictions(forest: Forest, points: Points) -> Iterator[np.ndarray]:
@@ -83,91 +99,167 @@ def staged_predictions(forest: Forest, points: Points) -> Iterator[np.ndarray]:
     for tree in range(trees):
         feature, threshold, node = forest.feature[tree].ravel(), forest.threshold[tree].ravel(), series
         for k in range(leaves.bit_length() - 1):
-            right = values[first_value + feature[node]] > threshold[node]
-            node = node + (count << k) * (right + 1)
-        predicted = predicted + forest.leaf[tree].ravel()[node - len(feature)]
+            right = values.take(first_value + feature.take(node)) > threshold.take(node)
+            node = node + ((count << k) << right)
+        predicted = predicted + forest.leaf[tree].take(node - len(feature))
         yield predicted
 
 
+class _Cuts(NamedTuple):
+    """Whether each point goes right, and the weight that goes left in each node."""
+
+    right: np.ndarray
+    left_weight: np.ndarray
+
+
 class _Level:
-    """The nodes of one tree level in all series. ``rows`` lists their points by node, then by time."""
+    """The nodes of one tree level in all series. ``keys`` lists their points by node, then by time.
+
+    ``weight`` is None if every point is one row. ``month_weight`` and ``month_error`` are sums by ``_up_to_month``.
+    """
 
-    def __init__(self, rows: np.ndarray, sizes: np.ndarray, weight: np.ndarray, month: np.ndarray):
-        self.rows, self.sizes, self.weight, self.month = rows, sizes, weight, month
+    def __init__(self, keys: np.ndarray, sizes: np.ndarray, weight: np.ndarray | None, month_weight: np.ndarray):
+        self.keys, self.sizes, self.weight, self.month_weight = keys, sizes, weight, month_weight
         self.ends = sizes.cumsum()
-        self.node = np.arange(len(sizes)).repeat(sizes)
-        self.month_bin = month * len(sizes)
-        self.month_bin += self.node
-        self.month_weight = self._up_to_month(weight)
-        self.total = self.month_weight[-1]
-
-        # A cut's balance is the product of its two sides' weights; infinity rules out an empty side.
-        self.month_balance = self.month_weight * (self.total - self.month_weight)
-        np.putmask(self.month_balance, self.month_balance == 0, np.inf)
-        running, at_end = weight.cumsum(), self.total.cumsum()
-        self.time_balance = at_end.repeat(sizes)
-        self.time_balance -= running
-        running -= (at_end - self.total).repeat(sizes)
-        self.time_balance *= running
-        self.time_balance[self.ends - 1] = np.inf
-
-    def best_cuts(self, features: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each node's best feature, threshold and gain, and for each row whether it goes right."""
-        rows, sizes, nodes = self.rows, self.sizes, len(self.sizes)
-        month_score, time_score = self._scores(error)
-        best = np.maximum.reduceat(time_score, np.minimum(self.ends - sizes, len(rows) - 1)) * (sizes > 1)
+        self.starts = self.ends - sizes
+        self.total = month_weight[-1]
+        self.month = keys.astype(np.int8) & _MONTH_ONLY
+
+        # ``place`` rises by each point's weight, so within a node its differences are the weights in between.
+        self.place = np.arange(1, len(keys) + 1) if weight is None else weight.astype(np.intp).cumsum()
+        rows = self.total.astype(np.intp)
+        earlier = rows.cumsum() - rows
+        if rows.max() > _TABULATED_ROWS:
+            self.month_scale = _scale(month_weight[:-1], self.total)
+            self.time_scale = _scale(self.place - earlier.repeat(sizes), self.total.repeat(sizes))
+        else:
+            first = rows * (_TABULATED_ROWS + 1)
+            by_month = month_weight[:-1].astype(np.intp)
+            by_month += first
+            self.place += (first - earlier).repeat(sizes)
+            self.month_scale, self.time_scale = (_scale_table().take(at, mode="clip") for at in (by_month, self.place))
+
+    def best_cuts(
+        self,
+        features: np.ndarray,
+        error: np.ndarray,
+        month_error: np.ndarray,
+        feature: np.ndarray,
+        threshold: np.ndarray,
+        gain: np.ndarray,
+    ) -> _Cuts:
+        """Find each node's best cut, and write it to ``feature``, ``threshold`` and ``gain``."""
+        keys, sizes, nodes = self.keys, self.sizes, len(self.sizes)
+        mean = month_error[-1] / np.maximum(self.total, 1)
+        month_score, time_score = self._scores(error, month_error, mean)
+        best = np.maximum.reduceat(time_score, np.minimum(self.starts, len(keys) - 1)) * (sizes > 1)
         best = np.maximum(best, month_score.max(axis=0))
-        floor = np.maximum(best * (1 - TIE_TOLERANCE), np.finfo(float).tiny)
+        floor = np.maximum(best * (1 - TIE_TOLERANCE), (mean * _ROUNDING) ** 2 + _LEAST_GAIN)
+        np.multiply(best, self.total, out=gain)
 
         # Tied cuts are written from the least to the most preferred, so the last write is the earliest
         # feature at its lowest threshold. A cut in time that parts two years is also a cut on the year.
-        feature, threshold = np.zeros(nodes, np.intp), np.full(nodes, np.inf)
         tied = (time_score >= floor.repeat(sizes)).nonzero()[0][::-1]
-        before, after = features.take(rows[tied], axis=1), features.take(rows[tied + 1], axis=1)
-        middle, in_time = (before + after) * 0.5, self.node[tied]
-        feature[in_time], threshold[in_time] = MONTH_SINCE_START, middle[MONTH_SINCE_START]
-
-        tied = (month_score >= floor).ravel().nonzero()[0][::-1]
-        last_left, by_month = np.divmod(tied, nodes)
-        left_weight = np.zeros(nodes)
-        left_weight[by_month] = self.month_weight.take(tied)
-        first_right = (self.month_weight <= left_weight).view(np.int8).sum(axis=0, dtype=np.int8)[by_month]
-        feature[by_month], threshold[by_month] = MONTH, (last_left + first_right) * 0.5 + 1
-
-        by_year = (before[YEAR] < after[YEAR]).nonzero()[0]
-        feature[in_time[by_year]], threshold[in_time[by_year]] = YEAR, middle[YEAR][by_year]
-
-        chosen = (feature * len(rows)).repeat(sizes)
-        chosen += rows
-        return feature, threshold, best * self.total, features.ravel()[chosen] > threshold.repeat(sizes)
-
-    def children(self, right: np.ndarray) -> _Level:
-        """The next level: all left children first, then all right children."""
-        lefts = (~right).nonzero()[0]
-        left_sizes = lefts.searchsorted(self.ends)
-        left_sizes[1:] = left_sizes[1:] - left_sizes[:-1]
-        order = np.concatenate((lefts, right.nonzero()[0]))
-        sizes = np.concatenate((left_sizes, self.sizes - left_sizes))
-        return _Level(self.rows[order], sizes, self.weight[order], self.month[order])
+        following, tied_keys, stop = tied + 1, keys[tied], self.ends.copy()
+        before, after = tied_keys >> _ROW_SHIFT, keys[following] >> _ROW_SHIFT
+        in_time, elapsed = (tied_keys & _NODE_AND_MONTH) >> _NODE_SHIFT, features[MONTH_SINCE_START]
+        feature[in_time], threshold[in_time] = MONTH_SINCE_START, (elapsed[before] + elapsed[after]) * 0.5
+        stop[in_time] = following
+
+        last_left = _DECEMBER - ((month_score >= floor).view(np.int8) * _MONTHS_AFTER).max(axis=0)
+        before, after = features[YEAR][before], features[YEAR][after]
+        new_year = (before < after).nonzero()[0]
+        by_year = in_time[new_year]
+        last_left[by_year] = _DECEMBER
+
+        by_month = (last_left < _DECEMBER).nonzero()[0]
+        left_weight = self.month_weight.take(last_left * np.intp(nodes) + np.arange(nodes))
+        first_right = (self.month_weight <= left_weight).view(np.int8).sum(axis=0, dtype=np.int8)
+        feature[by_month], threshold[by_month] = MONTH, (last_left + first_right + 2)[by_month] * np.float32(0.5)
+        stop[by_month] = self.ends[by_month]
+
+        feature[by_year], threshold[by_year] = YEAR, (before + after)[new_year] * 0.5
+        stop[by_year] = following[new_year]
+
+        # Before a node's stop the months after the last left one go right, and from there on all do.
+        limits, lengths = np.full(2 * nodes, -1, np.int8), np.empty(2 * nodes, np.intp)
+        limits[::2], lengths[::2], lengths[1::2] = last_left, stop - self.starts, self.ends - stop
+        left_weight -= self.place.take(self.ends - 1) - self.place.take(stop - 1)
+        return _Cuts(self.month > limits.repeat(lengths), left_weight)
+
+    def children(
+        self, cuts: _Cuts, error: np.ndarray, month_error: np.ndarray
+    ) -> tuple[_Level, np.ndarray, np.ndarray]:
+        """The next level with its errors: all left children first, then all right children."""
+        nodes, lefts = len(self.sizes), (~cuts.right).nonzero()[0]
+        order = np.concatenate((lefts, cuts.right.nonzero()[0]))
+        keys, error = self.keys.take(order, mode="clip"), error.take(order, mode="clip")
+        keys[len(lefts) :] += nodes << _NODE_SHIFT
+        left_bins = keys[: len(lefts)] & _NODE_AND_MONTH
+        if self.weight is None:
+            weight, left_sizes = None, cuts.left_weight.astype(np.intp)
+        else:
+            weight, left_sizes = self.weight.take(order, mode="clip"), lefts.searchsorted(self.ends)
+            left_sizes[1:] = left_sizes[1:] - left_sizes[:-1]
+
+        def shared_out(parent: np.ndarray, values: np.ndarray | None) -> np.ndarray:
+            """Only left children are summed; a right one has what remains of its parent."""
+            sums = np.empty((12, 2 * nodes))
+            _up_to_month(left_bins, None if values is None else values[: len(lefts)], nodes, out=sums[:, :nodes])
+            np.subtract(parent, sums[:, :nodes], out=sums[:, nodes:])
+            return sums
 
-    def _scores(self, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.concatenate((left_sizes, self.sizes - left_sizes))
+        return _Level(keys, sizes, weight, shared_out(self.month_weight, weight)), error, shared_out(month_error, error)
+
+    def leaves(self, cuts: _Cuts, error: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
+        """The steps of all left and of all right children, and the errors that remain after them."""
+        reached = np.arange(0, 2 * len(self.sizes), 2).repeat(self.sizes)
+        reached += cuts.right
+        size = np.column_stack((cuts.left_weight, self.total - cuts.left_weight)).ravel()
+        step = rate * np.bincount(reached, error, len(size)) / np.maximum(size, 1)
+        removed = self._weighted(step.take(reached, mode="clip"))
+        return step.reshape(-1, 2).T, np.subtract(error, removed, out=removed)
+
+    def _scores(self, error: np.ndarray, month_error: np.ndarray, mean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gain, per row of the node, of a cut after each calendar month and after each point."""
-        by_month = self._up_to_month(error)
-        mean = by_month[-1] / np.maximum(self.total, 1)
-        by_month -= self.month_weight * mean
+        by_month = self.month_weight[:-1] * mean
+        by_month -= month_error[:-1]
 
         # Centring before the running sum keeps one node's errors from swamping the next one's.
-        in_time = mean.repeat(self.sizes)
-        in_time *= self.weight
-        in_time -= error
-        in_time = in_time.cumsum()
-        in_time[self.sizes[0] :] -= in_time[self.ends[:-1] - 1].repeat(self.sizes[1:])
-
-        for left_error, balance in ((by_month, self.month_balance), (in_time, self.time_balance)):
+        centred = self._weighted(mean.repeat(self.sizes))
+        centred -= error
+        running = np.empty(len(error) + 1)
+        running[0] = 0
+        centred.cumsum(out=running[1:])
+        in_time = running[1:]
+        in_time -= running[self.starts].repeat(self.sizes)
+
+        for left_error, scale in ((by_month, self.month_scale), (in_time, self.time_scale)):
             left_error *= left_error
-            left_error /= balance
+            left_error *= scale
         return by_month, in_time
 
-    def _up_to_month(self, values: np.ndarray) -> np.ndarray:
-        """For each calendar month and node, the sum over that month and the months before it."""
-        return _UP_TO_MONTH @ np.bincount(self.month_bin, values, 12 * len(self.sizes)).reshape(12, -1)
+    def _weighted(self, values: np.ndarray) -> np.ndarray:
+        """Multiply values by their points' weights, in place."""
+        return values if self.weight is None else np.multiply(values, self.weight, out=values)
+
+
+def _up_to_month(bins: np.ndarray, values: np.ndarray | None, nodes: int, out: np.ndarray | None = None) -> np.ndarray:
+    """For each calendar month and node, the sum of ``values``, or else the points, of that month and those before."""
+    sums = np.bincount(bins, values, nodes << _NODE_SHIFT).astype(float, copy=False)
+    return np.matmul(_UP_TO_MONTH, sums.reshape(nodes, -1)[:, :12].T, out=out)
+
+
+def _scale(left: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """One over the product of the weights on a cut's two sides; 0 rules out a cut with an empty side."""
+    balance = left * (total - left)
+    np.putmask(balance, balance <= 0, np.inf)
+    return np.divide(1, balance, out=balance)
+
+
+@cache
+def _scale_table() -> np.ndarray:
+    """The ``_scale`` of a cut, by the rows in its node and the rows on its left."""
+    rows = np.arange(_TABULATED_ROWS + 1.0)
+    return _scale(rows, rows[:, None])

@@ -58,6 +58,23 @@ def test_a_series_does_not_feel_far_larger_ones_fitted_beside_it():
     assert beside.leaf[:, :, 1] == pytest.approx(alone.leaf[:, :, 0], abs=1e-9)
 
 
+def test_a_tree_sums_up_its_points_about_once_per_level(monkeypatch):
+    chance, summed, bincount = np.random.default_rng(5), [], np.bincount
+    series = [{step: [int(chance.integers(1, 99))] for step in range(60)} for _ in range(20)]
+    monkeypatch.setattr(np, "bincount", lambda bins, *rest: summed.append(len(bins)) or bincount(bins, *rest))
+    fit(series, 30, 0.05, 4)
+    assert sum(summed) < 1.5 * (20 * 60) * (30 * 4)
+
+
+@pytest.mark.parametrize(("months", "rows"), [(30, 1), (30, 16), (37, 13), (480, 1), (481, 1)])
+def test_series_with_few_and_with_many_rows_match_plain_boosting(months, rows):
+    chance = np.random.default_rng(months)
+    cells = {step: chance.integers(1, 99, rows).tolist() for step in range(months)}
+    model = plain.Model([(month(step), units) for step, cell in cells.items() for units in cell], 8, 0.2, 4)
+    *_, predicted = trees.staged_predictions(fit([cells], 8, 0.2, 4), points_of([range(months + 12)], [0]))
+    assert predicted == pytest.approx([model.predict(month(step)) for step in range(months + 12)], rel=1e-9)
+
+
 any_series = st.dictionaries(st.integers(0, 50), st.lists(st.integers(1, 12), min_size=1, max_size=3), min_size=1)
 
 
