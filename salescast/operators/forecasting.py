@@ -108,14 +108,18 @@ def failed_fits(candidates: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
 
 
 def with_tuned_parameters(
-    df: DataFrame, keys: Sequence[str] = SERIES, grid: Sequence[Candidate] = GRID, rule: SplitRule = DEFAULT_SPLIT
+    df: DataFrame,
+    keys: Sequence[str] = SERIES,
+    grid: Sequence[Candidate] = GRID,
+    rule: SplitRule = DEFAULT_SPLIT,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """The packed series, each with its best ``candidate`` and that one's parameters.
 
     A series without a winner gets the first candidate, so that a further fit reports its failure.
     """
     stored, count = _store_series(df, keys, rule)
-    packed = spread_series(stored, count)
+    packed = spread_series(stored, count, together)
     if len(grid) == 1:
         return _with_candidates(packed, grid)
     preference = F.struct("chosen", -F.col("candidate"))
@@ -125,7 +129,7 @@ def with_tuned_parameters(
         .agg(F.max_by(F.struct("candidate", *PARAMETERS), preference).alias("best"))
         .select(*keys, "best.*")
     )
-    return spread_series(stored.join(best, list(keys), "left"), count)
+    return spread_series(stored.join(best, list(keys), "left"), count, together)
 
 
 def forecast_ahead(
@@ -135,14 +139,17 @@ def forecast_ahead(
     grid: Sequence[Candidate] = GRID,
     rule: SplitRule = DEFAULT_SPLIT,
     after: Column | None = None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Refit each series' winner on all its months, and predict the ``horizon`` months after them.
 
-    Given a month number ``after``, the months after that one are predicted instead, for all series alike.
+    Given a month number ``after``, the months after that one are predicted instead; it may depend on the keys.
+    ``together`` names columns of the packed series, keys or ``points``, in which only a few series agree. Those
+    are trained side by side, and share a fit wherever they learn from the same figures.
     """
     last = F.element_at("points", -1)["month_no"] if after is None else after
     requests = (
-        with_tuned_parameters(df, keys, grid, rule)
+        with_tuned_parameters(df, keys, grid, rule, together)
         .withColumn("ask", F.sequence(last + 1, last + horizon))
         .withColumnRenamed("points", "train")
     )
@@ -297,11 +304,19 @@ def _fit_grid(packed: DataFrame, grid: Sequence[Candidate], rule: SplitRule, *ou
 
 
 def _held_out_rows(df: DataFrame, packed: DataFrame, count: int, keys: Sequence[str], rule: SplitRule) -> DataFrame:
-    """The rows to score. Train rows are dropped before the shuffle if the ``count`` cut-offs may be broadcast."""
+    """The rows to score. Train rows are dropped before the shuffle if the ``count`` cut-offs may be broadcast.
+
+    Where no month is repeated, the packed points are the rows, and the table is not read again.
+    """
+    known = rule.train_end(F.col("months"))
+    if packed.where(F.array_max("points.rows") > 1).isEmpty():
+        points = packed.select(*keys, F.explode(F.slice("points", known + 1, F.col("months") - known)).alias("_point"))
+        month = month_from_number(F.col("_point.month_no"))
+        return points.select(*keys, month.alias("year_month"), F.col("_point.mean").alias("units_sold"))
     rows = _actuals(df, keys)
     if count * _CUTOFF_BYTES > broadcast_limit(df.sparkSession):
         return rows
-    last_known = F.element_at("points", rule.train_end(F.col("months")))["month_no"]
+    last_known = F.element_at("points", known)["month_no"]
     cutoffs = packed.select(F.xxhash64(*keys).alias("_series"), last_known.alias("_last_known"))
     is_held_out = (F.xxhash64(*keys) == F.col("_series")) & (month_number("year_month") > F.col("_last_known"))
     return rows.join(F.broadcast(cutoffs), is_held_out, "left_semi")

@@ -55,14 +55,18 @@ class Output(NamedTuple):
     read: Callable[[trees.Forest, pa.RecordBatch], pa.Array]
 
 
-def spread_series(series: DataFrame, count: int) -> DataFrame:
+def spread_series(series: DataFrame, count: int, together: Sequence[str] = ()) -> DataFrame:
     """Deal ``count`` series, one row each, out evenly over all cores.
 
     Left alone, Spark would size tasks by bytes and put thousands of these small, costly rows in one.
+    Series that agree in the columns ``together`` end up side by side, where equal ones share their fits.
     """
     cores = series.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(count / (cores * _SERIES_PER_TASK))
-    return series.repartition(cores * max(waves, 1))
+    tasks = cores * max(math.ceil(count / (cores * _SERIES_PER_TASK)), 1)
+    if not together:
+        return series.repartition(tasks)
+    grouped = series.withColumn("_group", F.xxhash64(*together))
+    return grouped.repartition(tasks, "_group").sortWithinPartitions("_group").drop("_group")
 
 
 def fit_per_series(requests: DataFrame, *outputs: Output) -> DataFrame:
@@ -133,16 +137,32 @@ def _blocks(batch: pa.RecordBatch, months: str) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(block: pa.RecordBatch) -> trees.Forest:
-    train = block["train"].flatten()
-    month_no, rows, mean = (
-        train.field(name).to_numpy(zero_copy_only=False) for name in ("month_no", "rows", "mean")
-    )
+    """The model of every request. Requests that learn from the same points are fitted once."""
+    sizes = block["train"].value_lengths().to_numpy()
+    points = np.split(np.column_stack(_train_fields(block)), sizes.cumsum()[:-1])
+    first_with: dict[bytes, int] = {}
+    sources = [first_with.setdefault(own.tobytes(), row) for row, own in enumerate(points)]
+    if len(first_with) == len(block):
+        return _fit_each(block)
+    distinct, places = np.unique(sources, return_inverse=True)
+    *parts, fitted = _fit_each(block.take(distinct))
+    fitted = _lists(fitted, sizes[distinct]).take(places).flatten().to_numpy()
+    return trees.Forest(*(part.take(places, axis=-1) for part in parts), fitted)
+
+
+def _fit_each(block: pa.RecordBatch) -> trees.Forest:
+    month_no, rows, mean = _train_fields(block)
     if not np.isfinite(mean).all():
         raise ValueError("the values to learn from are not all finite")
     parameters = (block[name][0].as_py() for name in PARAMETERS)
     return trees.fit(_points(block, "train", month_no), rows.astype(float), mean, *parameters)
 
 
+def _train_fields(block: pa.RecordBatch) -> list[np.ndarray]:
+    train = block["train"].flatten()
+    return [train.field(name).to_numpy(zero_copy_only=False) for name in ("month_no", "rows", "mean")]
+
+
 def _points(block: pa.RecordBatch, months: str, month_no: np.ndarray) -> trees.Points:
     sizes = block[months].value_lengths().to_numpy().astype(np.intp)
     since_start = month_no - block["origin"].to_numpy().repeat(sizes)

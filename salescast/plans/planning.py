@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.columns import FIGURE
+from salescast.columns import FIGURE, SERIES
 from salescast.functions.months import month_number, month_start
 from salescast.operators import allocation, reconciliation
 from salescast.operators.cleaning import clean_figures
 from salescast.operators.deliveries import compare_with_sales
 from salescast.operators.evaluation import error_by_horizon
 from salescast.operators.forecasting import forecast_ahead
-from salescast.operators.series import dated, monthly_totals
+from salescast.operators.series import dated, first_month, monthly_totals
 from salescast.plans.intake import read_inputs
 from salescast.session import run_together
 from salescast.sources.incremental import BatchLog
@@ -48,10 +48,9 @@ def monthly_forecast_cycle(
         "issued_forecasts",
         "run_date date, make string, body_type string, horizon int, year_month date, predicted_units_sold double",
     )
-    if run_dates:
-        run_together(spark, *(partial(issue_forecasts, archive, raw, lookup, day) for day in set(run_dates)))
+    totals = issue_forecasts(archive, raw, lookup, *run_dates)
     issued = archive.read()
-    actuals = monthly_totals(dated(clean_figures(raw, lookup)))
+    actuals = totals.where(F.col("year_month") >= first_month(issued))
     return issued.join(actuals, list(FIGURE), "left").select(*issued.columns, F.col("units_sold").alias("actual_units"))
 
 
@@ -84,10 +83,35 @@ def allocate_forecasts_to_dealers(spark: SparkSession, data_dir: str) -> DataFra
     return allocation.allocate(targets, read_table(spark, data_dir, "dealer_deliveries"))
 
 
-def issue_forecasts(archive: BatchLog, raw: DataFrame, lookup: DataFrame, run_date: date) -> None:
-    """Archive twelve months from the run's own on, learned from the earlier months as loaded before that day."""
-    day = F.lit(run_date.isoformat()).cast("date")
-    known = clean_figures(raw.where(F.col("loaded_at") < day.cast("timestamp_ntz")), lookup)
-    sums = materialize(monthly_totals(known.where(F.col("year_month") < month_start(day))))
-    forecasts = forecast_ahead(sums, after=month_number(day) - 1)
-    archive.append(int(f"{run_date:%Y%m%d}"), forecasts.withColumn("run_date", day))
+def issue_forecasts(archive: BatchLog, raw: DataFrame, lookup: DataFrame, *run_dates: date) -> DataFrame:
+    """Archive for each run twelve months from its own on, learned from the earlier months as loaded before that day.
+
+    The raw rows are cleaned once for all runs. Returns the monthly totals over all loads, which that pass also gives.
+    """
+    days = {int(f"{day:%Y%m%d}"): F.lit(day.isoformat()).cast("date") for day in run_dates}
+    totals = _totals_as_known(raw, lookup, days)
+    if not days:
+        return totals
+    totals = materialize(totals)
+    runs = [F.struct(day.alias("run_date"), F.col(f"known_{run}").alias("units_sold")) for run, day in days.items()]
+    # A series' months are brought together before they are multiplied by the runs.
+    sums = (
+        totals.repartition(*SERIES)
+        .select(*FIGURE, F.inline(F.array(runs)))
+        .where(F.col("year_month") < month_start("run_date"))
+    )
+    before_run = month_number("run_date") - 1
+    forecasts = materialize(forecast_ahead(sums, (*SERIES, "run_date"), after=before_run, together=SERIES))
+    appends = (partial(archive.append, run, forecasts.where(F.col("run_date") == day)) for run, day in days.items())
+    run_together(raw.sparkSession, *appends)
+    return totals
+
+
+def _totals_as_known(raw: DataFrame, lookup: DataFrame, days: Mapping[int, Column]) -> DataFrame:
+    """The clean monthly totals, and in ``known_<run>`` those of the rows loaded before each run's day, if any."""
+    largest, sums = [], []
+    for run, day in days.items():
+        name, is_loaded = f"known_{run}", F.col("loaded_at") < day.cast("timestamp_ntz")
+        largest.append(F.max(F.when(is_loaded & (F.col("units") > 0), F.col("units"))).alias(name))
+        sums.append(F.sum(name).alias(name))
+    return monthly_totals(dated(clean_figures(raw, lookup, *largest)), SERIES, *sums)

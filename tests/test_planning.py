@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from statistics import fmean
+from unittest.mock import Mock
 
 import numpy as np
 
@@ -80,6 +81,26 @@ def test_an_issue_knows_only_earlier_loads_and_replaces_only_itself(spark, tmp_p
     assert_same_rows(scored.select("horizon", "forecasts", "n"), counts)
 
 
+def test_all_issues_and_the_actuals_come_from_one_cleaning(spark, tmp_path, monkeypatch):
+    def row(step, units, loaded):
+        return "A", "SUV", f"{month(step):%Y-%m}", str(units), None, None, None, loaded
+
+    days, early, late = [date(2020, number, 15) for number in (1, 2, 3)], datetime(2020, 1, 1), datetime(2020, 3, 1)
+    first = {month(step): 10 + step % 7 for step in range(17)}
+    rows = [row(step, units, early) for step, units in enumerate(first.values())]
+    data_dir = write_tables(tmp_path, raw_sales=[*rows, row(17, 0, early), row(17, 40, late), row(24, 9, late)])
+    final = first | {month(17): 40, month(24): 9}
+    expected = [
+        (day, "A", "SUV", ahead + 1, target, tuned_model(known).predict(target), final.get(target))
+        for start, day, known in zip((24, 25, 26), days, (first, first, final))
+        for ahead, target in enumerate(map(month, range(start, start + 12)))
+    ]
+    cleaning = Mock(wraps=planning.clean_figures)
+    monkeypatch.setattr(planning, "clean_figures", cleaning)
+    assert_same_rows(planning.monthly_forecast_cycle(spark, data_dir, run_dates=days), expected)
+    assert cleaning.call_count == 1
+
+
 def test_errors_by_horizon_leave_out_what_cannot_be_scored(spark):
     rows = [(1, 17.0, 10), (1, 29.0, 30), (1, 50.0, None), (1, None, 60), (2, 8.0, None), (3, 5.0, 5)]
     issued = spark.createDataFrame(rows, "horizon int, predicted_units_sold double, actual_units long")

@@ -1,11 +1,14 @@
 """The numeric boosting step on its own."""
 
+from unittest.mock import Mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salescast.operators import trees
+from salescast.operators import training, trees
 from tests.support import plain
 from tests.support.tables import month
 
@@ -75,6 +78,20 @@ def test_series_with_few_and_with_many_rows_match_plain_boosting(months, rows):
     assert predicted == pytest.approx([model.predict(month(step)) for step in range(months + 12)], rel=1e-9)
 
 
+def test_requests_with_the_same_points_share_one_fit(monkeypatch):
+    def request(first=0, rows=1, last=9.0):
+        cells = enumerate([(1, 4.0), (rows, 2.0), (1, last)], 2018 * 12 + first)
+        train = [{"month_no": number, "rows": count, "mean": mean} for number, (count, mean) in cells]
+        return {"train": train, "origin": train[0]["month_no"], "n_estimators": 3, "learning_rate": 0.5, "max_depth": 2}
+
+    block = pa.RecordBatch.from_pylist([request(), request(first=1), request(), request(rows=2), request(last=8.0)])
+    alone = [training._fit(block[at : at + 1]) for at in range(len(block))]
+    monkeypatch.setattr(trees, "fit", Mock(wraps=trees.fit))
+    for shared, *own in zip(training._fit(block), *alone):
+        assert shared == pytest.approx(np.concatenate(own, axis=-1))
+    assert [len(call.args[0].sizes) for call in trees.fit.call_args_list] == [4]
+
+
 any_series = st.dictionaries(st.integers(0, 50), st.lists(st.integers(1, 12), min_size=1, max_size=3), min_size=1)
 
 
