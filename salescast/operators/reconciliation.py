@@ -26,12 +26,13 @@ def base_forecasts(df: DataFrame, horizon: int = 12) -> DataFrame:
     months = materialize(monthly_totals(dated(df)))
     latest = F.lit(months.agg(F.max("month_no")).first()[0]).cast("int")
     # Models need keys that are not null, so until the end the keys left out are empty.
-    levels = [
+    series, *above = (
         F.struct(F.lit(scope).alias("scope"), *(key if key in kept else F.lit("").alias(key) for key in SERIES))
         for scope, kept in _SCOPES.items()
-    ]
+    )
+    summed = monthly_totals(months.select(F.inline(F.array(above)), "year_month", "units_sold"), NODE)
     nodes = materialize(
-        monthly_totals(months.select(F.inline(F.array(levels)), "year_month", "units_sold"), NODE)
+        union_all(months.select(F.inline(F.array(series)), "year_month", "units_sold", "month_no"), summed)
         .groupBy(*NODE)
         .agg(
             F.collect_list(F.struct("year_month", "units_sold")).alias("sums"),
@@ -40,7 +41,9 @@ def base_forecasts(df: DataFrame, horizon: int = 12) -> DataFrame:
         )
         .where(F.col("last") > latest - 12)
     )
-    modelled = forecast_ahead(nodes.select(*NODE, F.inline("sums")), NODE, horizon, after=latest)
+    sums = nodes.repartition(*NODE).select(*NODE, F.inline("sums"))
+    # A make with a single body type has the sums of that series, and so the same model.
+    modelled = forecast_ahead(sums, NODE, horizon, after=latest, together=("make", "points"))
     coming = F.explode(F.transform(F.sequence(latest + 1, latest + horizon), month_from_number))
     forecasts = union_all(
         modelled.select(*NODE, "year_month", F.col("predicted_units_sold").alias("base_units")),

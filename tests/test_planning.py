@@ -1,12 +1,15 @@
 """Reconciled and monthly forecasts, against plain Python versions."""
 
 from datetime import date, datetime
+from itertools import groupby
 from statistics import fmean
 from unittest.mock import Mock
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from salescast import cli
+from salescast.operators import forecasting
 from salescast.operators.evaluation import error_by_horizon
 from salescast.operators.reconciliation import base_forecasts, reconcile
 from salescast.plans import planning
@@ -43,6 +46,17 @@ def test_each_node_is_forecast_from_its_own_sums(spark):
     assert_same_rows(base_forecasts(frame(spark, "sales_history", history)), expected)
 
 
+def test_a_make_is_trained_right_beside_its_only_series(spark, monkeypatch):
+    history = [row for number in range(30) for row in series_rows(f"Make {number}", range(number + 1, number + 17))]
+    fitting = Mock(wraps=forecasting.fit_per_series)
+    monkeypatch.setattr(forecasting, "fit_per_series", fitting)
+    base_forecasts(frame(spark, "sales_history", history))
+    assert fitting.call_count == 2
+    for call in fitting.call_args_list:
+        placed = call.args[0].select(F.spark_partition_id(), "make").collect()
+        assert len(list(groupby(placed))) == 30 + 1
+
+
 def test_reconciling_equals_weighted_least_squares(spark, as_if_large):
     series = [(make, f"Type {number}") for make, types in zip("ABCD", (1, 2, 5, 3)) for number in range(types)]
     nodes = [*(("series", *key) for key in series), *(("make", make, None) for make in "ABCD"), ("market", None, None)]
