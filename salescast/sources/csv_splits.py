@@ -23,6 +23,7 @@ from salescast.sources.tables import must_exist
 from salescast.sources.workspace import materialize
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
+_LINE_ENDS = ("from_outside", "from_inside")
 
 
 class CsvSplits:
@@ -131,7 +132,8 @@ class CsvSplits:
         continued = F.when(F.col("starts_inside"), F.col("first_id")).alias("continued_id")
         plan = splits.select(split, continued, "header_id", "is_utf8", "separator", *carried)
         lines = self._lines.select("*", split)
-        if is_small(plan):
+        few_splits = is_small(plan)
+        if few_splits:
             lines = lines.join(F.broadcast(plan), "split")
         else:
             lines = lines.repartition("split").join(plan.hint("merge"), "split").sortWithinPartitions("line_id")
@@ -142,12 +144,13 @@ class CsvSplits:
         if self._has_breaks:
             ends = self._by_separator(lambda sep: _line_ends(F.col("line"), sep))
             marked = lines.select(*kept, "split", continues.alias("continues"), ends.alias("ends"))
-            records = self._whole_records(marked).select(records.columns)
+            described = splits.select(split, "file", "start", "is_utf8", "separator", *carried)
+            pieces = _pieces(marked, described if few_splits and is_small(described) else None)
+            records = self._whole_records(pieces).select(records.columns)
         return records.where(_is_filled(F.col("line"))).withColumn("record", self._decode(F.col("line")))
 
-    def _whole_records(self, lines: DataFrame) -> DataFrame:
-        """Join lines into records. Only the pieces of records that cross from one split to the next are shuffled."""
-        pieces = lines.mapInArrow(_join_lines, lines.drop("ends").withColumn("is_open", F.lit(True)).schema)
+    def _whole_records(self, pieces: DataFrame) -> DataFrame:
+        """Join pieces into records. Only those of records that cross from one split to the next are shuffled."""
         if not self._records_cross_splits:
             return pieces
         is_part = F.col("continues") | F.col("is_open")
@@ -205,6 +208,18 @@ def _line_ends(line: Column, sep: str) -> Column:
     )
 
 
+def _pieces(lines: DataFrame, splits: DataFrame | None) -> DataFrame:
+    """Join lines into the pieces of records that each split holds.
+
+    A line's file name is often longer than the line. So the columns of ``splits``, given if it is small enough
+    to broadcast, do not pass through Python with every line, but are attached again afterwards.
+    """
+    if splits is not None:
+        return _pieces(lines.drop(*splits.drop("split").columns), None).join(F.broadcast(splits), "split")
+    schema = lines.drop("ends").withColumn("is_open", F.lit(True)).schema
+    return lines.select("*", "ends.*").drop("ends").mapInArrow(_join_lines, schema)
+
+
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the lines of each record within a split. A batch's last record waits for the next batch."""
     waiting = []
@@ -219,8 +234,7 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _joined(lines: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
     """The records of some lines, and the line at which the last one starts."""
     from_outside, from_inside, continues, split = (
-        column.to_numpy(zero_copy_only=False)
-        for column in (*lines["ends"].flatten(), lines["continues"], lines["split"])
+        lines[name].to_numpy(zero_copy_only=False) for name in (*_LINE_ENDS, "continues", "split")
     )
     is_first = np.append(True, split[1:] != split[:-1])
     flips = np.where(continues, from_inside, from_outside)
@@ -230,6 +244,6 @@ def _joined(lines: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
 
     bounds = np.append(np.flatnonzero(is_first | ~np.roll(stops_inside, 1)), len(lines))
     texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["line"]), pa.scalar(b"\n", lines["line"].type))
-    columns = {name: lines[name].take(bounds[:-1]) for name in lines.schema.names if name not in ("line", "ends")}
-    columns |= {"line": texts, "is_open": stops_inside[bounds[1:] - 1]}
-    return pa.record_batch(columns).select([*lines.schema.names[:-1], "is_open"]), bounds[-2]
+    kept = [name for name in lines.schema.names if name not in _LINE_ENDS]
+    columns = {name: texts if name == "line" else lines[name].take(bounds[:-1]) for name in kept}
+    return pa.record_batch(columns | {"is_open": stops_inside[bounds[1:] - 1]}), bounds[-2]

@@ -38,6 +38,15 @@ def test_each_file_of_a_folder_has_its_own_encoding_and_separator(spark, tmp_pat
     assert "latin" not in executed_plan(table)
 
 
+def test_lines_are_joined_without_sending_their_file_name_along(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('make;note\nCitroën;"two\nlines"\n'.encode("latin-1"))
+    (tmp_path / "b.csv").write_bytes("make,note\n甲;汽,plain\n".encode())
+    table = read_csv(spark, str(tmp_path))
+    assert_same_rows(table, [("Citroën", "two\nlines"), ("甲;汽", "plain")])
+    (joining,) = (step for step in executed_plan(table).splitlines() if "MapInArrow" in step)
+    assert "line#" in joining and "file#" not in joining
+
+
 def test_a_given_encoding_and_separator_are_used(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('make|units\n"é|\n"|1,5\n'.encode())
     assert rows_of(read_csv(spark, str(tmp_path), "ISO-8859-1", "|")) == [("Ã©|\n", "1,5")]
