@@ -68,14 +68,7 @@ def forecast(
     fits = _fit_grid(spread_series(stored, count), grid, rule, FITTED)
     candidates = materialize(_compare(_held_out_rows(df, stored, count, keys, rule), fits, keys, grid, rule))
     winners = fits.join(select_best(candidates).select(*keys, "candidate"), [*keys, "candidate"], "left_semi")
-    whole = winners.withColumns({"ask": F.col("calendar"), "predicted": F.concat("fitted", "predicted")})
-    split = rule.label(F.col("step") + 1, F.col("months")).alias("split")
-    months = explode_months(whole).select(*keys, "month_no", "origin", split, "predicted_units_sold")
-    features = calendar_features("year_month", month_from_number(F.col("origin")))
-    added = [*features, "split", "predicted_units_sold"]
-    rows = df.drop(*added)
-    predictions = join_months(rows, months, keys).withColumns(features).select(*rows.columns, *added)
-    return Backtest(predictions, winning_scores(candidates, keys), candidates)
+    return Backtest(_predict_rows(df, winners, keys, rule), winning_scores(candidates, keys), candidates)
 
 
 def evaluate_grid(
@@ -270,16 +263,18 @@ def join_months(rows: DataFrame, months: DataFrame, keys: Sequence[str], how: st
 
 
 def _store_series(df: DataFrame, keys: Sequence[str], rule: SplitRule) -> tuple[DataFrame, int]:
+    # Spark sorts the months to collect them, which a hash in front of the keys makes faster.
     stored = materialize(
         _actuals(df, keys)
         .groupBy(*keys, month_number("year_month").alias("month_no"))
         .agg(F.count("*").alias("rows"), F.avg("units_sold").alias("mean"))
-        .groupBy(*keys)
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
         .agg(
             F.sort_array(F.collect_list(F.struct("month_no", "rows", "mean"))).alias("points"),
             F.count("*").cast("int").alias("months"),
         )
         .where(rule.admits(F.col("months")))
+        .drop("_key_hash")
     )
     return stored, stored.count()
 
@@ -303,6 +298,29 @@ def _fit_grid(packed: DataFrame, grid: Sequence[Candidate], rule: SplitRule, *ou
     return materialize(fit_per_series(_with_candidates(requests.drop("points"), grid), PREDICTED, *outputs))
 
 
+def _predict_rows(df: DataFrame, winners: DataFrame, keys: Sequence[str], rule: SplitRule) -> DataFrame:
+    """Give rows their features, split and prediction.
+
+    A row meets the one row of its series and looks its month up there. That keeps a series' rows together,
+    which makes them cheaper to shuffle, store and sort.
+    """
+    curves = winners.select(*keys, F.col("calendar").alias("_months"), F.concat("fitted", "predicted").alias("_curve"))
+    place = F.col("_place")
+    added = {
+        **calendar_features("year_month", month_from_number(F.col("_months")[0])),
+        "split": rule.label(place, F.size("_months")),
+        "predicted_units_sold": F.get("_curve", place - 1),
+    }
+    rows = df.drop(*added)
+    return (
+        lookup_join(rows.withColumn("_month_no", month_number("year_month")), curves.hint("merge"), keys)
+        .withColumn("_place", F.array_position("_months", F.col("_month_no")).cast("int"))
+        .where(place > 0)
+        .withColumns(added)
+        .select(*rows.columns, *added)
+    )
+
+
 def _held_out_rows(df: DataFrame, packed: DataFrame, count: int, keys: Sequence[str], rule: SplitRule) -> DataFrame:
     """The rows to score. Train rows are dropped before the shuffle if the ``count`` cut-offs may be broadcast.
 

@@ -107,16 +107,28 @@ def last_month(df: DataFrame) -> Column:
 
 
 def describe_series(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Every series with its distinct ``months``, ``row_count``, ``total_units`` and ``first_month``."""
+    """Every series with its distinct ``months``, ``row_count``, ``total_units`` and ``first_month``.
+
+    Dates are ticked off as bits, 64 months to a word, so a task sends on a row or two per series, not one per month.
+    """
+    month_no = month_number("year_month")
+    word = [F.shiftright(month_no, 6).alias("_span"), F.dayofmonth("year_month").alias("_day")]
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), month_no.bitwiseAND(63))
     return (
-        monthly_totals(df, keys, F.count("*").alias("row_count"))
-        .groupBy(*keys)
+        df.groupBy(*keys, *word)
         .agg(
-            F.count("year_month").alias("months"),
-            F.sum("row_count").alias("row_count"),
+            F.bit_or(F.coalesce(bit, F.lit(0))).alias("_seen"),
+            F.count("*").alias("row_count"),
             F.sum("units_sold").alias("total_units"),
             F.min("year_month").alias("first_month"),
         )
+        .groupBy(*keys)
+        .agg(
+            F.coalesce(F.sum(F.bit_count("_seen")), F.lit(0)).alias("months"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("total_units").alias("total_units"),
+            F.min("first_month").alias("first_month"),
+        )
     )
 
 

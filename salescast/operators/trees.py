@@ -31,6 +31,8 @@ _LEAST_GAIN = np.finfo(float).tiny
 _ROUNDING = 1e-12
 # In nodes of up to this many rows, the scale of a cut is looked up instead of worked out.
 _TABULATED_ROWS = 480
+# Up to this many rows per point on average, fitting the rows one by one is cheaper than carrying weights.
+_UNWEIGHTED_ROWS = 1.15
 
 
 class Points(NamedTuple):
@@ -57,6 +59,17 @@ class Forest(NamedTuple):
 
 def fit(points: Points, weight: np.ndarray, target: np.ndarray, trees: int, rate: float, depth: int) -> Forest:
     """Fit every series; a point stands for ``weight`` rows of mean ``target``, in time order."""
+    rows, starts = weight.astype(np.intp), points.sizes.cumsum() - points.sizes
+    sizes = np.add.reduceat(rows, starts)
+    if sizes.max() > _TABULATED_ROWS or rows.mean() > _UNWEIGHTED_ROWS:
+        return _boost(points, weight, target, trees, rate, depth)
+    # The gain is convex along the copies of a point, so the best cut never falls between them.
+    copies = Points(sizes, points.features.repeat(rows, axis=1))
+    forest = _boost(copies, np.ones(rows.sum()), target.repeat(rows), trees, rate, depth)
+    return forest._replace(fitted=forest.fitted[rows.cumsum() - 1])
+
+
+def _boost(points: Points, weight: np.ndarray, target: np.ndarray, trees: int, rate: float, depth: int) -> Forest:
     count, features = len(points.sizes), points.features.astype(np.float32)
     series = np.arange(count).repeat(points.sizes)
     bins = (series << _NODE_SHIFT) + points.features[MONTH] - 1
@@ -152,7 +165,9 @@ class _Level:
         keys, sizes, nodes = self.keys, self.sizes, len(self.sizes)
         mean = month_error[-1] / np.maximum(self.total, 1)
         month_score, time_score = self._scores(error, month_error, mean)
-        best = np.maximum.reduceat(time_score, np.minimum(self.starts, len(keys) - 1)) * (sizes > 1)
+        # Scores are never negative, so they order as their bits do, which are quicker to compare.
+        best, several = np.zeros(nodes), (sizes > 1).nonzero()[0]
+        best[several] = np.maximum.reduceat(time_score.view(np.int64), self.starts[several]).view(float)
         best = np.maximum(best, month_score.max(axis=0))
         floor = np.maximum(best * (1 - TIE_TOLERANCE), (mean * _ROUNDING) ** 2 + _LEAST_GAIN)
         np.multiply(best, self.total, out=gain)
@@ -173,7 +188,7 @@ class _Level:
         last_left[by_year] = _DECEMBER
 
         by_month = (last_left < _DECEMBER).nonzero()[0]
-        left_weight = self.month_weight.take(last_left * np.intp(nodes) + np.arange(nodes))
+        left_weight = self.month_weight.take(last_left * np.intp(nodes) + np.arange(nodes), mode="clip")
         first_right = (self.month_weight <= left_weight).view(np.int8).sum(axis=0, dtype=np.int8)
         feature[by_month], threshold[by_month] = MONTH, (last_left + first_right + 2)[by_month] * np.float32(0.5)
         stop[by_month] = self.ends[by_month]
@@ -184,7 +199,7 @@ class _Level:
         # Before a node's stop the months after the last left one go right, and from there on all do.
         limits, lengths = np.full(2 * nodes, -1, np.int8), np.empty(2 * nodes, np.intp)
         limits[::2], lengths[::2], lengths[1::2] = last_left, stop - self.starts, self.ends - stop
-        left_weight -= self.place.take(self.ends - 1) - self.place.take(stop - 1)
+        left_weight -= lengths[1::2] if self.weight is None else self.place[self.ends - 1] - self.place[stop - 1]
         return _Cuts(self.month > limits.repeat(lengths), left_weight)
 
     def children(
@@ -229,11 +244,8 @@ class _Level:
         # Centring before the running sum keeps one node's errors from swamping the next one's.
         centred = self._weighted(mean.repeat(self.sizes))
         centred -= error
-        running = np.empty(len(error) + 1)
-        running[0] = 0
-        centred.cumsum(out=running[1:])
-        in_time = running[1:]
-        in_time -= running[self.starts].repeat(self.sizes)
+        in_time = np.add.accumulate(centred, out=centred)
+        in_time -= (in_time[self.starts - 1] * (self.starts > 0)).repeat(self.sizes)
 
         for left_error, scale in ((by_month, self.month_scale), (in_time, self.time_scale)):
             left_error *= left_error

@@ -25,6 +25,8 @@ from salescast.sources.workspace import materialize_as_table
 INPUT_COLUMNS = {"raw_sales": RAW_COLUMNS, "make_translations": LOOKUP_COLUMNS}
 # Raw months are too dirty to name folders, so the staged table is split by this parsed one.
 SALES_MONTH = "sales_month"
+# A verified copy is unsorted and read whole, so statistics of its values would cost time and skip nothing.
+_NO_STATISTICS = {"parquet.column.statistics.enabled": False, "parquet.size.statistics.enabled": False}
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -168,7 +170,8 @@ def verify_inputs(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) -> Data
     def verify(name: str) -> DataFrame:
         rows, written = normalize_headers(inputs[name]), Observation()
         counters = F.struct(*profiling.null_counters(rows))
-        copy = warehouse.save_table(rows.observe(written, F.to_json(counters).alias("counts")), f"verified_{name}")
+        observed = rows.observe(written, F.to_json(counters).alias("counts"))
+        copy = warehouse.save_table(observed, f"verified_{name}", **_NO_STATISTICS)
         warehouse.export(profiling.preview(copy), f"preview_{name}")
         counts = F.from_json(F.lit(written.get["counts"]), rows.agg(counters).schema[0].dataType)
         counted = warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(counts)))

@@ -19,12 +19,25 @@ def sort_evenly(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
 def cluster_by_month(df: DataFrame, month: str) -> DataFrame:
     """Bring each month's rows together, ordered by body type and make. Spark splits a month that is too large.
 
-    Unlike a range sort, this needs no sample of the rows first.
+    Unlike a range sort, this needs no sample of the rows first. Spark sorts fast by the first key alone, and here
+    most rows tie on it. So they are first put in rough order by one number, which leaves the exact sort little to do.
     """
-    return df.hint("rebalance", month).sortWithinPartitions(month, "body_type", "make")
+    rough = df.hint("rebalance", month).withColumn("_place", _rough_place(month)).sortWithinPartitions("_place")
+    # Spark would leave out a sort whose order nothing depends on.
+    numbered = rough.withColumn("_place", F.monotonically_increasing_id())
+    return numbered.sortWithinPartitions(month, "body_type", "make", "_place").drop("_place")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores; a large one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def _rough_place(month: str) -> Column:
+    """16 bits each for a hash of the month and body type, and for the make's first three characters."""
+    place = F.xxhash64(month, "body_type")
+    for at in (1, 2, 3):
+        character = F.least(F.ascii(F.substring("make", at, 1)), F.lit(0xFFFF))
+        place = F.shiftleft(place, 16).bitwiseOR(character)
+    return place

@@ -3,7 +3,8 @@
 import math
 import random
 import re
-from itertools import accumulate
+from datetime import date
+from itertools import accumulate, groupby
 from statistics import fmean
 
 import pytest
@@ -17,7 +18,7 @@ from salescast.operators.ranking import nth_smallest, number_rows, top_rows
 from salescast.operators.training import Candidate
 from salescast.plans import cleaning, patterns, preparation, reports
 from salescast.plans.intake import read_inputs, verify_raw_inputs
-from salescast.sources.layout import sort_evenly
+from salescast.sources.layout import cluster_by_month, sort_evenly
 from salescast.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import assert_same_rows, executed_plan
@@ -179,5 +180,43 @@ def test_scoring_joins_held_out_rows_with_one_row_per_month(spark, odd_dir):
     assert re.search(r"SortMergeJoin.*Exchange.*BroadcastHashJoin[^\n]*LeftSemi.*FileScan", plan, re.DOTALL)
 
 
+def test_predictions_keep_the_rows_of_a_series_together(skewed_history, as_if_large):
+    predictions = forecasting.forecast(skewed_history, grid=[Candidate(1, 0.1, 1)]).predictions
+    makes = [row.make for row in predictions.select("make").collect()]
+    assert len(makes) == ROWS
+    assert len(list(groupby(makes))) == len(set(makes))
+
+
+def test_describing_series_shuffles_no_row_per_month(spark, capsys):
+    history = spark.range(50 * 120, numPartitions=2).selectExpr(
+        "string(id div 120) AS make",
+        "'SUV' AS body_type",
+        "add_months(DATE '2010-01-01', int(id % 120)) AS year_month",
+        "2 AS units_sold",
+    )
+    described = series.describe_series(history)
+    assert [row[2:] for row in described.collect()] == [(120, 120, 240, date(2010, 1, 1))] * 50
+    described.explain("formatted")
+    assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", capsys.readouterr().out))) <= 50 * 3
+
+
+def test_describing_series_counts_each_date_once(spark):
+    days = [date(2018, 1, 1), date(2018, 1, 1), date(2018, 1, 2), date(2023, 5, 1), date(9999, 12, 1), None]
+    rows = [("Alpha", "SUV", day, 1) for day in days] + [(None, "SUV", None, None)]
+    history = spark.createDataFrame(rows, "make string, body_type string, year_month date, units_sold bigint")
+    expected = [("Alpha", "SUV", 4, 6, 6, date(2018, 1, 1)), (None, "SUV", 0, 1, None, None)]
+    assert_same_rows(series.describe_series(history), expected)
+
+
+def test_clustering_sorts_by_a_number_first_and_ends_in_exact_order(spark):
+    makes = [None, "", "a", "Make 2", "Make 10", "Make", "甲汽", "\uffffz", "\U00020001", "\U00020000b"]
+    rows = [(date(2020, at, 1), body, make) for at in (1, 2) for body in (None, "SUV", "Sedan") for make in makes] * 2
+    random.Random(2).shuffle(rows)
+    table = spark.createDataFrame(rows, "year_month date, body_type string, make string")
+    clustered = cluster_by_month(table, "year_month")
+    assert clustered.collect() == sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    assert re.search(r"Sort \[year_month.*Sort \[_place#\w+ ASC NULLS FIRST\]", executed_plan(clustered), re.DOTALL)
+
+
 def test_the_null_profile_needs_no_scan_of_its_own(spark, odd_dir):
     assert "FileScan" not in executed_plan(verify_raw_inputs(spark, odd_dir))

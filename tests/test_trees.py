@@ -78,6 +78,25 @@ def test_series_with_few_and_with_many_rows_match_plain_boosting(months, rows):
     assert predicted == pytest.approx([model.predict(month(step)) for step in range(months + 12)], rel=1e-9)
 
 
+@pytest.mark.parametrize(("repeats", "weighted"), [(3, False), (200, True)])
+def test_a_few_repeated_months_are_fitted_without_weights(monkeypatch, repeats, weighted):
+    chance = np.random.default_rng(8)
+    series = [
+        {step: chance.integers(1, 999, repeats if step == repeated else 1).tolist() for step in range(30)}
+        for repeated in (0, 11, 17, 29)
+    ]
+    monkeypatch.setattr(trees, "_Level", Mock(wraps=trees._Level))
+    forest = fit(series, 40, 0.2, 4)
+    assert {call.args[2] is not None for call in trees._Level.call_args_list} == {weighted}
+
+    *_, predicted = trees.staged_predictions(forest, points_of([range(42)] * 4, [0] * 4))
+    rows = [[(month(step), units) for step, cell in cells.items() for units in cell] for cells in series]
+    models = [plain.Model(own, 40, 0.2, 4) for own in rows]
+    expected = np.array([[model.predict(month(step)) for step in range(42)] for model in models])
+    assert predicted == pytest.approx(expected.ravel(), rel=1e-9)
+    assert forest.fitted == pytest.approx(expected[:, :30].ravel(), rel=1e-9)
+
+
 def test_requests_with_the_same_points_share_one_fit(monkeypatch):
     def request(first=0, rows=1, last=9.0):
         cells = enumerate([(1, 4.0), (rows, 2.0), (1, last)], 2018 * 12 + first)
