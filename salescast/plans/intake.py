Lay out the raw rows once when staging twice

Symptom: stage_raw_tables shuffled about 14 times the bytes of its input.
Evidence: On 5 million raw rows, each of the two stagings scanned, shuffled (234 MB) and sorted the same rows.
Fix: Cache the laid-out rows on disk while both stagings write them, then drop the cache. Staging once is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 687 -> 781 s, shuffle 4.73 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 2.80 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3385 -> 3191 s, shuffle 28.54 -> 14.48 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 16.83 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 663 -> 685 s, shuffle 4.77 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 2.88 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,10 +17,10 @@ from salescast.operators.joins import lookup_join, union_all
 from salescast.operators.ranking import number_rows
 from salescast.session import run_together
 from salescast.sources.csv_files import MISSING_FIELDS, check_csv_folder
-from salescast.sources.layout import use_all_cores
+from salescast.sources.layout import cluster_by_month, use_all_cores
 from salescast.sources.tables import normalize_headers, read_table, require_columns
 from salescast.sources.warehouse import Warehouse
-from salescast.sources.workspace import materialize_as_table
+from salescast.sources.workspace import cached_on_disk, materialize_as_table
 
 # The two inputs of cleaning, and the columns that each must have.
 INPUT_COLUMNS = {"raw_sales": RAW_COLUMNS, "make_translations": LOOKUP_COLUMNS}
@@ -76,9 +77,7 @@ def stage_raw_tables(
     ``confirm_replace`` both are staged twice.
     """
     warehouse, inputs = Warehouse(spark, out_dir, database), read_inputs(spark, data_dir)
-    stage_inputs(warehouse, inputs)
-    if confirm_replace:
-        stage_inputs(warehouse, inputs)
+    stage_inputs(warehouse, inputs, times=2 if confirm_replace else 1)
     makes = [spark.table(f"{database}.{name}").select(F.lit(name).alias("table_name"), "make") for name in inputs]
     return union_all(*makes).groupBy("table_name", "make").agg(F.count("*").alias("row_count"))
 
@@ -180,15 +179,18 @@ def verify_inputs(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) -> Data
     return union_all(*run_together(warehouse.spark, *(partial(verify, name) for name in INPUT_COLUMNS)))
 
 
-def stage_inputs(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) -> None:
-    """Create or replace the two tables that cleaning reads, and check that both are there."""
+def stage_inputs(warehouse: Warehouse, inputs: Mapping[str, DataFrame], times: int = 1) -> None:
+    """Create or replace the two tables that cleaning reads, and check that both are there, ``times`` in a row."""
     raw, lookup = (require_columns(inputs[name], needed) for name, needed in INPUT_COLUMNS.items())
     raw = raw.withColumn(SALES_MONTH, parse_month("year_month"))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.write_clustered(raw, "raw_sales", SALES_MONTH),
-        lambda: warehouse.save_table(lookup, "make_translations"),
-    )
-    absent = sorted(set(INPUT_COLUMNS) - set(warehouse.table_names()))
-    if absent:
-        raise MissingInputError(f"Staging left no table {absent} in {warehouse.root}")
+    # Repeated writes lay out the same rows, so they share one scan, shuffle and sort.
+    with cached_on_disk(cluster_by_month(raw, SALES_MONTH)) if times > 1 else nullcontext():
+        for _ in range(times):
+            run_together(
+                warehouse.spark,
+                lambda: warehouse.write_clustered(raw, "raw_sales", SALES_MONTH),
+                lambda: warehouse.save_table(lookup, "make_translations"),
+            )
+            absent = sorted(set(INPUT_COLUMNS) - set(warehouse.table_names()))
+            if absent:
+                raise MissingInputError(f"Staging left no table {absent} in {warehouse.root}")

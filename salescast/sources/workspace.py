@@ -1,17 +1,26 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in such a way that a job can lose any executor."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.errors import SalescastError
 from salescast.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_CACHE_SETTINGS = {
+    # Otherwise Spark does not split the oversized partitions of a cached plan.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Blocks are compressed on their way to disk, and encoding their columns as well is slow.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,3 +56,25 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     path = new_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached_on_disk(df: DataFrame) -> Iterator[None]:
+    """Within the block, compute ``df`` only once for all plans that contain it.
+
+    Unlike a checkpoint, this lets Spark remember the order of the rows, and leaves nothing behind.
+    The lineage stays, so what an executor loses is computed again.
+    """
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key) for key in _CACHE_SETTINGS}
+    try:
+        for key, value in _CACHE_SETTINGS.items():
+            conf.set(key, value)
+        df.persist(StorageLevel.DISK_ONLY)
+    finally:
+        for key, value in before.items():
+            conf.set(key, value)
+    try:
+        yield
+    finally:
+        df.unpersist()

@@ -1,7 +1,9 @@
 """Loading exports, compared with Python's CSV parser, and what the intake jobs save."""
 
 import os
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from salescast.errors import MissingInputError
@@ -71,6 +73,35 @@ def test_staged_tables_are_in_the_catalog_unchanged(spark, odd_dir, tmp_path):
         assert_same_rows(spark.table(f"staging_test.{name}").drop(intake.SALES_MONTH), read_rows(odd_dir, name))
 
 
+def test_staging_twice_writes_twice_but_lays_out_the_raw_rows_once(spark, odd_dir, tmp_path, monkeypatch):
+    inputs, rows_read = intake.read_inputs(spark, odd_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    inputs["raw_sales"] = inputs["raw_sales"].mapInArrow(counted, inputs["raw_sales"].schema)
+    monkeypatch.setattr(intake, "read_inputs", lambda *_: inputs)
+    with patch.object(Warehouse, "save_table", autospec=True, side_effect=Warehouse.save_table) as save:
+        intake.restage_raw_tables(spark, odd_dir, tmp_path)
+    assert sorted(call.args[2] for call in save.call_args_list) == sorted([*intake.INPUT_COLUMNS] * 2)
+    assert rows_read.value == len(read_rows(odd_dir, "raw_sales"))
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_staging_twice_leaves_the_same_files_as_staging_once(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+
+    def staged_files(job):
+        job(spark, data_dir, tmp_path / job.__name__)
+        parts = sorted((tmp_path / job.__name__ / "tables").rglob("*.parquet"))
+        return [(part.parent.name, pq.ParquetFile(part).read().to_pylist()) for part in parts]
+
+    assert staged_files(intake.stage_raw_tables) == staged_files(intake.restage_raw_tables)
+    assert_same_rows(spark.table("salescast.raw_sales").drop(intake.SALES_MONTH), read_rows(data_dir, "raw_sales"))
+
+
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd_dir, tmp_path):
     cleaning.quarantine_rejected_rows(spark, odd_dir, tmp_path)
     warehouse = Warehouse(spark, tmp_path)

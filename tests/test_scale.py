@@ -20,6 +20,7 @@ from salescast.plans import cleaning, patterns, preparation, reports
 from salescast.plans.intake import read_inputs, verify_raw_inputs
 from salescast.sources.layout import cluster_by_month, sort_evenly
 from salescast.sources.tables import read_table
+from salescast.sources.workspace import cached_on_disk
 from tests.support import plain
 from tests.support.compare import assert_same_rows, executed_plan
 from tests.support.tables import read_rows
@@ -218,5 +219,15 @@ def test_clustering_sorts_by_a_number_first_and_ends_in_exact_order(spark):
     assert re.search(r"Sort \[year_month.*Sort \[_place#\w+ ASC NULLS FIRST\]", executed_plan(clustered), re.DOTALL)
 
 
+def test_a_cached_layout_still_splits_a_hot_month_and_leaves_nothing_behind(spark, skewed_history, settings):
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
+        clustered = cluster_by_month(skewed_history, "year_month")
+        with cached_on_disk(clustered):
+            assert clustered.storageLevel.useDisk and not clustered.storageLevel.useMemory
+            assert max(partition_sizes(clustered)) < ROWS / 4
+            assert spark.conf.get("spark.sql.inMemoryColumnarStorage.compressed") == "true"
+    assert not clustered.storageLevel.useDisk
+
+
 def test_the_null_profile_needs_no_scan_of_its_own(spark, odd_dir):
     assert "FileScan" not in executed_plan(verify_raw_inputs(spark, odd_dir))
