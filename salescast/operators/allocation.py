Rank dealer claims after one shuffle

Symptom: allocate_forecasts_to_dealers shuffled about seven times the bytes of its input.
Evidence: Its 1.26 million dealer claims were shuffled five times, to attach totals, sort them, and attach rank offsets and units given.
Fix: Rank targets of up to 10,000 dealers in a window, in partitions that grow in number with the claims. Only larger targets are ranked in slices, and their totals are broadcast only if measured small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 548 -> 574 s, shuffle 2.64 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 338 -> 201 MB; at 6 GB of input CPU 2481 -> 1960 s, shuffle 15.81 -> 7.84 GB, spill 0.03 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 990 -> 638 MB; with hot keys, at 1 GB of input CPU 750 -> 658 s, shuffle 2.65 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 371 -> 185 MB.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.columns import FIGURE, SERIES, TEST
 from salescast.functions.months import month_number
 from salescast.operators.deliveries import usable_deliveries
-from salescast.operators.joins import lookup_join, union_all
+from salescast.operators.joins import broadcast_if_small, lookup_join, union_all
 from salescast.operators.ranking import number_rows
 from salescast.operators.series import in_splits, monthly_totals, without_nulls
 from salescast.sources.workspace import materialize
@@ -19,6 +19,10 @@ TARGET = ("run_date", *FIGURE)
 _MOST_UNITS = float(2**63 - 1024)
 # The product of two bigints fits in twice as many digits.
 _EXACT = "decimal(19, 0)"
+# A window over this many claims holds a megabyte or two. A target with more dealers is ranked by several tasks.
+_CLAIMS_PER_WINDOW = 10_000
+# A task sorts its claims twice, which Spark does not allow for when it sizes partitions by their shuffled bytes.
+_CLAIMS_PER_TASK = 100_000
 
 
 def forecast_targets(archive: DataFrame) -> DataFrame:
@@ -34,25 +38,56 @@ def allocate(targets: DataFrame, deliveries: DataFrame, months: int = 12) -> Dat
 
     A dealer gets its exact quota rounded down. The units left over go to the largest remainders, and on a tie
     to the smaller id. A target without such dealers keeps its units in one row without a dealer.
+
+    Most targets have few dealers, and one shuffle brings their claims into a window. The few crowded ones are
+    ranked in slices, so that no task's work grows with the number of dealers.
     """
     targets = materialize(targets)
     claims = materialize(_claims(targets, deliveries, months))
-    totals = claims.groupBy(*TARGET).agg(F.sum(F.col("dealer_units").cast(_EXACT)).alias("total"))
-
-    product = F.col("target_units").cast(_EXACT) * F.col("dealer_units").cast(_EXACT)
-    parts = {"whole": F.call_function("div", product, F.col("total")), "remainder": product % F.col("total")}
-    quotas = lookup_join(claims, totals, TARGET).withColumns(parts)
-    ranked = number_rows(quotas, [F.desc("remainder"), "dealer_id"], "place", TARGET)
-    given = quotas.groupBy(*TARGET).agg(F.sum("whole").alias("given"))
+    totals = materialize(claims.groupBy(*TARGET).agg(_total().alias("total"), F.count("*").alias("dealers")))
+
+    is_crowded = F.col("dealers") > _CLAIMS_PER_WINDOW
+    any_crowded, ordinary_claims = totals.agg(F.bool_or(is_crowded), F.sum(F.when(~is_crowded, totals.dealers))).first()
+    crowded = totals.where(is_crowded).drop("dealers")
+    # Joins with a table that is known to be empty are left out of the plan.
+    crowded = broadcast_if_small(crowded) if any_crowded else crowded.limit(0)
+    tasks = (ordinary_claims or 0) // _CLAIMS_PER_TASK + 1
+    ordinary = lookup_join(claims, crowded, TARGET, "left_anti").repartition(tasks, *TARGET)
+    ranked = union_all(_rank_in_windows(ordinary), _rank_in_slices(lookup_join(claims, crowded, TARGET)))
     gets_extra = F.col("place") <= F.col("target_units") - F.col("given")
-    units = F.col("whole") + gets_extra.cast("int")
-    allocated = lookup_join(ranked, given, TARGET).withColumn("allocated_units", units)
+    allocated = ranked.withColumn("allocated_units", F.col("whole") + gets_extra.cast("int"))
 
     unclaimed = targets.join(totals, list(TARGET), "left_anti").withColumn("allocated_units", F.col("target_units"))
     every_row = union_all(allocated, unclaimed)
     return every_row.select(*TARGET, "dealer_id", "target_units", "dealer_units", "allocated_units")
 
 
+def _rank_in_windows(claims: DataFrame) -> DataFrame:
+    """Add each claim's quota, its ``place`` by remainder, and the whole units ``given`` to its target's dealers."""
+    target = Window.partitionBy(*TARGET)
+    quotas = _with_quotas(claims.withColumn("total", _total().over(target)))
+    in_turn = target.orderBy(F.desc("remainder"), "dealer_id")
+    everyone = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return quotas.withColumns({"place": F.row_number().over(in_turn), "given": F.sum("whole").over(everyone)})
+
+
+def _rank_in_slices(claims: DataFrame) -> DataFrame:
+    """Like ``_rank_in_windows``, for claims that know their ``total``. No task holds all dealers of a target."""
+    quotas = _with_quotas(claims)
+    given = broadcast_if_small(quotas.groupBy(*TARGET).agg(F.sum("whole").alias("given")))
+    return lookup_join(number_rows(quotas, [F.desc("remainder"), "dealer_id"], "place", TARGET), given, TARGET)
+
+
+def _total() -> Column:
+    return F.sum(F.col("dealer_units").cast(_EXACT))
+
+
+def _with_quotas(claims: DataFrame) -> DataFrame:
+    """Add the exact quota as ``whole`` units and a ``remainder`` out of ``total``."""
+    product, total = F.col("target_units").cast(_EXACT) * F.col("dealer_units").cast(_EXACT), F.col("total")
+    return claims.withColumns({"whole": F.call_function("div", product, total), "remainder": product % total})
+
+
 def _claims(targets: DataFrame, deliveries: DataFrame, months: int) -> DataFrame:
     """Each target with each of its dealers. A dealer's months meet a series' targets once, as two short lists."""
     keys = [*SERIES, "dealer_id"]

@@ -6,15 +6,16 @@ from statistics import fmean
 from unittest.mock import Mock
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from salescast import cli
-from salescast.operators import forecasting
+from salescast.operators import allocation, forecasting
 from salescast.operators.evaluation import error_by_horizon
 from salescast.operators.reconciliation import base_forecasts, reconcile
-from salescast.plans import planning
+from salescast.plans import planning, planning_sql
 from tests.support import plain
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, executed_plan
 from tests.support.tables import frame, month, series_rows, write_tables
 
 
@@ -120,3 +121,43 @@ def test_errors_by_horizon_leave_out_what_cannot_be_scored(spark):
     issued = spark.createDataFrame(rows, "horizon int, predicted_units_sold double, actual_units long")
     expected = [(1, 4, 4.0, 5.0, 2, 3.0, 20.0), (2, 1, None, None, 0, None, None), (3, 1, 0.0, 0.0, 1, 0.0, 0.0)]
     assert_same_rows(error_by_horizon(issued), expected)
+
+
+@pytest.fixture
+def dealers_dir(tmp_path):
+    """Rows made up for the test: a make with seven dealers, one with two, one with none, and repeats and nulls."""
+    day = datetime(2018, 3, 5)
+    sold = [(day, dealer, "Wide", "SUV", dealer % 3 + 1) for dealer in range(7)]
+    sold += [(day, dealer, "", "SUV", units) for dealer, units in ((1, 4), (2, 4), (3, 2), (3, -2))]
+    sold += [(*sold[0][:at], None, *sold[0][at + 1 :]) for at in range(5)]
+    deliveries = [(number, at, day, *rest) for number, (at, *rest) in enumerate(sold)]
+    archive = [
+        (month(2), make, "SUV", when, 1, "Test", units)
+        for make in ("Wide", "", "Unsold", None)
+        for when, units in ((month(3), 9.0), (month(4), 0.0), (month(5), None), (month(14), 3.0), (None, 2.0))
+    ]
+    return write_tables(tmp_path, dealer_deliveries=deliveries + deliveries[::2], forecast_archive=archive * 2)
+
+
+@pytest.mark.parametrize(("limit", "windowed_makes"), [(0, set()), (2, {""}), (7, {"", "Wide"})])
+def test_crowded_targets_stay_out_of_windows_and_get_the_same_units(
+    spark, dealers_dir, monkeypatch, limit, windowed_makes
+):
+    in_windows = Mock(wraps=allocation._rank_in_windows)
+    monkeypatch.setattr(allocation, "_rank_in_windows", in_windows)
+    monkeypatch.setattr(allocation, "_CLAIMS_PER_WINDOW", limit)
+    monkeypatch.setattr(allocation, "_CLAIMS_PER_TASK", 5)
+    allocated = planning.allocate_forecasts_to_dealers(spark, dealers_dir)
+    assert_matches_sql(allocated, planning_sql.DEALER_ALLOCATIONS, dealers_dir)
+    claims = in_windows.call_args.args[0]
+    makes = [row.make for row in claims.collect()]
+    assert set(makes) == windowed_makes
+    assert claims.rdd.getNumPartitions() >= len(makes) / 5
+
+
+def test_allocating_shuffles_the_claims_once(spark, dealers_dir, as_if_large):
+    allocated = planning.allocate_forecasts_to_dealers(spark, dealers_dir)
+    plan = executed_plan(allocated)
+    # The one join and two of the shuffles find the targets without dealers.
+    assert (plan.count("Join"), plan.count("+- Exchange")) == (1, 3)
+    assert_matches_sql(allocated, planning_sql.DEALER_ALLOCATIONS, dealers_dir)
