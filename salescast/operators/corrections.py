Join only the rows that a merge can replace

Symptom: upsert_clean_into_history shuffled almost seven times the bytes of its input.
Evidence: Cleaning took about 50 of the 261 MB. The rest went into joins on the figure key, mostly for rows that could not match: the newest batch, and months that only one side has.
Fix: Let those rows pass by the joins, both when marking origins and when reading a merge table. The one added broadcast is the list of shared months, which the calendar bounds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 537 -> 496 s, shuffle 2.54 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.83 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 252 -> 138 MB; at 6 GB of input CPU 2215 -> 1759 s, shuffle 16.62 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 4.33 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 575 -> 521 s, shuffle 2.48 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.80 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 252 -> 138 MB.

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from salescast.columns import FIGURE
 from salescast.functions.months import month_start
 from salescast.operators import cleaning
-from salescast.operators.joins import lookup_join, union_all
+from salescast.operators.joins import in_shared_months, lookup_join, union_all
 from salescast.operators.ranking import number_rows
 from salescast.operators.series import monthly_totals
 from salescast.operators.translation import translate
+from salescast.sources.workspace import materialize_as_table
 
 ISSUE_ORDER = ("issued_at", "correction_id")
 # Greater for a row that was loaded earlier.
@@ -96,8 +97,10 @@ def monthly_impact(versions: DataFrame) -> DataFrame:
 
 def with_origin(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """Mark clean rows as ``replaced`` where ``stored`` has their figure, and else as ``inserted``."""
+    clean, stored, in_new_months = in_shared_months(materialize_as_table(clean), stored, "year_month")
     known = stored.select(*FIGURE).distinct().withColumn("origin", F.lit("replaced"))
-    return lookup_join(clean, known.hint("merge"), FIGURE, "left").fillna("inserted", ["origin"])
+    compared = lookup_join(clean, known.hint("merge"), FIGURE, "left")
+    return union_all(compared, in_new_months).fillna("inserted", ["origin"])
 
 
 def load_figures(raw: DataFrame, lookup: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -59,6 +59,20 @@ def narrow_to(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFra
     return stored.join(F.broadcast(keys), list(on), "left_semi") if is_small(keys) else stored
 
 
+def in_shared_months(rows: DataFrame, others: DataFrame, month: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Before a join on keys that include the date ``month``, set aside what cannot match and so needs no shuffle.
+
+    Returns ``rows`` and ``others`` in the months that both have, and the rest of ``rows``, null months included.
+    Both tables are read more than once, so they should be stored ones.
+    """
+    # Spark builds a much smaller hash table for an integer than for a date.
+    day = F.unix_date(month)
+    ours, theirs = (side.select(day.alias("_day")).distinct() for side in (rows, others))
+    # There is at most one row per date of the calendar.
+    shared, on = F.broadcast(ours.join(theirs, "_day", "left_semi")), day == F.col("_day")
+    return rows.join(shared, on, "left_semi"), others.join(shared, on, "left_semi"), rows.join(shared, on, "left_anti")
+
+
 def union_all(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)

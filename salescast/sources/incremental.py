@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salescast.operators.joins import lookup_join, union_all
+from salescast.operators.joins import in_shared_months, lookup_join, union_all
 from salescast.sources import files
 from salescast.sources.tables import empty_table
 
@@ -33,19 +33,28 @@ class MergeRule:
     summed: Sequence[str] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
 
-    def resolve(self, changes: DataFrame) -> DataFrame:
-        """The rows that stand, from all changes with their ``_version``."""
+    def resolve(self, changes: DataFrame, newest: int) -> DataFrame:
+        """The rows that stand, from all changes with their ``_version``, which runs from 0 to ``newest``."""
         if self.greatest or self.summed:
             others = [name for name in changes.columns if name not in (*self.keys, *self.summed)]
             winner = F.max_by(F.struct(*others), F.struct(*map(F.expr, self.greatest), "_version")).alias("_winner")
             sums = (F.sum(name).alias(name) for name in self.summed)
             return changes.groupBy(F.xxhash64(*self.keys), *self.keys).agg(winner, *sums).select("*", "_winner.*")
-        if self.keys:
-            later = changes.where(F.col("_version") > 0).groupBy(*self.keys).agg(F.max("_version").alias("_latest"))
-            marked = lookup_join(changes, later, self.keys, "left")
-            return marked.where(F.col("_version") == F.coalesce("_latest", "_version"))
+        if self.keys and newest > 0:
+            return self._not_replaced(changes, newest)
         return changes
 
+    def _not_replaced(self, changes: DataFrame, newest: int) -> DataFrame:
+        """Only rows that a later batch could replace are joined: not the newest, nor those of untouched months."""
+        version = F.col("_version")
+        earlier, later, standing = map(changes.where, (version < newest, version > 0, version == newest))
+        if month := next((name for name, kind in changes.dtypes if name in self.keys and kind == "date"), None):
+            earlier, later, untouched = in_shared_months(earlier, later, month)
+            standing = union_all(standing, untouched)
+        latest = later.groupBy(*self.keys).agg(F.max(version).alias("_latest"))
+        marked = lookup_join(earlier, latest, self.keys, "left")
+        return union_all(standing, marked.where(version == F.coalesce("_latest", version)).drop("_latest"))
+
 
 class MergeTable:
     """A table to which a merge only appends its batch. Reading applies the rule to all batches.
@@ -74,7 +83,8 @@ class MergeTable:
         """The rows as of the last finished merge."""
         paths = [files.join(self._path, folder) for folder in self.folders()]
         reader = self._spark.read.schema(self._stored)
-        rows = self._rule.resolve(reader.parquet(*paths) if paths else empty_table(self._spark, self._stored))
+        changes = reader.parquet(*paths) if paths else empty_table(self._spark, self._stored)
+        rows = self._rule.resolve(changes, newest=len(paths) - 1)
         derived = (F.expr(sql).alias(name) for name, sql in self._rule.derived.items())
         return rows.where(~F.col("_deleted")).select(*self._names, *derived)
 

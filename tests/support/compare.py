@@ -2,6 +2,9 @@
 
 import csv
 import math
+import re
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -51,6 +54,14 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df):
+    """How many rows each shuffle held in the plan that ran for a DataFrame."""
+    df.collect()
+    with redirect_stdout(StringIO()) as plan:
+        df.explain("formatted")
+    return [int(float(count)) for count in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())]
+
+
 def _same(got, wanted, tolerance):
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

@@ -5,14 +5,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from salescast.operators import forecasting
+from salescast.operators import corrections, forecasting
 from salescast.plans import cleaning_sql, maintenance, maintenance_sql, reports
 from salescast.sources.files import Journal
 from salescast.sources.warehouse import Warehouse
 from salescast.streaming import feeds
 from tests.support import plain
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.support.tables import deliver, month, read_rows, series_rows, write_tables
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql, shuffled_rows
+from tests.support.tables import deliver, frame, month, read_rows, series_rows, write_tables
 
 HISTORY = [*series_rows("A", [10] * 20), *series_rows("B", [5] * 16)]
 APRIL = [
@@ -126,6 +126,28 @@ def test_merging_the_same_input_again_changes_no_figure(spark, odd_dir, tmp_path
     assert_same_rows(job(spark, odd_dir, tmp_path).drop("origin"), once)
 
 
+def test_finding_origins_shuffles_only_the_months_that_both_sides_have(spark, as_if_large):
+    def year_from(start):
+        rows = [(1, f"Make {n}", "SUV", month(start + step), 1) for step in range(12) for n in range(500)]
+        return frame(spark, "sales_history", rows)
+
+    marked = corrections.with_origin(year_from(11), year_from(0))
+    assert max(shuffled_rows(marked)) == 500
+    assert_same_rows(marked.groupBy("origin").count(), [("replaced", 500), ("inserted", 5500)])
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_origins_keep_repeats_and_match_no_null_key(spark, copies):
+    def figures(*keys):
+        return frame(spark, "sales_history", [(1, make, "SUV", day, 1) for make, day in keys])
+
+    known, unkeyed = [("A", month(0)), ("", month(0))], [(None, month(0)), ("A", None)]
+    new = [("a", month(0)), ("A", month(1)), *unkeyed]
+    marked = corrections.with_origin(figures(*(known + new) * 2), figures(*(known + unkeyed) * copies))
+    expected = [(*key, "replaced" if copies and key in known else "inserted") for key in known + new]
+    assert_same_rows(marked.select("make", "year_month", "origin"), expected * 2)
+
+
 def test_retraining_touched_series_equals_retraining_all(spark, odd_dir, trained):
     touched = {row[:2] for row in run_sql(maintenance_sql.LATEST_CHANGES, odd_dir)[1]}
     corrected = plain.long_series(row[:4] for row in run_sql(maintenance_sql.CORRECTED_HISTORY, odd_dir)[1])

@@ -15,8 +15,8 @@ from salescast.plans import intake
 from salescast.sources import workspace
 from salescast.sources.incremental import MergeRule
 from salescast.sources.warehouse import Warehouse
-from tests.support.compare import assert_same_rows, executed_plan, rows_of
-from tests.support.tables import frame, read_rows
+from tests.support.compare import assert_same_rows, executed_plan, rows_of, shuffled_rows
+from tests.support.tables import frame, month, read_rows
 
 SCHEMA = "year int, units bigint"
 
@@ -127,6 +127,36 @@ def test_a_merge_can_clear_a_key(spark, warehouse):
     assert_same_rows(table.read(), [(2020, 1), (2022, 4)])
 
 
+def test_a_read_shuffles_only_the_months_that_later_batches_restate(spark, warehouse, as_if_large):
+    schema = "store int, day date, units bigint"
+    table = warehouse.merge_table("sales", schema, MergeRule(["store", "day"]))
+    first = [(store, month(step), 1) for step in range(12) for store in range(500)]
+    second = [(store, month(step), 2) for step in range(11, 20) for store in range(500)]
+    table.merge(spark.createDataFrame(first, schema))
+    assert shuffled_rows(table.read()) == []
+    table.merge(spark.createDataFrame(second, schema))
+    assert max(shuffled_rows(table.read())) == 500
+    assert_same_rows(table.read(), [row for row in first if row[1] != month(11)] + second)
+
+
+def test_replacing_by_month_keeps_null_keys_and_repeats_through_many_batches(spark, warehouse):
+    schema, (jan, feb, mar, apr) = "store int, day date, units bigint", map(month, range(4))
+    table = warehouse.merge_table("sales", schema, MergeRule(["store", "day"]))
+    unkeyed = [(None, jan, 0), (1, None, 0)]
+    batches = [
+        [(1, jan, 1), (1, jan, 1), (2, jan, 2), (2, jan, 2), (1, feb, 3), (1, feb, 3), *unkeyed],
+        [(1, jan, 4), (1, mar, 5), (1, apr, 6), *unkeyed],
+        [],
+        [(1, mar, 7), (1, mar, 7), *unkeyed],
+    ]
+    for batch in batches:
+        table.merge(spark.createDataFrame(batch, schema))
+    expected = [(1, jan, 4), (1, apr, 6), *[(2, jan, 2), (1, feb, 3), (1, mar, 7)] * 2, *unkeyed * 3]
+    assert_same_rows(table.read(), expected)
+    table.merge(spark.createDataFrame([], schema), cleared=spark.createDataFrame([(1, feb, 0)], schema))
+    assert_same_rows(table.read(), [row for row in expected if row[1] != feb])
+
+
 def test_a_failed_merge_leaves_no_trace_and_a_replay_adds_nothing(spark, warehouse):
     table = warehouse.merge_table("sales", SCHEMA)
     table.merge(rows(spark, (2020, 1)), batch=0)
